@@ -42,9 +42,14 @@ def stripped(text: str) -> str:
     return f"btrim({text}, {literal(WHITESPACE)})"
 
 
-def cleaned(lowered: str) -> str:
-    """A lower-cased cell stripped, or null if it is missing or blank."""
-    return f"nullif({stripped(present(lowered))}, '')"
+def cleaned(cell: str) -> str:
+    """A cell lower-cased and stripped, or null if it is missing or blank.
+
+    Stripping costs several times more than everything else, so it is skipped where both ends of the
+    cell are visible ASCII. All missing markers but the empty one are like that.
+    """
+    is_tight = " AND ".join(f"{end} > '!' AND {end} < '~'" for end in (cell, f"substr({cell}, -1)"))
+    return f"if({is_tight}, {present(f'lower({cell})')}, nullif({stripped(f'lower({cell})')}, ''))"
 
 
 def squeezed(text: str) -> str:
@@ -64,9 +69,7 @@ def finite(value: str) -> str:
 def number(text: str) -> str:
     """The finite number that the text spells in decimal or exponent form, else null.
 
-    A bare cast would also accept `9d`, `0x1p3` and `nan`. Plain digits take a cheap first branch, and
-    the expression is kept short enough that a whole sheet of measures still compiles to a method that
-    the JVM will optimise.
+    A bare cast would also accept `9d`, `0x1p3` and `nan`. Plain digits take a cheap first branch.
     """
     padded = f"if({matches(text, _ANY_NUMBER)}, {stripped(text)}, NULL)"
     return finite(f"double(if({matches(text, _PLAIN_NUMBER)}, {text}, {padded}))")
@@ -80,3 +83,12 @@ def flag(text: str) -> str:
 def month(text: str) -> str:
     """The first day of a month written as MM/YYYY, else null."""
     return f"if({matches(text, _MONTH)}, make_date(int(right({text}, 4)), int(left({text}, 2)), 1), NULL)"
+
+
+def compiled_apart(value: str) -> str:
+    """The same value, for use in a projection of many columns.
+
+    Spark compiles a projection into one method, and the JVM only interprets methods of over 8,000
+    bytes. An expression that occurs twice is evaluated once, in a small method of its own.
+    """
+    return f"greatest({value}, {value})"

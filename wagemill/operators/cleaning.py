@@ -10,6 +10,8 @@ from wagemill.functions import cells
 from wagemill.functions.headers import snake_case_name
 from wagemill.functions.quoting import quoted
 
+_MAX_COLUMNS_PER_METHOD = 9
+
 
 def normalize_headers(rows: DataFrame) -> DataFrame:
     """Give every column its snake-case name. Empty or equal names are an error."""
@@ -50,16 +52,21 @@ def first_present(rows: DataFrame, candidates: Sequence[str]) -> str:
     raise ValueError(f"None of the columns {list(candidates)} is among {rows.columns}.")
 
 
-def map_text(rows: DataFrame, expression: Callable[[str], str], skip: Collection[str] = ()) -> DataFrame:
-    """Apply an expression to every text column outside `skip`, and leave the other columns alone."""
-    return _map_columns(rows, {name for name, kind in rows.dtypes if kind == "string"} - set(skip), expression)
+def _text_columns(rows: DataFrame) -> list[str]:
+    return [name for name, kind in rows.dtypes if kind == "string"]
+
 
+def _projected(rows: DataFrame, replacements: Mapping[str, str]) -> DataFrame:
+    return rows.selectExpr(*(replacements.get(name, quoted(name)) for name in rows.columns))
 
-def _map_columns(rows: DataFrame, columns: Collection[str], expression: Callable[[str], str]) -> DataFrame:
-    def projected(name: str) -> str:
-        return f"{expression(quoted(name))} AS {quoted(name)}" if name in columns else quoted(name)
 
-    return rows.selectExpr(*map(projected, rows.columns)) if columns else rows
+def _applied(expression: Callable[[str], str], columns: Iterable[str]) -> dict[str, str]:
+    return {name: f"{expression(quoted(name))} AS {quoted(name)}" for name in columns}
+
+
+def map_text(rows: DataFrame, expression: Callable[[str], str], skip: Collection[str] = ()) -> DataFrame:
+    """Apply an expression to every text column outside `skip`, and leave the other columns alone."""
+    return _projected(rows, _applied(expression, set(_text_columns(rows)) - set(skip)))
 
 
 def lowercase_values(rows: DataFrame) -> DataFrame:
@@ -72,21 +79,33 @@ def mask_missing(rows: DataFrame) -> DataFrame:
     return map_text(lowercase_values(rows), cells.present)
 
 
+def cleaning_expressions(columns: Sequence[str], measures: Collection[str]) -> dict[str, str]:
+    """For each text column, the aliased SQL that cleans it, as a number if it is one of the measures."""
+
+    def compiled(rule: Callable[[str], str], names: list[str]) -> dict[str, str]:
+        is_wide = len(names) > _MAX_COLUMNS_PER_METHOD
+        return _applied(lambda cell: cells.compiled_apart(rule(cell)) if is_wide else rule(cell), names)
+
+    texts, numbers = [name for name in columns if name not in measures], [name for name in columns if name in measures]
+    return compiled(cells.cleaned, texts) | compiled(cells.number, numbers)
+
+
+def _converted(rows: DataFrame, texts: Sequence[str], measures: Collection[str]) -> DataFrame:
+    for name in measures:
+        if name not in rows.columns:
+            warnings.warn(f"Column {name} is absent and was not converted.", stacklevel=3)
+    typed = _applied(lambda cell: cells.number(f"string({cell})"), set(measures) - set(texts))
+    return _projected(rows, typed | cleaning_expressions(texts, measures))
+
+
 def coerce_numeric(rows: DataFrame, columns: Collection[str]) -> DataFrame:
     """Turn the listed columns into finite doubles, with null for anything else.
 
     A listed column that is absent is skipped with a warning.
     """
-    kinds = dict(rows.dtypes)
-    for name in columns:
-        if name not in kinds:
-            warnings.warn(f"Column {name} is absent and was not converted.", stacklevel=2)
-    doubles = {name for name in columns if kinds.get(name) == "double"}
-    rows = _map_columns(rows, doubles, cells.finite)
-    return _map_columns(rows, set(columns) - doubles, lambda cell: cells.number(f"string({cell})"))
+    return _converted(rows, [name for name in _text_columns(rows) if name in columns], columns)
 
 
 def clean(rows: DataFrame, measures: Collection[str] = ()) -> DataFrame:
-    """Bring cells into curated form: measures as numbers, other text lower-cased and stripped, blanks null."""
-    lowered = map_text(rows, "lower({})".format, skip=measures)
-    return coerce_numeric(map_text(lowered, cells.cleaned, skip=measures), measures)
+    """Bring cells into curated form: measures as by `coerce_numeric`, other text lower-cased and stripped."""
+    return _converted(rows, _text_columns(rows), measures)

@@ -19,7 +19,7 @@ _TESTS = ("bad_code", "missing_key", "non_numeric", "duplicate_key")
 
 def _tested(raw: DataFrame) -> DataFrame:
     """Each row as the struct `original`, with its cleaned identity and whether it fails each test."""
-    is_stray_text = f"{number('cell')} IS NULL AND {cleaned('lower(cell)')} NOT IN ({literals(PUBLISHED_MARKS)})"
+    is_stray_text = f"{number('cell')} IS NULL AND {cleaned('cell')} NOT IN ({literals(PUBLISHED_MARKS)})"
     non_numeric = f"exists(array({', '.join(WAGE_MEASURES)}), cell -> {is_stray_text}) IS TRUE AS non_numeric"
     rows = clean_sheet(spread(raw).selectExpr("struct(*) AS original", *_IDENTITY, non_numeric))
     keys = clean_sheet(raw.select(*ESTIMATE_KEY)).groupBy(*ESTIMATE_KEY).agg(F.expr("count(*) AS copies"))
