@@ -17,8 +17,8 @@ from wagemill.schemas import SKILL_COLUMNS, SKILL_MEASURES, WAGE_COLUMNS, WAGE_M
 PADDING = [" ", "\t", "\n", "\r\n", "\xa0", "\u2003", "\u3000", "\x1c", "\x85", "\u2028"]
 GAPS = [None, None, "", "  ", "N/A", "NaN", "-nan", "NULL", " n/a ", "NA", "None"]
 NEAR_NUMBERS = [
-    "*", "**", "#", "~", "1,200", "$9", "9d", "9F", "0x1p3", "inf", "Infinity", "1e999", "1e3", "1E-2", "+5", ".5", "5.",
-    ".", "-", "0", "-0", "0.00", "-7", "1_000", "1 2", "١٢", "\x0112", "1e", "12\u200b",
+    "*", "**", "#", "~", "1,200", "$9", "9d", "9F", "0x1p3", "inf", "Infinity", "1e999", "1e3", "1E-2", "+5",
+    ".5", "5.", ".", "-", "0", "-0", "0.00", "-7", "1_000", "1 2", "١٢", "\x0112", "1e", "12\u200b",
 ]
 TEXTS = [
     "Nurses", "NURSES", "nurses  of old", "Äbtissin", "Звезда 7", "調査 📎", 'say "hi", twice', "a\\b\\", "two\nlines",
@@ -46,7 +46,8 @@ class _Maker(Random):
         return self.pick(NEAR_NUMBERS) if self.random() < 0.12 else self.dirty(f"{self.uniform(low, high):.2f}")
 
     def child(self) -> str:
-        return self.choice([*PARENTS, "99-9999", "480007", "AB-1234", ""]) + self.choice([".00", ".00", ".01", ".1.2", ""])
+        parent = self.choice([*PARENTS, "99-9999", "480007", "AB-1234", ""])
+        return parent + self.choice([".00", ".00", ".01", ".1.2", ""])
 
     def wage(self) -> dict:
         return {
@@ -140,7 +141,8 @@ def odd_tables() -> dict[str, list[dict]]:
     revisions = [make.revision(number) for number in range(240)]
 
     wage_books = [make.workbook(make.wage, WAGE_COLUMNS) for _ in range(10)]
-    archives = [archive({"a/": "", "a/é.xlsx.txt": "x", "a/b.XLSX": book, "c.xlsx": wage_books[0]}) for book in wage_books]
+    notes = {"a/": "", "a/é.xlsx.txt": "x"}
+    archives = [archive({**notes, "a/b.XLSX": book, "c.xlsx": wage_books[0]}) for book in wage_books]
     damaged = [b"", b"<html>Too busy</html>", archives[0][:200], archive({}), archive({"~$lock.xlsx": "locked"})]
     skill_books = [make.workbook(make.skill, SKILL_COLUMNS) for _ in range(10)]
     csv_files = [make.csv_file() for _ in range(16)]

@@ -148,7 +148,8 @@ def html_tables(html: str | None) -> list[list[list[tuple[bool, str | None]]]]:
 
 
 def pay(folder: Path) -> pd.Series:
-    wages = cleaned_frame(folder, "wage_estimates", ["occ_code", "tot_emp", "a_mean"]).query("tot_emp > 0 and a_mean > 0")
+    wages = cleaned_frame(folder, "wage_estimates", ["occ_code", "tot_emp", "a_mean"])
+    wages = wages.query("tot_emp > 0 and a_mean > 0")
     return (wages.a_mean * wages.tot_emp).groupby(wages.occ_code).sum() / wages.groupby("occ_code").tot_emp.sum()
 
 

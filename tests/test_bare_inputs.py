@@ -20,6 +20,7 @@ ROWS_FOR_EMPTY_TABLES = {
     "profile_quantiles": 23,
     "profile_correlations": 163,
     "profile_rank_correlations": 163,
+    "profile_missing_correlations": 163,
     "approx_distinct_counts": 44,
     "cleaning_audit": 23,
     "wage_insights": 1,

@@ -41,8 +41,8 @@ def routes(edges, nodes, targets):
 
 
 def links_and_codes(source):
-    rows = (plain.cleaned(row, ["onet_soc_code", "related_code", "tier"]) for row in read_table(source, "related_occupations"))
-    links = [tuple(row.values()) for row in rows]
+    rows = read_table(source, "related_occupations")
+    links = [tuple(plain.cleaned(row, ["onet_soc_code", "related_code", "tier"]).values()) for row in rows]
     links = [link for link in links if all(re.fullmatch(plain.CHILD_CODE, code or "") for code in link[:2])]
     return links, {code for link in links for code in link[:2]}
 
@@ -67,7 +67,8 @@ def tangle():
     """A long chain of scattered names, a hub, a cycle, random edges, a self link and repeats."""
     random = Random(4)
     names = [f"n{number:03}" for number in random.sample(range(400), 400)]
-    edges = [*pairwise(names[:90]), *((name, names[100]) for name in names[101:200]), *pairwise([*names[200:206], names[200]])]
+    edges = [*pairwise(names[:90]), *((name, names[100]) for name in names[101:200])]
+    edges += pairwise([*names[200:206], names[200]])
     edges += [(random.choice(names[180:199] + names[210:390]), random.choice(names[210:390])) for _ in range(260)]
     return [*edges, *edges[:30], (names[399], names[399])], names
 

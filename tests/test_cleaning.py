@@ -28,7 +28,8 @@ def evaluate(spark, expression, values):
 @pytest.mark.parametrize(
     ("expression", "cases"),
     [
-        (cells.cleaned, {" A ": "a", "\ta\n": "a", "a  b": "a  b", "\xa0": None, "N/A": None, " n/a": "n/a", None: None}),
+        (cells.cleaned, {" A ": "a", "\ta\n": "a", "a  b": "a  b", "É": "é"}),
+        (cells.cleaned, {"\xa0": None, "N/A": None, " n/a": "n/a", "": None, None: None}),
         (cells.number, {" 12 ": 12, "1e3": 1000, "+5": 5, ".5": 0.5, "5.": 5, "\xa0-2\u2003": -2}),
         (cells.number, dict.fromkeys(["*", "#", "1,200", "1_000", "1d", "0x1p3", "nan", "inf", "1e999", "9" * 400])),
         (cells.flag, {"TRUE": 1, "true": 1, "t": 1, "1": 1, "True": 0, "1.0": 0, "yes": 0, None: 0}),
@@ -36,7 +37,8 @@ def evaluate(spark, expression, values):
         (cells.squeezed, {" a\xa0\n b ": "a b", "\u2003": None}),
         (codes.parent_code, {"29-1141.01": "29-1141", "29-1141": "29-1141", ".01": "", None: None}),
         (codes.major_group, {"29-1141.01": "29", "29-": "29", "291141": None, " 29-1141": None, "٢٩-1141": None}),
-        (codes.is_code, {"29-1141": True, "29-1141.01": True, "29-1141\n": False, "29–1141": False, "29-1141.1": False}),
+        (codes.is_code, {"29-1141": True, "29-1141.01": True}),
+        (codes.is_code, {"29-1141\n": False, "29–1141": False, "29-1141.1": False}),
         (measures.rounded, {1.005: 1.01, 2.675: 2.68, -0.125: -0.13, 0.124999999: 0.13, 0.1249999: 0.12, 1e300: 1e300}),
         (measures.dollars, {120450.4: "$120,450", 1000.5: "$1,000", 1001.5: "$1,002", None: None}),
         (snake_case, {"O*NET-SOC Code": "onet_soc_code", " Low / High ": "low_high", "__a--b__": "a_b", "%": ""}),

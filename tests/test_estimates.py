@@ -62,7 +62,9 @@ def test_the_sample_is_drawn_from_every_state_and_mirrors_the_occupations(spark,
 
     assert Counter(tuple(row[name] for name in SAMPLED) for row in sample) <= rows
     assert Counter(row[:4] for row in sample) == Counter(
-        (state, number + 1, size, size / min(size, 100)) for state, size in states.items() for number in range(min(size, 100))
+        (state, number + 1, size, size / min(size, 100))
+        for state, size in states.items()
+        for number in range(min(size, 100))
     )
     for code, size in codes.items():
         assert abs(sum(row.sample_weight for row in sample if row.occ_code == code) - size) <= 0.01 * rows.total()
@@ -79,7 +81,8 @@ def test_the_sample_depends_on_the_seed_but_not_on_the_order(spark, odd, tmp_pat
 def test_every_copy_of_a_row_has_the_same_chance(spark):
     copies = {1: 1, 2: 2, 3: 10, 4: 1, 5: 6}
     values = ", ".join(str(value) for value in Counter(copies).elements())
-    strata = spark.range(3000).selectExpr("id", f"explode(array({values})) AS value").selectExpr("*", "value > 3 AS kind")
+    rows = spark.range(3000).selectExpr("id", f"explode(array({values})) AS value")
+    strata = rows.selectExpr("*", "value > 3 AS kind")
     drawn = dict(stratified_sample(strata, "id", "kind", size=4, seed=0).groupBy("value").count().collect())
     assert drawn == {value: pytest.approx(3000 * n * 4 / 20, abs=120) for value, n in copies.items()}
 

@@ -4,8 +4,6 @@ import re
 from collections import Counter
 from datetime import date
 
-import pytest
-
 from tests.support import plain
 from tests.support.compare import assert_same_rows, bag, duckdb_rows
 from tests.support.stops import stopped_before_writing

@@ -31,7 +31,10 @@ def test_state_effects_equal_a_dense_least_squares_fit(spark, source):
 
 def test_state_effects_follow_chains_of_shared_occupations(spark, tmp_path):
     cells = [(1, "md", 100), (1, "va", 200), (2, "va", 50), (2, "dc", 150), (3, "pa", 10), (3, "ny", 20)]
-    wages = [dict(occ_code=f"11-000{n}", prim_state=state, a_mean=str(pay), o_group="detailed") for n, state, pay in cells]
+    wages = [
+        {"occ_code": f"11-000{number}", "prim_state": state, "a_mean": str(pay), "o_group": "detailed"}
+        for number, state, pay in cells
+    ]
     source = write_tables(tmp_path, wage_estimates=wages)
     factors = dict(bag(wage_models.state_wage_effects(spark, source), "prim_state", "wage_factor"))
     assert factors == pytest.approx({"md": 1, "va": 2, "dc": 6, "pa": None, "ny": None})
@@ -113,7 +116,8 @@ def test_neighbours_without_structure_and_among_copies(spark, different, copies)
 def assert_settled_clusters(found, points):
     means = points.groupby(found.cluster_no).mean()
     distances = np.linalg.norm(points.to_numpy()[:, None] - means.to_numpy(), axis=2)
-    np.testing.assert_allclose(found.distance, np.linalg.norm(points - means.loc[found.cluster_no].to_numpy(), axis=1), atol=1e-9)
+    to_own_mean = np.linalg.norm(points - means.loc[found.cluster_no].to_numpy(), axis=1)
+    np.testing.assert_allclose(found.distance, to_own_mean, atol=1e-9)
     assert (found.distance <= distances.min(axis=1) + 1e-9).mean() >= 0.95
     assert found.cluster_no.between(1, 8).all()
 
@@ -158,7 +162,11 @@ def test_components_equal_a_singular_value_decomposition(spark, source):
 
 @pytest.mark.parametrize(
     ("profiles", "expected"),
-    [([(1, 2)], []), ([(0.1, 3.3)] * 3, []), ([(1, 4), (2, 3), (4, 1)], [(1, "a", 0.5**0.5, 1), (1, "b", -(0.5**0.5), 1)])],
+    [
+        ([(1, 2)], []),
+        ([(0.1, 3.3)] * 3, []),
+        ([(1, 4), (2, 3), (4, 1)], [(1, "a", 0.5**0.5, 1), (1, "b", -(0.5**0.5), 1)]),
+    ],
 )
 def test_components_without_variance_are_left_out(spark, tmp_path, profiles, expected):
     ratings = [

@@ -44,13 +44,15 @@ def test_a_stopped_refresh_can_be_finished(spark, source, tmp_path, warehouse, m
         stored = warehouse.table("profile", section).read()
         assert set(bag(stored, "profile_title")) == {("Raw wage estimates",), ("Raw skill ratings",)}
         assert_same_rows(stored.drop("profile_title"), duckdb_rows(raw, QUERIES[f"profile_{section}"]))
-    for layer, name in [("raw", "wage_estimates"), ("raw", "skill_ratings"), ("curated", "wages"), ("curated", "skills")]:
-        assert read_export(spark, warehouse.export_folder(layer, name)).count() == warehouse.table(layer, name).read().count()
+    for name, layer in dict(wage_estimates="raw", skill_ratings="raw", wages="curated", skills="curated").items():
+        copy = read_export(spark, warehouse.export_folder(layer, name))
+        assert copy.count() == warehouse.table(layer, name).read().count()
     assert_same_rows(top_codes_by_wage(spark, warehouse.root), duckdb_rows(raw, QUERIES["top_codes_by_wage"]))
 
 
 def test_curation_needs_every_selected_column(spark, small, tmp_path):
-    spark.read.parquet(f"{small}/wage_estimates.parquet").drop("a_mean").write.parquet(f"{tmp_path}/wage_estimates.parquet")
+    wages = spark.read.parquet(f"{small}/wage_estimates.parquet")
+    wages.drop("a_mean").write.parquet(f"{tmp_path}/wage_estimates.parquet")
     with pytest.raises(ValueError, match="a_mean"):
         curated_wages(spark, tmp_path)
 

@@ -61,15 +61,15 @@ def test_each_different_archive_is_loaded_once(spark, source, tmp_path, warehous
     again = [{**file, "file_id": -file["file_id"]} for file in files[:6]]
 
     stream_wage_archives(spark, deliver(tmp_path, "wage_archives", files[::2]), warehouse)
-    with stopped_before_writing("curated/streamed_wages"):
+    with stopped_before_writing("curated/wages"):
         stream_wage_archives(spark, deliver(tmp_path, "wage_archives", files[1::2]), warehouse)
     result = stream_wage_archives(spark, deliver(tmp_path, "wage_archives", again), warehouse)
 
     raw = plain.raw_rows(different, True)
     assert_same_rows(result, [plain.cleaned(row, CURATED_WAGE_COLUMNS) for row in raw])
-    assert warehouse.table("raw", "streamed_wages").read().count() == len(raw)
+    assert warehouse.table("raw", "wage_estimates").read().count() == len(raw)
     statuses = sorted(plain.sheet(file["content"], True).status for file in different)
-    rejected = warehouse.table("rejected", "streamed_archives").read()
+    rejected = warehouse.table("rejected", "wage_archives").read()
     assert bag(rejected, "reason") == [(status,) for status in statuses if status != "ok"]
 
 

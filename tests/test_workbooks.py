@@ -3,6 +3,7 @@
 import io
 import json
 import zipfile
+from collections import defaultdict
 
 import pytest
 
@@ -11,6 +12,7 @@ from tests.support.compare import assert_same_rows, bag
 from tests.support.documents import archive, wage_archive, workbook, workbook_from_xml
 from tests.support.tables import landed, read_table, write_tables
 from wagemill.plans.ingest import workbooks
+from wagemill.schemas import SKILL_COLUMNS, WAGE_COLUMNS
 from wagemill.sources.workbooks import ROWS_PER_CHUNK
 from wagemill.storage.csv import read_export
 from wagemill.storage.warehouse import EmptyTableError
@@ -53,6 +55,17 @@ def test_audit_accounts_for_every_file(spark, source):
     assert_same_rows(workbooks.landed_file_audit(spark, source), expected)
 
 
+def test_drift_counts_absent_and_extra_columns(spark, source):
+    sizes = defaultdict(list)
+    for identity, _, _, sheet in all_sheets(source):
+        table = identity["table_name"]
+        names, expected = set(map(plain.snake, sheet.header.values())), WAGE_COLUMNS if ZIPPED[table] else SKILL_COLUMNS
+        for name in names.symmetric_difference(expected) if sheet.status == "ok" else ():
+            sizes[table, name, "extra" if name in names else "absent"].append(len(sheet.rows))
+    expected = sorted((*key, len(rows), sum(rows)) for key, rows in sizes.items())
+    assert bag(workbooks.workbook_column_drift(spark, source)) == expected != []
+
+
 def test_manifest_lists_every_member(spark, source):
     expected = []
     for file in read_table(source, "wage_archives"):

@@ -25,7 +25,7 @@ skills_text AS (
     FROM skills_masked
 ),
 skills AS (
-    SELECT onet_soc_code, title, element_id, element_name, scale_id,
+    SELECT onet_soc_code, title, element_id, element_name, scale_id, rating_date,
            CASE WHEN regexp_full_match(rating_date, '(0[1-9]|1[0-2])/\d{4}')
                 THEN try_strptime(rating_date, '%m/%Y')::DATE END AS rating_month,
            CASE WHEN regexp_full_match(COLUMNS('value|sample|error|bound'), '[+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)?')
@@ -62,7 +62,8 @@ cells AS (
            regexp_matches(column_name, 'emp|jobs|pct|mean|median|value|sample|error|bound') AS is_measure,
            CASE WHEN lowered NOT IN ('', 'n/a', 'nan', '-nan', 'null') THEN lowered END AS masked,
            regexp_replace(lowered, '^[\pZ\t-\r\x1c-\x1f\x85]+|[\pZ\t-\r\x1c-\x1f\x85]+$', '', 'g') AS bare,
-           CASE WHEN regexp_full_match(bare, '[+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)?') AND isfinite(TRY_CAST(bare AS DOUBLE))
+           CASE WHEN regexp_full_match(bare, '[+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)?')
+                     AND isfinite(TRY_CAST(bare AS DOUBLE))
                 THEN TRY_CAST(bare AS DOUBLE) END AS number
     FROM (
         SELECT 'wage_estimates' AS table_name, *

@@ -10,8 +10,8 @@ from wagemill.plans.curation import exports, layers
 from wagemill.plans.ingest import pages, text_files, workbooks
 from wagemill.plans.maintenance import deliveries, revisions
 from wagemill.plans.models import skill_models, wage_models
-from wagemill.plans.profiling import estimates, profiles
-from wagemill.plans.quality import checks, quarantine
+from wagemill.plans.profiling import estimates, exploration, profiles
+from wagemill.plans.quality import checks, plausibility, quarantine
 from wagemill.plans.reporting import reports, views
 from wagemill.streaming import revisions as revision_streams
 from wagemill.streaming import wages as wage_streams
@@ -23,6 +23,7 @@ _JOBS = (
     workbooks.archive_manifest,
     workbooks.workbook_header_map,
     workbooks.landed_file_audit,
+    workbooks.workbook_column_drift,
     text_files.scan_csv_selected,
     text_files.scan_delimited_skills,
     text_files.infer_csv_types,
@@ -57,6 +58,10 @@ _JOBS = (
     profiles.profile_histogram,
     profiles.profile_correlations,
     profiles.profile_rank_correlations,
+    exploration.profile_extreme_values,
+    exploration.profile_characters,
+    exploration.profile_missing_correlations,
+    exploration.profile_associations,
     estimates.approx_distinct_counts,
     estimates.approx_frequent_values,
     estimates.approx_wage_quantiles,
@@ -69,6 +74,8 @@ _JOBS = (
     checks.check_title_conflicts,
     checks.check_wage_outliers,
     checks.cleaning_audit,
+    plausibility.check_wage_consistency,
+    plausibility.check_rating_consistency,
     quarantine.quarantine_wage_rows,
     occupations.code_hierarchy,
     occupations.collapse_to_grain,
@@ -77,11 +84,13 @@ _JOBS = (
     wages.weighted_wage_bias,
     wages.employment_rollup,
     wages.state_wage_index,
+    wages.location_quotients,
     skills.current_skill_ratings,
     skills.top_skills_by_major_group,
     skills.skill_wage_premium,
     skills.state_skill_demand,
     careers.better_paid_moves,
+    careers.skill_gaps_for_moves,
     careers.career_families,
     careers.steps_to_high_pay,
     revisions.merge_wage_revisions,

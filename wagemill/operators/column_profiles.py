@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wagemill.functions.cells import finite, number, present, stripped
+from wagemill.functions.cells import finite, matches, number, present, stripped
 from wagemill.functions.quoting import literal, literals, quoted
 from wagemill.operators.joins import union_all
 from wagemill.operators.ordering import exact_quantiles, top_per_group
@@ -238,3 +238,23 @@ def histogram(numbers: DataFrame, bins: int = 50) -> DataFrame:
         f"lo + bin_no * (hi - lo) / {bins} AS upper_bound",
         "value_count",
     )
+
+
+def extreme_values(numbers: DataFrame, limit: int = 5) -> DataFrame:
+    """The `lowest` and `highest` different numbers of each column, counted from the outside in."""
+    values = numbers.where("value IS NOT NULL").groupBy(*COLUMN, "value").agg(F.expr("sum(n) AS value_count"))
+    sides = values.selectExpr("*", "stack(2, 'lowest', value, 'highest', -value) AS (side, inward)")
+    top = top_per_group(sides, [*COLUMN, "side"], ["inward"], limit, "value_rank")
+    return top.select(*COLUMN, "side", "value_rank", "value", "value_count")
+
+
+def character_counts(counts: DataFrame) -> DataFrame:
+    """Every character of each column's non-missing cells, with its class and how often it occurs."""
+    texts = per_distinct_cell(counts, characters=f"regexp_extract_all({present('cell')}, '(?s).', 0)")
+    uses = texts.selectExpr(*COLUMN, "n", "explode(characters) AS symbol")
+    classes = (f"WHEN {matches('symbol', pattern)} THEN '{name}'" for name, pattern in _CHARACTER_CLASSES.items())
+    return uses.groupBy(*COLUMN, "symbol").agg(
+        F.expr("ascii(symbol) AS code_point"),
+        F.expr(f"CASE {' '.join(classes)} END AS character_class"),
+        F.expr("sum(n) AS occurrences"),
+    )

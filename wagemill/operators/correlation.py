@@ -104,3 +104,30 @@ def _joined_ranks(rows: DataFrame, ranks: DataFrame) -> DataFrame:
     ranked = lookup_join(cells, ranks.select("column_name", "value", "rank"), ["column_name", "value"])
     columns = (f"max(if(column_name = {literal(name)}, rank, NULL)) AS {quoted(name)}" for name in rows.columns)
     return ranked.groupBy("_row").agg(*map(F.expr, columns)).drop("_row")
+
+
+def cramers_v(rows: DataFrame) -> DataFrame:
+    """`pair_count` and Cramér's V, from 0 to 1, for each pair of text columns that have values in the same rows.
+
+    It is null where either column has only one value on those rows.
+    """
+    pair = ["column_a", "column_b"]
+    cells = [f"{literals((a, b))}, {quoted(a)}, {quoted(b)}" for a, b in combinations(sorted(rows.columns), 2)]
+    joint = stage(
+        rows.groupBy(*map(quoted, rows.columns))
+        .agg(F.expr("count(*) AS _n"))
+        .selectExpr("_n", f"stack({len(cells)}, {', '.join(cells)}) AS (column_a, column_b, a, b)")
+        .dropna()
+        .groupBy(*pair, "a", "b")
+        .agg(F.expr("sum(_n) AS n"))
+    )
+    with_margins = joint
+    for side in "ab":
+        margin = joint.groupBy(*pair, side).agg(F.expr(f"sum(n) AS n_{side}"))
+        with_margins = lookup_join(with_margins, margin, [*pair, side])
+    # The shares of one value's rows add up to 1, so their total is the number of values.
+    freedom = "round(least(sum(n / n_a), sum(n / n_b))) - 1"
+    return with_margins.groupBy(*pair).agg(
+        F.expr("sum(n) AS pair_count"),
+        F.expr(f"sqrt(try_divide(greatest(sum(n / n_a * n / n_b) - 1, 0), {freedom})) AS cramers_v"),
+    )

@@ -5,10 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wagemill.functions.cells import present
 from wagemill.functions.quoting import literal, quoted
 from wagemill.operators.cleaning import mask_missing
 from wagemill.operators.column_profiles import Tables
-from wagemill.operators.joins import union_all
+from wagemill.operators.joins import lookup_join, union_all
+from wagemill.storage.scratch import stage
 
 # No lower-cased text holds a capital letter, so one can separate cells without any escaping.
 _SEPARATOR = "X"
@@ -43,6 +45,19 @@ def overview(tables: Tables) -> DataFrame:
     return union_all(one_table(name, rows) for name, rows in tables.items())
 
 
+def overview_from_parts(columns: DataFrame, duplicates: DataFrame) -> DataFrame:
+    """The same as `overview` without a scan, from a `column_summary` and the tables' `duplicate_rows`."""
+    parts = union_all([columns, duplicates.select("table_name", "copies")])
+    return parts.groupBy("table_name").agg(
+        F.expr("max(row_count) AS row_count"),
+        F.expr("int(count(column_name)) AS column_count"),
+        F.expr("sum(missing_count) AS missing_cells"),
+        F.expr("try_divide(sum(missing_count), sum(row_count)) AS missing_share"),
+        F.expr("max(row_count) - coalesce(sum(copies - 1), 0) AS distinct_rows"),
+        F.expr("coalesce(sum(copies - 1), 0) AS surplus_rows"),
+    )
+
+
 def duplicate_rows(rows: DataFrame) -> DataFrame:
     """Each row that occurs more than once, whatever its case and its spelling of missing, with its `copies`."""
     repeated = _distinct_rows(rows).where("copies > 1").selectExpr(f"split(packed, '{_SEPARATOR}') AS cells", "copies")
@@ -61,9 +76,14 @@ def duplicate_keys(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame
 def first_and_last(rows: DataFrame, leading: Sequence[str], count: int = 10) -> DataFrame:
     """The `first` and `last` rows in the order of the leading columns and then all others, nulls last.
 
-    Each task keeps only its own `count` rows per end, so the table is never sorted.
+    A pass over the first column alone finds the few values that can be at either end, and only their
+    rows are taken from the table. Of those each task keeps `count` per end, so nothing large is sorted.
     """
-    masked = mask_missing(rows)
+    first_cell = F.expr(present(f"lower({quoted(leading[0])})"))
+    values = rows.select(first_cell.alias("_end")).distinct()
+    outermost = union_all(values.orderBy(end("_end")).limit(count) for end in (F.asc_nulls_last, F.desc_nulls_first))
+    near_an_end = lookup_join(rows.withColumn("_end", first_cell), F.broadcast(outermost), ["_end"], "left_semi")
+    masked = stage(mask_missing(near_an_end.drop("_end")))
     order = [quoted(name) for name in (*leading, *(name for name in rows.columns if name not in leading))]
     ascending, descending = list(map(F.asc_nulls_last, order)), list(map(F.desc_nulls_first, order))
     ends = union_all(
@@ -79,5 +99,5 @@ def missing_patterns(rows: DataFrame) -> DataFrame:
     names = ", ".join(f"if({quoted(name)} IS NULL, {literal(name)}, NULL)" for name in rows.columns)
     size = " + ".join(f"int({quoted(name)} IS NULL)" for name in rows.columns)
     patterns = rows.selectExpr(f"concat_ws(',', {names}) AS missing_columns", f"{size} AS missing_count")
-    counted = patterns.groupBy(*patterns.columns).agg(F.expr("count(*) AS row_count"))
+    counted = stage(patterns.groupBy(*patterns.columns).agg(F.expr("count(*) AS row_count")))
     return counted.withColumn("share", F.col("row_count") / counted.selectExpr("sum(row_count)").scalar())

@@ -7,8 +7,11 @@ from wagemill.functions.codes import is_child_code, parent_code
 from wagemill.functions.measures import rounded
 from wagemill.operators.graph import connected_components, nearest_targets
 from wagemill.operators.joins import lookup_join
+from wagemill.operators.ordering import top_per_group
+from wagemill.plans.analysis.skills import skill_importance
 from wagemill.plans.analysis.wages import occupation_pay
 from wagemill.sources.inputs import Source, read_cleaned
+from wagemill.storage.scratch import stage
 
 
 def _links(spark: SparkSession, source: Source) -> DataFrame:
@@ -38,6 +41,18 @@ def better_paid_moves(spark: SparkSession, source: Source, min_ratio: float = 1.
     )
 
 
+def skill_gaps_for_moves(spark: SparkSession, source: Source, min_ratio: float = 1.1, count: int = 3) -> DataFrame:
+    """For each better-paid move, list the skills whose importance rises most, which is where training should start."""
+    needs = stage(skill_importance(spark, source).drop("occ_code"))
+    moves = better_paid_moves(spark, source, min_ratio).select("onet_soc_code", "related_code")
+    current = lookup_join(moves, needs.toDF("onet_soc_code", "element_id", "current_importance"), ["onet_soc_code"])
+    related = needs.toDF("related_code", "element_id", "related_importance")
+    gap = F.round(F.expr("related_importance - current_importance"), 6)
+    gaps = lookup_join(current, related, ["related_code", "element_id"]).where(gap > 0)
+    top = top_per_group(gaps, moves.columns, [gap.desc(), "element_id"], count, "gap_rank")
+    return top.select(*moves.columns, "gap_rank", "element_id", "current_importance", "related_importance")
+
+
 def career_families(spark: SparkSession, source: Source) -> DataFrame:
     """Group occupations into families that chains of close relations join, each named by its smallest code."""
     links = _links(spark, source)
@@ -50,7 +65,7 @@ def career_families(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def steps_to_high_pay(spark: SparkSession, source: Source, min_pay: float = 90_000.0) -> DataFrame:
-    """Count the fewest close or near moves from each occupation to one that pays `min_pay`; null if none leads there."""
+    """Count the fewest close or near moves from each occupation to one that pays `min_pay`, if there is a way."""
     links = _links(spark, source)
     codes = _linked_codes(links)
     targets = _with_pay(codes, occupation_pay(spark, source), "node", "pay").where(F.expr(rounded("pay")) >= min_pay)

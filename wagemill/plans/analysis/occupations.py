@@ -18,11 +18,14 @@ MAIN_MEASURES = ("tot_emp", "a_mean", "h_mean")
 
 _LABELS = ("occ_code", "prim_state", "occ_title")
 
+# An ancestor's code keeps this many leading characters of the child's, and has zeros for the other digits.
+_ANCESTORS = {"parent": 7, "broad": 6, "major": 2, "total": 0}
+
 
 def code_hierarchy(spark: SparkSession, source: Source) -> DataFrame:
     """Build the occupation dimension: each child code with its parent, major group, titles and family size."""
     skills = read_cleaned(spark, source, "skill_ratings", ["onet_soc_code", "title"]).where("onet_soc_code IS NOT NULL")
-    children = skills.groupBy("onet_soc_code").agg(F.expr("min(title) AS title"))
+    children = stage(skills.groupBy("onet_soc_code").agg(F.expr("min(title) AS title")))
     children = children.selectExpr("*", f"{parent_code('onet_soc_code')} AS occ_code")
     wages = read_cleaned(spark, source, "wage_estimates", ["occ_code", "occ_title"])
     titles = wages.groupBy("occ_code").agg(F.expr("min(occ_title) AS occ_title"))
@@ -71,7 +74,8 @@ def skills_keep_unmatched(
     spark: SparkSession, source: Source, state: str = DEFAULT_STATE, scale: str | None = IMPORTANCE_SCALE
 ) -> DataFrame:
     """Attach parent wages to every skill row of one scale, with nulls where the state has no such parent."""
-    return with_parent(read_input(spark, source, "skill_ratings"), parents_in_state(spark, source, state), scale, "left")
+    skills = read_input(spark, source, "skill_ratings")
+    return with_parent(skills, parents_in_state(spark, source, state), scale, "left")
 
 
 def closest_published_wage(spark: SparkSession, source: Source, state: str = DEFAULT_STATE) -> DataFrame:
@@ -80,10 +84,7 @@ def closest_published_wage(spark: SparkSession, source: Source, state: str = DEF
     The ancestors are the parent, the broad occupation, the major group and the total of all occupations.
     """
     ancestors = {
-        "parent": "substr(onet_soc_code, 1, 7)",
-        "broad": "substr(onet_soc_code, 1, 6) || '0'",
-        "major": "substr(onet_soc_code, 1, 3) || '0000'",
-        "total": literal(TOTAL_CODE),
+        level: f"substr(onet_soc_code, 1, {kept}) || {literal(TOTAL_CODE[kept:])}" for level, kept in _ANCESTORS.items()
     }
     wages = read_cleaned(spark, source, "wage_estimates", ["occ_code", "prim_state", "a_mean"])
     in_state = wages.where(f"{equals_if_given('prim_state', state)} AND {is_parent_code('occ_code')}")

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from wagemill.functions.codes import is_parent_code
 from wagemill.functions.measures import weighted_mean
+from wagemill.operators.joins import lookup_join
 from wagemill.plans.conditions import HAS_JOBS_AND_WAGE, IS_DETAILED_ESTIMATE
 from wagemill.sources.inputs import Source, read_cleaned
+from wagemill.storage.scratch import stage
 
 
 def occupation_pay(spark: SparkSession, source: Source) -> DataFrame:
@@ -71,3 +73,16 @@ def state_wage_index(spark: SparkSession, source: Source) -> DataFrame:
         F.expr(f"{weighted_mean('benchmark', 'paid_emp')} AS expected_wage"),
     )
     return states.selectExpr("*", "try_divide(actual_wage, expected_wage) AS wage_index")
+
+
+def location_quotients(spark: SparkSession, source: Source) -> DataFrame:
+    """Show where each occupation is concentrated: its share of a state's jobs over its share of all jobs."""
+    staffed = detailed_estimates(spark, source, "tot_emp").where("tot_emp > 0")
+    cells = stage(staffed.groupBy("prim_state", "occ_code").agg(F.expr("sum(tot_emp) AS tot_emp")))
+    states = cells.groupBy("prim_state").agg(F.expr("sum(tot_emp) AS state_emp"))
+    states = states.withColumn("all_emp", cells.selectExpr("sum(tot_emp)").scalar())
+    return lookup_join(cells, states, ["prim_state"]).selectExpr(
+        *cells.columns,
+        "tot_emp / state_emp AS state_share",
+        "tot_emp / state_emp * all_emp / sum(tot_emp) OVER (PARTITION BY occ_code) AS location_quotient",
+    )

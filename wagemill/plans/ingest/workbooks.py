@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wagemill.functions.quoting import literals
 from wagemill.operators.joins import lookup_join, union_all
 from wagemill.sources.inputs import Source, declared_columns, read_input, spread
 from wagemill.sources.workbooks import archive_members, read_sheets, rejected_files, sheet_rows
 from wagemill.storage.scratch import cached, stage
 from wagemill.storage.warehouse import Warehouse
 
-# The landed inputs that hold workbooks, and whether each workbook comes inside a ZIP archive.
+# The landed inputs that hold workbooks: the raw table that each fills, and whether it comes in ZIP archives.
+_RAW_TABLES = {"wage_archives": "wage_estimates", "skill_workbooks": "skill_ratings"}
 _ZIPPED = {"wage_archives": True, "skill_workbooks": False}
 
 
@@ -18,8 +20,8 @@ def landed_sheets(spark: SparkSession, source: Source, landed: str) -> DataFrame
     return read_sheets(spread(read_input(spark, source, landed)), _ZIPPED[landed])
 
 
-def _load_raw(spark: SparkSession, source: Source, warehouse: Warehouse | None, landed: str, table: str) -> DataFrame:
-    warehouse = warehouse or Warehouse.scratch(spark)
+def _load_raw(spark: SparkSession, source: Source, warehouse: Warehouse | None, landed: str) -> DataFrame:
+    warehouse, table = warehouse or Warehouse.scratch(spark), _RAW_TABLES[landed]
     with cached(landed_sheets(spark, source, landed)) as sheets:
         warehouse.table("rejected", landed).replace(rejected_files(sheets))
         rows = sheet_rows(sheets.drop("file_name", "landed_at"), declared_columns(table))
@@ -33,12 +35,12 @@ def load_raw_wages(spark: SparkSession, source: Source, warehouse: Warehouse | N
     file and sheet row. The table and its CSV copy are replaced. Files that give no rows go to
     `rejected.wage_archives` with a reason, and a load without any rows is refused.
     """
-    return _load_raw(spark, source, warehouse, "wage_archives", "wage_estimates")
+    return _load_raw(spark, source, warehouse, "wage_archives")
 
 
 def load_raw_skills(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:
     """Load each landed skills workbook into `raw.skill_ratings`, in the same way as `load_raw_wages`."""
-    return _load_raw(spark, source, warehouse, "skill_workbooks", "skill_ratings")
+    return _load_raw(spark, source, warehouse, "skill_workbooks")
 
 
 def archive_manifest(spark: SparkSession, source: Source) -> DataFrame:
@@ -83,3 +85,19 @@ def landed_file_audit(spark: SparkSession, source: Source) -> DataFrame:
     return lookup_join(files, originals, ["table_name", "digest"]).selectExpr(
         "* EXCEPT (digest, original)", "nullif(original, file_id) AS copy_of"
     )
+
+
+def workbook_column_drift(spark: SparkSession, source: Source) -> DataFrame:
+    """Show which columns the loadable workbooks lack or add, and how many files and rows that affects."""
+    expected = " ".join(
+        f"WHEN '{landed}' THEN array({literals(declared_columns(table))})" for landed, table in _RAW_TABLES.items()
+    )
+    files = _inspected_files(spark, source).selectExpr("*", f"CASE table_name {expected} END AS expected")
+    absent, extra = "array_except(expected, names)", "array_except(array_compact(names), expected)"
+    return (
+        files.where("status = 'ok'")
+        .selectExpr("table_name", "data_rows", f"stack(2, 'absent', {absent}, 'extra', {extra}) AS (drift, names)")
+        .selectExpr("*", "explode(names) AS column_name")
+        .groupBy("table_name", "column_name", "drift")
+        .agg(F.expr("count(*) AS file_count"), F.expr("sum(data_rows) AS row_count"))
+    )

@@ -7,6 +7,7 @@ skill's mean over the occupations that have one.
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,8 @@ from wagemill.storage.scratch import cached, stage
 # Skills are strongly correlated, so the regression needs a little ridge penalty to be stable.
 _RIDGE_PENALTY = 0.02
 
+_LOADING = pa.struct({"component_no": "int32", "element_id": "string", "loading": "double", "variance_share": "double"})
+
 
 class Profiles(NamedTuple):
     """`points` has each child code as `id`, `skills_rated`, and a `vector` in the order of `skill_means`."""
@@ -80,7 +83,7 @@ def skill_components(spark: SparkSession, source: Source, count: int = 3) -> Dat
             axis = axis * np.sign(axis[np.abs(axis).round(12).argmax()])
             share = float(variance / scatter.trace())
             loadings += [(component_no, skill, loading, share) for skill, loading in zip(means, axis.tolist())]
-    return spark.createDataFrame(loadings, "component_no int, element_id string, loading double, variance_share double")
+    return spark.createDataFrame(pa.Table.from_struct_array(pa.array(loadings, _LOADING)))
 
 
 def predict_wage_from_skills(spark: SparkSession, source: Source, seed: int = 0) -> DataFrame:

@@ -1,4 +1,5 @@
-SELECT missing_columns, len(list_filter(split(missing_columns, ','), lambda name: name <> ''))::INTEGER AS missing_count,
+SELECT missing_columns,
+       len(list_filter(split(missing_columns, ','), lambda name: name <> ''))::INTEGER AS missing_count,
        count(*) AS row_count, count(*) / sum(count(*)) OVER () AS share
 FROM (
     SELECT concat_ws(',', *COLUMNS(*)) AS missing_columns

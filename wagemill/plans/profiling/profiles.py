@@ -4,7 +4,7 @@ Cells are compared lower-cased but with their padding, and a cell is missing if
 missing marker. Each section is a job of its own, and `profile_raw_layer` stores them all.
 """
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +25,7 @@ from wagemill.storage.warehouse import Warehouse
 PROFILE_TITLES = {"wage_estimates": "Raw wage estimates", "skill_ratings": "Raw skill ratings"}
 
 _ALL_COLUMNS = (*WAGE_COLUMNS, *SKILL_COLUMNS)
-_TEXT_COLUMNS = tuple(name for name in _ALL_COLUMNS if name not in MEASURES)
+TEXT_COLUMNS = tuple(name for name in _ALL_COLUMNS if name not in MEASURES)
 _PROSE_COLUMNS = ("area_title", "occ_title", "footnote", "title", "element_name")
 _SAMPLE_ORDER = {"wage_estimates": ("occ_code", "prim_state"), "skill_ratings": ("onet_soc_code", "element_id")}
 
@@ -36,11 +36,13 @@ def raw_tables(spark: SparkSession, source: Source, columns: Collection[str] = _
     return {name: spread(read_input(spark, source, name, wanted)) for name, wanted in kept.items() if wanted}
 
 
-def _measure_counts(spark: SparkSession, source: Source) -> DataFrame:
+def measure_counts(spark: SparkSession, source: Source) -> DataFrame:
+    """How often each number occurs in each measure."""
     return number_counts(cell_counts(raw_tables(spark, source, MEASURES)))
 
 
-def _measure_tables(spark: SparkSession, source: Source) -> Tables:
+def measure_tables(spark: SparkSession, source: Source) -> Tables:
+    """The measures of each raw table as numbers."""
     return {name: coerce_numeric(rows, rows.columns) for name, rows in raw_tables(spark, source, MEASURES).items()}
 
 
@@ -48,6 +50,15 @@ def _by_table(parts: Tables) -> DataFrame:
     return union_all(rows.selectExpr(f"{literal(name)} AS table_name", "*") for name, rows in parts.items())
 
 
+def per_table(operator: Callable[[DataFrame], DataFrame], tables: Tables) -> DataFrame:
+    """An operator's results for all tables together, each with its `table_name`."""
+    return _by_table({name: operator(rows) for name, rows in tables.items()})
+
+
+def _counts_of(counts: DataFrame, columns: Collection[str]) -> DataFrame:
+    return counts.where(f"column_name IN ({literals(columns)})")
+
+
 def profile_overview(spark: SparkSession, source: Source) -> DataFrame:
     """Count the rows, columns, missing cells and duplicate rows of each raw table."""
     return row_profiles.overview(raw_tables(spark, source))
@@ -65,7 +76,7 @@ def profile_top_values(spark: SparkSession, source: Source) -> DataFrame:
 
 def profile_text(spark: SparkSession, source: Source) -> DataFrame:
     """Summarise the lengths, character classes and word counts of the raw columns that are not measures."""
-    return column_profiles.text_summary(cell_counts(raw_tables(spark, source, _TEXT_COLUMNS)))
+    return column_profiles.text_summary(cell_counts(raw_tables(spark, source, TEXT_COLUMNS)))
 
 
 def profile_words(spark: SparkSession, source: Source) -> DataFrame:
@@ -86,33 +97,33 @@ def profile_missing_patterns(spark: SparkSession, source: Source) -> DataFrame:
 
 def profile_numeric(spark: SparkSession, source: Source) -> DataFrame:
     """Summarise the range, mean, spread and shape of every measure."""
-    return column_profiles.numeric_summary(_measure_counts(spark, source))
+    return column_profiles.numeric_summary(measure_counts(spark, source))
 
 
 def profile_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Give the exact quantiles of every measure, and two measures of spread that outliers do not move."""
-    return column_profiles.quantile_summary(stage(_measure_counts(spark, source)))
+    return column_profiles.quantile_summary(stage(measure_counts(spark, source)))
 
 
 def profile_histogram(spark: SparkSession, source: Source, bins: int = 50) -> DataFrame:
     """Count every measure's numbers in bins of equal width."""
-    return column_profiles.histogram(_measure_counts(spark, source), bins)
+    return column_profiles.histogram(measure_counts(spark, source), bins)
 
 
 def profile_correlations(spark: SparkSession, source: Source) -> DataFrame:
     """Measure the linear correlation of every pair of measures within a raw table."""
-    return _by_table({name: pearson(rows) for name, rows in _measure_tables(spark, source).items()})
+    return per_table(pearson, measure_tables(spark, source))
 
 
 def _rank_correlations(tables: Tables, numbers: DataFrame) -> DataFrame:
-    ranks = mean_ranks(numbers.where("value IS NOT NULL"), COLUMN)
-    pairs = {name: rank_correlation(rows, ranks.where(f"table_name = {literal(name)}")) for name, rows in tables.items()}
+    ranks = stage(mean_ranks(numbers.where("value IS NOT NULL"), COLUMN))
+    pairs = {name: rank_correlation(rows, ranks.where(ranks.table_name == name)) for name, rows in tables.items()}
     return _by_table(pairs).withColumnRenamed("correlation", "rank_correlation")
 
 
 def profile_rank_correlations(spark: SparkSession, source: Source) -> DataFrame:
     """Measure the correlation of ranks, which outliers distort less. Each measure is ranked once, over its table."""
-    return _rank_correlations(_measure_tables(spark, source), _measure_counts(spark, source))
+    return _rank_correlations(measure_tables(spark, source), measure_counts(spark, source))
 
 
 def _as_documents(parts: Tables, *kept: str) -> DataFrame:
@@ -121,46 +132,51 @@ def _as_documents(parts: Tables, *kept: str) -> DataFrame:
     return _by_table({name: rows.selectExpr(*kept, document) for name, rows in parts.items()})
 
 
+def _store(warehouse: Warehouse, **sections: Callable[[], DataFrame]) -> dict[str, DataFrame]:
+    """Work out profile sections side by side, replace their tables and return the stored rows."""
+    title = f"map({literals(text for pair in PROFILE_TITLES.items() for text in pair)})[table_name] AS profile_title"
+
+    def store(name: str) -> DataFrame:
+        return warehouse.table("profile", name).replace(sections[name]().selectExpr(title, "*")).drop("profile_title")
+
+    return dict(zip(sections, concurrently(warehouse.spark, *(partial(store, name) for name in sections))))
+
+
 def profile_raw_layer(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:
     """Store a full profile of both raw tables as a health check, and return its summary per column.
 
     Each section replaces a table of the `profile` layer, in which a raw table's rows carry its
-    `table_name` and `profile_title`. All sections about single columns share one count of the cells.
+    `table_name` and `profile_title`. The fourteen sections share four passes over the raw tables: one
+    counts cells, one parses the measures, one finds duplicate rows and one takes the sample.
     """
-    warehouse = warehouse or Warehouse.scratch(spark)
-    tables, measures = raw_tables(spark, source), _measure_tables(spark, source)
-    counts = stage(cell_counts(tables))
-
-    def counts_of(columns: Collection[str]) -> DataFrame:
-        return counts.where(f"column_name IN ({literals(columns)})")
+    store = partial(_store, warehouse or Warehouse.scratch(spark))
+    tables = raw_tables(spark, source)
 
-    def samples() -> DataFrame:
+    def sample() -> DataFrame:
         return _as_documents({name: profile_sample(spark, source, name) for name in tables}, "section", "row_no")
 
-    def duplicates() -> DataFrame:
+    def duplicate_rows() -> DataFrame:
         return _as_documents({name: row_profiles.duplicate_rows(rows) for name, rows in tables.items()}, "copies")
 
-    numbers = number_counts(counts_of(MEASURES))
-    sections = {
-        "columns": partial(column_profiles.column_summary, counts),
-        "overview": partial(row_profiles.overview, tables),
-        "sample": samples,
-        "alerts": partial(column_profiles.column_alerts, counts, MEASURES),
-        "numeric": partial(column_profiles.numeric_summary, numbers),
-        "quantiles": partial(column_profiles.quantile_summary, numbers),
-        "histogram": partial(column_profiles.histogram, numbers),
-        "correlations": partial(profile_correlations, spark, source),
-        "rank_correlations": partial(_rank_correlations, measures, numbers),
-        "missing_patterns": lambda: _by_table({name: row_profiles.missing_patterns(measures[name]) for name in tables}),
-        "top_values": partial(column_profiles.top_values, counts),
-        "text": partial(column_profiles.text_summary, counts_of(_TEXT_COLUMNS)),
-        "words": partial(column_profiles.top_words, counts_of(_PROSE_COLUMNS)),
-        "duplicate_rows": duplicates,
-    }
-    title = f"map({literals(text for pair in PROFILE_TITLES.items() for text in pair)})[table_name] AS profile_title"
-
-    def store(section: str) -> DataFrame:
-        return warehouse.table("profile", section).replace(sections[section]().selectExpr(title, "*"))
-
-    stored = dict(zip(sections, concurrently(spark, *(partial(store, section) for section in sections))))
-    return stored["columns"].drop("profile_title")
+    def cell_sections() -> dict[str, DataFrame]:
+        shared = [cell_counts(tables), *measure_tables(spark, source).values()]
+        counts, *parsed = concurrently(spark, *(partial(stage, rows) for rows in shared))
+        measures = dict(zip(tables, parsed))
+        numbers = number_counts(_counts_of(counts, MEASURES))
+        return store(
+            quantiles=lambda: column_profiles.quantile_summary(stage(numbers)),
+            rank_correlations=lambda: _rank_correlations(measures, numbers),
+            columns=lambda: column_profiles.column_summary(counts),
+            alerts=lambda: column_profiles.column_alerts(counts, MEASURES),
+            top_values=lambda: column_profiles.top_values(counts),
+            text=lambda: column_profiles.text_summary(_counts_of(counts, TEXT_COLUMNS)),
+            words=lambda: column_profiles.top_words(_counts_of(counts, _PROSE_COLUMNS)),
+            numeric=lambda: column_profiles.numeric_summary(numbers),
+            histogram=lambda: column_profiles.histogram(numbers),
+            correlations=lambda: per_table(pearson, measures),
+            missing_patterns=lambda: per_table(row_profiles.missing_patterns, measures),
+        )
+
+    of_cells, of_rows = concurrently(spark, cell_sections, lambda: store(sample=sample, duplicate_rows=duplicate_rows))
+    store(overview=lambda: row_profiles.overview_from_parts(of_cells["columns"], of_rows["duplicate_rows"]))
+    return of_cells["columns"]

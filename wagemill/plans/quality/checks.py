@@ -14,6 +14,7 @@ from wagemill.plans.conditions import all_present, equals_if_given
 from wagemill.plans.profiling.profiles import raw_tables
 from wagemill.schemas import CURATED_WAGE_COLUMNS, DEFAULT_STATE, ESTIMATE_KEY, RATING_KEY, WAGE_MEASURES
 from wagemill.sources.inputs import Source, read_cleaned, read_input, spread
+from wagemill.storage.scratch import stage
 
 _CODE_COLUMNS = {"wage_estimates": "occ_code", "skill_ratings": "onet_soc_code"}
 
@@ -84,7 +85,7 @@ def check_join_coverage(spark: SparkSession, source: Source, state: str = DEFAUL
         "occ_code", "true AS is_wage", f"{equals_if_given('prim_state', state)} AS in_state"
     )
     skills = lowercase_values(read_input(spark, source, "skill_ratings", ["onet_soc_code"]))
-    children = skills.groupBy("onet_soc_code").count().selectExpr(f"{parent_code('onet_soc_code')} AS occ_code", "count")
+    children = skills.groupBy("onet_soc_code").count().withColumn("occ_code", F.expr(parent_code("onet_soc_code")))
     parents = union_all([wages, children]).where("occ_code IS NOT NULL").groupBy("occ_code").agg(
         F.expr("count(is_wage) AS wage_rows"),
         F.expr("count_if(in_state) AS state_rows"),
@@ -119,7 +120,7 @@ def check_wage_outliers(spark: SparkSession, source: Source, reach: float = 3.0)
     wages = read_cleaned(spark, source, "wage_estimates", ["occ_code", "area", "naics", "prim_state", "a_mean"])
     wages = wages.where(all_present("occ_code", "a_mean"))
     counts = wages.groupBy("occ_code", F.col("a_mean").alias("value")).agg(F.expr("count(*) AS n"))
-    quartiles = exact_quantiles(counts, ["occ_code"], {"q1": 0.25, "q3": 0.75}).drop("value_count")
+    quartiles = stage(exact_quantiles(counts, ["occ_code"], {"q1": 0.25, "q3": 0.75}).drop("value_count"))
     margin = f"{float(reach)}D * (q3 - q1)"
     side = f"CASE WHEN a_mean < q1 - {margin} THEN 'low' WHEN a_mean > q3 + {margin} THEN 'high' END AS side"
     return lookup_join(wages, quartiles, ["occ_code"]).selectExpr("*", side).where("side IS NOT NULL")

@@ -10,7 +10,7 @@ from wagemill.plans.conditions import HAS_BAD_CODE, all_present
 from wagemill.schemas import ESTIMATE_KEY, WAGE_MEASURES
 from wagemill.session import concurrently
 from wagemill.sources.inputs import Source, clean_sheet, read_input, spread
-from wagemill.storage.scratch import cached
+from wagemill.storage.scratch import cached, stage
 from wagemill.storage.warehouse import Warehouse
 
 _IDENTITY = (*ESTIMATE_KEY, "prim_state")
@@ -23,7 +23,7 @@ def _tested(raw: DataFrame) -> DataFrame:
     non_numeric = f"exists(array({', '.join(WAGE_MEASURES)}), cell -> {is_stray_text}) IS TRUE AS non_numeric"
     rows = clean_sheet(spread(raw).selectExpr("struct(*) AS original", *_IDENTITY, non_numeric))
     keys = clean_sheet(raw.select(*ESTIMATE_KEY)).groupBy(*ESTIMATE_KEY).agg(F.expr("count(*) AS copies"))
-    repeated = keys.where(f"if(copies > 1, {all_present(*ESTIMATE_KEY)}, false)")
+    repeated = stage(keys.where("copies > 1")).where(all_present(*ESTIMATE_KEY))
     return lookup_join(rows, repeated, ESTIMATE_KEY, "left").selectExpr(
         "original",
         *_IDENTITY,

@@ -102,29 +102,21 @@ def top_codes_by_wage(
 
 
 def _headlines(codes: DataFrame) -> DataFrame:
-    def described(rows: DataFrame, insight: str, subject: str) -> DataFrame:
-        pay = f"coalesce(', at ' || {dollars(_WAGE)} || ' a year', ', though no wage is published')"
-        return rows.selectExpr(
-            f"'{insight}' AS insight",
-            "code",
-            f"{dollars(_WAGE)} AS wage_text",
-            "top_codes",
-            f"concat('The best-paid {subject} is ', code, {pay}, '.') AS message",
-        )
-
-    groups = _by_major_group(codes).selectExpr("soc_major_group AS code", _WAGE, "string(NULL) AS top_codes")
-    order = f"{_WAGE} IS NULL, -round({_WAGE}, 4), code"
-    leaders = _top_codes(codes, HEADLINE_CODES).selectExpr(f"sort_array(collect_list(({order}, {_WAGE}))) AS top")
-    winner = leaders.where("size(top) > 0").selectExpr(
-        "top[0].code AS code", f"top[0].{_WAGE} AS {_WAGE}", "array_join(top.code, ', ') AS top_codes"
-    )
-    return union_all(
-        [
-            described(_top_codes(groups, 1), "top_group", "major group"),
-            described(winner, "top_code", "occupation code"),
-            codes.sparkSession.sql(f"SELECT 'caveat' AS insight, {literal(CAVEAT)} AS message"),
-        ]
-    )
+    """Groups and codes compete in the same pass: each code stands once for itself and once for its group."""
+    contests = f"stack(2, 'top_group', {major_group('code')}, 'top_code', code) AS (insight, code)"
+    entries = codes.selectExpr(contests, "view_rows", "wage_rows", _WAGE).where("code IS NOT NULL")
+    means = _pooled(entries, "insight", "code")
+    ranked = top_per_group(means, ["insight"], _best_paid_first("code"), HEADLINE_CODES, "place")
+    leaders = ranked.groupBy("insight").agg(F.expr(f"sort_array(collect_list((place, code, {_WAGE}))) AS top"))
+    subject = "if(insight = 'top_code', 'occupation code', 'major group')"
+    pay = "coalesce('at ' || wage_text || ' a year', 'though no wage is published')"
+    winners = leaders.selectExpr(
+        "insight",
+        "top[0].code AS code",
+        f"{dollars(f'top[0].{_WAGE}')} AS wage_text",
+        "if(insight = 'top_code', array_join(top.code, ', '), NULL) AS top_codes",
+    ).selectExpr("*", f"format_string('The best-paid %s is %s, %s.', {subject}, code, {pay}) AS message")
+    return union_all([winners, codes.sparkSession.sql(f"SELECT 'caveat' AS insight, {literal(CAVEAT)} AS message")])
 
 
 def wage_insights(
@@ -137,9 +129,9 @@ def wage_insights(
 def major_group_wages_by_state(spark: SparkSession, source: Source, scale: str | None = IMPORTANCE_SCALE) -> DataFrame:
     """Run `wage_by_major_group` for every state in one pass."""
     children = _skill_rows_per_code(spark, source, scale)
-    parents = children.groupBy("occ_code").agg(F.expr("sum(view_rows) AS view_rows")).selectExpr("*", "occ_code AS code")
+    parents = children.groupBy("occ_code").agg(F.expr("sum(view_rows) AS view_rows"))
     codes = _with_parent_wages(parents, _state_wages(spark, source, "prim_state IS NOT NULL"))
-    return _by_major_group(codes, "prim_state")
+    return _by_major_group(codes.withColumnRenamed("occ_code", "code"), "prim_state")
 
 
 def top_codes_by_state(
@@ -184,7 +176,11 @@ def analyse_view(spark: SparkSession, view_name: str) -> Report:
         raise EmptyTableError(f"The view {view_name} has no rows to report on.")
 
     groups, top = _sorted_groups(codes), _top_codes(codes, TOP_CODES)
-    sections = {"major_group": groups.withColumnRenamed("soc_major_group", "code"), "top10": top, "detail": _pooled(codes)}
+    sections = {
+        "major_group": groups.withColumnRenamed("soc_major_group", "code"),
+        "top10": top,
+        "detail": _pooled(codes),
+    }
     row_no = F.row_number().over(Window.partitionBy("section").orderBy(*_best_paid_first("code")))
     summary = union_all(rows.withColumn("section", F.lit(section)) for section, rows in sections.items())
     return Report(

@@ -11,7 +11,6 @@ input NAME is looked for as
 import math
 from collections.abc import Mapping, Sequence
 from os import PathLike
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -103,10 +102,6 @@ def spread(rows: DataFrame) -> DataFrame:
     This shuffles only if the input's files have too few row groups to keep half the cores busy. A
     large input is returned as it is.
     """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    paths = rows.inputFiles()
-    if not 0 < 2 * len(paths) <= cores:
-        return rows
-    row_groups = sum(math.ceil(files.size(spark, unquote(path)) / ROW_GROUP_BYTES) for path in paths)
-    return rows.repartition(cores) if 2 * row_groups <= cores else rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    row_groups = sum(math.ceil(size / ROW_GROUP_BYTES) for size in files.input_sizes(rows, at_most=cores // 2))
+    return rows.repartition(cores) if 0 < row_groups <= cores // 2 else rows

@@ -1,6 +1,8 @@
 """The few file operations that the library needs, on any file system that Spark can reach."""
 
-from pyspark.sql import SparkSession
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _open(spark: SparkSession, path: str):
@@ -20,10 +22,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def size(spark: SparkSession, path: str) -> int:
-    """The length of a file in bytes."""
-    system, location = _open(spark, path)
-    return system.getFileStatus(location).getLen()
+def input_sizes(rows: DataFrame, at_most: int) -> list[int]:
+    """The lengths of the files that the rows are read from, or none if there are more than `at_most`."""
+    paths = rows._jdf.inputFiles()
+    found = [_open(rows.sparkSession, unquote(path)) for path in paths] if len(paths) <= at_most else []
+    return [system.getFileStatus(location).getLen() for system, location in found]
 
 
 def names(spark: SparkSession, folder: str) -> list[str]:

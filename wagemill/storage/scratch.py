@@ -42,7 +42,8 @@ def stage(rows: DataFrame) -> DataFrame:
     """Compute the rows once into a Parquet table in the scratch space, and read them from there.
 
     This cuts the lineage and fixes values that a retry could compute differently. Unlike a
-    checkpoint it also gives the optimiser the true size, which keeps join choices sound in loops.
+    checkpoint it also gives the optimiser the true size, so a join can choose to broadcast these rows
+    before it has shuffled the other side.
     """
     folder = new_folder(rows.sparkSession, "stage")
     rows.write.parquet(folder)

@@ -33,12 +33,8 @@ def stream_latest_revisions(spark: SparkSession, source: Source, warehouse: Ware
     rejected = warehouse.table("rejected", "streamed_revisions")
     revisions = clean_sheet(stream_input(spark, source, "wage_revisions"))
     latest = latest_per_key(revisions.where(HAS_FULL_KEY).select(*REVISION_COLUMNS), ESTIMATE_KEY, REVISION_ORDER)
-    concurrently(
-        spark,
-        lambda: drain(latest, warehouse, "latest_revisions", table.upsert, mode="update"),
-        lambda: drain(keyless_revisions(revisions), warehouse, "keyless_revisions", rejected.append),
-    )
-    return table.read().drop("withdrawn")
+    stored, _ = concurrently(spark, lambda: drain(latest, table), lambda: drain(keyless_revisions(revisions), rejected))
+    return stored.drop("withdrawn")
 
 
 def _distinct_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,5 +66,4 @@ def stream_daily_feed_health(spark: SparkSession, source: Source, warehouse: War
     counts = unique.groupBy(*table.key).agg(
         F.expr("count(*) AS revisions"), *(F.expr(f"count_if({name}) AS {name}") for name in signs)
     )
-    drain(counts, warehouse, "feed_health", table.upsert, mode="update")
-    return table.read()
+    return drain(counts, table)

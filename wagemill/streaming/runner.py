@@ -4,25 +4,37 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from wagemill.storage.warehouse import Warehouse
+from wagemill.storage.warehouse import Table
 
 
-def drain(
-    stream: DataFrame, warehouse: Warehouse, name: str, write: Callable[[DataFrame, str], object], mode: str = "append"
-) -> None:
-    """Pass each waiting micro-batch to `write` with a label, and return when none is left.
+def drain(stream: DataFrame, table: Table, write: Callable[[DataFrame, str], object] | None = None) -> DataFrame:
+    """Write each waiting micro-batch to the table, and return the table when none is left.
 
-    After a stop Spark replays the unfinished batch with the same rows and the same label. A table
-    ignores a label that it already holds, so the replay completes what is missing and doubles nothing.
+    A table with a key gets the stream's updates as upserts, and any other gets its rows appended, unless
+    `write` is given to do the writing. After a stop Spark replays the unfinished batch with the same
+    rows and the same label. A table ignores a label that it already holds, so the replay completes
+    what is missing and doubles nothing.
     """
+    write = write or (table.upsert if table.key else table.append)
+
+    def write_batch(batch: DataFrame, batch_no: int) -> None:
+        label = f"{table.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_no}"
+        if table.key and label in table.labels():
+            # The rows are stored already, but the stream's state only moves on if they are computed.
+            batch.write.format("noop").mode("append").save()
+        write(batch, label)
+
     query = (
-        stream.writeStream.outputMode(mode)
-        .option("checkpointLocation", f"{warehouse.root}/checkpoints/{name}")
+        stream.writeStream.outputMode("update" if table.key else "append")
+        .option("checkpointLocation", f"{table.warehouse.root}/checkpoints/{table.layer}/{table.name}")
         .trigger(availableNow=True)
-        .foreachBatch(lambda batch, batch_no: write(batch, f"{name}-{batch_no}"))
+        .foreachBatch(write_batch)
         .start()
     )
     try:
         query.awaitTermination()
     finally:
         query.stop()
+    if not table.exists():
+        write(table.spark.createDataFrame([], stream.schema), "nothing-yet")
+    return table.read()

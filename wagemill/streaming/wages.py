@@ -1,5 +1,7 @@
 """Streams of wage archives, wage rows and skill rows."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,24 +24,24 @@ def _ingest_archives(warehouse: Warehouse, archives: DataFrame, label: str) -> N
     unseen = lookup_join(archives, fresh.select("file_id"), ["file_id"], "left_semi")
     cores = warehouse.spark.sparkContext.defaultParallelism
     with cached(read_sheets(unseen.repartition(cores, "file_id"), zipped=True)) as sheets:
-        warehouse.table("rejected", "streamed_archives").append(rejected_files(sheets), label)
+        warehouse.table("rejected", "wage_archives").append(rejected_files(sheets), label)
         raw = sheet_rows(sheets.drop("file_name", "landed_at"), WAGE_COLUMNS)
-        warehouse.table("raw", "streamed_wages").append(raw, label)
-        warehouse.table("curated", "streamed_wages").append(clean_sheet(raw.select(*CURATED_WAGE_COLUMNS)), label)
+        warehouse.table("raw", "wage_estimates").append(raw, label)
+        warehouse.table("curated", "wages").append(clean_sheet(raw.select(*CURATED_WAGE_COLUMNS)), label)
     ledger.append(fresh, label)
 
 
 def stream_wage_archives(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:
-    """Append wage archives to `raw.streamed_wages` and `curated.streamed_wages` as they land.
+    """Append wage archives to `raw.wage_estimates` and `curated.wages` as they land.
 
-    A download that repeats an earlier one byte for byte is loaded only once, however much later it
-    comes: `audit.streamed_archives` holds the digest of every archive seen. Copies are found from the
-    digests alone, before any content is shuffled or opened.
+    A warehouse is fed either by this job or by `load_raw_wages` and `curated_wages`. A download that
+    repeats an earlier one byte for byte is loaded only once, however much later it comes:
+    `audit.streamed_archives` holds the digest of every archive seen. Copies are found from the digests
+    alone, before any content is shuffled or opened.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     archives = stream_input(spark, source, "wage_archives")
-    drain(archives, warehouse, "wage_archives", lambda batch, label: _ingest_archives(warehouse, batch, label))
-    return warehouse.table("curated", "streamed_wages").read()
+    return drain(archives, warehouse.table("curated", "wages"), partial(_ingest_archives, warehouse))
 
 
 def stream_weighted_wages(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:
@@ -56,8 +58,7 @@ def stream_weighted_wages(spark: SparkSession, source: Source, warehouse: Wareho
         F.expr(f"{weighted_mean('a_mean', 'tot_emp')} AS weighted_a_mean"),
         F.expr(f"{weighted_mean('h_mean', 'tot_emp')} AS weighted_h_mean"),
     )
-    drain(totals, warehouse, "weighted_wages", table.upsert, mode="update")
-    return table.read()
+    return drain(totals, table)
 
 
 def stream_skills_with_wage(
@@ -74,6 +75,4 @@ def stream_skills_with_wage(
     warehouse = warehouse or Warehouse.scratch(spark)
     table = warehouse.table("curated", "streamed_skill_wages")
     parents = stage(parents_in_state(spark, source, state).drop("oews_occ_title"))
-    skills = with_parent(stream_input(spark, source, "skill_ratings"), parents, scale, "inner")
-    drain(skills, warehouse, "skill_wages", table.append)
-    return table.read()
+    return drain(with_parent(stream_input(spark, source, "skill_ratings"), parents, scale, "inner"), table)
