@@ -1,19 +1,26 @@
 """The pipeline as a whole, and the command line."""
 
+import json
+
 import pytest
 
 from tests.support import plain
-from tests.support.compare import assert_same_rows, bag, duckdb_rows
+from tests.support.compare import as_dicts, assert_same_rows, bag, duckdb_rows
 from tests.support.tables import read_table, write_tables
 from wagemill import cli
 from wagemill.crosscheck import crosscheck_queries
 from wagemill.jobs import JOBS
 from wagemill.plans import refresh
 from wagemill.plans.curation.layers import curated_wages
+from wagemill.plans.ingest.workbooks import load_raw_skills, load_raw_wages
+from wagemill.plans.profiling.profiles import read_profile
 from wagemill.plans.reporting.reports import top_codes_by_wage
+from wagemill.schemas import WAGE_COLUMNS
 from wagemill.storage.csv import read_export
+from wagemill.storage.database import URL_SETTING, Database
 
 QUERIES = crosscheck_queries()
+LAYERS = {"wage_estimates": "raw", "skill_ratings": "raw", "wages": "curated", "skills": "curated"}
 VIEWS = ("state_avg_per_child", "skills_with_parent_wage", "weighted_wage_per_child", "state_vs_weighted")
 
 
@@ -44,12 +51,27 @@ def test_a_stopped_refresh_can_be_finished(spark, source, tmp_path, warehouse, m
         stored = warehouse.table("profile", section).read()
         assert set(bag(stored, "profile_title")) == {("Raw wage estimates",), ("Raw skill ratings",)}
         assert_same_rows(stored.drop("profile_title"), duckdb_rows(raw, QUERIES[f"profile_{section}"]))
-    for name, layer in dict(wage_estimates="raw", skill_ratings="raw", wages="curated", skills="curated").items():
+    profile = read_profile(warehouse, "wage_estimates")
+    for section, job in {"sample": "profile_sample", "duplicate_rows": "check_duplicate_rows"}.items():
+        rows = as_dicts(profile[section].drop("profile_title", "table_name"))
+        cells = [dict.fromkeys(WAGE_COLUMNS) | json.loads(row.pop("cells")) | row for row in rows]
+        assert_same_rows(cells, duckdb_rows(raw, QUERIES[job]))
+    for name, layer in LAYERS.items():
         copy = read_export(spark, warehouse.export_folder(layer, name))
         assert copy.count() == warehouse.table(layer, name).read().count()
     assert_same_rows(top_codes_by_wage(spark, warehouse.root), duckdb_rows(raw, QUERIES["top_codes_by_wage"]))
 
 
+def test_a_configured_database_gets_copies_of_both_layers(spark, small, warehouse, configure):
+    load_raw_wages(spark, small, warehouse)
+    load_raw_skills(spark, small, warehouse)
+    database = Database.embedded(spark)
+    configure({URL_SETTING: database.url})
+    refresh.full_refresh(spark, small, warehouse, by_state=True, start_at="curate")
+    for name, layer in LAYERS.items():
+        assert_same_rows(database.read(layer, name), warehouse.table(layer, name).read())
+
+
 def test_curation_needs_every_selected_column(spark, small, tmp_path):
     wages = spark.read.parquet(f"{small}/wage_estimates.parquet")
     wages.drop("a_mean").write.parquet(f"{tmp_path}/wage_estimates.parquet")
@@ -57,6 +79,12 @@ def test_curation_needs_every_selected_column(spark, small, tmp_path):
         curated_wages(spark, tmp_path)
 
 
+def test_curation_skips_a_column_that_is_listed_only_for_conversion(spark, small):
+    with pytest.warns(UserWarning, match="h_mean is absent"):
+        curated = curated_wages(spark, small, columns=["occ_code", "a_mean"], measures=["a_mean", "h_mean"])
+    assert curated.dtypes == [("occ_code", "string"), ("a_mean", "double")]
+
+
 def test_an_absent_input_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="wage_estimates"):
         curated_wages(spark, tmp_path)

@@ -18,7 +18,14 @@ def _yes_or_no(text: str) -> bool:
     return text == "yes"
 
 
-_READERS = {str: str, int: int, float: float, bool: _yes_or_no, Mapping[str, str]: json.loads}
+_READERS = {
+    str: str,
+    int: int,
+    float: float,
+    bool: _yes_or_no,
+    Sequence[str]: lambda text: text.split(","),
+    Mapping[str, str]: json.loads,
+}
 
 
 def _option_reader(annotation: object) -> Callable[[str], object] | None:

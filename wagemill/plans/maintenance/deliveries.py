@@ -36,6 +36,7 @@ def append_deliveries(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     one appends each file exactly once.
     """
     wages, ledger = warehouse.table("curated", "wages"), warehouse.table("audit", "appended_files")
+    rejected = warehouse.table("rejected", "appended_files", key=["file_id"])
     if ledger.exists():
         loaded = ledger.read().where(F.col("label").isin(*wages.labels()))
         files = files.join(loaded, "file_id", "left_anti")
@@ -44,7 +45,7 @@ def append_deliveries(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     concurrently(
         warehouse.spark,
         lambda: ledger.append(records.select("file_id", F.lit(label).alias("label")).distinct()),
-        lambda: warehouse.table("rejected", "appended_files", ["file_id"]).upsert(delimited.rejected_records(records)),
+        lambda: rejected.upsert(delimited.rejected_records(records)),
     )
     return wages.append(clean_sheet(delimited.accepted_records(records).drop("file_id")), label)
 

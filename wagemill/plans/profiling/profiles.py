@@ -143,11 +143,11 @@ def _store(warehouse: Warehouse, **sections: Callable[[], DataFrame]) -> dict[st
 
 
 def profile_raw_layer(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:
-    """Store a full profile of both raw tables as a health check, and return its summary per column.
+    """Store a titled profile of each raw table as a health check, and return the summary per column.
 
-    Each section replaces a table of the `profile` layer, in which a raw table's rows carry its
-    `table_name` and `profile_title`. The fourteen sections share four passes over the raw tables: one
-    counts cells, one parses the measures, one finds duplicate rows and one takes the sample.
+    Each section replaces a table of the `profile` layer, and `read_profile` gives one raw table's
+    profile back. The sections share four passes over the raw tables: one counts cells, one parses the
+    measures, one finds duplicate rows and one takes the sample.
     """
     store = partial(_store, warehouse or Warehouse.scratch(spark))
     tables = raw_tables(spark, source)
@@ -180,3 +180,9 @@ def profile_raw_layer(spark: SparkSession, source: Source, warehouse: Warehouse
     of_cells, of_rows = concurrently(spark, cell_sections, lambda: store(sample=sample, duplicate_rows=duplicate_rows))
     store(overview=lambda: row_profiles.overview_from_parts(of_cells["columns"], of_rows["duplicate_rows"]))
     return of_cells["columns"]
+
+
+def read_profile(warehouse: Warehouse, table: str) -> dict[str, DataFrame]:
+    """The stored, titled profile of one raw table, by section."""
+    sections = {name: warehouse.table("profile", name).read() for name in warehouse.table_names("profile")}
+    return {name: rows.where(rows.table_name == table) for name, rows in sections.items()}

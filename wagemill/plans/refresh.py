@@ -6,6 +6,7 @@ pipeline can be run again from the start, or from the stage that failed, with th
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wagemill.plans.curation.exports import copy_to_database
 from wagemill.plans.curation.layers import curated_skills, curated_wages
 from wagemill.plans.ingest.workbooks import load_raw_skills, load_raw_wages
 from wagemill.plans.profiling.profiles import profile_raw_layer
@@ -14,6 +15,7 @@ from wagemill.plans.reporting.views import define_views
 from wagemill.schemas import DEFAULT_STATE, IMPORTANCE_SCALE
 from wagemill.session import concurrently
 from wagemill.sources.inputs import Source
+from wagemill.storage.database import URL_SETTING, Database
 from wagemill.storage.warehouse import Warehouse
 
 STAGES = ("load", "profile", "curate", "report")
@@ -25,12 +27,14 @@ def full_refresh(
     warehouse: Warehouse | None = None,
     state: str | None = DEFAULT_STATE,
     scale: str | None = IMPORTANCE_SCALE,
+    by_state: bool = False,
     start_at: str = "load",
 ) -> DataFrame:
     """Load, profile, curate, define the views and export the report; return the wages by major group.
 
     `source` holds the landed `wage_archives` and `skill_workbooks`, and everything is stored in
-    `warehouse`. Nothing depends on the profile, so it runs beside the later stages.
+    `warehouse`. Nothing depends on the profile, so it runs beside the later stages. If the setting
+    `spark.wagemill.jdbc.url` names a database, the raw and curated tables are copied there at the end.
     """
     if start_at not in STAGES:
         raise ValueError(f"Unknown stage {start_at!r}; choose one of {STAGES}.")
@@ -50,11 +54,15 @@ def full_refresh(
     def curate_and_report() -> DataFrame:
         if "curate" in stages:
             concurrently(
-                spark, lambda: curated_wages(spark, raw, warehouse), lambda: curated_skills(spark, raw, warehouse)
+                spark,
+                lambda: curated_wages(spark, raw, warehouse, by_state=by_state),
+                lambda: curated_skills(spark, raw, warehouse),
             )
         report = analyse_view(spark, define_views(warehouse, state, scale)["skills_with_parent_wage"])
         export_report(report, warehouse)
         return report.major_groups
 
     _, major_groups = concurrently(spark, profile, curate_and_report)
+    if spark.conf.get(URL_SETTING, None):
+        copy_to_database(warehouse, Database.configured(spark))
     return major_groups

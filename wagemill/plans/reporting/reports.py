@@ -21,7 +21,7 @@ from wagemill.plans.reporting.views import parent_wages_query, skill_relation, w
 from wagemill.schemas import DEFAULT_STATE, IMPORTANCE_SCALE
 from wagemill.session import concurrently
 from wagemill.sources.inputs import Source, read_cleaned, read_input
-from wagemill.storage.csv import export_csv
+from wagemill.storage.csv import write_export
 from wagemill.storage.scratch import stage
 from wagemill.storage.warehouse import EmptyTableError, Warehouse
 
@@ -199,7 +199,7 @@ def export_report(report: Report, warehouse: Warehouse) -> None:
         "wage_by_major_group": report.major_groups.drop("view_rows"),
         "top_codes_by_wage": report.top_codes.drop("view_rows"),
     }
-    writes = (partial(export_csv, rows, warehouse.export_folder("reports", name)) for name, rows in exports.items())
+    writes = (partial(write_export, rows, warehouse.export_folder("reports", name)) for name, rows in exports.items())
     concurrently(warehouse.spark, *writes)
 
 

@@ -6,20 +6,25 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-SETTINGS = {
-    "spark.ui.enabled": "false",
-    "spark.ui.showConsoleProgress": "false",
+_QUIET = {"spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false"}
+
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the library's settings. Without a master, spark-submit's choice stands."""
-    builder = SparkSession.builder.appName("wagemill").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start a session, with the library's defaults wherever neither `settings` nor spark-submit has a value."""
+    builder = SparkSession.builder.appName("wagemill").config(map={**_QUIET, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    given = {**dict(spark.sparkContext.getConf().getAll()), **(settings or {})}
+    for name, default in SQL_DEFAULTS.items():
+        spark.conf.set(name, given.get(name, default))
+    return spark
 
 
 def is_local(spark: SparkSession) -> bool:

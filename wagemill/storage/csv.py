@@ -18,17 +18,19 @@ _DIALECT = {
 }
 
 
-def export_csv(rows: DataFrame, folder: str) -> str | None:
-    """Write the rows as the folder's current export, replacing an earlier one, and return its path.
+def write_export(rows: DataFrame, folder: str) -> str:
+    """Write the rows, with a header, as the folder's current export in place of an earlier one; return its path."""
+    with VersionedFolder(rows.sparkSession, folder).publishing(REPLACE) as path:
+        rows.write.csv(path, lineSep="\n", emptyValue="", **_DIALECT)
+    return path
 
-    An empty table is skipped with a warning and leaves the earlier export in place.
-    """
+
+def export_csv(rows: DataFrame, folder: str) -> str | None:
+    """Like `write_export`, but an empty table is skipped with a warning and leaves the earlier export in place."""
     if rows.isEmpty():
         warnings.warn(f"There are no rows to export to {folder}; skipped.", stacklevel=2)
         return None
-    with VersionedFolder(rows.sparkSession, folder).publishing(REPLACE) as path:
-        rows.write.csv(path, lineSep="\n", emptyValue="", **_DIALECT)
-    return path
+    return write_export(rows, folder)
 
 
 def current_export(spark: SparkSession, folder: str) -> str:

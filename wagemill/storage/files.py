@@ -1,5 +1,6 @@
 """The few file operations that the library needs, on any file system that Spark can reach."""
 
+import uuid
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,3 +42,12 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, which is a single step even on object stores. It must not exist yet."""
     system, location = _open(spark, path)
     system.create(location, False).close()
+
+
+def make_temporary(spark: SparkSession, parent: str, prefix: str) -> str:
+    """Make a folder with a new, random name, which goes away again when the application ends."""
+    folder = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+    system, location = _open(spark, folder)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return folder

@@ -10,6 +10,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from wagemill.session import is_local
+from wagemill.storage import files
 
 
 @cache
@@ -43,11 +44,12 @@ def stage(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage and fixes values that a retry could compute differently. Unlike a
     checkpoint it also gives the optimiser the true size, so a join can choose to broadcast these rows
-    before it has shuffled the other side.
+    before it has shuffled the other side. The table lasts until the application ends.
     """
-    folder = new_folder(rows.sparkSession, "stage")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    spark = rows.sparkSession
+    folder = files.make_temporary(spark, f"{scratch_root(spark)}/wagemill", "stage")
+    rows.write.parquet(folder, mode="append")
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager

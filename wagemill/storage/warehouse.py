@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wagemill.functions.quoting import literal, quoted
 from wagemill.session import concurrently
 from wagemill.storage import files
-from wagemill.storage.csv import export_csv
+from wagemill.storage.csv import write_export
 from wagemill.storage.scratch import new_folder
 from wagemill.storage.versions import COMPACTION, INCREMENT, REPLACE, Version, VersionedFolder
 
@@ -58,18 +58,22 @@ class Warehouse:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.catalog_name(layer, name)} AS {query}")
         return self.catalog_name(layer, name)
 
-    def table(self, layer: str, name: str, key: Sequence[str] = (), removed: str | None = None) -> "Table":
-        """A table, whether or not it has been written yet."""
-        return Table(self, layer, name, key, removed)
+    def table(self, layer: str, name: str, **layout) -> "Table":
+        """A table, whether or not it has been written yet. See `Table` for the layout options."""
+        return Table(self, layer, name, **layout)
+
+    def table_names(self, layer: str) -> list[str]:
+        """The tables that have been written to a layer."""
+        return [name for name in files.names(self.spark, f"{self.root}/{layer}") if self.table(layer, name).exists()]
 
     def export_folder(self, layer: str, name: str) -> str:
         """Where the CSV copy of a table or report goes."""
         return f"{self.root}/exports/{layer}/{name}"
 
-    def publish(self, layer: str, name: str, rows: DataFrame) -> DataFrame:
+    def publish(self, layer: str, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a table and its CSV copy, and return the stored rows. An empty table is refused."""
-        stored = self.table(layer, name).write(rows, "replace")
-        export_csv(stored, self.export_folder(layer, name))
+        stored = self.table(layer, name, partition_by=partition_by).write(rows, "replace")
+        write_export(stored, self.export_folder(layer, name))
         return stored
 
     def replace_all(self, layer: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -84,11 +88,22 @@ class Table:
     A table with a `key` takes upserts. Only the changed rows are written, and they hide the earlier
     rows of their keys when the table is read. Rows that meet the condition `removed` stay stored, so
     that older changes cannot bring their keys back, but readers do not see them.
+
+    Whole-table writes are split into folders by the `partition_by` columns, which the table then lists
+    last. Appends are not, as that would multiply small files.
     """
 
-    def __init__(self, warehouse: Warehouse, layer: str, name: str, key: Sequence[str], removed: str | None):
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        layer: str,
+        name: str,
+        key: Sequence[str] = (),
+        removed: str | None = None,
+        partition_by: Sequence[str] = (),
+    ):
         self.warehouse, self.layer, self.name = warehouse, layer, name
-        self.key, self.removed = tuple(key), removed
+        self.key, self.removed, self.partition_by = tuple(key), removed, tuple(partition_by)
         self.spark = warehouse.spark
         self.catalog_name = warehouse.catalog_name(layer, name)
         self.folder = VersionedFolder(self.spark, f"{warehouse.root}/{layer}/{name}")
@@ -146,18 +161,19 @@ class Table:
         versions = self.folder.current()
         if not versions:
             raise FileNotFoundError(f"Table {self.catalog_name} has not been written to {self.folder.path}.")
-        if self.key and len(versions) > 1:
-            query = self._newest_per_key(versions[0], versions[1:])
+        base, *increments = versions
+        if self.key and increments:
+            query = self._newest_per_key(base, increments)
         else:
-            query = f"SELECT * FROM {self._scan(versions)}"
+            query = " UNION ALL ".join(f"SELECT * FROM {self._scan(part)}" for part in ([base], increments) if part)
         return query if with_removed or not self.removed else f"SELECT * FROM ({query}) WHERE NOT ({self.removed})"
 
     def _store(self, rows: DataFrame, kind: str, label: str = "run", refuse_empty: bool = False) -> DataFrame:
         if kind == INCREMENT and self.exists():
             rows = self._in_stored_layout(rows)
         with self.folder.publishing(kind, label) as path:
-            rows.write.parquet(path)
-            stored = self.spark.read.schema(rows.schema).parquet(path)
+            rows.write.parquet(path, partitionBy=None if kind == INCREMENT else self.partition_by or None)
+            stored = self.spark.read.schema(rows.schema).parquet(path).selectExpr(*map(quoted, rows.columns))
             if refuse_empty and stored.isEmpty():
                 raise EmptyTableError(f"Refusing to load no rows into {self.catalog_name}.")
         self.register()
