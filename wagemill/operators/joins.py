@@ -10,18 +10,24 @@ from wagemill.functions.quoting import quoted
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Attach the lookup's other columns to each row. Null is a key like any other.
+    """Join many rows to a lookup that has few rows per key. Null is a key like any other.
 
-    Adaptive execution broadcasts the lookup if its measured size allows, and otherwise splits the
-    partitions of hot keys over many tasks. It can split them only when both sides come straight from
-    a shuffle and nothing downstream relies on that shuffle, which a plain join next to an aggregate
-    on the same keys does not offer. A null-safe comparison hashes differently from a grouping, so
-    this join always gets shuffles of its own.
+    Spark broadcasts the lookup if its measured size allows, and otherwise splits the partitions of hot
+    keys over many tasks. The join is phrased so that one of the two always happens:
+
+    * Splitting needs shuffles that belong to the join alone, but a plain join shares them with any
+      aggregate on the same keys. A null-safe comparison hashes differently, so it gets its own.
+    * An inner join would let Spark broadcast well-compressed `rows` instead, and a hot key's rows would
+      then all come out of one task. So it is run as a left join that keeps the matches.
     """
     theirs = {key: f"_lookup_{key}" for key in keys}
-    lookup = lookup.selectExpr(*(f"{quoted(name)} AS {quoted(theirs.get(name, name))}" for name in lookup.columns))
-    same_key = " AND ".join(f"{quoted(key)} <=> {quoted(other)}" for key, other in theirs.items())
-    return rows.join(lookup, F.expr(same_key), how).drop(*theirs.values())
+    renamed = (f"{quoted(name)} AS {quoted(theirs.get(name, name))}" for name in lookup.columns)
+    same_key = F.expr(" AND ".join(f"{quoted(key)} <=> {quoted(other)}" for key, other in theirs.items()))
+    joined = rows.join(lookup.selectExpr(*renamed, "true AS _found"), same_key, "left" if how == "inner" else how)
+    if how == "inner":
+        # A filter on `_found` alone would be turned back into an inner join.
+        joined = joined.where(same_key.eqNullSafe(F.col("_found")))
+    return joined.drop("_found", *theirs.values())
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
