@@ -10,8 +10,10 @@ import pytest
 from tests.support import plain
 from tests.support.compare import bag
 from tests.support.tables import read_table
+from wagemill.operators import graph
 from wagemill.operators.graph import connected_components, nearest_targets
 from wagemill.plans.analysis.careers import career_families, steps_to_high_pay
+from wagemill.storage.scratch import stage
 
 
 def distances_from_each_node(edges, nodes):
@@ -90,3 +92,16 @@ def test_routes_across_many_blocks(spark, tangle):
         spark.createDataFrame(edges, ["src", "dst"]), spark.createDataFrame(zip(targets), ["node"]), block_edges=120
     )
     assert bag(found) == [route for route in routes(edges, names, targets) if route[1] is not None]
+
+
+@pytest.mark.parametrize("both_ways", [False, True])
+def test_a_chain_scattered_over_the_blocks_takes_few_passes(spark, monkeypatch, both_ways):
+    names = [f"n{number:04}" for number in Random(9).sample(range(2000), 2000)]
+    edges = [*pairwise(names[::-1]), *pairwise(names if both_ways else [])]
+    writes = []
+    monkeypatch.setattr(graph, "stage", lambda rows: writes.append(rows) or stage(rows))
+    found = nearest_targets(
+        spark.createDataFrame(edges, ["src", "dst"]), spark.createDataFrame([names[:1]], ["node"]), block_edges=500
+    )
+    assert bag(found) == sorted((name, moves, names[0]) for moves, name in enumerate(names))
+    assert len(writes) < 40

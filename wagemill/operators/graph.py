@@ -21,6 +21,9 @@ from wagemill.storage.scratch import stage
 
 BLOCK_EDGES = 250_000
 
+# A shortcut around a cycle would otherwise double in length until it overflows. Routes may be longer.
+_MAX_SHORTCUT = 2**32
+
 
 def _tuples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
@@ -79,21 +82,35 @@ def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> Da
 def _routes_in_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Extend the known routes backwards along a block's edges, shortest first."""
     sources, known = defaultdict(list), {}
-    for src, dst, moves, target in _tuples(batches):
-        sources[dst].append(src)
+    for src, dst, length, moves, target in _tuples(batches):
+        sources[dst].append((src, length))
         if moves is not None:
             known[dst] = (moves, target)
     found, waiting = {}, sorted((route, node) for node, route in known.items())
     while waiting:
         (moves, target), node = heapq.heappop(waiting)
-        route = (moves + 1, target)
-        for src in sources.pop(node, ()):
+        for src, length in sources.pop(node, ()):
+            route = (moves + length, target)
             if src not in known or route < known[src]:
                 known[src] = found[src] = route
                 heapq.heappush(waiting, (route, src))
     if found:
         moves, targets = zip(*found.values())
-        yield pa.record_batch({"node": list(found), "moves": pa.array(moves, pa.int32()), "target": targets})
+        yield pa.record_batch({"node": list(found), "moves": moves, "target": targets})
+
+
+def _shortened(edges: DataFrame) -> DataFrame:
+    """Lead each edge past its end wherever there is only one way on from there, which halves every chain."""
+    exits = edges.groupBy("src").agg(
+        F.expr("count(*) AS exit_count"),
+        F.expr("array_distinct(array(min((dst, length)), max((dst, length)))) AS exits"),
+    )
+    passages = exits.where("exit_count <= 2").selectExpr("src AS dst", "exits")
+    onward = lookup_join(edges, passages, ["dst"], "left").selectExpr("*", "filter(exits, e -> e.dst <> src) AS onward")
+    is_forced = f"size(onward) = 1 AND length + get(onward, 0).length <= {_MAX_SHORTCUT}"
+    return onward.selectExpr("*", f"if({is_forced}, get(onward, 0), NULL) AS step").selectExpr(
+        "src", "coalesce(step.dst, dst) AS dst", "length + coalesce(step.length, 0) AS length"
+    )
 
 
 def nearest_targets(edges: DataFrame, targets: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
@@ -101,22 +118,23 @@ def nearest_targets(edges: DataFrame, targets: DataFrame, block_edges: int = BLO
 
     `targets` has one row per `node`. A route can no longer improve once it is as short as the shortest
     one that changed in the last pass. Its node's edges then drop out, so the graph shrinks as the
-    search spreads, and what is left of long chains comes to share few blocks.
+    search spreads. Chains that wander between blocks are halved after every pass.
     """
-    routes = stage(targets.selectExpr("node", "0 AS moves", "node AS target"))
-    edges, final_up_to = edges.select("src", "dst").where("src <> dst").distinct(), 0
-    while final_up_to is not None:
+    routes = stage(targets.selectExpr("node", "0L AS moves", "node AS target"))
+    edges, final_up_to = edges.where("src <> dst").selectExpr("src", "dst", "1L AS length").distinct(), 0
+    while True:
         final = routes.where(f"moves <= {final_up_to}").selectExpr("node AS src")
         edges = stage(lookup_join(edges, final, ["src"], "left_anti"))
         blocks = math.ceil(edges.count() / block_edges) or 1
         offers = (
             lookup_join(edges, routes.toDF("dst", "moves", "target"), ["dst"], "left")
             .repartitionByRange(blocks, "src", "dst")
-            .mapInArrow(_routes_in_block, "node string, moves int, target string")
+            .mapInArrow(_routes_in_block, "node string, moves bigint, target string")
         )
         candidates = routes.selectExpr("*", "false AS changed").unionByName(offers.selectExpr("*", "true AS changed"))
         best = candidates.groupBy("node").agg(F.expr("min(struct(moves, target, changed)) AS best"))
         best = stage(best.select("node", "best.*"))
         routes = best.drop("changed")
-        final_up_to = best.where("changed").selectExpr("min(moves)").first()[0] if blocks > 1 else None
-    return routes
+        if blocks == 1 or (final_up_to := best.where("changed").selectExpr("min(moves)").first()[0]) is None:
+            return routes
+        edges = _shortened(edges)

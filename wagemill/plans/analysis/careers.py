@@ -70,4 +70,6 @@ def steps_to_high_pay(spark: SparkSession, source: Source, min_pay: float = 90_0
     codes = _linked_codes(links)
     targets = _with_pay(codes, occupation_pay(spark, source), "node", "pay").where(F.expr(rounded("pay")) >= min_pay)
     routes = nearest_targets(links.where("tier IN ('close', 'near')"), targets)
-    return codes.join(routes, "node", "left").selectExpr("node AS onet_soc_code", "moves", "target AS target_code")
+    return codes.join(routes, "node", "left").selectExpr(
+        "node AS onet_soc_code", "int(moves) AS moves", "target AS target_code"
+    )

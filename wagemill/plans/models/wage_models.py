@@ -1,5 +1,6 @@
 """Wages as the product of an occupation's level and a state's level."""
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,9 @@ from wagemill.storage.scratch import stage
 # The share of the labelled data that a model does not see, so that its error can be measured.
 TEST_SHARE = 0.2
 
+# A published wage that is this many times above or below the typical one is a slip, not something to learn.
+_CREDIBLE_FACTOR = 20
+
 
 def _state_effect(effects: Mapping[str, float]) -> str:
     """The effect of each row's state, or null if it has none."""
@@ -43,27 +47,25 @@ def state_wage_effects(spark: SparkSession, source: Source, state: str = DEFAULT
 def impute_withheld_wages(spark: SparkSession, source: Source, seed: int = 0) -> DataFrame:
     """Estimate the annual wage of every occupation in every state that lists it, published or not.
 
-    The model is that of `state_wage_effects`, learned from four fifths of the published wages; `is_test`
-    marks the rest. An occupation that it has not seen takes the level of its major group, or else of all.
+    State effects are fitted as in `state_wage_effects`, and an occupation's level is the median of its
+    log wages net of them. The model learns from four fifths of the published wages; `is_test` marks the
+    rest. An occupation that it has not seen takes the level of its major group, or else of all.
     """
     key = ["occ_code", "prim_state"]
     observed = F.expr("avg(if(a_mean > 0, a_mean, NULL)) AS observed_wage")
     cells = stage(detailed_estimates(spark, source, "a_mean").groupBy(*key).agg(observed))
     is_published = F.expr("observed_wage IS NOT NULL")
     cells = cells.withColumn("is_test", is_published & holdout(cells.where(is_published), key, TEST_SHARE, seed))
-    cells = cells.selectExpr("*", "if(is_test, NULL, ln(observed_wage)) AS seen", "substr(occ_code, 1, 2) AS major")
 
+    overall = cells.where("NOT is_test").selectExpr("coalesce(avg(ln(observed_wage)), 0)").first()[0]
+    is_credible = F.abs(F.ln("observed_wage") - overall) < math.log(_CREDIBLE_FACTOR)
+    cells = cells.withColumn("seen", F.when(~F.col("is_test") & is_credible, F.ln("observed_wage")))
     training = cells.where("seen IS NOT NULL")
     effects = level_effects(training.selectExpr("occ_code AS unit", "prim_state AS level", "1 AS n", "seen AS total"))
-    cells = cells.selectExpr("*", f"coalesce({_state_effect(effects)}, 0) AS state_effect")
-    level = "seen - state_effect"
-    # Two digits allow a hundred major groups, which bounds both the window and the broadcast.
-    groups = cells.groupBy("major").agg(F.expr(f"sum({level}) AS total"), F.expr("count(seen) AS n")).selectExpr(
-        "major", "coalesce(try_divide(total, n), try_divide(sum(total) OVER (), sum(n) OVER ()), 0) AS group_level"
-    )
-    return cells.join(F.broadcast(groups), "major").selectExpr(
-        *key,
-        "observed_wage",
-        "is_test",
-        f"exp(coalesce(avg({level}) OVER (PARTITION BY occ_code), group_level) + state_effect) AS predicted_wage",
-    )
+
+    cells = cells.selectExpr("*", f"coalesce({_state_effect(effects)}, 0) AS effect", "substr(occ_code, 1, 2) AS major")
+    # Two digits allow a hundred major groups, and an occupation has one row per state.
+    groups = F.broadcast(cells.groupBy("major").agg(F.expr("avg(seen - effect) AS group_level")))
+    level = F.coalesce(F.expr("median(seen - effect) OVER (PARTITION BY occ_code)"), "group_level", F.lit(overall))
+    predicted = F.exp(level + F.col("effect")).alias("predicted_wage")
+    return cells.join(groups, "major").select(*key, "observed_wage", "is_test", predicted)
