@@ -1,11 +1,13 @@
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from tests.support.odd_tables import odd_tables
 from tests.support.tables import write_tables
+from wagemill.jobs import JOBS
 from wagemill.session import build_session
 from wagemill.storage.warehouse import Warehouse
 
@@ -51,6 +53,20 @@ def source(request) -> Path:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def start_jobs(spark, request):
+    """Start the jobs that a module's selected tests `name`, a few at a time, and give their future rows by name."""
+    selected = (item for item in request.session.items if item.module is request.module)
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
+
+    def run(name: str, folder: Path):
+        return JOBS[name](spark, str(folder)).toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        yield lambda folder: {name: pool.submit(run, name, folder) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, tmp_path / "ware house", suffix=f"_{uuid.uuid4().hex[:8]}")

@@ -1,5 +1,7 @@
 """Every job copes with tables that have no rows, or only a row of nulls."""
 
+import math
+
 import pytest
 
 from tests.support.compare import as_dicts
@@ -28,30 +30,34 @@ ROWS_FOR_EMPTY_TABLES = {
 
 
 @pytest.fixture(scope="module")
-def empty(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(INPUT_SCHEMAS, []))
+def on_no_rows(start_jobs, tmp_path_factory):
+    return start_jobs(write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(INPUT_SCHEMAS, [])))
 
 
 @pytest.fixture(scope="module")
-def nulls(tmp_path_factory):
+def on_nulls(start_jobs, tmp_path_factory):
     row = {
         **dict.fromkeys(["file_id", "page_id", "revision_id"], 1),
         **dict.fromkeys(["landed_at", "fetched_at", "revised_at", "received_at"], hour(0)),
         **dict.fromkeys(["file_name", "url", "content"], ""),
         "withdrawn": False,
     }
-    return write_tables(tmp_path_factory.mktemp("nulls"), **dict.fromkeys(INPUT_SCHEMAS, [row]))
+    return start_jobs(write_tables(tmp_path_factory.mktemp("nulls"), **dict.fromkeys(INPUT_SCHEMAS, [row])))
 
 
 @pytest.mark.filterwarnings("ignore:There are no rows to export")
 @pytest.mark.parametrize("name", JOBS)
-def test_job_on_bare_inputs(spark, empty, nulls, name):
-    for source, refusing in [(empty, NEED_ROWS), (nulls, NEED_FILES_OR_MATCHES)]:
-        if name in refusing:
-            with pytest.raises(EmptyTableError):
-                JOBS[name](spark, source)
-            continue
-        rows = as_dicts(JOBS[name](spark, source))
-        assert all(value == value for row in rows for value in row.values()), "no result may be NaN"
-        if source is empty:
-            assert len(rows) == ROWS_FOR_EMPTY_TABLES.get(name, 0)
+def test_job_on_tables_without_rows(on_no_rows, name):
+    if name in NEED_ROWS:
+        assert isinstance(on_no_rows[name].exception(), EmptyTableError)
+    else:
+        assert on_no_rows[name].result().num_rows == ROWS_FOR_EMPTY_TABLES.get(name, 0)
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_job_on_a_row_of_nulls(on_nulls, name):
+    if name in NEED_FILES_OR_MATCHES:
+        assert isinstance(on_nulls[name].exception(), EmptyTableError)
+    else:
+        values = [value for row in as_dicts(on_nulls[name].result()) for value in row.values()]
+        assert not any(isinstance(value, float) and math.isnan(value) for value in values)

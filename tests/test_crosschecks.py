@@ -4,15 +4,17 @@ import pytest
 
 from tests.support.compare import assert_same_rows, duckdb_rows
 from wagemill.crosscheck import crosscheck_queries
-from wagemill.jobs import JOBS
 
 QUERIES = crosscheck_queries()
 
 
-@pytest.mark.parametrize("tables", ["small", "odd"])
+@pytest.fixture(scope="module")
+def runs(start_jobs, source):
+    return start_jobs(source)
+
+
 @pytest.mark.parametrize("name", QUERIES)
-def test_job_matches_its_sql(spark, request, name, tables):
-    folder = request.getfixturevalue(tables)
-    expected = duckdb_rows(folder, QUERIES[name])
+def test_job_matches_its_sql(source, runs, name):
+    expected = duckdb_rows(source, QUERIES[name])
     assert expected, "the tables should give the job something to find"
-    assert_same_rows(JOBS[name](spark, str(folder)), expected)
+    assert_same_rows(runs[name].result(), expected)

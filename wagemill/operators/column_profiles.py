@@ -184,16 +184,19 @@ def numeric_summary(numbers: DataFrame) -> DataFrame:
     """Range, mean, sample deviation, skewness and excess kurtosis of each column's numbers.
 
     Moments are taken about the mean and in units of half the range, so they neither cancel nor overflow.
+    Where even the plain sum overflows, the mean is taken in larger units too.
     """
+    mean = "try_divide(sum(n * (value / {0})), sum(n)) * {0}"
     ranges = _per_column(
         numbers,
         "sum(n) AS value_count",
         "min(value) AS min_value",
         "max(value) AS max_value",
-        f"{finite('try_divide(sum(n * value), sum(n))')} AS mean_value",
+        f"coalesce({finite(mean.format(1))}, {mean.format('power(2, 64)')}) AS mean_value",
     )
     unit = "(max_value / 2 - min_value / 2)"
-    centred = numbers.join(F.broadcast(ranges), COLUMN).selectExpr("*", f"try_divide(value - mean_value, {unit}) AS z")
+    deviation = f"2 * try_divide(value / 2 - mean_value / 2, {unit}) AS z"
+    centred = numbers.join(F.broadcast(ranges), COLUMN).selectExpr("*", deviation)
     moments = centred.groupBy(*ranges.columns).agg(
         F.expr(f"{cells_where('value = 0')} AS zero_count"),
         F.expr(f"{cells_where('value < 0')} AS negative_count"),

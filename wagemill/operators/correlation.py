@@ -81,10 +81,10 @@ def rank_correlation(rows: DataFrame, ranks: DataFrame, max_broadcast: int = MAX
     Published figures are rounded, so their distinct values are usually few even in a huge table. They
     are then broadcast and no row is shuffled. Otherwise the ranks are attached by a join.
     """
-    known = ranks.select("column_name", "value", "rank").limit(max_broadcast + 1).toArrow()
-    if known.num_rows > max_broadcast:
+    ranks = ranks.select("column_name", "value", "rank")
+    if ranks.count() > max_broadcast:
         return pearson(_joined_ranks(rows, ranks))
-    by_column = known.sort_by("value").to_pandas().groupby("column_name")
+    by_column = ranks.toArrow().sort_by("value").to_pandas().groupby("column_name")
     shared = rows.sparkSession.sparkContext.broadcast(
         {name: (column["value"].to_numpy(), column["rank"].to_numpy()) for name, column in by_column}
     )
@@ -101,7 +101,7 @@ def rank_correlation(rows: DataFrame, ranks: DataFrame, max_broadcast: int = MAX
 def _joined_ranks(rows: DataFrame, ranks: DataFrame) -> DataFrame:
     numbered = stage(rows.withColumn("_row", F.monotonically_increasing_id()))
     cells = numbered.unpivot("_row", list(map(quoted, rows.columns)), "column_name", "value").where("value IS NOT NULL")
-    ranked = lookup_join(cells, ranks.select("column_name", "value", "rank"), ["column_name", "value"])
+    ranked = lookup_join(cells, ranks, ["column_name", "value"])
     columns = (f"max(if(column_name = {literal(name)}, rank, NULL)) AS {quoted(name)}" for name in rows.columns)
     return ranked.groupBy("_row").agg(*map(F.expr, columns)).drop("_row")
 

@@ -42,8 +42,11 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
 
 
 def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """All squared distances between two sets of points, by one matrix product about a common origin."""
-    origin = others.mean(axis=0)
+    """All squared distances between two sets of points, by one matrix product.
+
+    Measuring from the median keeps the digits that a far-off origin, or one outlier, would cancel.
+    """
+    origin = np.median(others, axis=0)
     points, others = points - origin, others - origin
     return np.maximum((points**2).sum(axis=1)[:, None] - 2 * points @ others.T + (others**2).sum(axis=1), 0)
 
@@ -51,8 +54,8 @@ def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
 def draw_vectors(points: DataFrame, count: int, seed: int, weight: str = "1") -> np.ndarray:
     """The different vectors among `count` points that are drawn by `id`, with chances in proportion to `weight`."""
     ticket = F.expr(f"{exponential_draw(f'{seed:d}', 'id')} / {weight}")
-    drawn = points.where(f"{weight} > 0").orderBy(ticket).select("vector").take(count)
-    return np.unique([row.vector for row in drawn], axis=0)
+    drawn = points.where(f"{weight} > 0").orderBy(ticket).limit(count).select("vector").toArrow()
+    return np.unique(to_matrix(drawn["vector"]), axis=0) if drawn.num_rows else np.zeros((0, 0))
 
 
 def sum_over_batches(

@@ -36,7 +36,7 @@ def append_deliveries(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     one appends each file exactly once.
     """
     wages, ledger = warehouse.table("curated", "wages"), warehouse.table("audit", "appended_files")
-    rejected = warehouse.table("rejected", "appended_files", key=["file_id"])
+    rejected = warehouse.table("rejected", "appended_files")
     if ledger.exists():
         loaded = ledger.read().where(F.col("label").isin(*wages.labels()))
         files = files.join(loaded, "file_id", "left_anti")
@@ -75,13 +75,13 @@ def replace_redelivered_areas(spark: SparkSession, source: Source, warehouse: Wa
     replaces nothing, whenever it is processed.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    table = warehouse.table("curated", "area_wages", key=["area"])
+    table = warehouse.table("curated", "area_wages")
 
     def newest_files(rows: DataFrame) -> DataFrame:
         return latest_per_key(rows.select("area", *_DELIVERY_ORDER).distinct(), ["area"], _DELIVERY_ORDER)
 
     with cached(landed_sheets(spark, source, "wage_archives")) as sheets:
-        warehouse.table("rejected", "area_archives", key=["file_id"]).upsert(rejected_files(sheets))
+        warehouse.table("rejected", "area_archives").upsert(rejected_files(sheets))
         delivered = sheet_rows(sheets.drop("file_name"), [*ESTIMATE_KEY, *ESTIMATE_VALUES]).drop("extra_cells")
         delivered = clean_sheet(delivered).where("area IS NOT NULL")
         winners = stage(newest_files(delivered))
@@ -117,9 +117,9 @@ def upsert_skill_ratings(spark: SparkSession, source: Source, warehouse: Warehou
     key or a number go to the `rejected` layer.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    table = warehouse.table("curated", "current_ratings", key=RATING_KEY)
-    rejected_rows = warehouse.table("rejected", "rating_rows", key=["file_id"])
-    rejected_workbooks = warehouse.table("rejected", "rating_workbooks", key=["file_id"])
+    table = warehouse.table("curated", "current_ratings")
+    rejected_rows = warehouse.table("rejected", "rating_rows")
+    rejected_workbooks = warehouse.table("rejected", "rating_workbooks")
     if not table.exists():
         raw = read_input(spark, source, "skill_ratings", _RATING_CELLS)
         original = _judged_ratings(raw.selectExpr("bigint(NULL) AS file_id", "int(NULL) AS row_no", "*"))

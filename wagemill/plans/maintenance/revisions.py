@@ -30,7 +30,7 @@ def _revisions(spark: SparkSession, source: Source) -> DataFrame:
 
 def stored_estimates(spark: SparkSession, source: Source, warehouse: Warehouse) -> Table:
     """The table `curated.estimates`. On first use it is built from the wage rows, one row per estimate."""
-    table = warehouse.table("curated", "estimates", key=ESTIMATE_KEY, removed="withdrawn")
+    table = warehouse.table("curated", "estimates")
     if not table.exists():
         wages = read_cleaned(spark, source, "wage_estimates", [*ESTIMATE_KEY, *ESTIMATE_VALUES])
         base = wages.where(HAS_FULL_KEY).groupBy(*ESTIMATE_KEY).agg(
@@ -47,7 +47,7 @@ def apply_revisions(estimates: Table, revisions: DataFrame) -> None:
     rejected = estimates.warehouse.table("rejected", "wage_revisions")
     concurrently(
         estimates.spark,
-        lambda: rejected.replace(keyless_revisions(revisions)),
+        lambda: rejected.upsert(keyless_revisions(revisions)),
         lambda: upsert_latest(estimates, revisions.where(HAS_FULL_KEY).select(*REVISION_COLUMNS), REVISION_ORDER),
     )
 
@@ -94,11 +94,12 @@ def refresh_weighted_wages(spark: SparkSession, source: Source, warehouse: Wareh
     """Merge the revisions, update `curated.weighted_wages` for the occupations they touch, and show the change.
 
     Other occupations are neither recomputed nor rewritten, and the stored table ends up as a full
-    recomputation would leave it.
+    recomputation would leave it. A warehouse that keeps this table should get all its revisions through
+    this job instead of `merge_wage_revisions`.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     estimates = stored_estimates(spark, source, warehouse)
-    weighted = warehouse.table("curated", "weighted_wages", key=["occ_code"], removed="estimates IS NULL")
+    weighted = warehouse.table("curated", "weighted_wages")
     before = weighted.read() if weighted.exists() else weighted.replace(_weighted_by_occupation(estimates.read()))
 
     revisions = _revisions(spark, source)

@@ -24,13 +24,14 @@ from wagemill.storage.warehouse import Warehouse
 
 PROFILE_TITLES = {"wage_estimates": "Raw wage estimates", "skill_ratings": "Raw skill ratings"}
 
-_ALL_COLUMNS = (*WAGE_COLUMNS, *SKILL_COLUMNS)
-TEXT_COLUMNS = tuple(name for name in _ALL_COLUMNS if name not in MEASURES)
+ALL_COLUMNS = (*WAGE_COLUMNS, *SKILL_COLUMNS)
+TEXT_COLUMNS = tuple(name for name in ALL_COLUMNS if name not in MEASURES)
+
 _PROSE_COLUMNS = ("area_title", "occ_title", "footnote", "title", "element_name")
 _SAMPLE_ORDER = {"wage_estimates": ("occ_code", "prim_state"), "skill_ratings": ("onet_soc_code", "element_id")}
 
 
-def raw_tables(spark: SparkSession, source: Source, columns: Collection[str] = _ALL_COLUMNS) -> Tables:
+def raw_tables(spark: SparkSession, source: Source, columns: Collection[str] = ALL_COLUMNS) -> Tables:
     """The raw tables by name, cut down to the listed columns. A table with none of them is left out."""
     kept = {name: [column for column in declared_columns(name) if column in columns] for name in PROFILE_TITLES}
     return {name: spread(read_input(spark, source, name, wanted)) for name, wanted in kept.items() if wanted}

@@ -64,3 +64,26 @@ INPUT_SCHEMAS = {
     "skill_text_files": f"{_LANDED_FILE}, content string",
     "wage_pages": "page_id bigint, url string, fetched_at timestamp, html string",
 }
+
+# The warehouse tables that take upserts, by layer and name, with the key by which a change replaces rows.
+TABLE_KEYS = {
+    ("curated", "estimates"): ESTIMATE_KEY,
+    ("curated", "latest_revisions"): ESTIMATE_KEY,
+    ("curated", "weighted_wages"): ("occ_code",),
+    ("curated", "running_weighted_wages"): ("occ_code",),
+    ("curated", "area_wages"): ("area",),
+    ("curated", "current_ratings"): RATING_KEY,
+    ("audit", "feed_health"): ("revised_day", "prim_state"),
+    ("rejected", "wage_revisions"): ("revision_id",),
+    ("rejected", "appended_files"): ("file_id",),
+    ("rejected", "area_archives"): ("file_id",),
+    ("rejected", "rating_workbooks"): ("file_id",),
+    ("rejected", "rating_rows"): ("file_id",),
+}
+
+# In these tables, a row that meets the condition records that its key was removed.
+REMOVED_ROWS = {
+    ("curated", "estimates"): "withdrawn",
+    ("curated", "latest_revisions"): "withdrawn",
+    ("curated", "weighted_wages"): "estimates IS NULL",
+}

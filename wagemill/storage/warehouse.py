@@ -1,16 +1,18 @@
 """Parquet tables in layers such as `raw` and `curated`, named in the Spark catalog.
 
-A table's catalog name is a view of its published folders. Redefining that view is the only step that
-readers can see, so a stop at any point leaves the old table or the new one and never a mix.
+A table's catalog name is a view of its published folders, redefined after each write. Readers see only
+complete folders, so a stop at any point leaves the old table or the new one and never a mix.
 """
 
 import uuid
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wagemill.functions.quoting import literal, quoted
+from wagemill.schemas import REMOVED_ROWS, TABLE_KEYS
 from wagemill.session import concurrently
 from wagemill.storage import files
 from wagemill.storage.csv import write_export
@@ -59,8 +61,12 @@ class Warehouse:
         return self.catalog_name(layer, name)
 
     def table(self, layer: str, name: str, **layout) -> "Table":
-        """A table, whether or not it has been written yet. See `Table` for the layout options."""
-        return Table(self, layer, name, **layout)
+        """A table, whether or not it has been written yet.
+
+        The library's own tables come with their keys. For others, `layout` takes the fields of `Table`.
+        """
+        known = {"key": TABLE_KEYS.get((layer, name), ()), "removed": REMOVED_ROWS.get((layer, name))}
+        return Table(self, layer, name, **(known | layout))
 
     def table_names(self, layer: str) -> list[str]:
         """The tables that have been written to a layer."""
@@ -82,6 +88,7 @@ class Warehouse:
         return dict(zip(tables, concurrently(self.spark, *writes)))
 
 
+@dataclass
 class Table:
     """One warehouse table.
 
@@ -93,20 +100,17 @@ class Table:
     last. Appends are not, as that would multiply small files.
     """
 
-    def __init__(
-        self,
-        warehouse: Warehouse,
-        layer: str,
-        name: str,
-        key: Sequence[str] = (),
-        removed: str | None = None,
-        partition_by: Sequence[str] = (),
-    ):
-        self.warehouse, self.layer, self.name = warehouse, layer, name
-        self.key, self.removed, self.partition_by = tuple(key), removed, tuple(partition_by)
-        self.spark = warehouse.spark
-        self.catalog_name = warehouse.catalog_name(layer, name)
-        self.folder = VersionedFolder(self.spark, f"{warehouse.root}/{layer}/{name}")
+    warehouse: Warehouse
+    layer: str
+    name: str
+    key: Sequence[str] = ()
+    removed: str | None = None
+    partition_by: Sequence[str] = ()
+
+    def __post_init__(self):
+        self.spark = self.warehouse.spark
+        self.catalog_name = self.warehouse.catalog_name(self.layer, self.name)
+        self.folder = VersionedFolder(self.spark, f"{self.warehouse.root}/{self.layer}/{self.name}")
 
     def exists(self) -> bool:
         """Whether any write has been published."""
@@ -186,14 +190,16 @@ class Table:
         return rows.selectExpr(*map(quoted, stored.columns))
 
     def _scan(self, versions: Sequence[Version]) -> str:
-        return "parquet." + quoted(f"{self.folder.path}/{{{','.join(version.name for version in versions)}}}")
+        names = ",".join(version.name for version in versions)
+        return "parquet." + quoted(f"{self.folder.path}/{names if len(versions) == 1 else '{' + names + '}'}")
 
     def _newest_per_key(self, base: Version, upserts: Sequence[Version]) -> str:
         key = ", ".join(map(quoted, self.key))
         same_key = " AND ".join(f"kept.{name} <=> newest.{name}" for name in map(quoted, self.key))
         return f"""
             WITH changes AS (
-                SELECT *, split_part(_metadata.file_path, '/', -2) AS _version FROM {self._scan(upserts)}
+                SELECT *, bigint(substring_index(substring_index(_metadata.file_path, '/', -2), '.', 1)) AS _version
+                FROM {self._scan(upserts)}
             ),
             newest AS (SELECT {key}, max(_version) AS _version FROM changes GROUP BY {key})
             SELECT * FROM {self._scan([base])} kept LEFT ANTI JOIN newest ON {same_key}

@@ -29,7 +29,7 @@ def stream_latest_revisions(spark: SparkSession, source: Source, warehouse: Ware
     back. Revisions without a full key are appended to `rejected.streamed_revisions`.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    table = warehouse.table("curated", "latest_revisions", key=ESTIMATE_KEY, removed="withdrawn")
+    table = warehouse.table("curated", "latest_revisions")
     rejected = warehouse.table("rejected", "streamed_revisions")
     revisions = clean_sheet(stream_input(spark, source, "wage_revisions"))
     latest = latest_per_key(revisions.where(HAS_FULL_KEY).select(*REVISION_COLUMNS), ESTIMATE_KEY, REVISION_ORDER)
@@ -49,7 +49,7 @@ def stream_daily_feed_health(spark: SparkSession, source: Source, warehouse: War
     Each revision counts once, on the day on which it was made. It is late if it took over 24 hours to arrive.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    table = warehouse.table("audit", "feed_health", key=["revised_day", "prim_state"])
+    table = warehouse.table("audit", "feed_health")
     signs = {
         "withdrawals": "withdrawn",
         "late": f"unix_micros(received_at) - unix_micros(revised_at) > {_DAY_MICROS}",

@@ -22,6 +22,7 @@ def _ingest_archives(warehouse: Warehouse, archives: DataFrame, label: str) -> N
     fresh = archives.groupBy(F.expr("sha2(content, 256) AS digest")).agg(F.expr("min(file_id) AS file_id"))
     fresh = stage(fresh.join(ledger.read(), "digest", "left_anti") if ledger.exists() else fresh)
     unseen = lookup_join(archives, fresh.select("file_id"), ["file_id"], "left_semi")
+    # Decoding costs far more than moving the bytes, so what is left after the copies is shared out evenly.
     cores = warehouse.spark.sparkContext.defaultParallelism
     with cached(read_sheets(unseen.repartition(cores, "file_id"), zipped=True)) as sheets:
         warehouse.table("rejected", "wage_archives").append(rejected_files(sheets), label)
@@ -50,7 +51,7 @@ def stream_weighted_wages(spark: SparkSession, source: Source, warehouse: Wareho
     The state is a few sums per occupation, and a batch writes only the occupations that it changed.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    table = warehouse.table("curated", "running_weighted_wages", key=["occ_code"])
+    table = warehouse.table("curated", "running_weighted_wages")
     wages = clean_sheet(stream_input(spark, source, "wage_estimates").select("occ_code", "tot_emp", "a_mean", "h_mean"))
     totals = wages.where(F.col("occ_code") != TOTAL_CODE).groupBy("occ_code").agg(
         F.expr("count(*) AS row_count"),
