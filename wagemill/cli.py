@@ -43,7 +43,10 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
         about = inspect.getdoc(job)
-        command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
+        summary = about.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(
+            name, help=summary, description=about, formatter_class=argparse.RawDescriptionHelpFormatter
+        )
         command.add_argument("source", help="folder of input tables or landed files, or a warehouse")
         command.add_argument("--parquet", metavar="PATH", help="write the result to this new Parquet folder")
         command.add_argument("--csv", metavar="FOLDER", help="write the result as this folder's current CSV export")

@@ -1,14 +1,18 @@
 """Weighted means, rounding and money."""
 
 
-def weighted_mean(value: str, weight: str, skip_missing: bool = False) -> str:
-    """The aggregate sum(value * weight) / sum(weight), null when the divisor is zero.
+def total_weight(value: str, weight: str, skip_missing: bool = False) -> str:
+    """The aggregate that a weighted mean of the value is divided by.
 
-    By default the divisor includes the weight of rows without a value, as in the published views,
-    which pulls the mean down where wages are withheld. `skip_missing` leaves that weight out.
+    By default it includes the weight of rows without a value, as in the published views, which pulls
+    the mean down where wages are withheld. `skip_missing` leaves that weight out.
     """
-    divisor = f"if({value} IS NULL, NULL, {weight})" if skip_missing else weight
-    return f"try_divide(sum({value} * {weight}), sum({divisor}))"
+    return f"sum(if({value} IS NULL, NULL, {weight}))" if skip_missing else f"sum({weight})"
+
+
+def weighted_mean(value: str, weight: str, skip_missing: bool = False) -> str:
+    """The aggregate sum(value * weight) / `total_weight`, null when that is zero."""
+    return f"try_divide(sum({value} * {weight}), {total_weight(value, weight, skip_missing)})"
 
 
 def rounded(value: str, places: int = 2) -> str:

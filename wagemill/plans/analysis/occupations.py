@@ -9,10 +9,11 @@ from wagemill.functions.codes import is_child_code, is_parent_code, major_group,
 from wagemill.functions.quoting import literal
 from wagemill.operators.cleaning import lowercase_values
 from wagemill.operators.joins import lookup_join
+from wagemill.operators.partitioning import spread
 from wagemill.plans.conditions import equals_if_given
 from wagemill.plans.reporting.views import INHERITED_MEASURES
 from wagemill.schemas import DEFAULT_STATE, IMPORTANCE_SCALE, RATING_KEY, TOTAL_CODE
-from wagemill.sources.inputs import Source, clean_sheet, read_cleaned, read_input, spread
+from wagemill.sources.inputs import Source, clean_sheet, read_cleaned, read_input
 from wagemill.storage.scratch import stage
 
 MAIN_MEASURES = ("tot_emp", "a_mean", "h_mean")

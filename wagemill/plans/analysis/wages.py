@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagemill.functions.codes import is_parent_code
-from wagemill.functions.measures import weighted_mean
+from wagemill.functions.measures import total_weight, weighted_mean
 from wagemill.operators.joins import lookup_join
 from wagemill.plans.conditions import HAS_JOBS_AND_WAGE, IS_DETAILED_ESTIMATE
 from wagemill.sources.inputs import Source, read_cleaned
@@ -32,7 +32,7 @@ def weighted_wage_bias(spark: SparkSession, source: Source) -> DataFrame:
     wages = read_cleaned(spark, source, "wage_estimates", ["occ_code", "tot_emp", "a_mean"])
     occupations = wages.where("occ_code IS NOT NULL").groupBy("occ_code").agg(
         F.expr("sum(tot_emp) AS total_emp"),
-        F.expr("sum(if(a_mean IS NULL, NULL, tot_emp)) AS covered_emp"),
+        F.expr(f"{total_weight('a_mean', 'tot_emp', skip_missing=True)} AS covered_emp"),
         F.expr(f"{weighted_mean('a_mean', 'tot_emp')} AS weighted_all"),
         F.expr(f"{weighted_mean('a_mean', 'tot_emp', skip_missing=True)} AS weighted_covered"),
     )

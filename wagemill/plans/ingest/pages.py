@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wagemill.sources.inputs import Source, clean_sheet, read_input, spread
+from wagemill.operators.partitioning import spread
+from wagemill.sources.inputs import Source, clean_sheet, read_input
 from wagemill.sources.pages import table_cells, table_rows
 
 _LABELS = ("area", "prim_state", "occ_code", "occ_title")

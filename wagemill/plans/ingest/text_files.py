@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wagemill.schemas import CURATED_WAGE_COLUMNS, SKILL_COLUMNS
 from wagemill.sources import delimited
-from wagemill.sources.inputs import Source, read_input, spread
+from wagemill.sources.inputs import Source, read_input
 from wagemill.storage.scratch import stage
 from wagemill.storage.warehouse import Warehouse
 
 
 def landed_texts(spark: SparkSession, source: Source, landed: str) -> DataFrame:
     """The `file_id` and `content` of `wage_csv_files` or `skill_text_files`."""
-    return spread(read_input(spark, source, landed, ["file_id", "content"]))
+    return read_input(spark, source, landed, ["file_id", "content"])
 
 
 def _set_rejects_aside(records: DataFrame, warehouse: Warehouse | None, landed: str) -> DataFrame:

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from wagemill.functions.quoting import literals
 from wagemill.operators.joins import lookup_join, union_all
-from wagemill.sources.inputs import Source, declared_columns, read_input, spread
+from wagemill.operators.partitioning import spread
+from wagemill.sources.inputs import Source, declared_columns, read_input
 from wagemill.sources.workbooks import archive_members, read_sheets, rejected_files, sheet_rows
 from wagemill.storage.scratch import cached, stage
 from wagemill.storage.warehouse import Warehouse

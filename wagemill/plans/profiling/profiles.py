@@ -16,9 +16,10 @@ from wagemill.operators.column_profiles import COLUMN, Tables, cell_counts, numb
 from wagemill.operators.correlation import pearson, rank_correlation
 from wagemill.operators.joins import union_all
 from wagemill.operators.ordering import mean_ranks
+from wagemill.operators.partitioning import spread
 from wagemill.schemas import MEASURES, SKILL_COLUMNS, WAGE_COLUMNS, WAGE_MEASURES
 from wagemill.session import concurrently
-from wagemill.sources.inputs import Source, declared_columns, read_input, spread
+from wagemill.sources.inputs import Source, declared_columns, read_input
 from wagemill.storage.scratch import stage
 from wagemill.storage.warehouse import Warehouse
 

@@ -9,11 +9,12 @@ from wagemill.operators.cleaning import lowercase_values
 from wagemill.operators.column_profiles import cell_counts, cells_where, per_distinct_cell
 from wagemill.operators.joins import lookup_join, union_all
 from wagemill.operators.ordering import exact_quantiles
+from wagemill.operators.partitioning import spread
 from wagemill.operators.row_profiles import duplicate_keys, duplicate_rows
 from wagemill.plans.conditions import all_present, equals_if_given
 from wagemill.plans.profiling.profiles import raw_tables
 from wagemill.schemas import CURATED_WAGE_COLUMNS, DEFAULT_STATE, ESTIMATE_KEY, RATING_KEY, WAGE_MEASURES
-from wagemill.sources.inputs import Source, read_cleaned, read_input, spread
+from wagemill.sources.inputs import Source, read_cleaned, read_input
 from wagemill.storage.scratch import stage
 
 _CODE_COLUMNS = {"wage_estimates": "occ_code", "skill_ratings": "onet_soc_code"}

@@ -5,8 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from wagemill.functions.cells import month
+from wagemill.operators.partitioning import spread
 from wagemill.schemas import ESTIMATE_KEY, IMPORTANCE_SCALE, LEVEL_SCALE, RATING_KEY, SKILL_MEASURES, WAGE_MEASURES
-from wagemill.sources.inputs import Source, clean_sheet, read_input, spread
+from wagemill.sources.inputs import Source, clean_sheet, read_input
 
 # Annual wages are published as hourly wages for 52 weeks of 40 hours.
 HOURS_PER_YEAR = 2080

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from wagemill.functions.cells import PUBLISHED_MARKS, cleaned, number
 from wagemill.functions.quoting import literals
 from wagemill.operators.joins import lookup_join
+from wagemill.operators.partitioning import spread
 from wagemill.plans.conditions import HAS_BAD_CODE, all_present
 from wagemill.schemas import ESTIMATE_KEY, WAGE_MEASURES
 from wagemill.session import concurrently
-from wagemill.sources.inputs import Source, clean_sheet, read_input, spread
+from wagemill.sources.inputs import Source, clean_sheet, read_input
 from wagemill.storage.scratch import cached, stage
 from wagemill.storage.warehouse import Warehouse
 

@@ -2,7 +2,8 @@
 
 Spark's CSV source assumes one header for all files, but deliveries reorder, drop and add columns.
 Here each file is cut into records by Spark expressions and matched against its own header, in the
-JVM and without a shuffle. For large files that share a header, use `storage.csv.read_csv`.
+JVM. A file is at most 2 GB, so it can dominate only a small input, whose records are then shared among
+the cores; a large input is not shuffled. For larger files that share a header, use `storage.csv.read_csv`.
 """
 
 from collections.abc import Callable, Sequence
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from wagemill.functions.cells import CSV_NULLS, WHITESPACE_CLASS, matches, number
 from wagemill.functions.quoting import literal, literals
 from wagemill.operators.cleaning import map_text
+from wagemill.operators.partitioning import spread
 from wagemill.sources import layouts
 
 _BYTE_ORDER_MARK = literal("\N{ZERO WIDTH NO-BREAK SPACE}")
@@ -78,8 +80,8 @@ def _matched_records(files: DataFrame, dialect: Dialect, columns: Sequence[str],
     )
     records = judged.selectExpr(
         "* EXCEPT (records)", "posexplode(if(fault IS NULL, records, array(NULL))) AS (position, record)"
-    ).selectExpr("*", f"{dialect.fields('record')} AS cells")
-    return records.selectExpr(
+    )
+    return spread(records).selectExpr("*", f"{dialect.fields('record')} AS cells").selectExpr(
         "file_id",
         "if(fault IS NULL, position + 1, NULL) AS record_no",
         """CASE WHEN fault IS NOT NULL THEN fault
@@ -141,7 +143,8 @@ def infer_column_types(files: DataFrame) -> DataFrame:
     """
     records = _with_header(files, CSV).selectExpr("file_id", "header", "explode_outer(records) AS record")
     fields = (
-        records.selectExpr("file_id", "header", f"{CSV.fields('record')} AS cells")
+        spread(records)
+        .selectExpr("file_id", "header", f"{CSV.fields('record')} AS cells")
         .selectExpr(
             "file_id",
             "cells IS NOT NULL AND size(cells) <= size(header) AS sound",

@@ -8,7 +8,6 @@ input NAME is looked for as
 * `raw/NAME/`, a table of the raw layer, when the folder is a warehouse.
 """
 
-import math
 from collections.abc import Mapping, Sequence
 from os import PathLike
 
@@ -16,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wagemill.functions.quoting import quoted
 from wagemill.operators.cleaning import clean, select_columns
+from wagemill.operators.partitioning import ROW_GROUP_BYTES
 from wagemill.schemas import INPUT_SCHEMAS, MEASURES
 from wagemill.sources.landing import LANDED_FORMATS, read_landed
 from wagemill.storage import files
@@ -24,9 +24,6 @@ from wagemill.storage.warehouse import Warehouse
 
 Source = str | PathLike | Mapping[str, DataFrame]
 
-# The usual size of a Parquet row group, which is the smallest part of a file that a task can take.
-ROW_GROUP_BYTES = 128 << 20
-
 # A micro-batch takes about this many row groups per core, which bounds the work lost to a restart.
 BATCH_ROW_GROUPS_PER_CORE = 4
 
@@ -94,14 +91,3 @@ def stream_input(spark: SparkSession, source: Source, name: str) -> DataFrame:
     if name in LANDED_FORMATS and files.exists(spark, f"{source}/{name}"):
         return read_landed(reader, f"{source}/{name}", LANDED_FORMATS[name]).toDF(*declared_columns(name))
     raise FileNotFoundError(f"There is no input {name} in {source}.")
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Share a small input among all cores ahead of heavy work per row.
-
-    This shuffles only if the input's files have too few row groups to keep half the cores busy. A
-    large input is returned as it is.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    row_groups = sum(math.ceil(size / ROW_GROUP_BYTES) for size in files.input_sizes(rows, at_most=cores // 2))
-    return rows.repartition(cores) if 0 < row_groups <= cores // 2 else rows
