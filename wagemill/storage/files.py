@@ -44,10 +44,16 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
-def make_temporary(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Make a folder with a new, random name, which goes away again when the application ends."""
-    folder = f"{parent}/{prefix}-{uuid.uuid4().hex}"
-    system, location = _open(spark, folder)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return folder
+class TemporaryFolder:
+    """A folder made under a new, random name. It goes away when the application ends, or earlier on request."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+        self._system, self._location = _open(spark, self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder that this object made, with everything in it."""
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)

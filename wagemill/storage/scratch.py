@@ -6,12 +6,16 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wagemill.session import is_local
+from wagemill.session import default_setting, is_local
 from wagemill.storage import files
 
+# Once a table is written, nothing reads the shuffles behind it again. Spark would keep them until a garbage collection.
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 @cache
 def _own_temporary_folder() -> tempfile.TemporaryDirectory:
@@ -34,9 +38,20 @@ def scratch_root(spark: SparkSession) -> str:
     return f"file:{local_folder()}"
 
 
+def _make_folder(spark: SparkSession, purpose: str) -> files.TemporaryFolder:
+    return files.TemporaryFolder(spark, f"{scratch_root(spark)}/wagemill", purpose)
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the scratch space that nothing else uses."""
-    return f"{scratch_root(spark)}/wagemill/{purpose}-{uuid.uuid4().hex}"
+    """A path in the scratch space that nothing else uses. What is written there lasts until the application ends."""
+    return f"{_make_folder(spark, purpose).path}/{purpose}"
+
+
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    spark = rows.sparkSession
+    with default_setting(spark, _DROP_SHUFFLE_FILES, "true"):
+        rows.write.parquet(folder, mode="append")
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def stage(rows: DataFrame) -> DataFrame:
@@ -46,10 +61,37 @@ def stage(rows: DataFrame) -> DataFrame:
     checkpoint it also gives the optimiser the true size, so a join can choose to broadcast these rows
     before it has shuffled the other side. The table lasts until the application ends.
     """
-    spark = rows.sparkSession
-    folder = files.make_temporary(spark, f"{scratch_root(spark)}/wagemill", "stage")
-    rows.write.parquet(folder, mode="append")
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _write_and_read(rows, _make_folder(rows.sparkSession, "stage").path)
+
+
+class Workspace:
+    """Staged tables that are needed only for a while. Leaving the `with` block removes those that are left."""
+
+    def __init__(self):
+        self._folders: dict[DataFrame, files.TemporaryFolder] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.release(*self._folders)
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """Like the function `stage`, for a table that belongs to this workspace."""
+        folder = _make_folder(rows.sparkSession, "stage")
+        table = _write_and_read(rows, folder.path)
+        self._folders[table] = folder
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables of this workspace that nothing will read again."""
+        for table in tables:
+            self._folders.pop(table).remove()
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Let a table of this workspace last until the application ends."""
+        del self._folders[table]
+        return table
 
 
 @contextmanager
