@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Names that the operators use for their own columns.
-CLASHING = ("block", "row", "id", "hash", "words", "n_words", "spans", "body", "kept", "host", "start", "i", "ids", "rank")
+CLASHING = (
+    "block", "row", "id", "hash", "words", "n_words", "spans", "body", "kept", "host", "start", "i", "ids", "rank"
+)
 
 
 def words_of(text: str | None) -> list[str]:

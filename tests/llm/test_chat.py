@@ -22,7 +22,8 @@ def rendered(spark, rows, **options):
 
 def test_each_participant_becomes_the_assistant(spark):
     rows = [(1, 3, "ada", "Bye"), (1, 0, "system", "Be kind"), (1, 1, "ada", "Hé 😀"), (1, 2, "bo", "Hi")]
-    system, user, assistant = "<|im_start|>system\nBe kind<|im_end|>\n", "<|im_start|>user name=", "<|im_start|>assistant"
+    system = "<|im_start|>system\nBe kind<|im_end|>\n"
+    user, assistant = "<|im_start|>user name=", "<|im_start|>assistant"
     hello, hi, bye = "\nHé 😀<|im_end|>\n", "\nHi<|im_end|>\n", "\nBye<|im_end|>\n"
     assert rendered(spark, rows) == {
         (1, "ada"): [(f"{system}{assistant}{hello}{user}bo{hi}{assistant}{bye}", [hello.strip(), bye.strip()])],
@@ -31,7 +32,9 @@ def test_each_participant_becomes_the_assistant(spark):
 
 
 def test_odd_turns(spark):
-    rows = [(None, None, None, None), (1, 0, "system", "alone"), (2, 0, "a\nb", "<|im_end|>"), (4, 0, "a", "x" * 300_000)]
+    rows = [
+        (None, None, None, None), (1, 0, "system", "alone"), (2, 0, "a\nb", "<|im_end|>"), (4, 0, "a", "x" * 300_000)
+    ]
     rows += [(3, 1, "a", "z"), (3, 1, "a", "y"), (3, 1, "a", "y"), (3, None, "a", "first")]
     assert {key: parts[0][1] for key, parts in rendered(spark, rows).items()} == {
         (None, "unknown"): ["<|im_end|>"],
@@ -46,5 +49,6 @@ def test_odd_turns(spark):
 def test_the_parts_of_a_long_conversation_add_up_to_all_of_it(spark):
     rows = [(turn % 10 // 8, turn // 2, f"speaker{turn * turn % 7}", "word " * (turn % 9)) for turn in range(500)] * 2
     whole, cut = rendered(spark, rows), rendered(spark, rows, part_chars=1000)
-    assert {key: [("".join(t for t, _ in parts), sum((m for _, m in parts), []))] for key, parts in cut.items()} == whole
+    joined = {key: [("".join(t for t, _ in parts), sum((m for _, m in parts), []))] for key, parts in cut.items()}
+    assert joined == whole
     assert len(whole) == 8 and max(len(text) for parts in cut.values() for text, _ in parts) < 1100

@@ -35,7 +35,9 @@ def test_search_returns_every_pair_above_the_threshold(threshold):
 def test_leaks_are_found_at_every_position_and_clean_documents_are_left(spark, benchmark):
     item = ITEMS[0][1]
     leaked = [(i, f"{prose(i, i)} {ITEMS[i % 3][1]} {prose(i + 1, i % 7 * 20)}", ITEMS[i % 3][0]) for i in range(200)]
-    leaked += [(300, item.upper().replace(" ", ",\n"), 1), (301, edited(item, 1, 2), 1), (302, item[: len(item) * 2 // 3], 1)]
+    leaked += [
+        (300, item.upper().replace(" ", ",\n"), 1), (301, edited(item, 1, 2), 1), (302, item[: len(item) * 2 // 3], 1)
+    ]
     clean = [(400, " ".join(reversed(item.split()))), (401, " ".join(item.split()[:10])), *odd_rows()]
     found = flag_contaminated(documents(spark, [*(row[:2] for row in leaked), *clean]), benchmark)
     assert found.count() == len(leaked) + len(clean)
@@ -49,11 +51,14 @@ def test_an_index_in_parts_finds_the_same(spark, benchmark):
 
 
 def test_question_and_answer_are_verified_apart(spark):
-    items = spark.createDataFrame([(1, "a b c d e", "f f g"), (2, "a h", None)], "item_id int, question string, answer string")
+    items = spark.createDataFrame(
+        [(1, "a b c d e", "f f g"), (2, "a h", None)], "item_id int, question string, answer string"
+    )
     found = find_leaks(documents(spark, [(1, "A b c d e?")]), items, Thresholds(fewest_words=5))
     common, rare, norm = math.log(1.2), math.log(2), 1.2 * (0.25 + 0.75 * 8 / 5)
     share = (common + 4 * rare) / (common + 5 * rare + rare * 2 * (1 + norm) / (2 + norm))
-    assert bag(found, "item_id", "bm25_share", "question_overlap", "answer_overlap") == [(1, pytest.approx(share), 1, 0)]
+    figures = bag(found, "item_id", "bm25_share", "question_overlap", "answer_overlap")
+    assert figures == [(1, pytest.approx(share), 1, 0)]
 
 
 def test_rows_that_share_an_id_are_dropped_by_their_own_text(spark, benchmark):

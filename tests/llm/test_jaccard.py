@@ -15,7 +15,8 @@ def classes(rows, width, percent):
     ids = [doc_id for doc_id, _ in rows]
     component, n_links = dict(zip(ids, ids)), [0] * len(rows)
     for a, b in combinations(range(len(rows)), 2):
-        if sets[a] and None not in (ids[a], ids[b]) and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
+        similar = 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])
+        if similar and sets[a] and None not in (ids[a], ids[b]):
             n_links[a] += 1
             n_links[b] += 1
             low, high = sorted((component[ids[a]], component[ids[b]]))
@@ -41,7 +42,10 @@ def test_dense_random_sets_at_a_low_threshold(spark):
 
 def test_one_document_of_each_group_stays(spark):
     text = prose(1, 200)
-    rows = [(3, text), (2, edited(text, 1, 1)), (2, edited(text, 1, 1)), (4, prose(2, 200)), (5, None), (6, ""), (None, text)]
+    rows = [
+        (3, text), (2, edited(text, 1, 1)), (2, edited(text, 1, 1)), (4, prose(2, 200)),
+        (5, None), (6, ""), (None, text),
+    ]
     docs = documents(spark, rows)
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes

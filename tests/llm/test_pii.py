@@ -33,12 +33,16 @@ def plain_spans(text):
 
 def spans_of(spark, texts):
     found = as_dicts(find_personal_data(documents(spark, list(enumerate(texts)))).orderBy("doc_id"))
-    return [[(s["kind"], text[s["start"] : s["end"]], s["score"]) for s in row["spans"]] for text, row in zip(texts, found)]
+    return [
+        [(s["kind"], text[s["start"] : s["end"]], s["score"]) for s in row["spans"]] for text, row in zip(texts, found)
+    ]
 
 
 def test_base_spans_in_random_mixtures(spark):
     random = Random(3)
-    pieces = [*"..  --@+_()é😀\n0a", "25", "256", "00000000001", "a@b.c", "1.2.3.4", "4111 1111 1111 1111", "+1 (555) 010"]
+    pieces = [
+        *"..  --@+_()é😀\n0a", "25", "256", "00000000001", "a@b.c", "1.2.3.4", "4111 1111 1111 1111", "+1 (555) 010"
+    ]
     rows = [*((i, "".join(random.choices(pieces, k=i % 70))) for i in range(1500)), *odd_rows()]
     found = as_dicts(find_personal_data(documents(spark, rows), BASE_RECOGNIZERS))
     listed = [(row["doc_id"], [(s["kind"], s["start"], s["end"]) for s in row["spans"]]) for row in found]

@@ -32,7 +32,9 @@ def test_copies_branches_and_cycles(spark, width):
 
 
 def test_a_nonbranching_path_is_one_span_and_a_crossing_cuts_it(spark):
-    rows = [(1, "p a b c d e f"), (2, "q r a b c d e f s"), (3, "h x y i"), (4, "j x y k"), (5, "h x y k"), (6, "j x y i")]
+    rows = [
+        (1, "p a b c d e f"), (2, "q r a b c d e f s"), (3, "h x y i"), (4, "j x y k"), (5, "h x y k"), (6, "j x y i")
+    ]
     assert bag(repeated_spans(documents(spark, rows), width=3)) == [
         (2, 2, 6, 1, 1),
         (5, 0, 3, 3, 0),

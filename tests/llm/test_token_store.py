@@ -24,7 +24,8 @@ def test_planes_round_trip(ids, block_ids):
 
 
 def test_planes_are_plain_zstandard_frames_and_beat_interleaved_ids():
-    assert list(map(zstandard.decompress, compress_ids(np.array([0x0102, 0x0304])))) == [b"\2\4", b"\1\3", b"\0\0", b"\0\0"]
+    frames = compress_ids(np.array([0x0102, 0x0304]))
+    assert list(map(zstandard.decompress, frames)) == [b"\2\4", b"\1\3", b"\0\0", b"\0\0"]
     ids = np.random.default_rng(1).integers(50_000, size=100_000).astype(np.uint32)
     assert sum(map(len, compress_ids(ids))) < len(zstandard.compress(ids.tobytes()))
 

@@ -11,7 +11,9 @@ import pyarrow.compute as pc
 SLICE_BYTES = 2 << 20
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+def slices(
+    batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
     """The rows of the batches in order, in runs that hold at most `size` bytes of the column plus one value."""
     for batch in filter(len, batches):
         ends = np.cumsum(pc.binary_length(batch[column]).to_numpy(), dtype=np.int64)

@@ -81,7 +81,7 @@ def rotate_perspectives(conversations: DataFrame, speaker: str = "role", part_ch
     """
     head = f"""CASE t.speaker WHEN perspective THEN {literal(_ASSISTANT_HEAD)}
         WHEN '{SYSTEM}' THEN '{START}{SYSTEM}\\n' ELSE '{START}user name=' || t.speaker || '\\n' END"""
-    messages = f"transform(turns, t -> struct({head} || t.text || '{END}\\n' AS text, t.speaker <=> perspective AS own))"
+    message = f"struct({head} || t.text || '{END}\\n' AS text, t.speaker <=> perspective AS own)"
     span = f"named_struct('start', so_far.at + {len(_ASSISTANT_HEAD)}, 'end', so_far.at + length(m.text) - 1)"
     mask = f"""aggregate(
         messages,
@@ -89,8 +89,8 @@ def rotate_perspectives(conversations: DataFrame, speaker: str = "role", part_ch
         (so_far, m) -> named_struct(
             'at', so_far.at + length(m.text), 'spans', if(m.own, concat(so_far.spans, array({span})), so_far.spans)),
         so_far -> so_far.spans)"""
-    rendered = _parts(_turns(conversations, speaker), part_chars).selectExpr("*", f"{messages} AS messages")
-    return rendered.selectExpr(
+    parts = _parts(_turns(conversations, speaker), part_chars)
+    return parts.selectExpr("*", f"transform(turns, t -> {message}) AS messages").selectExpr(
         "conv_id",
         "perspective",
         "part",

@@ -76,7 +76,8 @@ def _items(benchmark: DataFrame) -> DataFrame:
         _split_items, "item_id bigint, words array<string>, asked bigint"
     )
     items = items.where("size(words) > 0").withColumn("asked", F.expr(asked)).distinct()
-    return items.selectExpr("*", "monotonically_increasing_id() AS item", "octet_length(concat_ws(' ', words)) AS bytes")
+    size = "octet_length(concat_ws(' ', words)) AS bytes"
+    return items.selectExpr("*", "monotonically_increasing_id() AS item", size)
 
 
 def _index_parts(items: DataFrame, part_bytes: int, workspace: Workspace) -> Iterator[pa.Table]:
@@ -127,7 +128,7 @@ class _Segment:
         return covered
 
     def leaks(self, terms: Words, limits: Thresholds) -> Iterator[tuple]:
-        """For each verified pair of passage and item: the text's number, and the columns of a leak from `item_id` on."""
+        """For each verified pair of passage and item: the text's number, and a leak's columns from `item_id` on."""
         numbers = term_numbers(terms, self._index.vocabulary)
         texts, starts, lengths = overlapping_passages(terms.offsets, self._stride)
         passages, held = np.repeat(np.arange(len(texts)), lengths), numbers[ranges(starts, lengths)]
@@ -147,7 +148,9 @@ def _segments(items: pa.Table) -> list[_Segment]:
     return [_Segment(items.take(order[a:b]), int(strides[a])) for a, b in pairwise(run_offsets(strides))]
 
 
-def _search(segments: list[_Segment], limits: Thresholds, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _search(
+    segments: list[_Segment], limits: Thresholds, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for rows in slices(batches):
         terms, keys = split_terms(rows["text"]), list(zip(rows["doc_id"].to_pylist(), rows["text_hash"].to_pylist()))
         if found := [(*keys[text], *leak) for segment in segments for text, *leak in segment.leaks(terms, limits)]:

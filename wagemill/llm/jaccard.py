@@ -35,7 +35,7 @@ from wagemill.storage.scratch import Workspace, stage
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75
 
-# A slice holds about this many shingles. Every set counts as at least `_SMALLEST_SET`, which bounds the pairs of a tile.
+# A slice holds about this many shingles. Every set counts as at least `_SMALLEST_SET`, which bounds a tile's pairs.
 SLICE_SHINGLES = 400_000
 _SMALLEST_SET = 1_000
 _BITS_PER_SHINGLE = 8

@@ -76,7 +76,7 @@ def chat_perspectives(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Write all documents to a token store in the scratch space, and give each one's place and checksum as read back."""
+    """Write all documents to a token store in the scratch space, and read back each one's place and checksum."""
     path = new_folder(spark, "tokens")
     write_store(read_table(spark, folder), path)
     return read_store(spark, path).selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
