@@ -2,7 +2,7 @@
 
 import re
 from collections import defaultdict
-from itertools import pairwise
+from itertools import batched, pairwise, product
 from random import Random
 
 import pytest
@@ -11,9 +11,11 @@ from tests.support import plain
 from tests.support.compare import bag
 from tests.support.tables import read_table
 from wagemill.operators import graph
-from wagemill.operators.graph import connected_components, nearest_targets
+from wagemill.operators.components import connected_components
+from wagemill.operators.graph import nearest_targets
 from wagemill.plans.analysis.careers import career_families, steps_to_high_pay
-from wagemill.storage.scratch import stage
+from wagemill.storage import files
+from wagemill.storage.scratch import scratch_root
 
 
 def distances_from_each_node(edges, nodes):
@@ -76,32 +78,29 @@ def tangle():
 
 
 @pytest.mark.usefixtures("like_a_cluster")
-def test_components_across_many_blocks(spark, tangle):
+def test_components_of_a_tangle_leave_one_table_behind(spark, tangle):
     edges, names = tangle
-    found = defaultdict(set)
-    for node, component in bag(connected_components(spark.createDataFrame(edges, ["src", "dst"]), block_edges=25)):
-        found[component].add(node)
-    assert set(map(frozenset, found.values())) == {kin for kin in families(edges, names).values() if len(kin) > 1}
+    scratch = f"{scratch_root(spark)}/wagemill"
+    earlier = files.names(spark, scratch)
+    found = connected_components(spark.createDataFrame(edges, ["src", "dst"]))
+    assert bag(found) == sorted((node, min(kin)) for node, kin in families(edges, names).items() if min(kin) < node)
+    assert len(files.names(spark, scratch)) == len(earlier) + 1
 
 
-@pytest.mark.usefixtures("like_a_cluster")
-def test_routes_across_many_blocks(spark, tangle):
+def test_routes_through_a_tangle(spark, tangle):
     edges, names = tangle
     targets = {names[89], names[100], *names[300:306]}
-    found = nearest_targets(
-        spark.createDataFrame(edges, ["src", "dst"]), spark.createDataFrame(zip(targets), ["node"]), block_edges=120
-    )
+    found = nearest_targets(spark.createDataFrame(edges, ["src", "dst"]), spark.createDataFrame(zip(targets), ["node"]))
     assert bag(found) == [route for route in routes(edges, names, targets) if route[1] is not None]
 
 
-@pytest.mark.parametrize("both_ways", [False, True])
-def test_a_chain_scattered_over_the_blocks_takes_few_passes(spark, monkeypatch, both_ways):
-    names = [f"n{number:04}" for number in Random(9).sample(range(2000), 2000)]
-    edges = [*pairwise(names[::-1]), *pairwise(names if both_ways else [])]
-    writes = []
-    monkeypatch.setattr(graph, "stage", lambda rows: writes.append(rows) or stage(rows))
-    found = nearest_targets(
-        spark.createDataFrame(edges, ["src", "dst"]), spark.createDataFrame([names[:1]], ["node"]), block_edges=500
-    )
-    assert bag(found) == sorted((name, moves, names[0]) for moves, name in enumerate(names))
-    assert len(writes) < 40
+def test_chains_and_ladders_of_scattered_names_take_few_passes(spark, monkeypatch):
+    names = [f"n{number:04}" for number in Random(9).sample(range(1500), 1500)]
+    chain, two_way, ladder = batched(names, 500)
+    edges = [*pairwise(chain), *pairwise(two_way), *pairwise(two_way[::-1])]
+    edges += [edge for rungs in pairwise(batched(ladder, 2)) for edge in product(*rungs)]
+    targets, passes, improved = {chain[-1], two_way[0], *ladder[-2:]}, [], graph._improved
+    monkeypatch.setattr(graph, "_improved", lambda *tables: passes.append(tables) or improved(*tables))
+    found = nearest_targets(spark.createDataFrame(edges, ["src", "dst"]), spark.createDataFrame(zip(targets), ["node"]))
+    assert bag(found) == routes(edges, names, targets)
+    assert len(passes) < 20

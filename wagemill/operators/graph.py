@@ -1,140 +1,75 @@
-"""Connected components and shortest paths on edges with the text columns `src` and `dst`.
+"""Shortest routes to a set of targets, on edges with the columns `src` and `dst`.
 
-Both work on blocks of edges instead of one hop at a time. Spark cuts the edges into ranges of bounded
-size, which also splits a hub's edges. Each task follows the paths within its block, and an aggregate
-reconciles the blocks. A long chain therefore does not cost one Spark job per link. Every pass is
-written to the scratch space, so plans stay short and a lost executor costs at most part of one pass.
-"""
+The edges are written once and only scanned after that. Each pass sends just the routes that changed in
+the pass before along them, and stores just the routes that this improves.
 
-import heapq
-import itertools
-import math
-from collections import defaultdict
-from collections.abc import Iterator
+A long chain or ladder would cost one pass per link. So wherever the graph is narrow, each pass also adds
+*jumps* that are twice as long as the last ones, and the number of passes grows with the logarithm of the length.
+"""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wagemill.operators.joins import lookup_join
-from wagemill.storage.scratch import stage
-
-BLOCK_EDGES = 250_000
+from wagemill.operators.joins import lookup_join, union_all
+from wagemill.session import concurrently
+from wagemill.storage.scratch import Workspace, stage
 
-# A shortcut around a cycle would otherwise double in length until it overflows. Routes may be longer.
-_MAX_SHORTCUT = 2**32
+# A node gets jumps of some length only if they lead to at most this many nodes, which bounds their number.
+_NARROW = 4
 
+# The routes of so many passes are merged into one table.
+_PASSES_PER_MERGE = 8
 
-def _tuples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    for batch in batches:
-        yield from zip(*(column.to_pylist() for column in batch.columns))
 
+def _narrow(steps: DataFrame) -> DataFrame:
+    sources = steps.groupBy("src").agg(F.expr("count(*) AS exits")).where(f"exits <= {_NARROW}")
+    return lookup_join(steps, sources.select("src"), ["src"], "left_semi")
 
-def _roots_in_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each node of a block, the node of lowest priority that the block's edges connect it to."""
-    above = {}
 
-    def root(node: tuple[int, str]) -> tuple[int, str]:
-        while above.setdefault(node, node) != node:
-            above[node] = above[above[node]]
-            node = above[node]
-        return node
+def _doubled(jumps: DataFrame) -> DataFrame:
+    """Two narrow jumps in a row, from the nodes that stay narrow. No node has more than `_NARROW` squared of them."""
+    twice = lookup_join(jumps, jumps.selectExpr("src AS dst", "dst AS beyond"), ["dst"]).where("NOT src <=> beyond")
+    exits = twice.groupBy("src", "length").agg(F.expr("collect_set(beyond) AS exits"))
+    return exits.where(f"size(exits) <= {_NARROW}").selectExpr("src", "explode(exits) AS dst", "2 * length AS length")
 
-    for src, dst, src_priority, dst_priority in _tuples(batches):
-        low, high = sorted((root((src_priority, src)), root((dst_priority, dst))))
-        above[high] = low
-    if above:
-        priorities, roots = zip(*map(root, above))
-        yield pa.record_batch({"node": [node for _, node in above], "priority": priorities, "root": roots})
 
+def _best(routes: DataFrame) -> DataFrame:
+    return routes.groupBy("node").agg(F.expr("min(route) AS route"))
 
-def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
-    """For each `node` with an edge to another, a `component`: some node of it, the same for all its nodes.
 
-    Each pass merges every node into the lowest of its roots under fresh random priorities and goes on
-    with the edges that are left between merged nodes. This shrinks the graph by a constant factor
-    (Bögeholz et al., 2020), so the number of passes is logarithmic whatever the graph's diameter.
-    """
-    merges = []
-    for attempt in itertools.count():
-        undirected = edges.where("src <> dst").selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
-        edges = stage(undirected.distinct())
-        blocks = math.ceil(edges.count() / block_edges) or 1
-        roots = stage(
-            edges.repartitionByRange(blocks, "src", "dst")
-            .selectExpr("src", "dst", f"xxhash64({attempt}, src) AS a", f"xxhash64({attempt}, dst) AS b")
-            .mapInArrow(_roots_in_block, "node string, priority bigint, root string")
-        )
-        if blocks == 1:
-            break
-        merged = stage(roots.groupBy("node").agg(F.expr("min(struct(priority, root)).root AS component")))
-        merges.append(merged)
-        edges = lookup_join(roots, merged.toDF("node", "src"), ["node"])
-        edges = lookup_join(edges, merged.toDF("root", "dst"), ["root"])
-
-    components = roots.selectExpr("node", "root AS component")
-    for merged in reversed(merges):
-        followed = lookup_join(merged, components.toDF("component", "final"), ["component"], "left")
-        components = stage(followed.selectExpr("node", "coalesce(final, component) AS component"))
-    return components
-
-
-def _routes_in_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Extend the known routes backwards along a block's edges, shortest first."""
-    sources, known = defaultdict(list), {}
-    for src, dst, length, moves, target in _tuples(batches):
-        sources[dst].append((src, length))
-        if moves is not None:
-            known[dst] = (moves, target)
-    found, waiting = {}, sorted((route, node) for node, route in known.items())
-    while waiting:
-        (moves, target), node = heapq.heappop(waiting)
-        for src, length in sources.pop(node, ()):
-            route = (moves + length, target)
-            if src not in known or route < known[src]:
-                known[src] = found[src] = route
-                heapq.heappush(waiting, (route, src))
-    if found:
-        moves, targets = zip(*found.values())
-        yield pa.record_batch({"node": list(found), "moves": moves, "target": targets})
-
-
-def _shortened(edges: DataFrame) -> DataFrame:
-    """Lead each edge past its end wherever there is only one way on from there, which halves every chain."""
-    exits = edges.groupBy("src").agg(
-        F.expr("count(*) AS exit_count"),
-        F.expr("array_distinct(array(min((dst, length)), max((dst, length)))) AS exits"),
-    )
-    passages = exits.where("exit_count <= 2").selectExpr("src AS dst", "exits")
-    onward = lookup_join(edges, passages, ["dst"], "left").selectExpr("*", "filter(exits, e -> e.dst <> src) AS onward")
-    is_forced = f"size(onward) = 1 AND length + get(onward, 0).length <= {_MAX_SHORTCUT}"
-    return onward.selectExpr("*", f"if({is_forced}, get(onward, 0), NULL) AS step").selectExpr(
-        "src", "coalesce(step.dst, dst) AS dst", "length + coalesce(step.length, 0) AS length"
+def _improved(steps: DataFrame, changed: DataFrame, known: DataFrame) -> DataFrame:
+    """The routes one step before the changed ones that beat every known route of their node."""
+    offers = lookup_join(steps, changed.toDF("dst", "route"), ["dst"]).selectExpr(
+        "src AS node", "struct(route.moves + length AS moves, route.target) AS route"
     )
+    offers = _best(offers)
+    beaten = known.toDF("node", "held").join(offers, "node").where("held <= route")
+    return offers.join(beaten, "node", "left_anti")
 
 
-def nearest_targets(edges: DataFrame, targets: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
+def nearest_targets(edges: DataFrame, targets: DataFrame) -> DataFrame:
     """For each `node` that can reach a target, the fewest `moves` and the smallest `target` that near.
 
-    `targets` has one row per `node`. A route can no longer improve once it is as short as the shortest
-    one that changed in the last pass. Its node's edges then drop out, so the graph shrinks as the
-    search spreads. Chains that wander between blocks are halved after every pass.
+    `targets` has one row per `node`. Repeated edges, loops and cycles change nothing.
     """
-    routes = stage(targets.selectExpr("node", "0L AS moves", "node AS target"))
-    edges, final_up_to = edges.where("src <> dst").selectExpr("src", "dst", "1L AS length").distinct(), 0
-    while True:
-        final = routes.where(f"moves <= {final_up_to}").selectExpr("node AS src")
-        edges = stage(lookup_join(edges, final, ["src"], "left_anti"))
-        blocks = math.ceil(edges.count() / block_edges) or 1
-        offers = (
-            lookup_join(edges, routes.toDF("dst", "moves", "target"), ["dst"], "left")
-            .repartitionByRange(blocks, "src", "dst")
-            .mapInArrow(_routes_in_block, "node string, moves bigint, target string")
-        )
-        candidates = routes.selectExpr("*", "false AS changed").unionByName(offers.selectExpr("*", "true AS changed"))
-        best = candidates.groupBy("node").agg(F.expr("min(struct(moves, target, changed)) AS best"))
-        best = stage(best.select("node", "best.*"))
-        routes = best.drop("changed")
-        if blocks == 1 or (final_up_to := best.where("changed").selectExpr("min(moves)").first()[0]) is None:
-            return routes
-        edges = _shortened(edges)
+    with Workspace() as workspace:
+        changed = workspace.stage(targets.selectExpr("node", "struct(0L AS moves, node AS target) AS route"))
+        links = lookup_join(edges.where("src <> dst"), changed.selectExpr("node AS src"), ["src"], "left_anti")
+        steps, known = [workspace.stage(links.selectExpr("src", "dst", "1L AS length").distinct())], [changed]
+        # No shortest route is longer than the number of edges, so no jump needs to be.
+        jumps, doublings = _narrow(steps[0]), steps[0].count().bit_length()
+        while True:
+            changed, jumps = concurrently(
+                edges.sparkSession,
+                lambda: workspace.stage(_improved(union_all(steps), changed, union_all(known))),
+                lambda: workspace.stage(_doubled(jumps)) if jumps and len(steps) < doublings else None,
+            )
+            if changed.isEmpty():
+                return stage(_best(union_all(known))).select("node", "route.*")
+            if jumps and jumps.isEmpty():
+                jumps = None
+            steps += [jumps] if jumps else []
+            if len(known) >= _PASSES_PER_MERGE:
+                earlier, known = known, [workspace.stage(_best(union_all(known)))]
+                workspace.release(*earlier)
+            known.append(changed)

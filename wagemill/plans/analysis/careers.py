@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from wagemill.functions.codes import is_child_code, parent_code
 from wagemill.functions.measures import rounded
-from wagemill.operators.graph import connected_components, nearest_targets
+from wagemill.operators.components import connected_components
+from wagemill.operators.graph import nearest_targets
 from wagemill.operators.joins import lookup_join
 from wagemill.operators.ordering import top_per_group
 from wagemill.plans.analysis.skills import skill_importance
@@ -57,10 +58,11 @@ def career_families(spark: SparkSession, source: Source) -> DataFrame:
     """Group occupations into families that chains of close relations join, each named by its smallest code."""
     links = _links(spark, source)
     components = connected_components(links.where("tier = 'close'"))
-    families = components.groupBy("component").agg(F.expr("min(node) AS smallest"), F.expr("count(*) AS size"))
-    members = lookup_join(components, families, ["component"])
-    return _linked_codes(links).join(members, "node", "left").selectExpr(
-        "node AS onet_soc_code", "coalesce(smallest, node) AS family_code", "coalesce(size, 1) AS family_size"
+    sizes = components.groupBy(F.expr("component AS family_code")).agg(F.expr("count(*) + 1 AS size"))
+    members = _linked_codes(links).join(components, "node", "left")
+    members = members.selectExpr("node AS onet_soc_code", "coalesce(component, node) AS family_code")
+    return lookup_join(members, sizes, ["family_code"], "left").selectExpr(
+        *members.columns, "coalesce(size, 1) AS family_size"
     )
 
 
