@@ -12,6 +12,27 @@ from wagemill.operators.neighbours import nearest_neighbours
 from wagemill.plans.models import skill_models, wage_models
 
 
+@pytest.fixture(scope="module")
+def strays(medium, tmp_path_factory):
+    """The supplied tables with 5,000 more skills that two codes rate each, and 5,000 more states of one row."""
+    random, codes = np.random.default_rng(8), plain.profiles(medium).index
+    wages = detailed_wages(medium).query("a_mean > 0").sample(5000, replace=True, random_state=8).astype(str)
+    wages["prim_state"] = [f"stray {number}" for number in range(5000)]
+    ratings = [
+        {
+            "onet_soc_code": code, "element_id": f"stray {number}",
+            "scale_id": "im", "data_value": str(random.uniform(2, 4)),
+        }
+        for number in range(5000)
+        for code in random.choice(codes, 2)
+    ]
+    return write_tables(
+        tmp_path_factory.mktemp("strays"),
+        wage_estimates=read_table(medium, "wage_estimates") + wages.to_dict("records"),
+        skill_ratings=read_table(medium, "skill_ratings") + ratings,
+    )
+
+
 def detailed_wages(source):
     wages = plain.cleaned_frame(source, "wage_estimates", ["occ_code", "prim_state", "o_group", "a_mean"])
     wages = wages.dropna(subset=["occ_code", "prim_state"])
@@ -41,7 +62,7 @@ def test_state_effects_follow_chains_of_shared_occupations(spark, tmp_path):
     assert set(bag(wage_models.state_wage_effects(spark, source, state="zz"), "wage_factor")) == {(None,)}
 
 
-@pytest.mark.parametrize("tables", ["small", "medium"])
+@pytest.mark.parametrize("tables", ["small", "medium", "strays"])
 def test_imputed_wages_beat_the_occupation_mean(spark, request, tables):
     source = request.getfixturevalue(tables)
     found = wage_models.impute_withheld_wages(spark, source).toPandas().sort_values(["occ_code", "prim_state"])
@@ -68,11 +89,13 @@ def test_imputation_does_not_see_the_test_wages(spark, odd, tmp_path):
     assert_same_rows(altered.drop("observed_wage"), found)
 
 
-def test_skills_predict_pay_better_than_the_median(spark, medium):
-    found = skill_models.predict_wage_from_skills(spark, medium).toPandas().sort_values("onet_soc_code")
+@pytest.mark.parametrize("tables", ["medium", "strays"])
+def test_skills_predict_pay_better_than_the_median(spark, request, tables):
+    source = request.getfixturevalue(tables)
+    found = skill_models.predict_wage_from_skills(spark, source).toPandas().sort_values("onet_soc_code")
     parents = found.onet_soc_code.str[:7]
-    assert list(found.onet_soc_code) == list(plain.profiles(medium).index)
-    np.testing.assert_allclose(found.parent_pay, parents.map(plain.pay(medium)))
+    assert list(found.onet_soc_code) == list(plain.profiles(source).index)
+    np.testing.assert_allclose(found.parent_pay, parents.map(plain.pay(source)))
     assert found.predicted_pay.between(1, 1e7).all()
 
     sides = found.dropna().groupby(parents).is_test.mean()
@@ -85,7 +108,7 @@ def test_skills_predict_pay_better_than_the_median(spark, medium):
 def assert_good_neighbours(rows, points):
     """`rows` are (id, rank, neighbour, distance), sorted."""
     matrix = points.to_numpy()
-    true = pd.DataFrame(np.linalg.norm(matrix[:, None] - matrix, axis=2), points.index, points.index)
+    true = pd.DataFrame([np.hypot.reduce(matrix - row, axis=1) for row in matrix], points.index, points.index)
     count = min(5, len(points) - 1)
     assert [row[:2] for row in rows] == [(code, rank + 1) for code in points.index for rank in range(count)]
     assert len({(code, other) for code, _, other, _ in rows if code != other}) == len(rows)
@@ -115,8 +138,8 @@ def test_neighbours_without_structure_and_among_copies(spark, different, copies)
 
 def assert_settled_clusters(found, points):
     means = points.groupby(found.cluster_no).mean()
-    distances = np.linalg.norm(points.to_numpy()[:, None] - means.to_numpy(), axis=2)
-    to_own_mean = np.linalg.norm(points - means.loc[found.cluster_no].to_numpy(), axis=1)
+    distances = np.hypot.reduce(points.to_numpy()[:, None] - means.to_numpy(), axis=2)
+    to_own_mean = np.hypot.reduce(points.to_numpy() - means.loc[found.cluster_no].to_numpy(), axis=1)
     np.testing.assert_allclose(found.distance, to_own_mean, atol=1e-9)
     assert (found.distance <= distances.min(axis=1) + 1e-9).mean() >= 0.95
     assert found.cluster_no.between(1, 8).all()
@@ -149,15 +172,17 @@ def test_clustering_finds_tiny_remote_groups_beside_a_huge_one(spark):
     assert sorted(found.cluster_no.value_counts()) == [1] * 7 + [3000]
 
 
-def test_components_equal_a_singular_value_decomposition(spark, source):
-    points = plain.profiles(source)
-    _, sizes, axes = np.linalg.svd(points - points.mean())
-    expected = [
+def decomposition(points):
+    _, sizes, axes = np.linalg.svd(points - points.mean(), full_matrices=False)
+    return [
         dict(component_no=k + 1, element_id=skill, loading=loading, variance_share=sizes[k] ** 2 / (sizes**2).sum())
         for k in range(3)
         for skill, loading in zip(points.columns, axes[k] * np.sign(max(axes[k], key=abs)))
     ]
-    assert_same_rows(skill_models.skill_components(spark, source), expected)
+
+
+def test_components_equal_a_singular_value_decomposition(spark, source):
+    assert_same_rows(skill_models.skill_components(spark, source), decomposition(plain.profiles(source)))
 
 
 @pytest.mark.parametrize(
@@ -176,3 +201,31 @@ def test_components_without_variance_are_left_out(spark, tmp_path, profiles, exp
     ]
     found = bag(skill_models.skill_components(spark, write_tables(tmp_path, skill_ratings=ratings)))
     assert found == list(map(pytest.approx, expected))
+
+
+def test_thousands_of_stray_states_get_factors_and_change_no_other(spark, medium, strays):
+    found = wage_models.state_wage_effects(spark, strays)
+    assert found.where("prim_state LIKE 'stray%' AND wage_factor > 0").count() == 5000
+    assert_same_rows(found.where("prim_state NOT LIKE 'stray%'"), wage_models.state_wage_effects(spark, medium))
+
+
+def test_thousands_of_stray_skills_count_in_distances_and_loadings(spark, strays):
+    points = plain.profiles(strays)
+    assert_good_neighbours(bag(skill_models.similar_occupations(spark, strays)), points)
+    clustered = skill_models.cluster_occupations(spark, strays).toPandas()
+    assert_settled_clusters(clustered.set_index("onet_soc_code").sort_index(), points)
+    expected = sorted(tuple(row.values()) for row in decomposition(points))
+    assert bag(skill_models.skill_components(spark, strays)) == [pytest.approx(row, abs=1e-6) for row in expected]
+
+
+def test_a_rating_whose_square_overflows_spoils_no_figure(spark, small, tmp_path):
+    ratings = read_table(small, "skill_ratings")
+    code, skill = (labels[0] for labels in plain.profiles(small).axes)
+    ratings.append({"onet_soc_code": code, "element_id": skill, "scale_id": "im", "data_value": "1e200"})
+    source = write_tables(tmp_path, skill_ratings=ratings)
+    points = plain.profiles(source)
+    assert_good_neighbours(bag(skill_models.similar_occupations(spark, source)), points)
+    clustered = skill_models.cluster_occupations(spark, source).toPandas()
+    assert_settled_clusters(clustered.set_index("onet_soc_code").sort_index(), points)
+    first = skill_models.skill_components(spark, source).where("component_no = 1")
+    assert bag(first) == [pytest.approx((1, name, float(name == skill), 1)) for name in points.columns]

@@ -16,10 +16,9 @@ from wagemill.operators.vectors import draw_vectors, squared_distances, sum_over
 _DRAWS_PER_CLUSTER = 12
 _RESTARTS = 20
 _SUMMARY_STEPS = 20
-_MAX_PASSES = 100
 
 # Refining stops once no more than this share of the points would still change cluster.
-_SETTLED_SHARE = 0.01
+SETTLED_SHARE = 0.01
 
 
 def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -89,9 +88,11 @@ def kmeans(points: DataFrame, clusters: int, seed: int = 0) -> DataFrame:
 
     centres = _best_start(summary, weights, clusters, seed)
     means, _, _ = _pass(points, centres, centres)
-    for _ in range(_MAX_PASSES):
+    # Every pass lowers the cost, so only rounding could bring the same centres up again.
+    tried = set()
+    while centres.tobytes() not in tried:
+        tried.add(centres.tobytes())
         next_means, sizes, moved = _pass(points, means, centres)
-        if moved <= _SETTLED_SHARE * sizes.sum():
-            break
-        centres, means = means, next_means
+        if moved > SETTLED_SHARE * sizes.sum():
+            centres, means = means, next_means
     return _labelled(points, centres, means)

@@ -1,42 +1,98 @@
-"""Least squares with two sets of additive effects: very many units, and a few levels."""
+"""Values as the sum of a unit's effect and a level's effect, for a bounded set of units and any number of levels."""
+
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wagemill.operators.vectors import collect_dimensions, dense, gram_matrix
+from wagemill.operators.components import connected_components
+from wagemill.operators.joins import lookup_join
+from wagemill.storage.scratch import Workspace, stage
+
+_POLISH_SWEEPS = 2
+
+
+def _unit_means(levels: pa.RecordBatch, units: np.ndarray, effects: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The mean effect of each level's units, and for each cell its level's row, its unit's place and its `n`."""
+    rows = np.repeat(np.arange(len(levels)), levels["units"].value_lengths().to_numpy())
+    places, n = np.searchsorted(units, levels["units"].flatten().to_numpy()), levels["counts"].flatten().to_numpy()
+    return np.bincount(rows, n * effects[places]) / levels["n"].to_numpy(), rows, places, n
+
+
+def _absorbed(levels: DataFrame, units: np.ndarray, effects: np.ndarray) -> np.ndarray:
+    """For each unit, how much of these unit effects the levels of its observations would take over."""
+
+    def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(len(units))
+        for batch in batches:
+            means, rows, places, n = _unit_means(batch, units, effects)
+            total += np.bincount(places, n * means[rows], len(units))
+        yield pa.record_batch({"place": np.flatnonzero(total), "value": total[total != 0]})
+
+    sums = levels.mapInArrow(of_partition, "place bigint, value double").groupBy("place").sum("value").toArrow()
+    return np.bincount(sums[0].to_numpy(), sums[1].to_numpy(), len(units))
+
+
+def _unit_effects(levels: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted units and their effects, by conjugate gradients with one pass over the levels per step."""
+    cells = levels.selectExpr("mean", "inline(arrays_zip(units, counts, totals))")
+    sums = map(F.expr, ("sum(counts)", "sum(totals)", "sum(totals - counts * mean)"))
+    table = cells.groupBy("units").agg(*sums).toArrow().sort_by("units")
+    units, counts, totals, residual = (column.to_numpy() for column in table.columns)
+    effects, direction, error = np.zeros(len(units)), residual / counts, residual @ (residual / counts)
+    while error > 1e-25 * (totals @ (totals / counts) + counts.sum()):
+        change = counts * direction - _absorbed(levels, units, direction)
+        step = error / (direction @ change)
+        effects, residual = effects + step * direction, residual - step * change
+        earlier, error = error, residual @ (residual / counts)
+        direction = residual / counts + error / earlier * direction
+    return units, effects
+
+
+def level_effects(cells: DataFrame, anchor: str) -> DataFrame:
+    """Fit by least squares, and return each `level` with its `n` and its `effect` relative to the level `anchor`.
+
+    `cells` has one row per integer `unit` and `level`, with the number of observations `n` and the `total` of
+    their values. The caller must bound the number of units, as a few numbers are held for each. The levels
+    are eliminated as they stream through the tasks, so there may be any number of them. The effect is null
+    where no chain of shared units links a level to the anchor.
+    """
+    with Workspace() as workspace:
+        sums = ("collect_list((unit, n, total)) AS cells", "sum(n) AS n", "sum(total) / sum(n) AS mean")
+        levels = cells.groupBy("level").agg(*map(F.expr, sums), F.expr("min(unit) AS node"))
+        lists = ("cells.unit AS units", "cells.n AS counts", "cells.total AS totals")
+        levels = workspace.stage(levels.selectExpr("* EXCEPT (cells)", *lists))
+        units, effects = _unit_effects(levels)
+
+        def net_of_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                net = batch["mean"].to_numpy() - _unit_means(batch, units, effects)[0]
+                yield batch.select(["level", "n", "node"]).append_column("effect", pa.array(net))
+
+        fitted = levels.mapInArrow(net_of_units, levels.selectExpr("level", "n", "node", "mean AS effect").schema)
+        linked = connected_components(levels.selectExpr("node AS src", "explode(units) AS dst").distinct())
+        fitted = lookup_join(fitted, linked, ["node"], "left")
+        fitted = stage(fitted.selectExpr("level", "n", "effect", "coalesce(component, node) AS component"))
+    base, component = fitted.where(F.col("level") == anchor).select("effect", "component").first() or (None, None)
+    return fitted.select("level", "n", F.when(F.col("component") == component, F.col("effect") - base).alias("effect"))
+
 
+def medians(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
+    """The median of an expression per key, in bounded memory: exact for small groups, and within 0.01% in rank."""
+    middle = f"percentile_approx({value}, array(0.49999D, 0.50001D))"
+    return rows.groupBy(key).agg(F.expr(f"({middle}[0] + {middle}[1]) / 2 AS {name}"))
 
-def level_effects(cells: DataFrame, anchor: str | None = None) -> dict[str, float]:
-    """Fit value = unit effect + level effect exactly, and return the effects of the levels.
 
-    `cells` has one row per `unit` and `level`, with the number of observations `n` and the `total` of
-    their values; it is read twice. The unit effects are eliminated from the normal equations as the
-    units stream through the tasks, which leaves a system with one unknown per level.
+def robust_level_effects(cells: DataFrame) -> DataFrame:
+    """Each `level` with its `effect`, by Tukey's median polish of rows of `unit`, `level` and `value`.
 
-    With an `anchor`, that level's effect is 0, and levels that no chain of shared units links to it are
-    left out. Without one, the effects of linked levels add up to 0.
+    Every row takes part, and a wild value moves the result no more than a mild one.
     """
-    levels = collect_dimensions(cells.groupBy("level").agg(F.expr("sum(n) AS n"), F.expr("sum(total) AS total")))
-    names = [row.level for row in levels]
-    if not names or anchor not in (None, *names):
-        return {}
-    units = cells.groupBy("unit").agg(
-        F.expr("map_from_entries(collect_list((level, double(n)))) AS counts"),
-        F.expr("sum(n) AS n"),
-        F.expr("sum(total) AS total"),
-    )
-    vector = f"transform(array_append({dense('counts', dict.fromkeys(names, 0))}, total), x -> x / sqrt(n))"
-    absorbed = gram_matrix(units.selectExpr(f"{vector} AS vector"), len(names) + 1)
-    shared = absorbed[:-1, :-1]
-    linked = shared > 0
-    for _ in range(len(names).bit_length()):
-        linked = linked.astype(float) @ linked > 0
-
-    # Adding `linked` asks each linked set's effects to sum to 0, which makes the solution unique.
-    system = np.diag([row.n for row in levels]) - shared + linked
-    effects = np.linalg.solve(system, [row.total for row in levels] - absorbed[:-1, -1])
-    if anchor is None:
-        return dict(zip(names, effects.tolist()))
-    base = names.index(anchor)
-    return {names[i]: float(effects[i] - effects[base]) for i in np.flatnonzero(linked[base])}
+    net = cells.selectExpr("*", "0D AS effect")
+    for _ in range(_POLISH_SWEEPS):
+        with_units = lookup_join(cells, medians(net, "unit", "value - effect", "unit_effect"), ["unit"], "left")
+        effects = stage(medians(with_units, "level", "value - unit_effect", "effect"))
+        net = lookup_join(cells, effects, ["level"], "left")
+    return effects

@@ -1,32 +1,19 @@
 """Rows of numbers held in an array column named `vector`."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wagemill.functions.quoting import literals
 from wagemill.operators.sampling import exponential_draw
 
-# Vectors are dense, and their products are square in this.
-MAX_DIMENSIONS = 1024
 
-
-def collect_dimensions(summary: DataFrame) -> list[Row]:
-    """The rows of a summary that has one per dimension, such as per skill or per state, sorted."""
-    rows = summary.take(MAX_DIMENSIONS + 1)
-    if len(rows) > MAX_DIMENSIONS:
-        raise ValueError(f"{summary.columns[0]} has over {MAX_DIMENSIONS} values, too many to use as dimensions.")
-    return sorted(rows)
-
-
-def dense(entries: str, defaults: Mapping[str, float]) -> str:
-    """A map as a vector with one element per key of `defaults`, whose values fill the gaps."""
-    names = f"cast(array({literals(defaults)}) AS array<string>)"
-    fills = f"cast(array({literals(map(str, defaults.values()))}) AS array<double>)"
-    return f"zip_with({names}, {fills}, (name, fill) -> coalesce(try_element_at({entries}, name), fill))"
+def number_array(values: Iterable[float]) -> str:
+    """The numbers as an SQL array of doubles."""
+    return f"cast(array({literals(str(float(value)) for value in values)}) AS array<double>)"
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -78,3 +65,13 @@ def sum_over_batches(
 def gram_matrix(points: DataFrame, dimensions: int, about: np.ndarray | float = 0.0) -> np.ndarray:
     """The sum of the outer products of all vectors with themselves, measured from the point `about`."""
     return sum_over_batches(points, lambda matrix: (matrix - about).T @ (matrix - about), (dimensions, dimensions))
+
+
+def multiplied(points: DataFrame, matrix: np.ndarray, about: np.ndarray | float = 0.0) -> DataFrame:
+    """The rows with every vector, measured from the point `about`, multiplied by a matrix."""
+
+    @F.arrow_udf("array<double>")
+    def product(vectors: pa.Array) -> pa.Array:
+        return to_lists((to_matrix(vectors) - about) @ matrix)
+
+    return points.withColumn("vector", product("vector"))

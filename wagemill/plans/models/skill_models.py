@@ -4,49 +4,29 @@ An occupation's profile holds the importance of every skill to it. Where it has
 skill's mean over the occupations that have one.
 """
 
-from typing import NamedTuple
-
 import numpy as np
-import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagemill.functions.codes import parent_code
-from wagemill.operators.clustering import kmeans
-from wagemill.operators.neighbours import nearest_neighbours
+from wagemill.operators import sparse
 from wagemill.operators.sampling import holdout
-from wagemill.operators.vectors import collect_dimensions, dense, gram_matrix
+from wagemill.operators.vectors import gram_matrix, multiplied, number_array
 from wagemill.plans.analysis.skills import skill_importance
 from wagemill.plans.analysis.wages import occupation_pay
 from wagemill.plans.models.wage_models import TEST_SHARE
 from wagemill.session import concurrently
 from wagemill.sources.inputs import Source
-from wagemill.storage.scratch import cached, stage
-
-# Skills are strongly correlated, so the regression needs a little ridge penalty to be stable.
-_RIDGE_PENALTY = 0.02
-
-_LOADING = pa.struct({"component_no": "int32", "element_id": "string", "loading": "double", "variance_share": "double"})
-
-
-class Profiles(NamedTuple):
-    """`points` has each child code as `id`, `skills_rated`, and a `vector` in the order of `skill_means`."""
+from wagemill.storage.scratch import stage
 
-    points: DataFrame
-    skill_means: dict[str, float]
+# Skills are strongly correlated, so the regression needs a little ridge penalty per training row to be stable.
+_RIDGE_PENALTY = 0.025
 
 
-def skill_profiles(spark: SparkSession, source: Source) -> Profiles:
-    """The profile of every well-formed child code that has an importance rating."""
-    with cached(skill_importance(spark, source)) as ratings:
-        means = dict(collect_dimensions(ratings.groupBy("element_id").agg(F.avg("importance"))))
-        codes = ratings.groupBy(F.expr("onet_soc_code AS id")).agg(
-            F.expr("map_from_entries(collect_list((element_id, importance))) AS rated")
-        )
-        points = codes.selectExpr("id", "size(rated) AS skills_rated", f"{dense('rated', means)} AS vector")
-        return Profiles(stage(points), means)
+def skill_profiles(spark: SparkSession, source: Source) -> sparse.SparsePoints:
+    """The profile of every well-formed child code that has an importance rating. There may be any number of skills."""
+    ratings = skill_importance(spark, source).select("onet_soc_code", "element_id", "importance")
+    return sparse.sparse_points(ratings.toDF("id", "dimension", "value"))
 
 
 def similar_occupations(spark: SparkSession, source: Source, count: int = 5, recall: float = 0.98) -> DataFrame:
@@ -55,15 +35,18 @@ def similar_occupations(spark: SparkSession, source: Source, count: int = 5, rec
     Distances are exact. The search is approximate, and tunes itself to find the share `recall` of the
     true neighbours.
     """
-    return nearest_neighbours(skill_profiles(spark, source).points, count, recall).selectExpr(
+    return sparse.neighbours(skill_profiles(spark, source), count, recall).selectExpr(
         "id AS onet_soc_code", "rank AS neighbour_rank", "neighbour AS neighbour_code", "distance"
     )
 
 
 def cluster_occupations(spark: SparkSession, source: Source, clusters: int = 8, seed: int = 0) -> DataFrame:
     """Group occupations with similar skill needs by k-means, regardless of their codes."""
-    clustered = kmeans(skill_profiles(spark, source).points, clusters, seed)
-    return clustered.selectExpr("id AS onet_soc_code", "skills_rated", "cluster_no", "distance")
+    profiles = skill_profiles(spark, source)
+    clustered = profiles.points.selectExpr("id", "size(entries) AS skills_rated").join(
+        sparse.clusters(profiles, clusters, seed), "id"
+    )
+    return clustered.withColumnRenamed("id", "onet_soc_code")
 
 
 def skill_components(spark: SparkSession, source: Source, count: int = 3) -> DataFrame:
@@ -71,19 +54,24 @@ def skill_components(spark: SparkSession, source: Source, count: int = 3) -> Dat
 
     Each component points so that its largest loading is positive. Those without variance are left out.
     """
-    points, means = skill_profiles(spark, source)
-    centre = np.array(list(means.values()))
-    scatter = gram_matrix(points, len(means), about=centre)
-    variances, axes = np.linalg.eigh(scatter)
-    # Rounding leaves a trace of variance, both in centring the profiles and in the decomposition.
-    noise = max(1e-12 * scatter.trace(), 1e-24 * points.count() * centre @ centre)
-    loadings = []
-    for component_no, (variance, axis) in enumerate(zip(variances[::-1][:count], axes.T[::-1]), 1):
-        if variance > noise:
-            axis = axis * np.sign(axis[np.abs(axis).round(12).argmax()])
-            share = float(variance / scatter.trace())
-            loadings += [(component_no, skill, loading, share) for skill, loading in zip(means, axis.tolist())]
-    return spark.createDataFrame(pa.Table.from_struct_array(pa.array(loadings, _LOADING)))
+    axes, shares = sparse.principal_axes(skill_profiles(spark, source), count)
+    loadings = axes.selectExpr("dimension", f"posexplode(slice(vector, 1, {len(shares)})) AS (axis, loading)")
+    signs = loadings.groupBy("axis").agg(F.expr("sign(min_by(loading, (-round(abs(loading), 12), dimension))) AS sign"))
+    return loadings.join(F.broadcast(signs), "axis").selectExpr(
+        "axis + 1 AS component_no",
+        "dimension AS element_id",
+        "sign * loading AS loading",
+        f"{number_array(shares)}[axis] AS variance_share",
+    )
+
+
+def _ridge_weights(training: DataFrame, width: int) -> np.ndarray:
+    """The weights of a `vector` that ends in a constant 1, fitted to `label` with a penalty on all others."""
+    sums = gram_matrix(training.selectExpr("array_append(vector, label) AS vector"), width + 1)
+    penalty = np.append(np.full(width - 1, _RIDGE_PENALTY * sums[-2, -2]), 0)
+    system = sums[:-1, :-1] + np.diag(penalty)
+    scale = np.sqrt(system.diagonal()).clip(1e-9)[:, None]
+    return np.linalg.lstsq(system / scale / scale.T, sums[:-1, -1:] / scale)[0] / scale
 
 
 def predict_wage_from_skills(spark: SparkSession, source: Source, seed: int = 0) -> DataFrame:
@@ -98,16 +86,14 @@ def predict_wage_from_skills(spark: SparkSession, source: Source, seed: int = 0)
     )
     children = profiles.points.selectExpr("*", f"{parent_code('id')} AS occ_code")
     is_held_out = holdout(pay.join(children.select("occ_code").distinct(), "occ_code"), ["occ_code"], TEST_SHARE, seed)
+    is_test = F.col("pay").isNotNull() & is_held_out
     children = children.join(F.broadcast(pay), "occ_code", "left").withColumns(
-        {"is_test": F.col("pay").isNotNull() & is_held_out, "features": array_to_vector("vector"), "label": F.ln("pay")}
+        {"is_test": is_test, "vector": F.array_append("vector", 1.0), "label": F.ln("pay")}
     )
-    training = children.where("label IS NOT NULL AND NOT is_test")
+    training = children.where("label < double('inf') AND NOT is_test")
     lowest, highest = training.selectExpr("coalesce(min(label), 0)", "coalesce(max(label), 0)").first()
-    if lowest < highest:
-        predicted = LinearRegression(regParam=_RIDGE_PENALTY, solver="normal").fit(training).transform(children)
-    else:
-        predicted = children.withColumn("prediction", F.lit(lowest))
-    within_range = F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest))
+    predicted = multiplied(children, _ridge_weights(training, profiles.width + 1))
+    within_range = F.least(F.greatest(F.col("vector")[0], F.lit(lowest)), F.lit(highest))
     return predicted.withColumn("predicted_pay", F.exp(within_range)).selectExpr(
         "id AS onet_soc_code", "pay AS parent_pay", "is_test", "predicted_pay"
     )

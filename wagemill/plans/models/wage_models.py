@@ -1,13 +1,10 @@
 """Wages as the product of an occupation's level and a state's level."""
 
-import math
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wagemill.functions.quoting import literals
-from wagemill.operators.effects import level_effects
+from wagemill.operators.effects import level_effects, medians, robust_level_effects
+from wagemill.operators.joins import lookup_join
 from wagemill.operators.sampling import holdout
 from wagemill.plans.analysis.wages import detailed_estimates
 from wagemill.schemas import DEFAULT_STATE
@@ -17,15 +14,6 @@ from wagemill.storage.scratch import stage
 # The share of the labelled data that a model does not see, so that its error can be measured.
 TEST_SHARE = 0.2
 
-# A published wage that is this many times above or below the typical one is a slip, not something to learn.
-_CREDIBLE_FACTOR = 20
-
-
-def _state_effect(effects: Mapping[str, float]) -> str:
-    """The effect of each row's state, or null if it has none."""
-    entries = literals(str(part) for entry in effects.items() for part in entry)
-    return f"try_element_at(cast(map({entries}) AS map<string, double>), prim_state)"
-
 
 def state_wage_effects(spark: SparkSession, source: Source, state: str = DEFAULT_STATE) -> DataFrame:
     """Estimate by what factor each state pays more than `state` for the same occupation.
@@ -34,38 +22,35 @@ def state_wage_effects(spark: SparkSession, source: Source, state: str = DEFAULT
     occupations does not distort its factor. It is null where no shared occupations link the two states.
     """
     wages = detailed_estimates(spark, source, "a_mean").where("a_mean > 0")
-    cells = stage(
-        wages.groupBy(F.expr("occ_code AS unit"), F.expr("prim_state AS level")).agg(
-            F.expr("count(*) AS n"), F.expr("sum(ln(a_mean)) AS total")
-        )
+    # The code format bounds the occupations to a million.
+    cells = wages.groupBy(F.expr("int(replace(occ_code, '-')) AS unit"), F.expr("prim_state AS level")).agg(
+        F.expr("count(*) AS n"), F.expr("sum(ln(a_mean)) AS total")
     )
     effects = level_effects(cells, anchor=state.strip().lower())
-    states = cells.groupBy(F.expr("level AS prim_state")).agg(F.expr("sum(n) AS row_count"))
-    return states.selectExpr("*", f"exp({_state_effect(effects)}) AS wage_factor")
+    return effects.selectExpr("level AS prim_state", "n AS row_count", "exp(effect) AS wage_factor")
 
 
 def impute_withheld_wages(spark: SparkSession, source: Source, seed: int = 0) -> DataFrame:
     """Estimate the annual wage of every occupation in every state that lists it, published or not.
 
-    State effects are fitted as in `state_wage_effects`, and an occupation's level is the median of its
-    log wages net of them. The model learns from four fifths of the published wages; `is_test` marks the
-    rest. An occupation that it has not seen takes the level of its major group, or else of all.
+    Log wages are fitted as an occupation's level plus a state's effect, by medians, so that slips in the
+    published figures do no harm. The model learns from four fifths of the published wages; `is_test` marks
+    the rest. An occupation that it has not seen takes the level of its major group, or else of all.
     """
     key = ["occ_code", "prim_state"]
     observed = F.expr("avg(if(a_mean > 0, a_mean, NULL)) AS observed_wage")
     cells = stage(detailed_estimates(spark, source, "a_mean").groupBy(*key).agg(observed))
     is_published = F.expr("observed_wage IS NOT NULL")
     cells = cells.withColumn("is_test", is_published & holdout(cells.where(is_published), key, TEST_SHARE, seed))
-
-    overall = cells.where("NOT is_test").selectExpr("coalesce(avg(ln(observed_wage)), 0)").first()[0]
-    is_credible = F.abs(F.ln("observed_wage") - overall) < math.log(_CREDIBLE_FACTOR)
-    cells = cells.withColumn("seen", F.when(~F.col("is_test") & is_credible, F.ln("observed_wage")))
-    training = cells.where("seen IS NOT NULL")
-    effects = level_effects(training.selectExpr("occ_code AS unit", "prim_state AS level", "1 AS n", "seen AS total"))
-
-    cells = cells.selectExpr("*", f"coalesce({_state_effect(effects)}, 0) AS effect", "substr(occ_code, 1, 2) AS major")
-    # Two digits allow a hundred major groups, and an occupation has one row per state.
-    groups = F.broadcast(cells.groupBy("major").agg(F.expr("avg(seen - effect) AS group_level")))
-    level = F.coalesce(F.expr("median(seen - effect) OVER (PARTITION BY occ_code)"), "group_level", F.lit(overall))
-    predicted = F.exp(level + F.col("effect")).alias("predicted_wage")
-    return cells.join(groups, "major").select(*key, "observed_wage", "is_test", predicted)
+    cells = cells.selectExpr("*", "occ_code AS unit", "prim_state AS level", "substr(occ_code, 1, 2) AS major")
+
+    training = cells.where(is_published & ~F.col("is_test")).withColumn("value", F.ln("observed_wage"))
+    overall = training.selectExpr("coalesce(percentile_approx(value, 0.5D), 0)").first()[0]
+    effects = robust_level_effects(training)
+    net = lookup_join(training, effects, ["level"], "left")
+    cells = lookup_join(cells, effects, ["level"], "left")
+    for group in ("unit", "major"):
+        cells = lookup_join(cells, medians(net, group, "value - effect", f"{group}_level"), [group], "left")
+    logarithm = F.coalesce("unit_level", "major_level", F.lit(overall)) + F.expr("coalesce(effect, 0)")
+    finite = F.least(F.greatest(logarithm, F.lit(-700.0)), F.lit(700.0))
+    return cells.select(*key, "observed_wage", "is_test", F.exp(finite).alias("predicted_wage"))
