@@ -66,12 +66,19 @@ def test_correlation_merges_blocks_without_losing_precision(spark, measures):
     assert_correlations(pearson(spark.createDataFrame(measures).replace(np.nan, None).repartition(3)), measures)
 
 
-@pytest.mark.parametrize("max_broadcast", [10, 10_000])
-def test_ranks_give_the_same_correlation_joined_or_broadcast(spark, measures, max_broadcast):
+def test_correlation_of_numbers_whose_squares_overflow(spark):
+    rows = [(1e200, 3.0), (1.0, 1.0), (2.0, 1.0), (3.0, 0.0)]
+    found = pearson(spark.createDataFrame(rows, "a double, b double").repartition(3)).first().correlation
+    assert found == pytest.approx(np.corrcoef([1, 0, 0, 0], [3, 1, 1, 0])[0, 1])
+
+
+@pytest.mark.parametrize("max_broadcast", [-1, "10m"])
+def test_ranks_give_the_same_correlation_joined_or_broadcast(spark, measures, configure, max_broadcast):
+    configure({"spark.sql.autoBroadcastJoinThreshold": max_broadcast})
     rows = spark.createDataFrame(measures).replace(np.nan, None).repartition(3)
     counts = rows.unpivot([], None, "column_name", "value").dropna().selectExpr("*", "1 AS n")
     ranks = ordering.mean_ranks(counts, ["column_name"])
-    assert_correlations(rank_correlation(rows, ranks, max_broadcast), measures.rank())
+    assert_correlations(rank_correlation(rows, ranks), measures.rank())
 
 
 @pytest.mark.parametrize(

@@ -5,6 +5,8 @@ import pytest
 
 from tests.support.compare import bag
 from wagemill.operators import column_profiles, row_profiles
+from wagemill.storage import files
+from wagemill.storage.scratch import scratch_root
 
 
 def counts_of(spark, **columns):
@@ -61,3 +63,11 @@ def test_a_short_table_fills_both_ends_of_the_sample(spark):
     ordered = [(1, "b", "2"), (2, "b", None), (3, None, "1")]
     sample = row_profiles.first_and_last(rows, ["x"])
     assert bag(sample) == [(end, *row) for end in ("first", "last") for row in ordered]
+
+
+def test_the_sample_stores_nothing_of_a_hot_key(spark):
+    scratch = f"{scratch_root(spark)}/wagemill"
+    earlier = files.names(spark, scratch)
+    rows = spark.range(1000, 4000).selectExpr("if(id % 3 = 0, NULL, string(id)) AS x", "string(id) AS y")
+    assert bag(row_profiles.first_and_last(rows, ["x"], 1)) == [("first", 1, "1000", "1000"), ("last", 1, None, "3999")]
+    assert files.names(spark, scratch) == earlier

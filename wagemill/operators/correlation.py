@@ -4,7 +4,7 @@ Hundreds of `corr` aggregates in one query outgrow Spark's code generation. Inst
 blocks of rows to centred sums per pair with numpy, and Spark merges those.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from itertools import combinations, islice
 
 import numpy as np
@@ -13,28 +13,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wagemill.functions.cells import finite
-from wagemill.functions.quoting import literal, literals, quoted
+from wagemill.functions.quoting import literals, quoted
 from wagemill.operators.joins import lookup_join, union_all
 from wagemill.storage.scratch import stage
 
-# Up to this many distinct values, at 16 bytes each, are broadcast with their ranks. More are joined.
-MAX_BROADCAST_RANKS = 2_000_000
-
 _BATCHES_PER_BLOCK = 25
-_SUMS = ("n", "mean_a", "mean_b", "min_a", "min_b", "max_a", "max_b", "aa", "bb", "ab")
+_SIDE_SUMS = ("min", "max", "unit", "mean", "squares")
+_SUMS = ("n", "products", *(f"{name}_{side}" for side in "ab" for name in _SIDE_SUMS))
+
+
+def _centred(values: np.ndarray) -> tuple[np.ndarray, tuple[float, ...]]:
+    """The values less their mean, in units of a power of two near the largest so that no square overflows."""
+    lowest, highest = values.min(), values.max()
+    unit = np.ldexp(0.5, np.frexp(max(-lowest, highest, np.finfo(float).tiny))[1])
+    scaled = values / unit
+    mean = scaled.mean()
+    scaled -= mean
+    return scaled, (lowest, highest, unit, mean, scaled @ scaled)
 
 
 def _pair_sums(a: np.ndarray, b: np.ndarray) -> tuple[float, ...]:
-    mean_a, mean_b = a.mean(), b.mean()
-    off_a, off_b = a - mean_a, b - mean_b
-    return len(a), mean_a, mean_b, a.min(), b.min(), a.max(), b.max(), off_a @ off_a, off_b @ off_b, off_a @ off_b
+    (off_a, sums_a), (off_b, sums_b) = _centred(a), _centred(b)
+    return len(a), off_a @ off_b, *sums_a, *sums_b
 
 
-def pearson(rows: DataFrame, recode: Callable[[str, np.ndarray], np.ndarray] | None = None) -> DataFrame:
+def pearson(rows: DataFrame) -> DataFrame:
     """`pair_count` and `correlation` for each pair of the rows' columns, which are all doubles.
 
-    The correlation is null where either column is constant on the shared rows. `recode` may replace
-    a column's values inside the task first.
+    The correlation is null where either column is constant on the shared rows.
     """
     pairs = list(combinations(sorted(rows.columns), 2))
 
@@ -43,8 +49,6 @@ def pearson(rows: DataFrame, recode: Callable[[str, np.ndarray], np.ndarray] | N
             block = pa.Table.from_batches(taken)
             values = {name: block[name].to_numpy() for name in block.column_names}
             known = {name: ~np.isnan(column) for name, column in values.items()}
-            if recode:
-                values = {name: recode(name, column) for name, column in values.items()}
             sums = [
                 (pair, *_pair_sums(values[a][both], values[b][both]))
                 for pair, (a, b) in enumerate(pairs)
@@ -53,16 +57,18 @@ def pearson(rows: DataFrame, recode: Callable[[str, np.ndarray], np.ndarray] | N
             if sums:
                 yield pa.record_batch(list(np.array(sums).T), names=["pair", *_SUMS])
 
+    def for_both(*expressions: str) -> list[str]:
+        return [expression.format(side, "OVER (PARTITION BY pair)") for expression in expressions for side in "ab"]
+
     blocks = rows.mapInArrow(reduce_partition, ", ".join(f"{name} double" for name in ("pair", *_SUMS)))
     every_pair = rows.sparkSession.range(len(pairs), numPartitions=1).selectExpr("double(id) AS pair")
-    shifted = union_all([blocks, every_pair]).selectExpr(
-        "*",
-        *(
-            f"mean_{side} - sum(n * mean_{side}) OVER (PARTITION BY pair) / sum(n) OVER (PARTITION BY pair) AS {side}"
-            for side in "ab"
-        ),
+    shifted = (
+        union_all([blocks, every_pair])
+        .selectExpr("*", *for_both("unit_{0} / max(unit_{0}) {1} AS scale_{0}"))
+        .selectExpr("*", *for_both("mean_{0} * scale_{0} - sum(n * mean_{0} * scale_{0}) {1} / sum(n) {1} AS {0}"))
     )
-    coefficient = finite("try_divide(sum(ab + n * a * b), sqrt(sum(aa + n * a * a)) * sqrt(sum(bb + n * b * b)))")
+    lengths = " * ".join(for_both("sqrt(sum(squares_{0} * scale_{0} * scale_{0} + n * {0} * {0}))"))
+    coefficient = finite(f"try_divide(sum(products * scale_a * scale_b + n * a * b), {lengths})")
     merged = shifted.groupBy("pair").agg(
         F.expr("bigint(coalesce(sum(n), 0)) AS pair_count"),
         F.expr(f"if(min(min_a) < max(max_a) AND min(min_b) < max(max_b), {coefficient}, NULL) AS r"),
@@ -75,35 +81,20 @@ def pearson(rows: DataFrame, recode: Callable[[str, np.ndarray], np.ndarray] | N
     )
 
 
-def rank_correlation(rows: DataFrame, ranks: DataFrame, max_broadcast: int = MAX_BROADCAST_RANKS) -> DataFrame:
+def rank_correlation(rows: DataFrame, ranks: DataFrame) -> DataFrame:
     """Like `pearson`, on the ranks that `ranks` gives for each `column_name` and `value`.
 
-    Published figures are rounded, so their distinct values are usually few even in a huge table. They
-    are then broadcast and no row is shuffled. Otherwise the ranks are attached by a join.
+    The cells are joined to their ranks, which Spark broadcasts if they are few, and are put back together by a
+    row number. Sorting each partition first makes that number the same when a task is run again.
     """
-    ranks = ranks.select("column_name", "value", "rank")
-    if ranks.count() > max_broadcast:
-        return pearson(_joined_ranks(rows, ranks))
-    by_column = ranks.toArrow().sort_by("value").to_pandas().groupby("column_name")
-    shared = rows.sparkSession.sparkContext.broadcast(
-        {name: (column["value"].to_numpy(), column["rank"].to_numpy()) for name, column in by_column}
-    )
-
-    def to_ranks(name: str, column: np.ndarray) -> np.ndarray:
-        if name not in shared.value:
-            return column
-        values, value_ranks = shared.value[name]
-        return value_ranks.take(values.searchsorted(column), mode="clip")
-
-    return pearson(rows, to_ranks)
-
-
-def _joined_ranks(rows: DataFrame, ranks: DataFrame) -> DataFrame:
-    numbered = stage(rows.withColumn("_row", F.monotonically_increasing_id()))
-    cells = numbered.unpivot("_row", list(map(quoted, rows.columns)), "column_name", "value").where("value IS NOT NULL")
-    ranked = lookup_join(cells, ranks, ["column_name", "value"])
-    columns = (f"max(if(column_name = {literal(name)}, rank, NULL)) AS {quoted(name)}" for name in rows.columns)
-    return ranked.groupBy("_row").agg(*map(F.expr, columns)).drop("_row")
+    columns = list(map(quoted, rows.columns))
+    numbered = rows.sortWithinPartitions(*columns).withColumn("_row", F.monotonically_increasing_id())
+    cells = numbered.selectExpr("_row", f"posexplode(array({', '.join(columns)})) AS (position, value)")
+    position = f"int(array_position(array({literals(rows.columns)}), column_name)) - 1 AS position"
+    ranks = ranks.selectExpr(position, "value", "rank")
+    ranked = lookup_join(cells.where("value IS NOT NULL"), ranks, ["position", "value"], "left")
+    gathered = (F.expr(f"max(if(position = {i}, rank, NULL)) AS {name}") for i, name in enumerate(columns))
+    return pearson(ranked.groupBy("_row").agg(*gathered).drop("_row"))
 
 
 def cramers_v(rows: DataFrame) -> DataFrame:

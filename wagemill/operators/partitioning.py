@@ -11,7 +11,7 @@ ROW_GROUP_BYTES = 128 << 20
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Share a small input among all cores ahead of heavy work per row.
+    """Share a small input among all cores ahead of decoding files, which costs far more than moving them.
 
     This shuffles only if the files behind the rows have too few row groups to keep half the cores busy.
     Rows from a large input are returned as they are.

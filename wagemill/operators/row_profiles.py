@@ -5,12 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wagemill.functions.cells import present
 from wagemill.functions.quoting import literal, quoted
 from wagemill.operators.cleaning import mask_missing
 from wagemill.operators.column_profiles import Tables
-from wagemill.operators.joins import lookup_join, union_all
-from wagemill.storage.scratch import stage
+from wagemill.operators.joins import union_all
 
 # No lower-cased text holds a capital letter, so one can separate cells without any escaping.
 _SEPARATOR = "X"
@@ -76,14 +74,9 @@ def duplicate_keys(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame
 def first_and_last(rows: DataFrame, leading: Sequence[str], count: int = 10) -> DataFrame:
     """The `first` and `last` rows in the order of the leading columns and then all others, nulls last.
 
-    A pass over the first column alone finds the few values that can be at either end, and only their
-    rows are taken from the table. Of those each task keeps `count` per end, so nothing large is sorted.
+    Each task keeps only `count` rows per end as it scans, so nothing large is sorted, shuffled or stored.
     """
-    first_cell = F.expr(present(f"lower({quoted(leading[0])})"))
-    values = rows.select(first_cell.alias("_end")).distinct()
-    outermost = union_all(values.orderBy(end("_end")).limit(count) for end in (F.asc_nulls_last, F.desc_nulls_first))
-    near_an_end = lookup_join(rows.withColumn("_end", first_cell), F.broadcast(outermost), ["_end"], "left_semi")
-    masked = stage(mask_missing(near_an_end.drop("_end")))
+    masked = mask_missing(rows)
     order = [quoted(name) for name in (*leading, *(name for name in rows.columns if name not in leading))]
     ascending, descending = list(map(F.asc_nulls_last, order)), list(map(F.desc_nulls_first, order))
     ends = union_all(
@@ -95,9 +88,9 @@ def first_and_last(rows: DataFrame, leading: Sequence[str], count: int = 10) ->
 
 
 def missing_patterns(rows: DataFrame) -> DataFrame:
-    """How often each set of columns is null together."""
+    """How often each set of columns is null together. The sets are bounded by the schema, so one task adds them up."""
     names = ", ".join(f"if({quoted(name)} IS NULL, {literal(name)}, NULL)" for name in rows.columns)
     size = " + ".join(f"int({quoted(name)} IS NULL)" for name in rows.columns)
     patterns = rows.selectExpr(f"concat_ws(',', {names}) AS missing_columns", f"{size} AS missing_count")
-    counted = stage(patterns.groupBy(*patterns.columns).agg(F.expr("count(*) AS row_count")))
-    return counted.withColumn("share", F.col("row_count") / counted.selectExpr("sum(row_count)").scalar())
+    counted = patterns.groupBy(*patterns.columns).agg(F.expr("count(*) AS row_count"))
+    return counted.selectExpr("*", "row_count / sum(row_count) OVER () AS share")

@@ -9,7 +9,6 @@ from wagemill.functions.codes import is_child_code, is_parent_code, major_group,
 from wagemill.functions.quoting import literal
 from wagemill.operators.cleaning import lowercase_values
 from wagemill.operators.joins import lookup_join
-from wagemill.operators.partitioning import spread
 from wagemill.plans.conditions import equals_if_given
 from wagemill.plans.reporting.views import INHERITED_MEASURES
 from wagemill.schemas import DEFAULT_STATE, IMPORTANCE_SCALE, RATING_KEY, TOTAL_CODE
@@ -52,7 +51,7 @@ def _collapsed(wages: DataFrame, measures: Sequence[str]) -> DataFrame:
 
 def collapse_to_grain(spark: SparkSession, source: Source) -> DataFrame:
     """Average the wage rows over areas and industries, leaving one row per occupation and state."""
-    wages = spread(read_input(spark, source, "wage_estimates", [*_LABELS, *INHERITED_MEASURES]))
+    wages = read_input(spark, source, "wage_estimates", [*_LABELS, *INHERITED_MEASURES])
     return _collapsed(clean_sheet(wages), INHERITED_MEASURES)
 
 

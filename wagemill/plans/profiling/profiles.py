@@ -16,7 +16,6 @@ from wagemill.operators.column_profiles import COLUMN, Tables, cell_counts, numb
 from wagemill.operators.correlation import pearson, rank_correlation
 from wagemill.operators.joins import union_all
 from wagemill.operators.ordering import mean_ranks
-from wagemill.operators.partitioning import spread
 from wagemill.schemas import MEASURES, SKILL_COLUMNS, WAGE_COLUMNS, WAGE_MEASURES
 from wagemill.session import concurrently
 from wagemill.sources.inputs import Source, declared_columns, read_input
@@ -35,7 +34,7 @@ _SAMPLE_ORDER = {"wage_estimates": ("occ_code", "prim_state"), "skill_ratings":
 def raw_tables(spark: SparkSession, source: Source, columns: Collection[str] = ALL_COLUMNS) -> Tables:
     """The raw tables by name, cut down to the listed columns. A table with none of them is left out."""
     kept = {name: [column for column in declared_columns(name) if column in columns] for name in PROFILE_TITLES}
-    return {name: spread(read_input(spark, source, name, wanted)) for name, wanted in kept.items() if wanted}
+    return {name: read_input(spark, source, name, wanted) for name, wanted in kept.items() if wanted}
 
 
 def measure_counts(spark: SparkSession, source: Source) -> DataFrame:
@@ -93,7 +92,7 @@ def profile_alerts(spark: SparkSession, source: Source) -> DataFrame:
 
 def profile_missing_patterns(spark: SparkSession, source: Source) -> DataFrame:
     """Show which wage measures lack a number together, and how often."""
-    measures = spread(read_input(spark, source, "wage_estimates", WAGE_MEASURES))
+    measures = read_input(spark, source, "wage_estimates", WAGE_MEASURES)
     return row_profiles.missing_patterns(coerce_numeric(measures, WAGE_MEASURES))
 
 
@@ -134,7 +133,7 @@ def _as_documents(parts: Tables, *kept: str) -> DataFrame:
     return _by_table({name: rows.selectExpr(*kept, document) for name, rows in parts.items()})
 
 
-def _store(warehouse: Warehouse, **sections: Callable[[], DataFrame]) -> dict[str, DataFrame]:
+def store_sections(warehouse: Warehouse, **sections: Callable[[], DataFrame]) -> dict[str, DataFrame]:
     """Work out profile sections side by side, replace their tables and return the stored rows."""
     title = f"map({literals(text for pair in PROFILE_TITLES.items() for text in pair)})[table_name] AS profile_title"
 
@@ -148,11 +147,11 @@ def profile_raw_layer(spark: SparkSession, source: Source, warehouse: Warehouse
     """Store a titled profile of each raw table as a health check, and return the summary per column.
 
     Each section replaces a table of the `profile` layer, and `read_profile` gives one raw table's
-    profile back. The sections share four passes over the raw tables: one counts cells, one parses the
-    measures, one finds duplicate rows and one takes the sample.
+    profile back. Most sections share one count of the cells. The others need whole rows and scan
+    the raw tables themselves, so no copy of those is made.
     """
-    store = partial(_store, warehouse or Warehouse.scratch(spark))
-    tables = raw_tables(spark, source)
+    store = partial(store_sections, warehouse or Warehouse.scratch(spark))
+    tables, measures = raw_tables(spark, source), measure_tables(spark, source)
 
     def sample() -> DataFrame:
         return _as_documents({name: profile_sample(spark, source, name) for name in tables}, "section", "row_no")
@@ -161,12 +160,10 @@ def profile_raw_layer(spark: SparkSession, source: Source, warehouse: Warehouse
         return _as_documents({name: row_profiles.duplicate_rows(rows) for name, rows in tables.items()}, "copies")
 
     def cell_sections() -> dict[str, DataFrame]:
-        shared = [cell_counts(tables), *measure_tables(spark, source).values()]
-        counts, *parsed = concurrently(spark, *(partial(stage, rows) for rows in shared))
-        measures = dict(zip(tables, parsed))
-        numbers = number_counts(_counts_of(counts, MEASURES))
+        counts = stage(cell_counts(tables))
+        numbers = stage(number_counts(_counts_of(counts, MEASURES)))
         return store(
-            quantiles=lambda: column_profiles.quantile_summary(stage(numbers)),
+            quantiles=lambda: column_profiles.quantile_summary(numbers),
             rank_correlations=lambda: _rank_correlations(measures, numbers),
             columns=lambda: column_profiles.column_summary(counts),
             alerts=lambda: column_profiles.column_alerts(counts, MEASURES),
@@ -175,11 +172,17 @@ def profile_raw_layer(spark: SparkSession, source: Source, warehouse: Warehouse
             words=lambda: column_profiles.top_words(_counts_of(counts, _PROSE_COLUMNS)),
             numeric=lambda: column_profiles.numeric_summary(numbers),
             histogram=lambda: column_profiles.histogram(numbers),
+        )
+
+    def row_sections() -> dict[str, DataFrame]:
+        return store(
+            sample=sample,
+            duplicate_rows=duplicate_rows,
             correlations=lambda: per_table(pearson, measures),
             missing_patterns=lambda: per_table(row_profiles.missing_patterns, measures),
         )
 
-    of_cells, of_rows = concurrently(spark, cell_sections, lambda: store(sample=sample, duplicate_rows=duplicate_rows))
+    of_cells, of_rows = concurrently(spark, cell_sections, row_sections)
     store(overview=lambda: row_profiles.overview_from_parts(of_cells["columns"], of_rows["duplicate_rows"]))
     return of_cells["columns"]
 

@@ -9,7 +9,6 @@ from wagemill.operators.cleaning import lowercase_values
 from wagemill.operators.column_profiles import cell_counts, cells_where, per_distinct_cell
 from wagemill.operators.joins import lookup_join, union_all
 from wagemill.operators.ordering import exact_quantiles
-from wagemill.operators.partitioning import spread
 from wagemill.operators.row_profiles import duplicate_keys, duplicate_rows
 from wagemill.plans.conditions import all_present, equals_if_given
 from wagemill.plans.profiling.profiles import raw_tables
@@ -22,7 +21,7 @@ _CODE_COLUMNS = {"wage_estimates": "occ_code", "skill_ratings": "onet_soc_code"}
 
 def check_duplicate_rows(spark: SparkSession, source: Source) -> DataFrame:
     """Find raw wage rows that occur more than once. Case does not matter; padding does."""
-    return duplicate_rows(spread(read_input(spark, source, "wage_estimates")))
+    return duplicate_rows(read_input(spark, source, "wage_estimates"))
 
 
 def check_duplicate_keys(spark: SparkSession, source: Source) -> DataFrame:

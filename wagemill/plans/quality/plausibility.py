@@ -5,7 +5,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from wagemill.functions.cells import month
-from wagemill.operators.partitioning import spread
 from wagemill.schemas import ESTIMATE_KEY, IMPORTANCE_SCALE, LEVEL_SCALE, RATING_KEY, SKILL_MEASURES, WAGE_MEASURES
 from wagemill.sources.inputs import Source, clean_sheet, read_input
 
@@ -31,7 +30,7 @@ def _falls(values: Sequence[str]) -> str:
 
 def check_wage_consistency(spark: SparkSession, source: Source, tolerance: float = 0.01) -> DataFrame:
     """Flag wage rows with a negative figure, falling percentiles, or annual and hourly means that disagree."""
-    wages = spread(read_input(spark, source, "wage_estimates", [*ESTIMATE_KEY, "prim_state", *WAGE_MEASURES]))
+    wages = read_input(spark, source, "wage_estimates", [*ESTIMATE_KEY, "prim_state", *WAGE_MEASURES])
     rules = {
         "negative_figure": f"least({', '.join(WAGE_MEASURES)}) < 0",
         "annual_percentiles_fall": _falls([f"a_{name}" for name in _PERCENTILES]),
@@ -43,7 +42,7 @@ def check_wage_consistency(spark: SparkSession, source: Source, tolerance: float
 
 def check_rating_consistency(spark: SparkSession, source: Source) -> DataFrame:
     """Flag skill ratings that lie off their scale or outside their confidence bounds, or have an unreadable date."""
-    ratings = spread(read_input(spark, source, "skill_ratings", [*RATING_KEY, *SKILL_MEASURES, "rating_date"]))
+    ratings = read_input(spark, source, "skill_ratings", [*RATING_KEY, *SKILL_MEASURES, "rating_date"])
     rules = {
         "off_scale": " OR ".join(
             f"scale_id = '{scale}' AND (data_value < {low} OR data_value > {high})"
