@@ -1,6 +1,7 @@
 import os
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from inspect import signature
 from pathlib import Path
 
 import pytest
@@ -9,6 +10,7 @@ from tests.support.odd_tables import odd_tables
 from tests.support.tables import write_tables
 from wagemill.jobs import JOBS
 from wagemill.session import build_session
+from wagemill.storage.database import Database
 from wagemill.storage.warehouse import Warehouse
 
 
@@ -17,6 +19,7 @@ def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.warehouse.dir": str(folder / "catalog"),
@@ -29,6 +32,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -60,7 +65,8 @@ def start_jobs(spark, request):
     names = dict.fromkeys(item.callspec.params["name"] for item in selected)
 
     def run(name: str, folder: Path):
-        return JOBS[name](spark, str(folder)).toArrow()
+        options = {"database": Database.embedded(spark)} if "database" in signature(JOBS[name]).parameters else {}
+        return JOBS[name](spark, str(folder), **options).toArrow()
 
     with ThreadPoolExecutor(4) as pool:
         yield lambda folder: {name: pool.submit(run, name, folder) for name in names}

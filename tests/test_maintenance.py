@@ -5,7 +5,7 @@ from collections import Counter
 from datetime import date
 
 from tests.support import plain
-from tests.support.compare import assert_same_rows, bag, duckdb_rows
+from tests.support.compare import as_dicts, assert_same_rows, bag, duckdb_rows
 from tests.support.stops import stopped_before_writing
 from tests.support.tables import hour, read_table, write_tables
 from wagemill.crosscheck import crosscheck_queries
@@ -46,8 +46,11 @@ def test_refreshed_wages_equal_a_full_recomputation(spark, odd, tmp_path, wareho
         wage_estimates=[*read_table(odd, "wage_estimates"), withdrawal, {**lone, "occ_code": "77-0002"}],
         wage_revisions=[*read_table(odd, "wage_revisions"), withdrawal],
     )
-    for part in in_two_parts(source, tmp_path, "wage_revisions", "wage_estimates"):
-        revisions.refresh_weighted_wages(spark, part, warehouse)
+    later, earlier = in_two_parts(source, tmp_path, "wage_revisions", "wage_estimates")
+    first = as_dicts(revisions.refresh_weighted_wages(spark, later, warehouse))
+    assert_same_rows(revisions.refresh_weighted_wages(spark, later, warehouse), first)
+    revisions.merge_wage_revisions(spark, earlier, warehouse)
+    revisions.refresh_weighted_wages(spark, write_tables(tmp_path / "quiet", wage_revisions=[]), warehouse)
     recomputed = f"""
         SELECT occ_code, count(*) AS estimates, sum(tot_emp) AS total_emp,
                sum(a_mean * tot_emp) / nullif(total_emp, 0) AS weighted_a_mean
@@ -56,6 +59,13 @@ def test_refreshed_wages_equal_a_full_recomputation(spark, odd, tmp_path, wareho
     assert_same_rows(spark.table(warehouse.catalog_name("curated", "weighted_wages")), duckdb_rows(source, recomputed))
 
 
+def test_a_refresh_after_a_merge_still_shows_the_change(spark, odd, warehouse):
+    revisions.merge_wage_revisions(spark, odd, warehouse)
+    warehouse.table("curated", "estimates").compact()
+    expected = duckdb_rows(odd, crosscheck_queries()["refresh_weighted_wages"])
+    assert_same_rows(revisions.refresh_weighted_wages(spark, odd, warehouse), expected)
+
+
 def test_appended_rows_are_reconciled_by_state(spark, source):
     before, appended = read_table(source, "wage_estimates"), plain.csv_rows(read_table(source, "wage_csv_files"))
     rows_before, rows_appended = (Counter(plain.text(row["prim_state"]) for row in rows) for rows in (before, appended))

@@ -11,7 +11,7 @@ def test_every_row_is_stored_unchanged_in_one_of_the_two_tables(spark, odd, ware
     failed = as_dicts(quarantine_wage_rows(spark, odd, warehouse))
     accepted, quarantined = (warehouse.table("quality", f"{name}_wages").read() for name in ("accepted", "quarantined"))
 
-    assert_same_rows(accepted.unionByName(quarantined.drop("reasons")), read_table(odd, "wage_estimates"))
+    assert_same_rows(accepted.unionByName(quarantined).drop("reasons"), read_table(odd, "wage_estimates"))
     stored_reasons = Counter(tuple(row["reasons"]) for row in as_dicts(quarantined))
     assert stored_reasons == Counter(tuple(test for test, result in row.items() if result is True) for row in failed)
     assert quarantine_wage_rows(spark, {"wage_estimates": accepted}).isEmpty()

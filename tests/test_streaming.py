@@ -46,10 +46,13 @@ def test_stream_resumes_without_losing_or_doubling_rows(
         job(spark, tmp_path, warehouse)
     result = job(spark, deliver(tmp_path, feed, rows[2::3]), warehouse)
     assert_same_rows(result, duckdb_rows(odd, crosscheck_queries()[name]))
+    # Spark's store on the heap writes delta files, and RocksDB does not.
+    assert not list(tmp_path.rglob("*.delta"))
 
 
-def test_revisions_without_a_key_are_set_aside(spark, odd, warehouse):
+def test_revisions_need_no_state_and_keyless_ones_are_set_aside(spark, odd, tmp_path, warehouse):
     stream_latest_revisions(spark, odd, warehouse)
+    assert len(list(tmp_path.rglob("offsets"))) == 1 and not list(tmp_path.rglob("state"))
     keyless = [row for row in read_table(odd, "wage_revisions") if None in plain.cleaned(row, ESTIMATE_KEY).values()]
     rejected = warehouse.table("rejected", "streamed_revisions").read()
     assert bag(rejected, "revision_id") == sorted((row["revision_id"],) for row in keyless)

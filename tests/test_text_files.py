@@ -70,7 +70,7 @@ def test_quoting_and_faults(spark):
     ]
     assert bag(delimited.rejected_records(records)) == [
         (0, 5, "too_many_fields", "1,2,3"),
-        (0, 7, "unclosed_quote", '5,"open\n6,7\n'),
+        (0, 7, "unclosed_quote", '5,"open\n6,7'),
         (1, None, "missing_column", None),
         (2, None, "repeated_column", None),
         (3, None, "no_header", None),

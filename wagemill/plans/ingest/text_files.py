@@ -4,13 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wagemill.schemas import CURATED_WAGE_COLUMNS, SKILL_COLUMNS
 from wagemill.sources import delimited
-from wagemill.sources.inputs import Source, read_input
+from wagemill.sources.inputs import Source, landing_folder, read_input
+from wagemill.sources.landing import LANDED_FORMATS, read_landed_text
 from wagemill.storage.scratch import stage
 from wagemill.storage.warehouse import Warehouse
 
 
 def landed_texts(spark: SparkSession, source: Source, landed: str) -> DataFrame:
-    """The `file_id` and `content` of `wage_csv_files` or `skill_text_files`."""
+    """The `file_id` and `content` of `wage_csv_files` or `skill_text_files`. Files in a folder come in blocks."""
+    if folder := landing_folder(spark, source, landed):
+        return read_landed_text(spark, folder, LANDED_FORMATS[landed])
     return read_input(spark, source, landed, ["file_id", "content"])
 
 

@@ -1,18 +1,21 @@
 """Loading and accounting for landed wage archives and skills workbooks."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagemill.functions.quoting import literals
 from wagemill.operators.joins import lookup_join, union_all
 from wagemill.operators.partitioning import spread
+from wagemill.session import concurrently
 from wagemill.sources.inputs import Source, declared_columns, read_input
 from wagemill.sources.workbooks import archive_members, read_sheets, rejected_files, sheet_rows
-from wagemill.storage.scratch import cached, stage
+from wagemill.storage.scratch import Workspace, stage
 from wagemill.storage.warehouse import Warehouse
 
 # The landed inputs that hold workbooks: the raw table that each fills, and whether it comes in ZIP archives.
-_RAW_TABLES = {"wage_archives": "wage_estimates", "skill_workbooks": "skill_ratings"}
+RAW_TABLES = {"wage_archives": "wage_estimates", "skill_workbooks": "skill_ratings"}
 _ZIPPED = {"wage_archives": True, "skill_workbooks": False}
 
 
@@ -21,12 +24,28 @@ def landed_sheets(spark: SparkSession, source: Source, landed: str) -> DataFrame
     return read_sheets(spread(read_input(spark, source, landed)), _ZIPPED[landed])
 
 
-def _load_raw(spark: SparkSession, source: Source, warehouse: Warehouse | None, landed: str) -> DataFrame:
-    warehouse, table = warehouse or Warehouse.scratch(spark), _RAW_TABLES[landed]
-    with cached(landed_sheets(spark, source, landed)) as sheets:
-        warehouse.table("rejected", landed).replace(rejected_files(sheets))
+class RawLoad(NamedTuple):
+    """The stored rows of a load, with their `extra_cells`, and on request each `column_name` of its sheets."""
+
+    rows: DataFrame
+    headers: DataFrame | None
+
+
+def load_raw(
+    spark: SparkSession, source: Source, warehouse: Warehouse | None, landed: str, with_headers: bool = False
+) -> RawLoad:
+    """Decode `wage_archives` or `skill_workbooks` once, and replace their raw table and their rejects."""
+    warehouse, table = warehouse or Warehouse.scratch(spark), RAW_TABLES[landed]
+    with Workspace() as workspace:
+        sheets = workspace.stage(landed_sheets(spark, source, landed))
         rows = sheet_rows(sheets.drop("file_name", "landed_at"), declared_columns(table))
-        return warehouse.publish("raw", table, rows).drop("extra_cells")
+        stored, _ = concurrently(
+            spark,
+            lambda: warehouse.publish("raw", table, rows),
+            lambda: warehouse.table("rejected", landed).replace(rejected_files(sheets)),
+        )
+        headers = sheets.where("status = 'ok'").selectExpr("explode(array_compact(names)) AS column_name").distinct()
+        return RawLoad(stored, stage(headers) if with_headers else None)
 
 
 def load_raw_wages(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:
@@ -36,12 +55,12 @@ def load_raw_wages(spark: SparkSession, source: Source, warehouse: Warehouse | N
     file and sheet row. The table and its CSV copy are replaced. Files that give no rows go to
     `rejected.wage_archives` with a reason, and a load without any rows is refused.
     """
-    return _load_raw(spark, source, warehouse, "wage_archives")
+    return load_raw(spark, source, warehouse, "wage_archives").rows.drop("extra_cells")
 
 
 def load_raw_skills(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:
     """Load each landed skills workbook into `raw.skill_ratings`, in the same way as `load_raw_wages`."""
-    return _load_raw(spark, source, warehouse, "skill_workbooks")
+    return load_raw(spark, source, warehouse, "skill_workbooks").rows.drop("extra_cells")
 
 
 def archive_manifest(spark: SparkSession, source: Source) -> DataFrame:
@@ -91,7 +110,7 @@ def landed_file_audit(spark: SparkSession, source: Source) -> DataFrame:
 def workbook_column_drift(spark: SparkSession, source: Source) -> DataFrame:
     """Show which columns the loadable workbooks lack or add, and how many files and rows that affects."""
     expected = " ".join(
-        f"WHEN '{landed}' THEN array({literals(declared_columns(table))})" for landed, table in _RAW_TABLES.items()
+        f"WHEN '{landed}' THEN array({literals(declared_columns(table))})" for landed, table in RAW_TABLES.items()
     )
     files = _inspected_files(spark, source).selectExpr("*", f"CASE table_name {expected} END AS expected")
     absent, extra = "array_except(expected, names)", "array_except(array_compact(names), expected)"

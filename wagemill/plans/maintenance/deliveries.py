@@ -18,7 +18,7 @@ from wagemill.session import concurrently
 from wagemill.sources import delimited
 from wagemill.sources.inputs import Source, clean_sheet, read_input
 from wagemill.sources.workbooks import rejected_files, sheet_rows
-from wagemill.storage.scratch import cached, stage
+from wagemill.storage.scratch import Workspace
 from wagemill.storage.warehouse import Warehouse
 
 _DELIVERY_ORDER = ("landed_at", "file_id")
@@ -41,13 +41,14 @@ def append_deliveries(warehouse: Warehouse, files: DataFrame) -> DataFrame:
         loaded = ledger.read().where(F.col("label").isin(*wages.labels()))
         files = files.join(loaded, "file_id", "left_anti")
     label = uuid.uuid4().hex
-    records = stage(delimited.read_csv_files(files, CURATED_WAGE_COLUMNS))
-    concurrently(
-        warehouse.spark,
-        lambda: ledger.append(records.select("file_id", F.lit(label).alias("label")).distinct()),
-        lambda: rejected.upsert(delimited.rejected_records(records)),
-    )
-    return wages.append(clean_sheet(delimited.accepted_records(records).drop("file_id")), label)
+    with Workspace() as workspace:
+        records = workspace.stage(delimited.read_csv_files(files, CURATED_WAGE_COLUMNS))
+        concurrently(
+            warehouse.spark,
+            lambda: ledger.append(records.select("file_id", F.lit(label).alias("label")).distinct()),
+            lambda: rejected.upsert(delimited.rejected_records(records)),
+        )
+        return wages.append(clean_sheet(delimited.accepted_records(records).drop("file_id")), label)
 
 
 def append_wage_deliveries(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:
@@ -80,11 +81,12 @@ def replace_redelivered_areas(spark: SparkSession, source: Source, warehouse: Wa
     def newest_files(rows: DataFrame) -> DataFrame:
         return latest_per_key(rows.select("area", *_DELIVERY_ORDER).distinct(), ["area"], _DELIVERY_ORDER)
 
-    with cached(landed_sheets(spark, source, "wage_archives")) as sheets:
+    with Workspace() as workspace:
+        sheets = workspace.stage(landed_sheets(spark, source, "wage_archives"))
         warehouse.table("rejected", "area_archives").upsert(rejected_files(sheets))
         delivered = sheet_rows(sheets.drop("file_name"), [*ESTIMATE_KEY, *ESTIMATE_VALUES]).drop("extra_cells")
         delivered = clean_sheet(delivered).where("area IS NOT NULL")
-        winners = stage(newest_files(delivered))
+        winners = workspace.stage(newest_files(delivered))
         if table.exists():
             winners = newer_than_stored(winners, newest_files(table.read()), ["area"], _DELIVERY_ORDER)
         table.upsert(lookup_join(delivered, winners.drop("landed_at"), ["area", "file_id"], "left_semi"))
@@ -126,7 +128,8 @@ def upsert_skill_ratings(spark: SparkSession, source: Source, warehouse: Warehou
         rejected_rows.replace(_unusable_ratings(original))
         table.replace(latest_per_key(_usable_ratings(original), RATING_KEY, _RATING_ORDER))
 
-    with cached(landed_sheets(spark, source, "skill_workbooks")) as sheets:
+    with Workspace() as workspace:
+        sheets = workspace.stage(landed_sheets(spark, source, "skill_workbooks"))
         rejected_workbooks.upsert(rejected_files(sheets))
         delivered = _judged_ratings(sheet_rows(sheets.drop("file_name"), _RATING_CELLS).drop("extra_cells"))
         concurrently(

@@ -18,6 +18,8 @@ REVISION_ORDER = ("revised_at", "revision_id")
 REVISION_COLUMNS = (*ESTIMATE_KEY, "revision_id", "revised_at", *ESTIMATE_VALUES, "withdrawn")
 HAS_FULL_KEY = all_present(*ESTIMATE_KEY)
 
+_AS_OF = "as-of-"
+
 
 def keyless_revisions(revisions: DataFrame) -> DataFrame:
     """The cleaned revisions that name no estimate, with the `rejection` that says so."""
@@ -28,17 +30,18 @@ def _revisions(spark: SparkSession, source: Source) -> DataFrame:
     return clean_sheet(read_input(spark, source, "wage_revisions"))
 
 
+def _base_estimates(spark: SparkSession, source: Source) -> DataFrame:
+    wages = read_cleaned(spark, source, "wage_estimates", [*ESTIMATE_KEY, *ESTIMATE_VALUES])
+    means = (F.expr(f"avg({name}) AS {name}") for name in ("tot_emp", "a_mean", "h_mean"))
+    return wages.where(HAS_FULL_KEY).groupBy(*ESTIMATE_KEY).agg(F.expr("min(prim_state) AS prim_state"), *means)
+
+
 def stored_estimates(spark: SparkSession, source: Source, warehouse: Warehouse) -> Table:
     """The table `curated.estimates`. On first use it is built from the wage rows, one row per estimate."""
     table = warehouse.table("curated", "estimates")
     if not table.exists():
-        wages = read_cleaned(spark, source, "wage_estimates", [*ESTIMATE_KEY, *ESTIMATE_VALUES])
-        base = wages.where(HAS_FULL_KEY).groupBy(*ESTIMATE_KEY).agg(
-            F.expr("min(prim_state) AS prim_state"),
-            *(F.expr(f"avg({name}) AS {name}") for name in ("tot_emp", "a_mean", "h_mean")),
-        )
         unrevised = ("bigint(NULL) AS revision_id", "timestamp(NULL) AS revised_at", "false AS withdrawn")
-        table.replace(base.selectExpr("*", *unrevised))
+        table.replace(_base_estimates(spark, source).selectExpr("*", *unrevised))
     return table
 
 
@@ -90,26 +93,37 @@ def _weighted_by_occupation(estimates: DataFrame) -> DataFrame:
     )
 
 
+def _catch_up(weighted: Table, estimates: Table) -> None:
+    """Recompute the occupations whose estimates were written since the version that `weighted` is labelled with."""
+    reflected = max((int(label.removeprefix(_AS_OF)) for label in weighted.labels() if _AS_OF in label), default=1)
+    codes = stage(estimates.written_since(reflected).select("occ_code").distinct())
+    recomputed = _weighted_by_occupation(lookup_join(estimates.read(), codes, ["occ_code"], "left_semi"))
+    weighted.upsert(codes.join(recomputed, "occ_code", "left"), f"{_AS_OF}{estimates.version()}")
+
+
 def refresh_weighted_wages(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:
     """Merge the revisions, update `curated.weighted_wages` for the occupations they touch, and show the change.
 
-    Other occupations are neither recomputed nor rewritten, and the stored table ends up as a full
-    recomputation would leave it. A warehouse that keeps this table should get all its revisions through
-    this job instead of `merge_wage_revisions`.
+    "Before" means before any revision, so a rerun shows the same figures; they are kept in
+    `curated.unrevised_weighted_wages`. Occupations that `merge_wage_revisions` changed since the last refresh are
+    updated too. Others are neither recomputed nor rewritten, and the table equals a full recomputation.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     estimates = stored_estimates(spark, source, warehouse)
-    weighted = warehouse.table("curated", "weighted_wages")
-    before = weighted.read() if weighted.exists() else weighted.replace(_weighted_by_occupation(estimates.read()))
+    unrevised, weighted = (warehouse.table("curated", name) for name in ("unrevised_weighted_wages", "weighted_wages"))
+    if not unrevised.exists():
+        base = estimates.read() if estimates.version() == 1 else _base_estimates(spark, source)
+        unrevised.replace(_weighted_by_occupation(base))
+    before = unrevised.read()
+    if not weighted.exists():
+        weighted.replace(before)
 
     revisions = _revisions(spark, source)
     named = revisions.where(HAS_FULL_KEY).groupBy("occ_code").agg(F.expr("count(DISTINCT revision_id) AS revisions"))
     touched, _ = concurrently(spark, lambda: stage(named), lambda: apply_revisions(estimates, revisions))
-    codes = touched.select("occ_code")
-    recomputed = _weighted_by_occupation(lookup_join(estimates.read(), codes, ["occ_code"], "left_semi"))
-    after = weighted.upsert(codes.join(recomputed, "occ_code", "left"))
+    _catch_up(weighted, estimates)
 
-    for moment, figures in (("before", before), ("after", after)):
+    for moment, figures in (("before", before), ("after", weighted.read())):
         figures = figures.selectExpr("occ_code", f"total_emp AS emp_{moment}", f"weighted_a_mean AS wage_{moment}")
         touched = touched.join(figures, "occ_code", "left")
     return touched.select("occ_code", "revisions", "emp_before", "emp_after", "wage_before", "wage_after")

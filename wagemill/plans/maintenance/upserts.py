@@ -5,11 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from wagemill.operators.ordering import latest_per_key, newer_than_stored
-from wagemill.storage.scratch import stage
+from wagemill.storage.scratch import Workspace
 from wagemill.storage.warehouse import Table
 
 
-def upsert_latest(table: Table, changes: DataFrame, order: Sequence[str]) -> None:
+def upsert_latest(table: Table, changes: DataFrame, order: Sequence[str], label: str | None = None) -> None:
     """Store each key's highest change in `order` if it beats the stored row. Repeating this changes nothing."""
-    latest = stage(latest_per_key(changes, table.key, order))
-    table.upsert(newer_than_stored(latest, table.read(with_removed=True), table.key, order))
+    with Workspace() as workspace:
+        latest = latest_per_key(changes, table.key, order)
+        if table.exists():
+            latest = newer_than_stored(workspace.stage(latest), table.read(with_removed=True), table.key, order)
+        table.upsert(latest, label)

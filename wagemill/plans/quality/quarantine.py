@@ -6,12 +6,11 @@ from pyspark.sql import functions as F
 from wagemill.functions.cells import PUBLISHED_MARKS, cleaned, number
 from wagemill.functions.quoting import literals
 from wagemill.operators.joins import lookup_join
-from wagemill.operators.partitioning import spread
 from wagemill.plans.conditions import HAS_BAD_CODE, all_present
 from wagemill.schemas import ESTIMATE_KEY, WAGE_MEASURES
 from wagemill.session import concurrently
 from wagemill.sources.inputs import Source, clean_sheet, read_input
-from wagemill.storage.scratch import cached, stage
+from wagemill.storage.scratch import stage
 from wagemill.storage.warehouse import Warehouse
 
 _IDENTITY = (*ESTIMATE_KEY, "prim_state")
@@ -22,7 +21,7 @@ def _tested(raw: DataFrame) -> DataFrame:
     """Each row as the struct `original`, with its cleaned identity and whether it fails each test."""
     is_stray_text = f"{number('cell')} IS NULL AND {cleaned('cell')} NOT IN ({literals(PUBLISHED_MARKS)})"
     non_numeric = f"exists(array({', '.join(WAGE_MEASURES)}), cell -> {is_stray_text}) IS TRUE AS non_numeric"
-    rows = clean_sheet(spread(raw).selectExpr("struct(*) AS original", *_IDENTITY, non_numeric))
+    rows = clean_sheet(raw.selectExpr("struct(*) AS original", *_IDENTITY, non_numeric))
     keys = clean_sheet(raw.select(*ESTIMATE_KEY)).groupBy(*ESTIMATE_KEY).agg(F.expr("count(*) AS copies"))
     repeated = stage(keys.where("copies > 1")).where(all_present(*ESTIMATE_KEY))
     return lookup_join(rows, repeated, ESTIMATE_KEY, "left").selectExpr(
@@ -39,19 +38,17 @@ def quarantine_wage_rows(spark: SparkSession, source: Source, warehouse: Warehou
     """Validate the raw wage rows, and return the identity and test results of those that fail.
 
     A row fails with a malformed code, an incomplete key, a measure that is neither a number nor a
-    published mark, or a key that another row shares. Rows go unchanged to `quality.accepted_wages` or,
-    with their `reasons`, to `quality.quarantined_wages`. It is an error if the two do not add up.
+    published mark, or a key that another row shares. One write sends each row, unchanged and with its
+    `reasons`, to `quality.quarantined_wages`, or to `quality.accepted_wages` if it has none.
+    It is an error if the two do not add up.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     raw = read_input(spark, source, "wage_estimates")
-    fails = " OR ".join(_TESTS)
     reasons = "array_compact(array(" + ", ".join(f"if({test}, '{test}', NULL)" for test in _TESTS) + ")) AS reasons"
-    with cached(_tested(raw)) as tested:
-        tables = {
-            "accepted_wages": tested.where(f"NOT ({fails})").select("original.*"),
-            "quarantined_wages": tested.where(fails).selectExpr("original.*", reasons),
-        }
-        accepted, quarantined = warehouse.replace_all("quality", tables).values()
+    table = f"if({' OR '.join(_TESTS)}, 'quarantined_wages', 'accepted_wages') AS table_name"
+    tested = _tested(raw).selectExpr("original.*", reasons, table)
+    names = ["accepted_wages", "quarantined_wages"]
+    accepted, quarantined = warehouse.replace_split("quality", tested, "table_name", names)
 
     total, *parts = concurrently(spark, raw.count, accepted.count, quarantined.count)
     if sum(parts) != total:

@@ -6,7 +6,7 @@ pipeline can be run again from the start, or from the stage that failed, with th
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wagemill.plans.curation.exports import copy_to_database
+from wagemill.plans.curation.exports import copy_to_database, publish_views_to_database
 from wagemill.plans.curation.layers import curated_skills, curated_wages
 from wagemill.plans.ingest.workbooks import load_raw_skills, load_raw_wages
 from wagemill.plans.profiling.profiles import profile_raw_layer
@@ -34,7 +34,7 @@ def full_refresh(
 
     `source` holds the landed `wage_archives` and `skill_workbooks`, and everything is stored in
     `warehouse`. Nothing depends on the profile, so it runs beside the later stages. If the setting
-    `spark.wagemill.jdbc.url` names a database, the raw and curated tables are copied there at the end.
+    `spark.wagemill.jdbc.url` names a database, both layers and the four views are copied there at the end.
     """
     if start_at not in STAGES:
         raise ValueError(f"Unknown stage {start_at!r}; choose one of {STAGES}.")
@@ -65,4 +65,5 @@ def full_refresh(
     _, major_groups = concurrently(spark, profile, curate_and_report)
     if spark.conf.get(URL_SETTING, None):
         copy_to_database(warehouse, Database.configured(spark))
+        publish_views_to_database(spark, warehouse, state=state, scale=scale)
     return major_groups

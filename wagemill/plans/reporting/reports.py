@@ -17,7 +17,7 @@ from wagemill.operators.cleaning import coerce_numeric, first_present, lowercase
 from wagemill.operators.joins import lookup_join, union_all
 from wagemill.operators.ordering import top_per_group
 from wagemill.plans.conditions import equals_if_given
-from wagemill.plans.reporting.views import parent_wages_query, skill_relation, wage_relation
+from wagemill.plans.reporting.views import parent_wages_query, relations
 from wagemill.schemas import DEFAULT_STATE, IMPORTANCE_SCALE
 from wagemill.session import concurrently
 from wagemill.sources.inputs import Source, read_cleaned, read_input
@@ -161,12 +161,12 @@ def analyse_view(spark: SparkSession, view_name: str) -> Report:
     """Analyse any view or table that has a child code and an annual wage. An empty one is an error.
 
     The wage is `a_mean` or else `oews_a_mean`, with anything but a number taken as null. The code is
-    `soc_code` or else `onet_soc_code`.
+    `soc_code` or else `onet_soc_code`. The view is computed once, so all parts of the report show the same rows.
     """
     view = spark.table(view_name)
     wage = first_present(view, ["a_mean", "oews_a_mean"])
     code = first_present(view, ["soc_code", "onet_soc_code"])
-    detail = coerce_numeric(view, [wage]).withColumn("soc_major_group", F.expr(major_group(code)))
+    detail = stage(coerce_numeric(view, [wage])).withColumn("soc_major_group", F.expr(major_group(code)))
     codes = stage(
         detail.groupBy(F.col(code).alias("code")).agg(
             F.expr("count(*) AS view_rows"), F.count(wage).alias("wage_rows"), F.avg(wage).alias(_WAGE)
@@ -209,10 +209,17 @@ def report_bundle(
     warehouse: Warehouse | None = None,
     state: str | None = DEFAULT_STATE,
     scale: str | None = IMPORTANCE_SCALE,
+    view_name: str | None = None,
 ) -> DataFrame:
-    """Analyse `skills_with_parent_wage`, export its rows and both rankings as CSV, and summarise the exports."""
-    warehouse = warehouse or Warehouse.scratch(spark)
-    query = parent_wages_query(wage_relation(spark, source), skill_relation(spark, source), state, scale)
-    report = analyse_view(spark, warehouse.define_view("curated", "skills_with_parent_wage", query))
-    export_report(report, warehouse)
+    """Analyse a view of skills and wages, export its rows and both rankings as CSV, and summarise the exports.
+
+    `view_name` is the catalog name of an existing view, which is left as it is. Without one, the view
+    `curated.skills_with_parent_wage` is defined over the source for `state` and `scale`.
+    """
+    home = warehouse or Warehouse.scratch(spark)
+    if view_name is None:
+        query = parent_wages_query(*relations(spark, source, warehouse), state, scale)
+        view_name = home.define_view("curated", "skills_with_parent_wage", query)
+    report = analyse_view(spark, view_name)
+    export_report(report, home)
     return report.summary

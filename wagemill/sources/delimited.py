@@ -1,30 +1,38 @@
-"""Tables of CSV or tab-separated files, one file per row, as records.
+"""CSV or tab-separated files as records.
 
-Spark's CSV source assumes one header for all files, but deliveries reorder, drop and add columns.
-Here each file is cut into records by Spark expressions and matched against its own header, in the
-JVM. A file is at most 2 GB, so it can dominate only a small input, whose records are then shared among
-the cores; a large input is not shuffled. For larger files that share a header, use `storage.csv.read_csv`.
+Spark's CSV source assumes one header for all files, but deliveries reorder, drop and add columns. Here
+each record is matched against its own file's header by Spark expressions. The files come as a table with the
+`content` of one file per row, or in blocks from `read_landed_text`. A file in blocks is never held whole, but it
+passes through one task, because only a reader that starts at the top knows whether a line break is quoted.
 """
 
-from collections.abc import Callable, Sequence
+import re
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import groupby
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from wagemill.functions.cells import CSV_NULLS, WHITESPACE_CLASS, matches, number
 from wagemill.functions.quoting import literal, literals
 from wagemill.operators.cleaning import map_text
 from wagemill.operators.partitioning import spread
 from wagemill.sources import layouts
+from wagemill.sources.landing import TEXT_BLOCK_BYTES
 
-_BYTE_ORDER_MARK = literal("\N{ZERO WIDTH NO-BREAK SPACE}")
-_TEXT = f"if(startswith(content, {_BYTE_ORDER_MARK}), substr(content, 2), content)"
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+_TEXT = f"if(startswith(content, {literal(_BYTE_ORDER_MARK)}), substr(content, 2), content)"
 
 # All repeats are possessive, so matching takes linear time and no stack however long a field is.
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD_IN_FILE = rf'(?:"{_INSIDE_QUOTES}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD_IN_FILE = rf'([^"\r\n]*+|{_FIELD_IN_FILE}(?:,{_FIELD_IN_FILE})*+)(?:\r?\n|\z)'
+_RECORD_END = r"(?:\r?\n|(?![\s\S]))"
+_RECORD_IN_FILE = rf'([^"\r\n]*+|{_FIELD_IN_FILE}(?:,{_FIELD_IN_FILE})*+){_RECORD_END}'
+_LINE_IN_FILE = rf"((?:[^\r\n]++|\r(?!\n))*+){_RECORD_END}"
 _CLOSED_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+'
 _CLOSED_RECORD = rf"\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z"
 _QUOTED_FIELD = rf'(?s)\A"({_INSIDE_QUOTES})"(.*)'
@@ -32,9 +40,9 @@ _INTEGER = rf"\A{WHITESPACE_CLASS}*+[+-]?[0-9]{{1,18}}{WHITESPACE_CLASS}*+\z"
 
 
 class Dialect(NamedTuple):
-    """Expressions that cut a text into records, and a record into fields or null if a quote stays open."""
+    """A pattern whose group is one record of a text, and an expression for its fields, null if a quote stays open."""
 
-    records: Callable[[str], str]
+    record: str
     fields: Callable[[str], str]
 
 
@@ -49,24 +57,74 @@ def _csv_fields(record: str) -> str:
     """
 
 
-CSV = Dialect(lambda text: f"regexp_extract_all({text}, {literal(_RECORD_IN_FILE)})", _csv_fields)
+CSV = Dialect(_RECORD_IN_FILE, _csv_fields)
 
 
 def unquoted(separator: str) -> Dialect:
     """One record per line, in which quotes are ordinary characters."""
     if not separator:
         raise ValueError("The separator must not be empty.")
-    line_end = literal(r"\r?\n")
     pattern = literal("".join(rf"\x{{{ord(character):x}}}" for character in separator))
-    return Dialect(lambda text: f"split({text}, {line_end})", lambda record: f"split({record}, {pattern})")
+    return Dialect(_LINE_IN_FILE, lambda record: f"split({record}, {pattern})")
+
+
+def _complete_records(blocks: Iterable[str], record: re.Pattern) -> Iterator[list[str]]:
+    """The records of a file's blocks. One that is still inside quotes at a block's end waits for as much text again."""
+    waiting, tried = "", 0
+    for number, block in enumerate(filter(None, blocks)):
+        waiting += block if number else block.removeprefix(_BYTE_ORDER_MARK)
+        if len(waiting) >= 2 * tried:
+            records = list(filter(None, record.findall(waiting)))
+            waiting = records.pop() if records and records[-1].endswith("\n") else ""
+            tried = len(waiting)
+            yield records
+    yield list(filter(None, record.findall(waiting)))
+
+
+def _pieces(batches: Iterator[pa.RecordBatch], record: re.Pattern) -> Iterator[tuple]:
+    blocks = ((file.as_py(), text.as_py()) for batch in batches for file, text in zip(*batch.columns))
+    for file_id, own in groupby(blocks, key=lambda block: block[0]):
+        first, before = None, 0
+        for records in filter(None, _complete_records((text for _, text in own), record)):
+            first = first or records.pop(0)
+            if records:
+                yield file_id, first, before, records
+                before += len(records)
+        if not before:
+            yield file_id, first, 0, []
+
+
+def _cut_blocks(blocks: DataFrame, dialect: Dialect) -> DataFrame:
+    """Cut files that come in blocks into records, which leave the task about a block at a time."""
+    schema = StructType.fromDDL("file_id bigint, first string, records_before bigint, records array<string>")
+    piece = to_arrow_type(schema)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ready, size = [], 0
+        for row in _pieces(batches, re.compile(dialect.record)):
+            ready.append(row)
+            if (size := size + sum(map(len, row[-1])) + 1) >= TEXT_BLOCK_BYTES:
+                yield pa.RecordBatch.from_struct_array(pa.array(ready, piece))
+                ready, size = [], 0
+        yield pa.RecordBatch.from_struct_array(pa.array(ready, piece))
+
+    in_order = blocks.repartition("file_id").sortWithinPartitions("file_id", "split", "block_no")
+    return in_order.select("file_id", "content").mapInArrow(cut, schema)
 
 
 def _with_header(files: DataFrame, dialect: Dialect) -> DataFrame:
-    """One row per file, with its `header` fields and later `records`. Empty lines are ignored."""
-    lines = files.selectExpr("file_id", f"array_remove({dialect.records(_TEXT)}, '') AS lines")
-    return lines.selectExpr(
-        "file_id", f"{dialect.fields('get(lines, 0)')} AS header", "slice(lines, 2, size(lines)) AS records"
-    )
+    """At least one row per file, with its `header` fields, some later `records` and the number of `records_before`.
+
+    Empty lines are ignored.
+    """
+    if "block_no" in files.columns:
+        pieces = _cut_blocks(files, dialect)
+    else:
+        lines = f"array_remove(regexp_extract_all({_TEXT}, {literal(dialect.record)}), '') AS lines"
+        pieces = files.selectExpr("file_id", lines).selectExpr(
+            "file_id", "get(lines, 0) AS first", "0L AS records_before", "slice(lines, 2, size(lines)) AS records"
+        )
+    return pieces.selectExpr("* EXCEPT (first)", f"{dialect.fields('first')} AS header")
 
 
 def _matched_records(files: DataFrame, dialect: Dialect, columns: Sequence[str], file_fault: str) -> DataFrame:
@@ -74,20 +132,20 @@ def _matched_records(files: DataFrame, dialect: Dialect, columns: Sequence[str],
     judged = files.selectExpr(
         "file_id",
         "records",
+        "records_before",
         "size(names) AS width",
         f"{layouts.positions('names', columns)} AS positions",
         f"if(names IS NULL, 'no_header', {file_fault}) AS fault",
     )
-    records = judged.selectExpr(
-        "* EXCEPT (records)", "posexplode(if(fault IS NULL, records, array(NULL))) AS (position, record)"
-    )
+    listed = "CASE WHEN fault IS NULL THEN records WHEN records_before = 0 THEN array(NULL) END"
+    records = judged.selectExpr("* EXCEPT (records)", f"posexplode({listed}) AS (position, record)")
     return spread(records).selectExpr("*", f"{dialect.fields('record')} AS cells").selectExpr(
         "file_id",
-        "if(fault IS NULL, position + 1, NULL) AS record_no",
+        "if(fault IS NULL, records_before + position + 1, NULL) AS record_no",
         """CASE WHEN fault IS NOT NULL THEN fault
                 WHEN cells IS NULL THEN 'unclosed_quote'
                 WHEN size(cells) > width THEN 'too_many_fields' END AS reason""",
-        "record",
+        "if(cells IS NULL, btrim(record, '\\n'), record) AS record",
         *layouts.matched_cells(columns),
     )
 

@@ -1,11 +1,14 @@
 """Finding a job's input tables.
 
-Every job takes a `source`. That is a mapping from input names to DataFrames, or a folder in which the
-input NAME is looked for as
+Every job takes a `source`. That is a mapping from input names to DataFrames, a `Warehouse`, or a folder in
+which the input NAME is looked for as
 
 * `NAME.parquet`, a Parquet file or a folder of them,
 * `NAME/`, a folder of landed files, for the inputs that are archives, workbooks, text files or pages,
 * `raw/NAME/`, a table of the raw layer, when the folder is a warehouse.
+
+A job that needs cleaned wages reads a warehouse's `curated.wages` if that has the columns. Appended deliveries
+then count, and a filter on the state reaches the scan.
 """
 
 from collections.abc import Mapping, Sequence
@@ -17,12 +20,12 @@ from wagemill.functions.quoting import quoted
 from wagemill.operators.cleaning import clean, select_columns
 from wagemill.operators.partitioning import ROW_GROUP_BYTES
 from wagemill.schemas import INPUT_SCHEMAS, MEASURES
-from wagemill.sources.landing import LANDED_FORMATS, read_landed
+from wagemill.sources.landing import LANDED_FORMATS, read_landed, scan_landed
 from wagemill.storage import files
 from wagemill.storage.scratch import new_folder
-from wagemill.storage.warehouse import Warehouse
+from wagemill.storage.warehouse import Table, Warehouse
 
-Source = str | PathLike | Mapping[str, DataFrame]
+Source = str | PathLike | Warehouse | Mapping[str, DataFrame]
 
 # A micro-batch takes about this many row groups per core, which bounds the work lost to a restart.
 BATCH_ROW_GROUPS_PER_CORE = 4
@@ -33,18 +36,48 @@ def declared_columns(name: str) -> list[str]:
     return [field.split()[0].strip("`") for field in INPUT_SCHEMAS[name].split(",")]
 
 
+def _parquet_path(spark: SparkSession, source: Source, name: str) -> str | None:
+    is_there = isinstance(source, str | PathLike) and files.exists(spark, f"{source}/{name}.parquet")
+    return f"{source}/{name}.parquet" if is_there else None
+
+
+def landing_folder(spark: SparkSession, source: Source, name: str) -> str | None:
+    """The folder of an input, if it is given as landed files."""
+    may_be = isinstance(source, str | PathLike) and name in LANDED_FORMATS and not _parquet_path(spark, source, name)
+    return f"{source}/{name}" if may_be and files.exists(spark, f"{source}/{name}") else None
+
+
+def _warehouse_of(spark: SparkSession, source: Source, name: str) -> Warehouse | None:
+    """The source as a warehouse, unless it gives the input directly."""
+    if isinstance(source, Mapping) or _parquet_path(spark, source, name):
+        return None
+    return source if isinstance(source, Warehouse) else Warehouse(spark, source)
+
+
+def _raw_table(warehouse: Warehouse, name: str) -> Table:
+    raw = warehouse.table("raw", name)
+    if not raw.exists():
+        raise FileNotFoundError(f"There is no input {name} in {warehouse.root}.")
+    return raw
+
+
 def _locate(spark: SparkSession, source: Source, name: str, declared: bool) -> DataFrame:
     if isinstance(source, Mapping):
         return source[name]
-    if files.exists(spark, f"{source}/{name}.parquet"):
-        reader = spark.read.schema(INPUT_SCHEMAS[name]) if declared else spark.read
-        return reader.parquet(f"{source}/{name}.parquet")
-    if name in LANDED_FORMATS and files.exists(spark, f"{source}/{name}"):
-        return read_landed(spark.read, f"{source}/{name}", LANDED_FORMATS[name]).toDF(*declared_columns(name))
-    raw = Warehouse(spark, source).table("raw", name)
-    if not raw.exists():
-        raise FileNotFoundError(f"There is no input {name} in {source}.")
-    return raw.read()
+    if path := _parquet_path(spark, source, name):
+        return (spark.read.schema(INPUT_SCHEMAS[name]) if declared else spark.read).parquet(path)
+    if folder := landing_folder(spark, source, name):
+        return read_landed(spark, folder, LANDED_FORMATS[name]).toDF(*declared_columns(name))
+    return _raw_table(_warehouse_of(spark, source, name), name).read()
+
+
+def curated_wage_table(spark: SparkSession, source: Source, columns: Sequence[str]) -> Table | None:
+    """The source's `curated.wages`, if it has such a table with these columns and with the measures as numbers."""
+    warehouse = _warehouse_of(spark, source, "wage_estimates")
+    if not warehouse or not (table := warehouse.table("curated", "wages")).exists():
+        return None
+    needed = {(name, "double" if name in MEASURES else "string") for name in columns}
+    return table if needed <= set(table.read().dtypes) else None
 
 
 def read_input(spark: SparkSession, source: Source, name: str, columns: Sequence[str] | None = None) -> DataFrame:
@@ -54,6 +87,8 @@ def read_input(spark: SparkSession, source: Source, name: str, columns: Sequence
 
 def read_cleaned(spark: SparkSession, source: Source, name: str, columns: Sequence[str]) -> DataFrame:
     """The listed columns of an input in curated form."""
+    if name == "wage_estimates" and (table := curated_wage_table(spark, source, columns)):
+        return select_columns(table.read(), columns)
     return clean_sheet(read_input(spark, source, name, columns))
 
 
@@ -67,16 +102,27 @@ def stored_columns(spark: SparkSession, source: Source, name: str) -> list[str]:
     return _locate(spark, source, name, declared=False).columns
 
 
-def input_relation(spark: SparkSession, source: Source, name: str) -> str:
-    """SQL by which a stored view can read an input. A DataFrame is written to the scratch space for that."""
-    if isinstance(source, Mapping):
+def table_relation(table: Table, home: Warehouse | None) -> str:
+    """SQL by which a view in the warehouse `home` reads a table: its catalog name, so that later writes show.
+
+    A view without a home is thrown away, so it reads the present folders and leaves the catalog alone.
+    """
+    if home is None:
+        return f"({table.query()})"
+    if home.root == table.warehouse.root:
+        table = home.table(table.layer, table.name)
+    table.register()
+    return table.catalog_name
+
+
+def input_relation(spark: SparkSession, source: Source, name: str, home: Warehouse | None = None) -> str:
+    """SQL by which a view in `home` can read an input. A DataFrame is written to the scratch space for that."""
+    if warehouse := _warehouse_of(spark, source, name):
+        return table_relation(_raw_table(warehouse, name), home)
+    if not (path := _parquet_path(spark, source, name)):
         path = new_folder(spark, name)
         source[name].write.parquet(path)
-    else:
-        path = files.absolute(spark, f"{source}/{name}.parquet")
-        if not files.exists(spark, path):
-            return f"({Warehouse(spark, source).table('raw', name).query()})"
-    return f"parquet.{quoted(path)}"
+    return f"parquet.{quoted(files.absolute(spark, path))}"
 
 
 def stream_input(spark: SparkSession, source: Source, name: str) -> DataFrame:
@@ -85,9 +131,9 @@ def stream_input(spark: SparkSession, source: Source, name: str) -> DataFrame:
         return source[name]
     batch_bytes = spark.sparkContext.defaultParallelism * BATCH_ROW_GROUPS_PER_CORE * ROW_GROUP_BYTES
     reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes)
-    if files.exists(spark, f"{source}/{name}.parquet"):
+    if _parquet_path(spark, source, name):
         # Written as a pattern, the path may be a single file as well as a folder.
         return reader.schema(INPUT_SCHEMAS[name]).parquet(f"{source}/{{{name}.parquet}}")
-    if name in LANDED_FORMATS and files.exists(spark, f"{source}/{name}"):
-        return read_landed(reader, f"{source}/{name}", LANDED_FORMATS[name]).toDF(*declared_columns(name))
+    if folder := landing_folder(spark, source, name):
+        return scan_landed(reader, folder, LANDED_FORMATS[name]).toDF(*declared_columns(name))
     raise FileNotFoundError(f"There is no input {name} in {source}.")

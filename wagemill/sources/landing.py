@@ -1,15 +1,23 @@
 """Landed files as a table with one row per file, and the decoding of such rows inside tasks."""
 
+import io
+import re
 from collections.abc import Callable, Iterable, Iterator
-from itertools import islice
+from itertools import islice, pairwise
 from typing import NamedTuple
+from urllib.parse import quote
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameReader
+import pyarrow.compute as pc
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from wagemill.storage.files import absolute, find
+
 
 class LandedFormat(NamedTuple):
     """Which files of a folder to take, by extension in any case, and whether they hold text."""
@@ -29,21 +37,24 @@ LANDED_FORMATS = {
 # Decoded records leave a task in batches of this many, so that a large file is not held twice.
 _RECORDS_PER_BATCH = 128
 
+# Text files are handed on in blocks of whole lines of about this size.
+TEXT_BLOCK_BYTES = 1 << 20
 
-def read_landed(reader: DataFrameReader | DataStreamReader, folder: str, landed: LandedFormat) -> DataFrame:
-    """The files below a folder as `file_id`, `file_name`, `landed_at` and `content`.
+# The largest value that Spark can hold, less some room for the rest of the row.
+_LARGEST_CONTENT = 2**31 - 2**20
 
-    The id is a hash of the path and the landing time, so it is the same on every run. Spark leaves
-    out files of zero length, and takes files of up to 2 GB.
-    """
+_BYTE_ORDER_MARK_BYTES = 3
+
+# Spark's readers take such names for bookkeeping or unfinished uploads, and never open them.
+_HIDDEN = re.compile(r"/\.|/_(?!(?:common_)?metadata)[^/=]*(?:/|$)")
+
+
+def _search_options(landed: LandedFormat) -> dict:
     any_case = ("".join(f"[{letter}{letter.upper()}]" for letter in extension) for extension in landed.extensions)
-    found = reader.load(
-        folder,
-        format="binaryFile",
-        schema="path string, modificationTime timestamp, length bigint, content binary",
-        pathGlobFilter="*.{" + ",".join(any_case) + "}",
-        recursiveFileLookup=True,
-    )
+    return {"pathGlobFilter": "*.{" + ",".join(any_case) + "}", "recursiveFileLookup": True}
+
+
+def _as_landed(found: DataFrame, landed: LandedFormat) -> DataFrame:
     return found.selectExpr(
         "xxhash64(path, modificationTime) AS file_id",
         "path AS file_name",
@@ -52,7 +63,99 @@ def read_landed(reader: DataFrameReader | DataStreamReader, folder: str, landed:
     )
 
 
-def decode_files(files: DataFrame, content: str, decode: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
+def scan_landed(reader: DataFrameReader | DataStreamReader, folder: str, landed: LandedFormat) -> DataFrame:
+    """The rows of `read_landed` that Spark's own reader gives, which also works on a stream."""
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    found = reader.load(folder, format="binaryFile", schema=schema, **_search_options(landed))
+    return _as_landed(found.where(f"length BETWEEN 1 AND {_LARGEST_CONTENT}"), landed)
+
+
+def _passed_over(spark: SparkSession, folder: str, landed: LandedFormat, scanned: range) -> DataFrame:
+    """The files that Spark's readers skip, by name or by a length outside `scanned`, with a `source` to open."""
+    top, endings = len(absolute(spark, folder)), tuple(f".{extension}" for extension in landed.extensions)
+
+    def is_skipped(path: str, length: int) -> bool:
+        return path.lower().endswith(endings) and (length not in scanned or bool(_HIDDEN.search(path, top)))
+
+    skipped = find(spark, folder, is_skipped)
+    found = [(path, time, path if length in scanned else None) for path, length, time in skipped]
+    listed = pa.array(found, pa.struct({"path": "string", "time": "int64", "source": "string"}))
+    rows = spark.createDataFrame(pa.Table.from_struct_array(listed))
+    return rows.selectExpr("path", "timestamp_millis(time) AS modificationTime", "source")
+
+
+def _open_in_task(source: str | None) -> io.BufferedIOBase:
+    """The bytes of a file, or none if there is no path or the task cannot reach it."""
+    try:
+        system, path = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", quote(source or "", safe="/:@")))
+        return io.BufferedReader(system.open_input_file(path))
+    except (OSError, pa.ArrowException):
+        return io.BytesIO()
+
+
+def _whole_file(source: str | None) -> Iterator[tuple]:
+    with _open_in_task(source) as stream:
+        yield (stream.read(),)
+
+
+def read_landed(spark: SparkSession, folder: str, landed: LandedFormat) -> DataFrame:
+    """Every file below a folder as `file_id`, `file_name`, `landed_at` and `content`.
+
+    The id is a hash of the path and the landing time, so it is the same on every run. The folder is also listed,
+    for the files that Spark's reader skips. Those whose names start with a dot or an underscore are opened by
+    the tasks. A file that is empty, over 2 GB or out of their reach has empty content, so the jobs reject it.
+    """
+    skipped = _passed_over(spark, folder, landed, range(1, _LARGEST_CONTENT + 1))
+    opened = decode_files(skipped, "source", _whole_file, "content binary", records_per_batch=1)
+    return scan_landed(spark.read, folder, landed).unionByName(_as_landed(opened, landed))
+
+
+def _join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join the lines that a task reads into numbered blocks, none of which crosses from one file split to the next."""
+    block_no = 0
+    for batch in filter(len, batches):
+        sizes = np.cumsum(pc.binary_length(batch["line"]).to_numpy()) // TEXT_BLOCK_BYTES
+        places = np.column_stack([batch["file_id"].to_numpy(), batch["split"].to_numpy(), sizes])
+        starts = [0, *np.flatnonzero((places[1:] != places[:-1]).any(axis=1)) + 1]
+        lines = batch["line"].to_numpy(zero_copy_only=False)
+        texts = ["\n".join(lines[start:end]) + "\n" for start, end in pairwise([*starts, len(batch)])]
+        blocks = batch.drop_columns("line").take(starts).append_column("block_no", block_no + np.arange(len(starts)))
+        yield blocks.append_column("content", pa.array(texts))
+        block_no += len(starts)
+
+
+def _file_in_blocks(source: str | None) -> Iterator[tuple]:
+    yield -1, -1, ""
+    with _open_in_task(source) as stream:
+        for block_no, lines in enumerate(iter(lambda: stream.readlines(TEXT_BLOCK_BYTES), [])):
+            yield 0, block_no, b"".join(lines).decode(errors="replace")
+
+
+def read_landed_text(spark: SparkSession, folder: str, landed: LandedFormat) -> DataFrame:
+    """Every text file below a folder, of any size, in blocks of whole lines.
+
+    The `content` of a file's rows, in the order of `split` and `block_no`, is its text. The `file_id` and the
+    files that are covered are those of `read_landed`, and every file has at least one row.
+    """
+    place, path = "split bigint, block_no bigint", "url_decode(replace(_metadata.file_path, '+', '%2B'))"
+    lines = spark.read.text(folder, lineSep="\n", **_search_options(landed)).selectExpr(
+        f"xxhash64({path}, _metadata.file_modification_time) AS file_id",
+        "_metadata.file_block_start AS split",
+        "make_valid_utf8(value) AS line",
+    )
+    skipped = _passed_over(spark, folder, landed, range(_BYTE_ORDER_MARK_BYTES + 1, 2**63))
+    skipped = skipped.selectExpr("xxhash64(path, modificationTime) AS file_id", "source")
+    opened = decode_files(skipped, "source", _file_in_blocks, f"{place}, content string", records_per_batch=1)
+    return lines.mapInArrow(_join_lines, f"file_id bigint, {place}, content string").unionByName(opened)
+
+
+def decode_files(
+    files: DataFrame,
+    content: str,
+    decode: Callable[..., Iterable[tuple]],
+    schema: str,
+    records_per_batch: int = _RECORDS_PER_BATCH,
+) -> DataFrame:
     """Replace the column `content` by the records that `decode` yields for it, keeping the other columns."""
     decoded = StructType.fromDDL(schema)
     record_type = to_arrow_type(decoded)
@@ -62,7 +165,7 @@ def decode_files(files: DataFrame, content: str, decode: Callable[..., Iterable[
     def decode_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             pending = ((i, record) for i, file in enumerate(batch[content]) for record in decode(file.as_py()))
-            while chunk := list(islice(pending, _RECORDS_PER_BATCH)):
+            while chunk := list(islice(pending, records_per_batch)):
                 origins, records = zip(*chunk)
                 kept = batch.drop_columns([content]).take(list(origins))
                 yield pa.RecordBatch.from_arrays(kept.columns + pa.array(records, record_type).flatten(), names)

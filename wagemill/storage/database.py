@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +12,10 @@ from wagemill.storage.scratch import local_folder
 from wagemill.storage.warehouse import WRITE_MODES, EmptyTableError, TableExistsError
 
 URL_SETTING = "spark.wagemill.jdbc.url"
+CONNECTIONS_SETTING = "spark.wagemill.jdbc.connections"
 LOGIN_SETTINGS = {"user": "spark.wagemill.jdbc.user", "password": "spark.wagemill.jdbc.password"}
 
+DEFAULT_CONNECTIONS = 8
 BATCH_ROWS = 1000
 LOAD_ATTEMPTS = 3
 
@@ -25,10 +28,14 @@ def _identifier(*parts: str) -> str:
 
 
 class Database:
-    """A database that at most `connections` tasks use at once. Its JDBC jar must be on Spark's class path."""
+    """A database that at most `connections` tasks use at once, by default as many as the session's setting says.
 
-    def __init__(self, spark: SparkSession, url: str, login: Mapping[str, str] | None = None, connections: int = 8):
-        self.spark, self.url, self.connections = spark, url, connections
+    Its JDBC jar must be on Spark's class path.
+    """
+
+    def __init__(self, spark: SparkSession, url: str, login: Mapping[str, str] | None = None, connections: int = 0):
+        self.spark, self.url = spark, url
+        self.connections = connections or int(spark.conf.get(CONNECTIONS_SETTING, str(DEFAULT_CONNECTIONS)))
         self.login = dict(login or {})
         self._is_derby = url.startswith("jdbc:derby:")
 
@@ -69,7 +76,7 @@ class Database:
         """Load rows in mode `replace`, `append` or `fail`, creating the schema and the table if absent.
 
         The tasks fill a staging table, and one transaction moves it into place, so readers never see
-        half a load. Replacing a table with one of the same columns keeps the views that depend on it.
+        half a load. Only if the old table cannot be dropped, as when views depend on it, are the rows copied.
         """
         if mode not in WRITE_MODES:
             raise ValueError(f"Unknown mode {mode!r}; choose one of {WRITE_MODES}.")
@@ -82,18 +89,35 @@ class Database:
             raise EmptyTableError(f"Refusing to load no rows into {target}.")
         self._create_schema_if_absent(schema)
         with self._staged(rows, row_count, schema) as staging:
-            rename = "RENAME TABLE {} TO {}" if self._is_derby else "ALTER TABLE {} RENAME TO {}"
-            rename = rename.format(staging, _identifier(table))
+            rename = self._rename(staging, table)
             columns = ", ".join(map(_identifier, [*rows.columns, PART_COLUMN]))
             insert = f"INSERT INTO {target} ({columns}) SELECT {columns} FROM {staging}"
             if not exists:
                 self.execute(rename)
             elif mode == "append":
                 self.execute(insert)
-            elif self._scan(target).dtypes == self._scan(staging).dtypes:
-                self.execute(f"DELETE FROM {target}", insert)
             else:
-                self.execute(f"DROP TABLE {target}", rename)
+                try:
+                    self.execute(f"DROP TABLE {target}", rename)
+                except Py4JJavaError:
+                    if self._scan(target).dtypes != self._scan(staging).dtypes:
+                        raise
+                    self.execute(f"DELETE FROM {target}", insert)
+
+    def publish_view(self, rows: DataFrame, schema: str, name: str) -> DataFrame:
+        """Create or replace a view with exactly these columns and rows, even none, and return the rows as stored.
+
+        The rows lie in the table NAME_rows, which is swapped together with the view in one transaction.
+        """
+        table = f"{name}_rows"
+        view, stored = _identifier(schema, name), _identifier(schema, table)
+        self._create_schema_if_absent(schema)
+        with self._staged(rows, rows.count(), schema) as staging:
+            earlier = {name: f"DROP VIEW {view}", table: f"DROP TABLE {stored}"}
+            drops = [statement for existing, statement in earlier.items() if self._has_table(schema, existing)]
+            create = f"CREATE VIEW {view} AS SELECT {', '.join(map(_identifier, rows.columns))} FROM {stored}"
+            self.execute(*drops, self._rename(staging, table), create)
+        return self.read(schema, table)
 
     def execute(self, *statements: str) -> None:
         """Run statements in one transaction."""
@@ -124,6 +148,10 @@ class Database:
             if self._has_table(schema, table):
                 self.execute(f"DROP TABLE {staging}")
 
+    def _rename(self, staging: str, table: str) -> str:
+        statement = "RENAME TABLE {} TO {}" if self._is_derby else "ALTER TABLE {} RENAME TO {}"
+        return statement.format(staging, _identifier(table))
+
     def _options(self) -> dict[str, str]:
         # Derby stores text as CLOB, which it cannot compare, so Spark keeps the filters to itself there.
         return {**self.login, "fetchsize": str(BATCH_ROWS), "pushDownPredicate": str(not self._is_derby)}

@@ -1,6 +1,7 @@
 """The few file operations that the library needs, on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Callable, Iterator
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +39,17 @@ def names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def find(spark: SparkSession, folder: str, wanted: Callable[[str, int], bool]) -> Iterator[tuple[str, int, int]]:
+    """The path, length and time in milliseconds of the files below a folder whose path and length are `wanted`."""
+    system, location = _open(spark, folder)
+    for status in system.listStatus(location):
+        path = status.getPath().toString()
+        if status.isDirectory():
+            yield from find(spark, path, wanted)
+        elif wanted(path, length := status.getLen()):
+            yield path, length, status.getModificationTime()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, which is a single step even on object stores. It must not exist yet."""
     system, location = _open(spark, path)
@@ -48,11 +60,20 @@ class TemporaryFolder:
     """A folder made under a new, random name. It goes away when the application ends, or earlier on request."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
-        self.path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+        self._spark, self.path = spark, f"{parent}/{prefix}-{uuid.uuid4().hex}"
         self._system, self._location = _open(spark, self.path)
         self._system.mkdirs(self._location)
         self._system.deleteOnExit(self._location)
 
+    def hand_over(self, name: str, destination: str) -> bool:
+        """Move a subfolder, if there is one of that name, to a new path on the same file system."""
+        (_, inside), (_, outside) = _open(self._spark, f"{self.path}/{name}"), _open(self._spark, destination)
+        if not self._system.exists(inside):
+            return False
+        if not (self._system.mkdirs(outside.getParent()) and self._system.rename(inside, outside)):
+            raise OSError(f"Could not move {self.path}/{name} to {destination}.")
+        return True
+
     def remove(self) -> None:
         """Remove the folder that this object made, with everything in it."""
         self._system.delete(self._location, True)

@@ -1,9 +1,6 @@
 """Intermediate results that must outlive the loss of an executor."""
 
 import tempfile
-import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
 from typing import Self
@@ -92,13 +89,3 @@ class Workspace:
         """Let a table of this workspace last until the application ends."""
         del self._folders[table]
         return table
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep the rows while several writes share them. Lost partitions are recomputed from the lineage."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

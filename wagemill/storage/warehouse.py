@@ -7,13 +7,11 @@ complete folders, so a stop at any point leaves the old table or the new one and
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wagemill.functions.quoting import literal, quoted
 from wagemill.schemas import REMOVED_ROWS, TABLE_KEYS
-from wagemill.session import concurrently
 from wagemill.storage import files
 from wagemill.storage.csv import write_export
 from wagemill.storage.scratch import new_folder
@@ -82,10 +80,19 @@ class Warehouse:
         write_export(stored, self.export_folder(layer, name))
         return stored
 
-    def replace_all(self, layer: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-        """Replace a set of tables side by side, empty ones too, and return the stored rows by name."""
-        writes = [partial(self.table(layer, name).replace, rows) for name, rows in tables.items()]
-        return dict(zip(tables, concurrently(self.spark, *writes)))
+    def replace_split(self, layer: str, rows: DataFrame, by: str, names: Sequence[str]) -> list[DataFrame]:
+        """Replace several tables by a single write, each with the rows whose column `by` holds its name."""
+        written = files.TemporaryFolder(self.spark, f"{self.root}/{layer}", "splitting")
+        try:
+            rows.write.parquet(written.path, mode="append", partitionBy=by)
+            for table in (self.table(layer, name) for name in names):
+                with table.folder.publishing(REPLACE) as path:
+                    if not written.hand_over(f"{by}={table.name}", path):
+                        rows.drop(by).limit(0).write.parquet(path)
+                table.register()
+        finally:
+            written.remove()
+        return [self.table(layer, name).read() for name in names]
 
 
 @dataclass
@@ -120,6 +127,18 @@ class Table:
         """The labels of the appends and upserts since the table was last replaced."""
         return {version.label for version in self.folder.since_last(REPLACE) if version.kind == INCREMENT}
 
+    def version(self) -> int:
+        """The number of the latest published write."""
+        return int(self.folder.published()[-1].number)
+
+    def written_since(self, version: int) -> DataFrame:
+        """The rows, removed ones too, of the writes after a version. After a replace or compaction that is all rows."""
+        base, *increments = self.folder.current()
+        if int(base.number) > version:
+            return self.read(with_removed=True)
+        later = [increment for increment in increments if int(increment.number) > version]
+        return self.spark.sql(f"SELECT * FROM {self._scan(later)}") if later else self.read().limit(0)
+
     def read(self, with_removed: bool = False) -> DataFrame:
         """The table as it is now. Later writes do not change the returned DataFrame."""
         return self.spark.sql(self.query(with_removed))

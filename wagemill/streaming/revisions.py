@@ -1,7 +1,7 @@
 """Streams of corrections, which arrive late, out of order and more than once.
 
-Neither job has a watermark, because no correction may be dropped for being late. Their state is one
-small entry per estimate or revision, so large feeds should use Spark's RocksDB state store.
+Neither job has a watermark, because no correction may be dropped for being late. The latest revisions need no
+state beyond their table. The daily counts keep one small entry per revision, on disk in Spark's RocksDB store.
 """
 
 from collections.abc import Iterator
@@ -10,12 +10,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wagemill.operators.ordering import latest_per_key
 from wagemill.plans.conditions import HAS_BAD_CODE
 from wagemill.plans.maintenance.revisions import HAS_FULL_KEY, REVISION_COLUMNS, REVISION_ORDER, keyless_revisions
-from wagemill.schemas import ESTIMATE_KEY
-from wagemill.session import concurrently
+from wagemill.plans.maintenance.upserts import upsert_latest
 from wagemill.sources.inputs import Source, clean_sheet, stream_input
+from wagemill.storage.scratch import Workspace
 from wagemill.storage.warehouse import Warehouse
 from wagemill.streaming.runner import drain
 
@@ -31,10 +30,14 @@ def stream_latest_revisions(spark: SparkSession, source: Source, warehouse: Ware
     warehouse = warehouse or Warehouse.scratch(spark)
     table = warehouse.table("curated", "latest_revisions")
     rejected = warehouse.table("rejected", "streamed_revisions")
-    revisions = clean_sheet(stream_input(spark, source, "wage_revisions"))
-    latest = latest_per_key(revisions.where(HAS_FULL_KEY).select(*REVISION_COLUMNS), ESTIMATE_KEY, REVISION_ORDER)
-    stored, _ = concurrently(spark, lambda: drain(latest, table), lambda: drain(keyless_revisions(revisions), rejected))
-    return stored.drop("withdrawn")
+
+    def apply_batch(batch: DataFrame, label: str) -> None:
+        with Workspace() as workspace:
+            revisions = workspace.stage(batch)
+            rejected.append(keyless_revisions(revisions), label)
+            upsert_latest(table, revisions.where(HAS_FULL_KEY).select(*REVISION_COLUMNS), REVISION_ORDER, label)
+
+    return drain(clean_sheet(stream_input(spark, source, "wage_revisions")), table, apply_batch).drop("withdrawn")
 
 
 def _distinct_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,8 +4,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from wagemill.session import default_setting
 from wagemill.storage.warehouse import Table
 
+# Unless the session names another store, state lies on disk in RocksDB and not on the heap.
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def drain(stream: DataFrame, table: Table, write: Callable[[DataFrame, str], object] | None = None) -> DataFrame:
     """Write each waiting micro-batch to the table, and return the table when none is left.
@@ -24,13 +29,14 @@ def drain(stream: DataFrame, table: Table, write: Callable[[DataFrame, str], obj
             batch.write.format("noop").mode("append").save()
         write(batch, label)
 
-    query = (
-        stream.writeStream.outputMode("update" if table.key else "append")
-        .option("checkpointLocation", f"{table.warehouse.root}/checkpoints/{table.layer}/{table.name}")
-        .trigger(availableNow=True)
-        .foreachBatch(write_batch)
-        .start()
-    )
+    with default_setting(stream.sparkSession, _STATE_STORE, _ROCKS_DB):
+        query = (
+            stream.writeStream.outputMode("update" if table.key else "append")
+            .option("checkpointLocation", f"{table.warehouse.root}/checkpoints/{table.layer}/{table.name}")
+            .trigger(availableNow=True)
+            .foreachBatch(write_batch)
+            .start()
+        )
     try:
         query.awaitTermination()
     finally:

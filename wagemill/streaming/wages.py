@@ -11,7 +11,7 @@ from wagemill.plans.analysis.occupations import parents_in_state, with_parent
 from wagemill.schemas import CURATED_WAGE_COLUMNS, DEFAULT_STATE, IMPORTANCE_SCALE, TOTAL_CODE, WAGE_COLUMNS
 from wagemill.sources.inputs import Source, clean_sheet, stream_input
 from wagemill.sources.workbooks import read_sheets, rejected_files, sheet_rows
-from wagemill.storage.scratch import cached, stage
+from wagemill.storage.scratch import Workspace, stage
 from wagemill.storage.warehouse import Warehouse
 from wagemill.streaming.runner import drain
 
@@ -20,16 +20,17 @@ def _ingest_archives(warehouse: Warehouse, archives: DataFrame, label: str) -> N
     """Load the archives whose bytes are new. The ledger comes last, so a replay picks the same ones."""
     ledger = warehouse.table("audit", "streamed_archives")
     fresh = archives.groupBy(F.expr("sha2(content, 256) AS digest")).agg(F.expr("min(file_id) AS file_id"))
-    fresh = stage(fresh.join(ledger.read(), "digest", "left_anti") if ledger.exists() else fresh)
-    unseen = lookup_join(archives, fresh.select("file_id"), ["file_id"], "left_semi")
-    # Decoding costs far more than moving the bytes, so what is left after the copies is shared out evenly.
-    cores = warehouse.spark.sparkContext.defaultParallelism
-    with cached(read_sheets(unseen.repartition(cores, "file_id"), zipped=True)) as sheets:
+    with Workspace() as workspace:
+        fresh = workspace.stage(fresh.join(ledger.read(), "digest", "left_anti") if ledger.exists() else fresh)
+        unseen = lookup_join(archives, fresh.select("file_id"), ["file_id"], "left_semi")
+        # Decoding costs far more than moving the bytes, so what is left after the copies is shared out evenly.
+        cores = warehouse.spark.sparkContext.defaultParallelism
+        sheets = workspace.stage(read_sheets(unseen.repartition(cores, "file_id"), zipped=True))
         warehouse.table("rejected", "wage_archives").append(rejected_files(sheets), label)
         raw = sheet_rows(sheets.drop("file_name", "landed_at"), WAGE_COLUMNS)
         warehouse.table("raw", "wage_estimates").append(raw, label)
         warehouse.table("curated", "wages").append(clean_sheet(raw.select(*CURATED_WAGE_COLUMNS)), label)
-    ledger.append(fresh, label)
+        ledger.append(fresh, label)
 
 
 def stream_wage_archives(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:
