@@ -7,15 +7,13 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from wagemill.schemas import INPUT_SCHEMAS
-
 
 def duckdb_rows(folder: Path | str, query: str) -> list[dict]:
     """Run a query in DuckDB over the input tables of a folder."""
     with duckdb.connect() as database:
-        for name in INPUT_SCHEMAS:
-            if Path(folder, f"{name}.parquet").exists():
-                database.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+        for path in Path(folder).glob("*.parquet"):
+            if path.stem in query:
+                database.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         return pa.table(database.sql(query)).to_pylist()
 
 

@@ -159,4 +159,8 @@ def odd_tables() -> dict[str, list[dict]]:
         "wage_csv_files": landed(*csv_files, "", "\ufeff\r\n", "a,b\nTRUE,1\nfalse, 2", *csv_files[:3]),
         "skill_text_files": landed(*(make.text_file() for _ in range(12)), "", "Title\t%\na\tb"),
         "wage_pages": [{"page_id": n, "url": "", "fetched_at": hour(n), "html": html} for n, html in enumerate(pages)],
+        "next_wage_estimates": [{**make.wage(), "release_year": make.choice([2024, *[2025] * 9])} for _ in range(400)],
+        "code_crosswalk": [
+            {"old_code": make.pick(PARENTS + BROKEN_CODES), "new_code": make.pick(PARENTS)} for _ in range(20)
+        ],
     }

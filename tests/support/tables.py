@@ -11,6 +11,7 @@ from wagemill.schemas import INPUT_SCHEMAS
 
 _TYPES = {
     "string": pa.string(),
+    "int": pa.int32(),
     "bigint": pa.int64(),
     "boolean": pa.bool_(),
     "binary": pa.binary(),

@@ -10,7 +10,14 @@ from wagemill.jobs import JOBS
 from wagemill.schemas import INPUT_SCHEMAS
 from wagemill.storage.warehouse import EmptyTableError
 
-NEED_FILES_OR_MATCHES = {"load_raw_wages", "load_raw_skills", "full_refresh", "report_bundle"}
+NEED_FILES_OR_MATCHES = {
+    "load_raw_wages",
+    "load_raw_skills",
+    "profile_and_curate_sheets",
+    "full_refresh",
+    "report_bundle",
+    "report_after_deliveries",
+}
 NEED_ROWS = {*NEED_FILES_OR_MATCHES, "curated_wages", "curated_skills", "database_roundtrip", "append_wage_deliveries"}
 
 # Jobs that describe columns still have rows to give when a table has none.
@@ -25,6 +32,7 @@ ROWS_FOR_EMPTY_TABLES = {
     "profile_missing_correlations": 163,
     "approx_distinct_counts": 44,
     "cleaning_audit": 23,
+    "release_drift": 15,
     "wage_insights": 1,
 }
 
@@ -41,6 +49,7 @@ def on_nulls(start_jobs, tmp_path_factory):
         **dict.fromkeys(["landed_at", "fetched_at", "revised_at", "received_at"], hour(0)),
         **dict.fromkeys(["file_name", "url", "content"], ""),
         "withdrawn": False,
+        "release_year": 2025,
     }
     return start_jobs(write_tables(tmp_path_factory.mktemp("nulls"), **dict.fromkeys(INPUT_SCHEMAS, [row])))
 

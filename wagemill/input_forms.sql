@@ -47,6 +47,43 @@ revisions AS (
                 THEN TRY_CAST(COLUMNS('emp|mean') AS DOUBLE) END
     FROM revisions_text
 ),
+next_text AS (
+    SELECT CASE WHEN lower(COLUMNS(*)) NOT IN ('n/a', 'nan', '-nan', 'null')
+                THEN nullif(regexp_replace(lower(COLUMNS(*)),
+                                           '^[\pZ\t-\r\x1c-\x1f\x85]+|[\pZ\t-\r\x1c-\x1f\x85]+$', '', 'g'), '') END
+    FROM (SELECT * EXCLUDE (release_year) FROM next_wage_estimates WHERE release_year = 2025)
+),
+next_wages AS (
+    SELECT area, prim_state, naics, occ_code, occ_title, o_group, annual, hourly,
+           CASE WHEN regexp_full_match(COLUMNS('emp|mean|median'), '[+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)?')
+                     AND isfinite(TRY_CAST(COLUMNS('emp|mean|median') AS DOUBLE))
+                THEN TRY_CAST(COLUMNS('emp|mean|median') AS DOUBLE) END
+    FROM next_text
+),
+releases AS (SELECT false AS is_new, * FROM wages UNION ALL BY NAME SELECT true AS is_new, * FROM next_wages),
+-- The detailed rows of both releases, each with the occupation that the crosswalk puts it in.
+release_rows AS (
+    WITH RECURSIVE
+    used AS (SELECT * FROM releases WHERE o_group = 'detailed' AND regexp_full_match(occ_code, '\d\d-\d{4}')),
+    listed AS (
+        SELECT * FROM (
+            SELECT regexp_replace(COLUMNS('code'), '^[\pZ\t-\r\x1c-\x1f\x85]+|[\pZ\t-\r\x1c-\x1f\x85]+$', '', 'g')
+            FROM code_crosswalk
+        )
+        WHERE regexp_full_match(old_code, '\d\d-\d{4}') AND regexp_full_match(new_code, '\d\d-\d{4}')
+    ),
+    recoded AS (
+        SELECT false || old_code AS a, true || new_code AS b FROM listed
+        UNION SELECT false || occ_code, true || occ_code FROM used
+        WHERE NOT is_new AND occ_code NOT IN (SELECT old_code FROM listed)
+    ),
+    reached AS (
+        SELECT is_new || occ_code AS node, is_new || occ_code AS other FROM used
+        UNION SELECT node, b FROM reached JOIN (FROM recoded UNION SELECT b, a FROM recoded) ON other = a
+    )
+    SELECT * FROM used JOIN (SELECT node, min(other) AS occupation FROM reached GROUP BY node)
+        ON node = is_new || occ_code
+),
 -- The links between well-formed child codes.
 links AS (
     SELECT * FROM (

@@ -5,13 +5,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from wagemill.plans import refresh
-from wagemill.plans.analysis import careers, occupations, skills, wages
-from wagemill.plans.curation import exports, layers
+from wagemill.plans.analysis import careers, occupations, percentiles, releases, skills, wages
+from wagemill.plans.curation import exports, layers, sheets
 from wagemill.plans.ingest import pages, text_files, workbooks
 from wagemill.plans.maintenance import deliveries, revisions
 from wagemill.plans.models import skill_models, wage_models
 from wagemill.plans.profiling import estimates, exploration, profiles
-from wagemill.plans.quality import checks, plausibility, quarantine
+from wagemill.plans.quality import checks, drift, plausibility, quarantine
+from wagemill.plans.reporting import deliveries as delivery_reports
 from wagemill.plans.reporting import reports, views
 from wagemill.streaming import revisions as revision_streams
 from wagemill.streaming import wages as wage_streams
@@ -31,10 +32,12 @@ _JOBS = (
     pages.load_html_wages,
     layers.curated_wages,
     layers.curated_skills,
+    sheets.profile_and_curate_sheets,
     layers.rename_skill_columns,
     layers.filter_wages,
     exports.csv_roundtrip,
     exports.database_roundtrip,
+    exports.publish_views_to_database,
     views.state_avg_per_child,
     views.skills_with_parent_wage,
     views.weighted_wage_per_child,
@@ -43,6 +46,7 @@ _JOBS = (
     reports.top_codes_by_wage,
     reports.wage_insights,
     reports.report_bundle,
+    delivery_reports.report_after_deliveries,
     reports.major_group_wages_by_state,
     reports.top_codes_by_state,
     profiles.profile_raw_layer,
@@ -76,6 +80,7 @@ _JOBS = (
     checks.cleaning_audit,
     plausibility.check_wage_consistency,
     plausibility.check_rating_consistency,
+    drift.release_drift,
     quarantine.quarantine_wage_rows,
     occupations.code_hierarchy,
     occupations.collapse_to_grain,
@@ -85,6 +90,9 @@ _JOBS = (
     wages.employment_rollup,
     wages.state_wage_index,
     wages.location_quotients,
+    percentiles.pooled_wage_percentiles,
+    releases.wage_change_between_releases,
+    releases.wage_growth_by_state,
     skills.current_skill_ratings,
     skills.top_skills_by_major_group,
     skills.skill_wage_premium,

@@ -6,6 +6,7 @@ DEFAULT_STATE = "md"
 IMPORTANCE_SCALE = "im"
 LEVEL_SCALE = "lv"
 TOTAL_CODE = "00-0000"
+NEXT_RELEASE_YEAR = 2025
 
 # The columns of the wage sheet, in sheet order.
 WAGE_MEASURES = (
@@ -39,6 +40,13 @@ CURATED_WAGE_COLUMNS = (
     "annual", "hourly", "pct_total", "pct_rpt",
 )
 
+# The columns of the wage sheet that the next yearly release has, in its order.
+RELEASE_COLUMNS = (
+    "area", "prim_state", "naics", "occ_code", "occ_title", "o_group",
+    "tot_emp", "emp_prse", "h_mean", "a_mean", "mean_prse", "h_median", "a_median",
+    "annual", "hourly",
+)
+
 # What identifies one wage estimate and one skill rating. The sheets do not enforce either key.
 ESTIMATE_KEY = ("area", "naics", "occ_code")
 ESTIMATE_VALUES = ("prim_state", "tot_emp", "a_mean", "h_mean")
@@ -55,6 +63,8 @@ _LANDED_FILE = "file_id bigint, file_name string, landed_at timestamp"
 INPUT_SCHEMAS = {
     "wage_estimates": text_schema(WAGE_COLUMNS),
     "skill_ratings": text_schema(SKILL_COLUMNS),
+    "next_wage_estimates": f"{text_schema(RELEASE_COLUMNS)}, release_year int",
+    "code_crosswalk": text_schema(("old_code", "old_title", "new_code", "new_title")),
     "related_occupations": text_schema(("onet_soc_code", "title", "related_code", "related_title", "tier")),
     "wage_revisions": "revision_id bigint, revised_at timestamp, received_at timestamp, withdrawn boolean, "
     + text_schema((*ESTIMATE_KEY, *ESTIMATE_VALUES, "reason")),
