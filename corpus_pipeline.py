@@ -1,7 +1,9 @@
 """From raw documents to token ids: filter by quality, deduplicate, decontaminate, mask personal data, encode.
 
 Every stage takes the session, the documents that its predecessor kept and the folder of input tables. All
-but the last return the columns that they were given, so the odd cases are those of their operators.
+but the last return the columns that they were given, whatever their names. Texts of any length are read
+whole, and an empty table stays empty. A null text is an empty one: the quality rules drop it, and the other
+stages let it through. Repeated rows are treated alike, except that deduplication keeps only one of them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,11 +34,12 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by the name of its kind, and bring `n_chars` up to date where there is such a column."""
-    masked = redact(docs)
+    """Replace personal data by the name of its kind, and correct `n_chars` where the text has changed."""
     if "n_chars" not in docs.columns:
-        return masked
-    return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+        return redact(docs)
+    masked = redact(docs.withColumn("n_chars", F.expr("struct(text AS of_text, n_chars AS stated)")))
+    length = F.expr("if(text <=> n_chars.of_text, n_chars.stated, length(text))")
+    return masked.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
