@@ -7,7 +7,7 @@ import pytest
 
 from tests.llm.support import documents, odd_rows, ordered, prose, words_of
 from tests.support.compare import bag
-from wagemill.llm.quality import SIGNALS, drop_low_quality, fit_prior, judge
+from wagemill.llm.quality import SIGNALS, assess, drop_low_quality, fit_prior
 
 
 def signals(doc_id, text):
@@ -25,7 +25,7 @@ def test_signals(spark):
     rows += enumerate(["a a a", "a a a a", "x\nx\r\nx\n \n \n\nx", "<#*$%&|> @", prose(1, 49), prose(1, 50)], 100)
     rows += [(200 + n, f"{prose(2, 15)} {prose(3, n)} {prose(2, 15)}") for n in (29, 30)]
     rows += odd_rows()
-    found = judge(documents(spark, rows))
+    found = assess(documents(spark, rows))
     assert bag(found, "doc_id", *SIGNALS, "base_failed") == ordered(signals(*row) for row in rows)
     assert found.where("kept AND base_failed").isEmpty()
 

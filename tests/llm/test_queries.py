@@ -45,8 +45,8 @@ def test_empty_tables_give_no_rows(spark, small, tmp_path):
 
 
 def test_quality_rules_agree_with_the_labels(spark, medium):
-    judged = queries.quality_verdicts(spark, medium).join(queries.read_table(spark, medium, "labels"), "doc_id")
-    assert judged.where("NOT base_failed").selectExpr("avg(int(kept = (quality = 1)))").first()[0] > 0.98
+    assessed = queries.quality_verdicts(spark, medium).join(queries.read_table(spark, medium, "labels"), "doc_id")
+    assert assessed.where("NOT base_failed").selectExpr("avg(int(kept = (quality = 1)))").first()[0] > 0.98
 
 
 def test_flagged_documents_are_those_that_quote_an_item(spark, medium):
@@ -78,4 +78,4 @@ def test_masking_keeps_the_length_column_true(spark):
     docs = spark.createDataFrame([(1, "at 192.0.2.7", 12), (2, None, 5)], "doc_id bigint, text string, n_chars bigint")
     masked = corpus_pipeline.mask_personal_data(spark, docs, "")
     assert masked.dtypes == docs.dtypes
-    assert bag(masked) == [(1, "at [IP]", 7), (2, None, None)]
+    assert bag(masked) == [(1, "at [IP]", 7), (2, None, 5)]

@@ -179,9 +179,9 @@ def find_leaks(
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, limits: Thresholds = Thresholds()) -> DataFrame:
     """One row per input row: `doc_id`, whether it is `contaminated`, by `n_items`, and the figures of its worst leak.
 
-    The worst leak has the largest overlap, ties going to the smallest `item_id` and the first passage. Every
-    row is judged by its own text, whatever its id. A null text is clean, and so is everything if the benchmark
-    is empty. Other columns are ignored, and an empty table gives no rows.
+    The worst leak has the largest overlap, ties going to the smallest `item_id` and the first passage. Every row
+    is judged by its own text, whatever its id. A null text is clean, and so is everything if the benchmark is
+    empty. Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     figures = ("bm25_share", "question_overlap", "answer_overlap")
     leaks = find_leaks(docs, benchmark, limits).groupBy("doc_id", "text_hash")

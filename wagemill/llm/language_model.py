@@ -102,9 +102,9 @@ def score(
 ) -> DataFrame:
     """Score every document under a trained model.
 
-    Returns one row per input row, whatever its id: `doc_id`, `n_words`, `n_unseen` words, `n_backoffs`,
-    the sum `log10_score` and the `perplexity`. A null or blank text scores 0 and has no perplexity.
-    Other columns are ignored, and an empty table gives no rows.
+    Returns one row per input row, whatever its id: `doc_id`, `n_words`, `n_unseen` words, `n_backoffs`, the sum
+    `log10_score` and the `perplexity`. A null or blank text scores 0 and has no perplexity. Long texts are read
+    whole, other columns are ignored, and an empty table gives no rows.
     """
     with Workspace() as workspace:
         blocks = counting.store_blocks(docs, workspace.stage, block_bytes)

@@ -144,9 +144,9 @@ def scan_licenses(
     """The `doc_id` of every row and its `notices`, each with `start`, `end`, `license` and `coverage`.
 
     Coverage is the share of a template's words that the alignment matches, and is at least `min_coverage`.
-    Positions count runs of letters and digits from 0, and `end` is exclusive. Where matches overlap, the one
-    that explains most words wins. Every row is treated alone, whatever its id, and nothing is shuffled. A null
-    text has no notices. Other columns are ignored, and an empty table gives no rows.
+    Positions count runs of letters and digits from 0, and `end` is exclusive. Where matches overlap, the one that
+    explains most words wins. Every row is treated alone, whatever its id, and nothing is shuffled. A null text
+    has no notices. Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     vocabulary = split_terms(pa.array([template.text for template in templates], pa.string())).values.dictionary
     patterns = [_Pattern(template, vocabulary, min_coverage) for template in templates]

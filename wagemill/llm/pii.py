@@ -163,9 +163,9 @@ def find_personal_data(
 ) -> DataFrame:
     """The `doc_id` of every row and its `spans`, each with `kind`, `start`, `end` and `score`.
 
-    Positions count code points from 0, and `end` is exclusive. Spans are ordered by start, ties by the order
-    of the recognizers, and those of different kinds may overlap. Every row is treated alone, whatever its
-    id. A null text has no spans. Other columns are ignored, and an empty table gives no rows.
+    Positions count code points from 0, and `end` is exclusive. Spans are ordered by start, ties by the order of
+    the recognizers, and those of different kinds may overlap. Every row is treated alone, whatever its id. A null
+    text has no spans. Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     spans = f"transform({_spans(recognizers, min_score)}, s -> struct(s.kind, s.start, s.end, s.score))"
     typed = f"CAST({spans} AS array<struct<kind: string, start: int, end: int, score: int>>)"

@@ -124,7 +124,7 @@ def _verdicts(docs: DataFrame, rules: Mapping[str, str], max_failure_rate: float
     )
 
 
-def judge(
+def assess(
     docs: DataFrame, rules: Mapping[str, str] = FURTHER_RULES, max_failure_rate: float = MAX_FAILURE_RATE
 ) -> DataFrame:
     """Apply the base rules and `rules` to every document, and add the verdict on its host.
@@ -139,8 +139,8 @@ def judge(
     * `n_repeat_words`, the words under a three-word window that the text has more than once.
 
     The host is the lower-cased `source`, or its domain if it is an address. A row without one is judged by the
-    rules alone. A null text has no words. Repeated rows all count for their host. Other columns are
-    ignored, and an empty table gives no rows.
+    rules alone. A null text has no words. Repeated rows all count for their host. Long texts are read whole,
+    other columns are ignored, and an empty table gives no rows.
     """
     return _verdicts(docs, rules, max_failure_rate).drop("text_hash")
 
@@ -148,5 +148,5 @@ def judge(
 def drop_low_quality(
     docs: DataFrame, rules: Mapping[str, str] = FURTHER_RULES, max_failure_rate: float = MAX_FAILURE_RATE
 ) -> DataFrame:
-    """The rows that `judge` keeps, with all their columns."""
+    """The rows that `assess` keeps, with all their columns."""
     return without(docs, stage(_verdicts(docs, rules, max_failure_rate).where("NOT kept")), _ROW_HASH)

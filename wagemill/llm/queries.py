@@ -51,8 +51,8 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Judge every document by the quality rules and by the record of its source."""
-    return quality.judge(read_table(spark, folder))
+    """Assess every document by the quality rules and by the record of its source."""
+    return quality.assess(read_table(spark, folder))
 
 
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:

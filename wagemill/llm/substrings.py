@@ -149,9 +149,9 @@ def remove_repeats(docs: DataFrame, width: int = WINDOW_WORDS, block_bytes: int
     Words are the unchanged runs between ASCII white space, and windows are judged on the input. Returns
     one row per input row: `doc_id`, `n_words`, `n_removed`, and the kept words as `text` with single spaces.
 
-    A null text is empty. Repeats within a document stay. Rows with the same id take nothing from each
-    other, and a row without an id neither loses words nor causes a loss. Other columns are ignored, and
-    an empty table gives no rows.
+    A null text is empty. Repeats within a document stay. Rows with the same id take nothing from each other, and
+    a row without an id neither loses words nor causes a loss. Long texts are read whole, other columns are
+    ignored, and an empty table gives no rows.
     """
     blocks = counting.store_blocks(docs, stage, block_bytes)
     schema = "doc_id bigint, n_words bigint, n_removed bigint, text string"

@@ -72,8 +72,9 @@ def write_store(
 ) -> None:
     """Encode every text with the tokenizers library, append `end_id`, and write a new store at `path`.
 
-    Every input row is stored, by ascending id with null first, ties by text. A null text is empty and so
-    holds only the end id. Other columns are ignored, and an empty table gives an empty store.
+    Every input row is stored, by ascending id with null first, ties by text. A null text is empty and so holds
+    only the end id. Long texts are read whole, other columns are ignored, and an empty table gives an empty
+    store.
     """
     definition, schema = read_tokenizer(tokenizer), to_arrow_schema(StructType.fromDDL(_CHUNKS))
 
