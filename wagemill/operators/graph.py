@@ -7,6 +7,8 @@ A long chain or ladder would cost one pass per link. So wherever the graph is na
 *jumps* that are twice as long as the last ones, and the number of passes grows with the logarithm of the length.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,18 +59,17 @@ def nearest_targets(edges: DataFrame, targets: DataFrame) -> DataFrame:
         links = lookup_join(edges.where("src <> dst"), changed.selectExpr("node AS src"), ["src"], "left_anti")
         steps, known = [workspace.stage(links.selectExpr("src", "dst", "1L AS length").distinct())], [changed]
         # No shortest route is longer than the number of edges, so no jump needs to be.
-        jumps, doublings = _narrow(steps[0]), steps[0].count().bit_length()
+        jumps, doublings_left = _narrow(steps[0]), steps[0].count().bit_length()
         while True:
-            changed, jumps = concurrently(
-                edges.sparkSession,
-                lambda: workspace.stage(_improved(union_all(steps), changed, union_all(known))),
-                lambda: workspace.stage(_doubled(jumps)) if jumps and len(steps) < doublings else None,
-            )
+            tables = [_improved(union_all(steps), changed, union_all(known))]
+            tables += [_doubled(jumps)] if doublings_left else []
+            changed, *longer = concurrently(edges.sparkSession, *(partial(workspace.stage, rows) for rows in tables))
             if changed.isEmpty():
                 return stage(_best(union_all(known))).select("node", "route.*")
-            if jumps and jumps.isEmpty():
-                jumps = None
-            steps += [jumps] if jumps else []
+            if longer and not longer[0].isEmpty():
+                steps, jumps, doublings_left = steps + longer, longer[0], doublings_left - 1
+            else:
+                doublings_left = 0
             if len(known) >= _PASSES_PER_MERGE:
                 earlier, known = known, [workspace.stage(_best(union_all(known)))]
                 workspace.release(*earlier)
