@@ -1,5 +1,9 @@
 """The queries over whole folders, and the pipeline."""
 
+import struct
+from hashlib import sha256
+from zlib import crc32
+
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -44,6 +48,23 @@ def test_empty_tables_give_no_rows(spark, small, tmp_path):
     assert counts == [0] * len(QUERIES)
 
 
+def test_digests_are_those_of_the_full_outputs(spark, tmp_path):
+    # The addresses and the account are made up for the test.
+    rows = [(2, "Hello world<|endoftext|>"), (1, None), (3, "é a@b.example DE89370400440532013000 192.0.2.7")]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    ids, nothing = struct.pack("<3I", 15496, 995, 50256), sha256().hexdigest()
+    assert bag(queries.bpe_round_trip(spark, tmp_path))[:2] == [
+        (1, 0, nothing, nothing),
+        (2, 3, sha256(ids).hexdigest(), sha256(rows[0][1].encode()).hexdigest()),
+    ]
+    end = bytes(4)
+    assert bag(queries.token_files(spark, tmp_path))[:2] == [(1, 0, 1, crc32(end)), (2, 1, 4, crc32(ids + end))]
+    assert bag(queries.personal_data(spark, tmp_path))[::2] == [
+        (1, 0, 0, 0, 0, nothing, ""),
+        (3, 1, 1, 0, 0, sha256(b"email:2:13,ip:37:46").hexdigest(), "email:2:13,iban:14:36,ip:37:46"),
+    ]
+
+
 def test_quality_rules_agree_with_the_labels(spark, medium):
     assessed = queries.quality_verdicts(spark, medium).join(queries.read_table(spark, medium, "labels"), "doc_id")
     assert assessed.where("NOT base_failed").selectExpr("avg(int(kept = (quality = 1)))").first()[0] > 0.98
