@@ -77,7 +77,7 @@ def test_ranks_give_the_same_correlation_joined_or_broadcast(spark, measures, co
     configure({"spark.sql.autoBroadcastJoinThreshold": max_broadcast})
     rows = spark.createDataFrame(measures).replace(np.nan, None).repartition(3)
     counts = rows.unpivot([], None, "column_name", "value").dropna().selectExpr("*", "1 AS n")
-    ranks = ordering.mean_ranks(counts, ["column_name"])
+    ranks = ordering.mean_ranks(ordering.placed_values(counts, ["column_name"]), ["column_name"])
     assert_correlations(rank_correlation(rows, ranks), measures.rank())
 
 

@@ -47,8 +47,8 @@ def test_a_stopped_refresh_can_be_finished(spark, source, tmp_path, warehouse, m
 
     for name, job in {"wages": "curated_wages", "skills": "curated_skills", **{view: view for view in VIEWS}}.items():
         assert_same_rows(spark.table(warehouse.catalog_name("curated", name)), duckdb_rows(raw, QUERIES[job]))
-    for section in ("overview", "alerts", "top_values", "text", "numeric", "histogram", "correlations"):
-        stored = warehouse.table("profile", section).read()
+    for section in ("overview", "alerts", "top_values", "text", "numeric", "quantiles", "histogram", "correlations"):
+        stored = read_profile(warehouse)[section]
         assert set(bag(stored, "profile_title")) == {("Raw wage estimates",), ("Raw skill ratings",)}
         assert_same_rows(stored.drop("profile_title"), duckdb_rows(raw, QUERIES[f"profile_{section}"]))
     profile = read_profile(warehouse, "wage_estimates")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from wagemill.functions.cells import finite, matches, number, present, stripped
 from wagemill.functions.quoting import literal, literals, quoted
 from wagemill.operators.joins import union_all
-from wagemill.operators.ordering import exact_quantiles, top_per_group
+from wagemill.operators.ordering import exact_quantiles, placed_values, quantiles_of, top_per_group
 from wagemill.storage.scratch import stage
 
 Tables = Mapping[str, DataFrame]
@@ -211,18 +211,22 @@ def numeric_summary(numbers: DataFrame) -> DataFrame:
     )
 
 
-def quantile_summary(numbers: DataFrame) -> DataFrame:
-    """Exact quantiles, interquartile range and median absolute deviation. `numbers` is read several times."""
-    values = numbers.where("value IS NOT NULL")
-    quantiles = stage(exact_quantiles(values, COLUMN, {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}))
-    deviations = values.join(F.broadcast(quantiles), COLUMN).selectExpr(*COLUMN, "abs(value - p50) AS value", "n")
-    return (
-        numbers.where("value IS NULL")
-        .select(*COLUMN)
-        .distinct()
-        .join(F.broadcast(quantiles.selectExpr("*", "p75 - p25 AS iqr")), COLUMN, "left")
-        .join(F.broadcast(exact_quantiles(deviations, COLUMN, {"mad": 0.5}).drop("value_count")), COLUMN, "left")
-        .fillna({"value_count": 0})
+def placed_numbers(numbers: DataFrame) -> DataFrame:
+    """Each column's distinct numbers with their places in its order, stored for the quantiles and the ranks."""
+    return stage(placed_values(numbers.where("value IS NOT NULL"), COLUMN))
+
+
+def quantile_summary(placed: DataFrame, columns: DataFrame) -> DataFrame:
+    """Exact quantiles, interquartile range and median absolute deviation of each column of a `column_list`."""
+    shares = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
+    quantiles = quantiles_of(placed, COLUMN, shares)
+    deviations = placed.join(F.broadcast(quantiles), COLUMN).selectExpr(*COLUMN, "abs(value - p50) AS value", "n")
+    return _per_column(
+        union_all([columns, quantiles, exact_quantiles(deviations, COLUMN, {"mad": 0.5})]).coalesce(1),
+        "coalesce(max(value_count), 0) AS value_count",
+        *(f"max({name}) AS {name}" for name in shares),
+        "max(p75 - p25) AS iqr",
+        "max(mad) AS mad",
     )
 
 

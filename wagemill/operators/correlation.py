@@ -61,9 +61,9 @@ def pearson(rows: DataFrame) -> DataFrame:
         return [expression.format(side, "OVER (PARTITION BY pair)") for expression in expressions for side in "ab"]
 
     blocks = rows.mapInArrow(reduce_partition, ", ".join(f"{name} double" for name in ("pair", *_SUMS)))
-    every_pair = rows.sparkSession.range(len(pairs), numPartitions=1).selectExpr("double(id) AS pair")
+    every_pair = rows.sparkSession.range(len(pairs), numPartitions=1).selectExpr("int(id) AS pair")
     shifted = (
-        union_all([blocks, every_pair])
+        union_all([blocks.withColumn("pair", F.expr("int(pair)")), every_pair])
         .selectExpr("*", *for_both("unit_{0} / max(unit_{0}) {1} AS scale_{0}"))
         .selectExpr("*", *for_both("mean_{0} * scale_{0} - sum(n * mean_{0} * scale_{0}) {1} / sum(n) {1} AS {0}"))
     )
@@ -74,8 +74,8 @@ def pearson(rows: DataFrame) -> DataFrame:
         F.expr(f"if(min(min_a) < max(max_a) AND min(min_b) < max(max_b), {coefficient}, NULL) AS r"),
     )
     return merged.selectExpr(
-        f"array({literals(a for a, _ in pairs)})[int(pair)] AS column_a",
-        f"array({literals(b for _, b in pairs)})[int(pair)] AS column_b",
+        f"array({literals(a for a, _ in pairs)})[pair] AS column_a",
+        f"array({literals(b for _, b in pairs)})[pair] AS column_b",
         "pair_count",
         "if(abs(r) > 1, sign(r), r) AS correlation",
     )

@@ -80,13 +80,22 @@ def running_totals(
     return lookup_join(ranged, F.broadcast(carried), [*keys, "_range"], "left").selectExpr(*rows.columns, *added)
 
 
+def placed_values(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct values of each group with their `running_totals`, from rows of a `value` and its frequency `n`."""
+    return running_totals(counts.groupBy(*keys, "value").agg(F.expr("sum(n) AS n")), keys, ["value"], "n")
+
+
 def exact_quantiles(counts: DataFrame, keys: Sequence[str], quantiles: dict[str, float]) -> DataFrame:
     """Per group, `value_count` and the named quantiles, interpolated linearly between neighbours.
 
     Each row of `counts` is a `value` of a group with a frequency `n`. Spark's own exact
     percentile would hold all of a group's distinct values in one task's memory.
     """
-    placed = running_totals(counts, keys, ["value"], "n")
+    return quantiles_of(running_totals(counts, keys, ["value"], "n"), keys, quantiles)
+
+
+def quantiles_of(placed: DataFrame, keys: Sequence[str], quantiles: dict[str, float]) -> DataFrame:
+    """The result of `exact_quantiles`, from `placed_values`."""
 
     def value_at(position: str) -> str:
         return f"max(if({position} >= weight_before AND {position} < weight_before + n, value, NULL))"
@@ -102,7 +111,6 @@ def exact_quantiles(counts: DataFrame, keys: Sequence[str], quantiles: dict[str,
     )
 
 
-def mean_ranks(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The `rank` of each `value` within its group, from 1, where equal values share their mean position."""
-    placed = running_totals(counts.groupBy(*keys, "value").agg(F.expr("sum(n) AS n")), keys, ["value"], "n")
+def mean_ranks(placed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `rank` of each of the `placed_values` in its group, from 1, where equal values share their mean position."""
     return placed.selectExpr(*keys, "value", "weight_before + (n + 1) / 2 AS rank")

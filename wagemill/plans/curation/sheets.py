@@ -10,7 +10,7 @@ from wagemill.operators.column_profiles import COLUMN, Tables, cell_counts, cell
 from wagemill.operators.joins import union_all
 from wagemill.plans.curation.layers import curated_wages
 from wagemill.plans.ingest.workbooks import RAW_TABLES, load_raw
-from wagemill.plans.profiling.profiles import store_sections
+from wagemill.plans.profiling.profiles import titled
 from wagemill.session import concurrently
 from wagemill.sources.inputs import Source, declared_columns
 from wagemill.storage.scratch import Workspace
@@ -62,6 +62,6 @@ def profile_and_curate_sheets(spark: SparkSession, source: Source, warehouse: Wa
             .join(top_values(counts, 1).selectExpr(*COLUMN, "cell_value AS top_value"), COLUMN, "left")
             .join(headers, COLUMN)
         )
-        stored = store_sections(warehouse, sheet_columns=lambda: profile)["sheet_columns"]
+        stored = warehouse.table("profile", "sheet_columns").replace(titled(profile))
     compared = stored.join(_curated_counts(dict(zip(sheets, curated))), COLUMN, "left")
-    return compared.withColumn("table_name", F.col("landed")).drop("landed")
+    return compared.withColumn("table_name", F.col("landed")).drop("profile_title", "landed")

@@ -5,21 +5,21 @@ missing marker. Each section is a job of its own, and `profile_raw_layer` stores
 """
 
 from collections.abc import Callable, Collection
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wagemill.functions.quoting import literal, literals
 from wagemill.operators import column_profiles, row_profiles
 from wagemill.operators.cleaning import coerce_numeric
-from wagemill.operators.column_profiles import COLUMN, Tables, cell_counts, number_counts
+from wagemill.operators.column_profiles import COLUMN, Tables, cell_counts, number_counts, placed_numbers
 from wagemill.operators.correlation import pearson, rank_correlation
 from wagemill.operators.joins import union_all
 from wagemill.operators.ordering import mean_ranks
+from wagemill.plans.conditions import equals_if_given
 from wagemill.schemas import MEASURES, SKILL_COLUMNS, WAGE_COLUMNS, WAGE_MEASURES
 from wagemill.session import concurrently
 from wagemill.sources.inputs import Source, declared_columns, read_input
-from wagemill.storage.scratch import stage
+from wagemill.storage.scratch import Workspace
 from wagemill.storage.warehouse import Warehouse
 
 PROFILE_TITLES = {"wage_estimates": "Raw wage estimates", "skill_ratings": "Raw skill ratings"}
@@ -103,7 +103,8 @@ def profile_numeric(spark: SparkSession, source: Source) -> DataFrame:
 
 def profile_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Give the exact quantiles of every measure, and two measures of spread that outliers do not move."""
-    return column_profiles.quantile_summary(stage(measure_counts(spark, source)))
+    columns = column_profiles.column_list(raw_tables(spark, source, MEASURES))
+    return column_profiles.quantile_summary(placed_numbers(measure_counts(spark, source)), columns)
 
 
 def profile_histogram(spark: SparkSession, source: Source, bins: int = 50) -> DataFrame:
@@ -116,15 +117,15 @@ def profile_correlations(spark: SparkSession, source: Source) -> DataFrame:
     return per_table(pearson, measure_tables(spark, source))
 
 
-def _rank_correlations(tables: Tables, numbers: DataFrame) -> DataFrame:
-    ranks = stage(mean_ranks(numbers.where("value IS NOT NULL"), COLUMN))
+def _rank_correlations(tables: Tables, placed: DataFrame) -> DataFrame:
+    ranks = mean_ranks(placed, COLUMN)
     pairs = {name: rank_correlation(rows, ranks.where(ranks.table_name == name)) for name, rows in tables.items()}
     return _by_table(pairs).withColumnRenamed("correlation", "rank_correlation")
 
 
 def profile_rank_correlations(spark: SparkSession, source: Source) -> DataFrame:
     """Measure the correlation of ranks, which outliers distort less. Each measure is ranked once, over its table."""
-    return _rank_correlations(measure_tables(spark, source), measure_counts(spark, source))
+    return _rank_correlations(measure_tables(spark, source), placed_numbers(measure_counts(spark, source)))
 
 
 def _as_documents(parts: Tables, *kept: str) -> DataFrame:
@@ -133,61 +134,79 @@ def _as_documents(parts: Tables, *kept: str) -> DataFrame:
     return _by_table({name: rows.selectExpr(*kept, document) for name, rows in parts.items()})
 
 
-def store_sections(warehouse: Warehouse, **sections: Callable[[], DataFrame]) -> dict[str, DataFrame]:
-    """Work out profile sections side by side, replace their tables and return the stored rows."""
-    title = f"map({literals(text for pair in PROFILE_TITLES.items() for text in pair)})[table_name] AS profile_title"
+def titled(profile: DataFrame) -> DataFrame:
+    """Put the `profile_title` of its raw table in front of every row."""
+    titles = literals(text for pair in PROFILE_TITLES.items() for text in pair)
+    return profile.selectExpr(f"map({titles})[table_name] AS profile_title", "*")
 
-    def store(name: str) -> DataFrame:
-        return warehouse.table("profile", name).replace(sections[name]().selectExpr(title, "*")).drop("profile_title")
 
-    return dict(zip(sections, concurrently(warehouse.spark, *(partial(store, name) for name in sections))))
+def _side_by_side(**sections: DataFrame) -> DataFrame:
+    """Sections in one table. Each row has its `table_name`, and its other cells in the column of its section."""
+    return union_all(
+        rows.selectExpr("table_name", f"struct(* EXCEPT (table_name)) AS {name}") for name, rows in sections.items()
+    )
+
+
+def _section(profile: DataFrame, name: str) -> DataFrame:
+    return profile.where(profile[name].isNotNull()).select("table_name", f"{name}.*")
 
 
 def profile_raw_layer(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:
     """Store a titled profile of each raw table as a health check, and return the summary per column.
 
-    Each section replaces a table of the `profile` layer, and `read_profile` gives one raw table's
-    profile back. Most sections share one count of the cells. The others need whole rows and scan
-    the raw tables themselves, so no copy of those is made.
+    One write replaces `profile.sections`, in which each section is a column, and `read_profile` takes it apart
+    again. Most sections share one count of the cells. The others need whole rows and scan the raw tables
+    themselves, so no copy of those is made.
     """
-    store = partial(store_sections, warehouse or Warehouse.scratch(spark))
     tables, measures = raw_tables(spark, source), measure_tables(spark, source)
-
-    def sample() -> DataFrame:
-        return _as_documents({name: profile_sample(spark, source, name) for name in tables}, "section", "row_no")
-
-    def duplicate_rows() -> DataFrame:
-        return _as_documents({name: row_profiles.duplicate_rows(rows) for name, rows in tables.items()}, "copies")
-
-    def cell_sections() -> dict[str, DataFrame]:
-        counts = stage(cell_counts(tables))
-        numbers = stage(number_counts(_counts_of(counts, MEASURES)))
-        return store(
-            quantiles=lambda: column_profiles.quantile_summary(numbers),
-            rank_correlations=lambda: _rank_correlations(measures, numbers),
-            columns=lambda: column_profiles.column_summary(counts),
-            alerts=lambda: column_profiles.column_alerts(counts, MEASURES),
-            top_values=lambda: column_profiles.top_values(counts),
-            text=lambda: column_profiles.text_summary(_counts_of(counts, TEXT_COLUMNS)),
-            words=lambda: column_profiles.top_words(_counts_of(counts, _PROSE_COLUMNS)),
-            numeric=lambda: column_profiles.numeric_summary(numbers),
-            histogram=lambda: column_profiles.histogram(numbers),
+    workspace = Workspace()
+
+    def of_rows() -> DataFrame:
+        samples = {name: profile_sample(spark, source, name) for name in tables}
+        copies = {name: row_profiles.duplicate_rows(rows) for name, rows in tables.items()}
+        sections = _side_by_side(
+            sample=_as_documents(samples, "section", "row_no"),
+            duplicate_rows=_as_documents(copies, "copies"),
+            correlations=per_table(pearson, measures),
+            missing_patterns=per_table(row_profiles.missing_patterns, measures),
         )
-
-    def row_sections() -> dict[str, DataFrame]:
-        return store(
-            sample=sample,
-            duplicate_rows=duplicate_rows,
-            correlations=lambda: per_table(pearson, measures),
-            missing_patterns=lambda: per_table(row_profiles.missing_patterns, measures),
+        return workspace.stage(sections)
+
+    def of_counts(counts: DataFrame, numbers: DataFrame) -> DataFrame:
+        sections = _side_by_side(
+            columns=column_profiles.column_summary(counts),
+            alerts=column_profiles.column_alerts(counts, MEASURES),
+            top_values=column_profiles.top_values(counts),
+            text=column_profiles.text_summary(_counts_of(counts, TEXT_COLUMNS)),
+            words=column_profiles.top_words(_counts_of(counts, _PROSE_COLUMNS)),
+            numeric=column_profiles.numeric_summary(numbers),
+            histogram=column_profiles.histogram(numbers),
+        )
+        return workspace.stage(sections)
+
+    def of_order(numbers: DataFrame) -> DataFrame:
+        placed, columns = placed_numbers(numbers), column_profiles.column_list(measures)
+        sections = concurrently(
+            spark,
+            lambda: workspace.stage(_side_by_side(rank_correlations=_rank_correlations(measures, placed))),
+            lambda: workspace.stage(_side_by_side(quantiles=column_profiles.quantile_summary(placed, columns))),
         )
+        return union_all(sections)
+
+    def of_cells() -> DataFrame:
+        counts = workspace.stage(cell_counts(tables))
+        numbers = number_counts(_counts_of(counts, MEASURES))
+        return union_all(concurrently(spark, lambda: of_counts(counts, numbers), lambda: of_order(numbers)))
 
-    of_cells, of_rows = concurrently(spark, cell_sections, row_sections)
-    store(overview=lambda: row_profiles.overview_from_parts(of_cells["columns"], of_rows["duplicate_rows"]))
-    return of_cells["columns"]
+    with workspace:
+        parts = union_all(concurrently(spark, of_cells, of_rows))
+        overview = row_profiles.overview_from_parts(_section(parts, "columns"), _section(parts, "duplicate_rows"))
+        profile = titled(union_all([parts, _side_by_side(overview=overview)]))
+        stored = (warehouse or Warehouse.scratch(spark)).table("profile", "sections").replace(profile)
+    return _section(stored, "columns")
 
 
-def read_profile(warehouse: Warehouse, table: str) -> dict[str, DataFrame]:
-    """The stored, titled profile of one raw table, by section."""
-    sections = {name: warehouse.table("profile", name).read() for name in warehouse.table_names("profile")}
-    return {name: rows.where(rows.table_name == table) for name, rows in sections.items()}
+def read_profile(warehouse: Warehouse, table: str | None = None) -> dict[str, DataFrame]:
+    """The stored, titled profile of one raw table, or of both, by section."""
+    stored = warehouse.table("profile", "sections").read().where(equals_if_given("table_name", table))
+    return {name: titled(_section(stored, name)) for name in stored.drop("profile_title", "table_name").columns}

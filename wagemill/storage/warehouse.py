@@ -66,10 +66,6 @@ class Warehouse:
         known = {"key": TABLE_KEYS.get((layer, name), ()), "removed": REMOVED_ROWS.get((layer, name))}
         return Table(self, layer, name, **(known | layout))
 
-    def table_names(self, layer: str) -> list[str]:
-        """The tables that have been written to a layer."""
-        return [name for name in files.names(self.spark, f"{self.root}/{layer}") if self.table(layer, name).exists()]
-
     def export_folder(self, layer: str, name: str) -> str:
         """Where the CSV copy of a table or report goes."""
         return f"{self.root}/exports/{layer}/{name}"
