@@ -30,6 +30,9 @@ def test_groups_chains_and_pairs_at_the_threshold(spark):
     rows = [(i * 37 % 101, edited(base, i, i % 6)) for i in range(101)]
     rows += [(200 + i * 7 % 31, " ".join(ribbon[8 * i : 8 * i + 70])) for i in range(31)]
     rows += [(300 + size, prose(3, size)) for size in (1, 2, 3, 4, 5, 6, 7, 8, 34, 44, 58, 79, 104, 138)]
+    rows += [(600 + i, f"{prose(4, 34)} {prose(600 + i, 4 + i % 3)}") for i in range(12)]
+    rows += [(700 + i, f"{prose(5, 34)} {prose(700 + i, 6)}") for i in range(3)]
+    rows += [(800 + i, f"{prose(6, 34)} {prose(800 + i, 6 if i else 0)}") for i in range(3)]
     rows += [(500, "É a"), (501, "é A"), (502, "é  a"), *odd_rows()]
     found = similarity_classes(documents(spark, rows), block_bytes=5000, slice_shingles=15_000)
     assert bag(found) == classes(rows, 5, 75)

@@ -1,14 +1,14 @@
 """Corpus-wide counts of n-grams, joined back to the places where the n-grams occur.
 
 The plan is relational: explode the n-grams, aggregate them into a count table that is partitioned by
-hash, and join that table to the exploded n-grams. One Spark row per n-gram would shuffle about twenty
-times the corpus, so rows hold packed columns of them instead:
+hash, and join that table to the exploded n-grams. One Spark row per n-gram would shuffle many times
+the corpus, so rows hold packed columns of them instead:
 
 * A *block* is a few megabytes of whole documents.
 * A *shard* is a range of 64-bit n-gram hashes. There are enough shards for each to hold about a million.
 * A *tally* holds the distinct n-grams of one block that fall into one shard, and how often each occurs.
 
-However frequent an n-gram is, it takes one entry per block, so no shard is hot.
+However frequent an n-gram is, it takes one entry per block, which is a millionth of the corpus.
 """
 
 import math
@@ -54,7 +54,7 @@ def store_blocks(docs: DataFrame, stage: Callable[[DataFrame], DataFrame], block
 
     blocks = ids_and_texts(docs).mapInArrow(pack, "documents binary, n_words bigint")
     table = stage(blocks.withColumn("block", F.monotonically_increasing_id()))
-    return Blocks(table.select("block", "documents"), table.agg(F.sum("n_words")).first()[0] or 0)
+    return Blocks(table, table.agg(F.sum("n_words")).first()[0] or 0)
 
 
 def open_block(rows: pa.Table | pa.RecordBatch, row: int = 0) -> pa.RecordBatch:

@@ -2,13 +2,15 @@
 
 1. Shingles are counted over the corpus. Two similar sets must share one of their rarest shingles, their
    *prefix* (Chaudhuri et al., 2006). A document whose prefix occurs nowhere else is done at this point.
-2. Documents with equal sets become one *variant*.
+2. Documents of equal size that differ only in shingles that no other document has are equally similar to
+   everything. They become one *variant*, so copies and pages of one template cost as much as one document.
 3. The first variant that has a shingle in its prefix is that shingle's *leader*. A variant joins the
    group of each of its leaders, which are few, and a pair is compared in its first common group only.
 4. A group is cut into bands of set size, since only sets in the same or the next band can be similar.
    A large band is cut into slices of bounded size. A *tile* is a pair of slices, and the unit of work.
 5. In a tile, the bits in which two hashed bitmaps differ bound the overlap from above (Sandes et al.,
-   2020). Only the pairs that pass have their sorted arrays intersected.
+   2020). Only the pairs that pass have their sorted arrays intersected. Both steps work on what a set has
+   or lacks beside the tile's majority, which is little in a group of near copies.
 
 No pairs are emitted. A tile returns one row per member: its number of links and the smallest id it reaches.
 """
@@ -35,9 +37,13 @@ from wagemill.storage.scratch import Workspace, stage
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75
 
-# A slice holds about this many shingles. Every set counts as at least `_SMALLEST_SET`, which bounds a tile's pairs.
-SLICE_SHINGLES = 400_000
-_SMALLEST_SET = 1_000
+# A slice holds at most about this many shingles. A set counts as at least `_SMALLEST_SET`, which bounds a tile's pairs.
+SLICE_SHINGLES = 800_000
+_SMALLEST_SET = 400
+
+# A band that would fit into fewer is still cut into up to this many slices, so that many tasks share its work.
+_BALANCING_SLICES, _SMALLEST_SLICE = 24, 100
+
 _BITS_PER_SHINGLE = 8
 
 _SETS = "doc_id bigint, n_shingles bigint, digest binary, prefix array<bigint>, shared binary"
@@ -73,13 +79,13 @@ def _sets_in_block(width: int, percent: int, _: int, documents: pa.RecordBatch,
             rows.append((doc_id, size, None, None, None))
         else:
             prefix = shared[np.argsort(frequencies[repeated][first], kind="stable")[: spare + 1]]
-            rows.append((doc_id, size, xxhash.xxh3_128_digest(np.unique(keys[start:end])), prefix, shared.tobytes()))
+            rows.append((doc_id, size, xxhash.xxh3_128_digest(shared, seed=int(size)), prefix, shared.tobytes()))
     types = (pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.binary())
     return pa.table(list(map(pa.array, zip(*rows), types)), [field.split()[0] for field in _SETS.split(", ")])
 
 
 def _variants(sets: DataFrame) -> DataFrame:
-    """One numbered row per distinct set that can have a partner, with its smallest id and its number of `copies`."""
+    """One numbered row per variant that can have a partner, with its smallest id and its number of `copies`."""
     alike = (F.first(name).alias(name) for name in ("n_shingles", "prefix", "shared"))
     grouped = sets.where("digest IS NOT NULL").groupBy("digest")
     variants = grouped.agg(F.expr("min(doc_id) AS first_id"), F.expr("count(*) AS copies"), *alike)
@@ -107,8 +113,9 @@ def _tiled(members: DataFrame, percent: int, slice_shingles: int) -> DataFrame:
         .selectExpr("*", "explode(array(home, home - 1)) AS band")
         .selectExpr("variant", "weight", "leader", "band", "band = home AS at_home")
     )
+    for_balance = f"least(ceil(count(*) / {_SMALLEST_SLICE}), {_BALANCING_SLICES})"
     bands = seats.groupBy("leader", "band").agg(
-        F.expr(f"least(count(*), ceil(sum(weight) / {slice_shingles})) AS slices"),
+        F.expr(f"least(count(*), greatest(ceil(sum(weight) / {slice_shingles}), {for_balance})) AS slices"),
         F.expr("count(*) > 1 AND bool_or(at_home) AS has_pairs"),
     )
     sliced = lookup_join(seats, bands.where("has_pairs"), ["leader", "band"]).selectExpr(
@@ -127,31 +134,59 @@ def _bit_rows(offsets: np.ndarray, bits: np.ndarray, width: int) -> np.ndarray:
 
 
 def _earlier_groups(tile: pa.Table) -> np.ndarray:
-    """For each member, the groups before this one that it is in, as bits."""
+    """For each member, the groups before this one in which it meets another member, as bits."""
     lists = tile["leaders"].combine_chunks()
-    leaders = lists.flatten().to_numpy()
-    earlier = leaders < tile["leader"][0].as_py()
-    distinct, numbers = np.unique(leaders[earlier], return_inverse=True)
-    return _bit_rows(offsets_of(earlier)[offsets_of(lists.value_lengths().to_numpy())], numbers, len(distinct) + 1)
-
-
-def _overlaps(own: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
-    """The size of a sorted array's intersection with each of the others."""
-    theirs = np.concatenate(others)
+    leaders, numbers, members = np.unique(lists.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    matters = (leaders < tile["leader"][0].as_py()) & (members > 1)
+    offsets = offsets_of(matters[numbers])[offsets_of(lists.value_lengths().to_numpy())]
+    return _bit_rows(offsets, np.cumsum(matters)[numbers[matters[numbers]]], matters.sum() + 1)
+
+
+def _departures(shingles: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each set as the sorted shingles in which it departs from the majority. Two sets differ exactly where these do."""
+    n_sets = len(offsets) - 1
+    distinct, numbers, holders = np.unique(shingles, return_inverse=True, return_counts=True)
+    is_usual, owner = 2 * holders > n_sets, owners(offsets)
+    usual, held = np.flatnonzero(is_usual), is_usual[numbers]
+    lacks = np.ones((n_sets, len(usual)), bool)
+    lacks[owner[held], (np.cumsum(is_usual) - 1)[numbers[held]]] = False
+    lacking, which = np.nonzero(lacks)
+    keys = np.concatenate([lacking * len(distinct) + usual[which], owner[~held] * len(distinct) + numbers[~held]])
+    keys.sort()
+    return distinct[keys % len(distinct)], np.searchsorted(keys, np.arange(n_sets + 1) * len(distinct))
+
+
+def _intersections(values: np.ndarray, offsets: np.ndarray, one: int, others: np.ndarray) -> np.ndarray:
+    """How many values the sorted run `one` has in common with each of the `others`."""
+    own, lengths = values[offsets[one] : offsets[one + 1]], offsets[others + 1] - offsets[others]
+    if not len(own):
+        return np.zeros(len(others), np.int64)
+    theirs = values[ranges(offsets[others], lengths)]
     common = own.take(np.searchsorted(own, theirs), mode="clip") == theirs
-    return np.add.reduceat(common, offsets_of([len(other) for other in others])[:-1], dtype=np.int64)
+    return np.diff(offsets_of(common)[offsets_of(lengths)])
 
 
 def _link_tile(tile: pa.Table, percent: int) -> pa.Table:
     """For the members with links in this tile: how many documents they link to, and the smallest id they reach."""
     sizes, copies, at_home, slices = (tile[name].to_numpy() for name in ("n_shingles", "copies", "at_home", "slice"))
-    shingles, offsets = unpacked(tile["shared"], "<i8")
-    sets, lengths = np.split(shingles, offsets[1:-1]), np.diff(offsets)
-    width = _BITS_PER_SHINGLE * int(lengths.max())
-    bitmaps, met_before = _bit_rows(offsets, shingles % width, width), _earlier_groups(tile)
-
-    def similar(one: int, others: np.ndarray, overlaps: np.ndarray) -> np.ndarray:
-        return others[100 * overlaps >= percent * (sizes[one] + sizes[others] - overlaps)]
+    shared, shared_offsets = unpacked(tile["shared"], "<i8")
+    departures, offsets = _departures(shared, shared_offsets)
+    n_private, n_departures = sizes - np.diff(shared_offsets), np.diff(offsets)
+    width = _BITS_PER_SHINGLE * int(n_departures.max()) + 1
+    bitmaps, met_before = _bit_rows(offsets, departures % width, width), _earlier_groups(tile)
+
+    def is_similar(one: int, others: np.ndarray, differing: np.ndarray) -> np.ndarray:
+        """Whether sets are similar that differ in their private shingles and in so many shared ones."""
+        together, apart = sizes[one] + sizes[others], n_private[one] + n_private[others] + differing
+        return 100 * (together - apart) >= percent * (together + apart)
+
+    def partners(one: int, others: np.ndarray) -> np.ndarray:
+        at_least = np.bitwise_count(bitmaps[one] ^ bitmaps[others]).sum(axis=1, dtype=np.int64)
+        others = others[is_similar(one, others, at_least)]
+        differing = n_departures[one] + n_departures[others]
+        if (in_doubt := ~is_similar(one, others, differing)).any():
+            differing[in_doubt] -= 2 * _intersections(departures, offsets, one, others[in_doubt])
+        return others[is_similar(one, others, differing)]
 
     low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
     opposite = np.flatnonzero(slices == high)
@@ -159,14 +194,12 @@ def _link_tile(tile: pa.Table, percent: int) -> pa.Table:
     for one in np.flatnonzero(slices == low):
         others = opposite[opposite > one] if low == high else opposite
         others = others[(at_home[one] | at_home[others]) & ~(met_before[one] & met_before[others]).any(axis=1)]
-        differing = np.bitwise_count(bitmaps[one] ^ bitmaps[others]).sum(axis=1, dtype=np.int64)
-        others = similar(one, others, (lengths[one] + lengths[others] - differing) // 2)
-        if len(others):
-            others = similar(one, others, _overlaps(sets[one], [sets[other] for other in others]))
+        if len(others) and len(others := partners(one, others)):
             links[one] += copies[others].sum()
             links[others] += copies[one]
             joined = np.append(roots[others], roots[one])
-            roots[np.isin(roots, joined[joined > joined.min()])] = joined.min()
+            if joined.min() < joined.max():
+                roots[np.isin(roots, joined)] = joined.min()
     found = pa.table({"variant": tile["variant"], "first_id": tile["first_id"], "root": roots, "links": links})
     return found.filter(links > 0)
 
@@ -184,9 +217,9 @@ def similarity_classes(
     is a single shingle. Shingles are told apart by 64-bit hashes. Returns one row per input row: `doc_id`,
     `n_shingles`, `component_id`, the smallest id that links lead to, and `n_links`, the other rows it links to.
 
-    A null or blank text links to nothing. Nor does a row without an id, whose component is null. Rows with
-    the same id are compared one by one and lie in one component. Other columns are ignored, and an empty
-    table gives no rows.
+    A null or blank text links to nothing. Nor does a row without an id, whose component is null. Rows with the
+    same id are compared one by one and lie in one component. Long texts are read whole, other columns are
+    ignored, and an empty table gives no rows.
     """
     if not 0 < min_percent <= 100:
         raise ValueError("min_percent must be from 1 to 100.")
@@ -194,6 +227,7 @@ def similarity_classes(
         blocks = counting.store_blocks(docs, workspace.stage, block_bytes)
         counts = workspace.stage(counting.repeat_counts(blocks, lambda texts: _shingles(texts, width)[0]))
         sets = workspace.stage(counting.per_block(blocks, counts, partial(_sets_in_block, width, min_percent), _SETS))
+        workspace.release(blocks.table, counts)
         variants = workspace.stage(_variants(sets))
         members = workspace.stage(_members(variants))
 
@@ -202,13 +236,16 @@ def similarity_classes(
         schema = "variant bigint, first_id bigint, root bigint, links bigint"
         found = workspace.stage(tiles.applyInArrow(lambda tile: _link_tile(tile, min_percent), schema))
 
-        among_copies = variants.selectExpr("variant", "digest", "first_id AS root", "copies - 1 AS links")
+        overlap = F.octet_length("shared").cast("bigint") / 8
+        own_links = F.when(100 * overlap >= min_percent * (2 * F.col("n_shingles") - overlap), F.col("copies") - 1)
+        among_copies = variants.select("variant", "digest", F.col("first_id").alias("root"), own_links.alias("links"))
         totals = among_copies.unionByName(found, allowMissingColumns=True).groupBy("variant")
         totals = totals.agg(*map(F.expr, ("max(digest) AS digest", "min(root) AS root", "sum(links) AS n_links")))
         sized = sets.select("doc_id", "n_shingles", "digest")
         linked = workspace.stage(lookup_join(sized.where("digest IS NOT NULL"), totals, ["digest"], "left"))
 
-        edges = linked.select("doc_id", "root").union(found.select("first_id", "root")).toDF("src", "dst")
+        to_roots = linked.where("n_links > 0").select("doc_id", "root")
+        edges = to_roots.union(found.select("first_id", "root")).toDF("src", "dst")
         rows = linked.unionByName(sized.where("digest IS NULL"), allowMissingColumns=True)
         classes = lookup_join(rows, connected_components(edges).toDF("doc_id", "component"), ["doc_id"], "left")
         return stage(
