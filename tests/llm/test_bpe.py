@@ -31,7 +31,7 @@ def backtracking():
 
 @pytest.fixture(scope="module")
 def caches(backtracking):
-    return WordCache(lambda words: map(backtracking.encode, words)), library_encoder(read_tokenizer())
+    return WordCache(backtracking.encode_packed), library_encoder(read_tokenizer())
 
 
 @pytest.fixture(scope="module")

@@ -9,6 +9,7 @@ with its predecessor, and steps back if none is. It gives up each place at most
 import json
 import math
 import re
+from array import array
 from collections.abc import Iterator
 from os import PathLike
 
@@ -116,6 +117,10 @@ class BacktrackingEncoder:
                     ids += self._encode_piece(piece)
         return ids
 
+    def encode_packed(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each text as bytes."""
+        return (array("I", self.encode(text)).tobytes() for text in texts.to_numpy(zero_copy_only=False))
+
 
 class OffsetDecoder:
     """Holds the bytes of all tokens end to end with a table of their offsets, and decodes by one gather."""
@@ -137,9 +142,9 @@ class OffsetDecoder:
 def encode(docs: DataFrame, tokenizer: str | PathLike | None = None, round_trip: bool = False) -> DataFrame:
     """The `doc_id`, `n_tokens` and `ids` of every row, the ids as little-endian unsigned 32-bit integers.
 
-    `tokenizer` is a path for `read_tokenizer`. With `round_trip`, the same task also decodes the ids into
-    the column `decoded`. Every row is treated alone, whatever its id, and nothing is shuffled. A null text is
-    empty. Other columns are ignored, and an empty table gives no rows.
+    `tokenizer` is a path for `read_tokenizer`. With `round_trip`, the same task also decodes the ids into the
+    column `decoded`. Every row is treated alone, whatever its id, and nothing is shuffled. A null text is empty.
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     definition = read_tokenizer(tokenizer)
 
@@ -148,7 +153,7 @@ def encode(docs: DataFrame, tokenizer: str | PathLike | None = None, round_trip:
         for rows in slices(batches):
             if encoder is None:
                 encoder, decoder = BacktrackingEncoder(definition), OffsetDecoder(definition)
-                cache = WordCache(lambda words: map(encoder.encode, words))
+                cache = WordCache(encoder.encode_packed)
             ids, offsets = cache.encode(rows["text"])
             columns = {"doc_id": rows["doc_id"], "n_tokens": np.diff(offsets), "ids": packed(ids, offsets)}
             yield pa.record_batch(columns | ({"decoded": decoder.decode(ids, offsets)} if round_trip else {}))

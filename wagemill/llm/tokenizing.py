@@ -3,15 +3,17 @@
 import json
 import os
 import re
-from array import array
 from collections.abc import Callable, Iterable
+from functools import partial
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from wagemill.llm.arrays import packed, raw_bytes, unpacked
+from wagemill.llm.arrays import offsets_of, packed, raw_bytes, unpacked
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
@@ -19,6 +21,7 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_TYPE = "<u4"
 
 _CACHED_WORDS = 500_000
+_WORDS_PER_TEXT = _TEXTS_PER_CALL = 64
 
 
 def read_tokenizer(path: str | os.PathLike | None = None) -> str:
@@ -35,16 +38,16 @@ def read_tokenizer(path: str | os.PathLike | None = None) -> str:
     extras += map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"))
     for token in settings["added_tokens"]:
         extras += [token["single_word"], token["lstrip"], token["rstrip"], re.search(r"[ \n,.]", token["content"])]
-    if model["type"] != "BPE" or not is_byte_level or any(extras):
+    if model["type"] != "BPE" or not is_byte_level or any(extras) or set(ByteLevel.alphabet()) - set(model["vocab"]):
         raise ValueError(f"{path} is not a plain byte-level BPE tokenizer.")
     return definition
 
 
-def _word_edges(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Places in UTF-8 texts that no token crosses, and across which the splitting pattern does not look.
+def _is_word_edge(data: np.ndarray) -> np.ndarray:
+    """For each place in UTF-8 text, whether it is sure that encoding the two sides apart changes no id.
 
-    They are the ends of texts, a space or line break after a printable ASCII character or a two-byte
-    character from À up, and a comma or full stop after an ASCII letter.
+    That holds before a space or line break that follows a printable ASCII character or a two-byte
+    character from À up, and before a comma or full stop that follows an ASCII letter.
     """
     before, after = data[:-1], data[1:]
     visible = (before > 0x20) & (before < 0x7F)
@@ -53,29 +56,30 @@ def _word_edges(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     edges = np.zeros(len(data) + 1, bool)
     edges[1:-1] = visible & ((after == ord(" ")) | (after == ord("\n")))
     edges[1:-1] |= letter & ((after == ord(",")) | (after == ord(".")))
-    edges[offsets] = True
-    return np.flatnonzero(edges)
+    return edges
 
 
 class WordCache:
-    """Encodes batches of texts, and asks `encode_words` only about words that it has not met recently."""
+    """Encodes batches of texts, and asks `encode_words` only for the packed ids of words not met recently."""
 
-    def __init__(self, encode_words: Callable[[list[str]], Iterable[list[int]]]):
+    def __init__(self, encode_words: Callable[[pa.Array], Iterable[bytes]]):
         self._encode_words = encode_words
         self._known: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts, and the offsets of each text in them."""
         data, offsets = raw_bytes(texts)
-        edges = _word_edges(data, offsets)
+        is_edge = _is_word_edge(data)
+        is_edge[offsets] = True
+        edges = np.flatnonzero(is_edge)
         words = packed(data, edges).view(pa.string()).dictionary_encode()
         distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self._known) > _CACHED_WORDS:
             self._known.clear()
         encoded = list(map(self._known.get, distinct))
         new = [number for number, ids in enumerate(encoded) if ids is None]
-        for number, ids in zip(new, self._encode_words([distinct[number] for number in new]), strict=True):
-            encoded[number] = self._known[distinct[number]] = array("I", ids).tobytes()
+        for number, ids in zip(new, self._encode_words(words.dictionary.take(np.array(new, int))), strict=True):
+            encoded[number] = self._known[distinct[number]] = ids
         ids, word_offsets = unpacked(pa.array(encoded, pa.large_binary()).take(words.indices), ID_TYPE)
         return ids, word_offsets[np.searchsorted(edges, offsets)]
 
@@ -87,10 +91,19 @@ def library_encoder(definition: str) -> WordCache:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-
-    def encode_words(words: list[str]) -> Iterable[list[int]]:
-        for start in range(0, len(words), 1000):
-            for encoding in tokenizer.encode_batch_fast(words[start : start + 1000], add_special_tokens=False):
-                yield encoding.ids
+    spellings = tokenizer.get_vocab(with_added_tokens=False)
+    added = {id_: len(token.content.encode()) for id_, token in tokenizer.get_added_tokens_decoder().items()}
+    token_bytes = np.zeros(max([*spellings.values(), *added]) + 1, int)
+    token_bytes[[*spellings.values(), *added]] = [*map(len, spellings), *added.values()]
+
+    def encode_words(words: pa.Array) -> Iterable[bytes]:
+        """A text costs the library more than a word, so words are strung together and their ids cut apart by length."""
+        data, offsets = raw_bytes(words)
+        apart = ~_is_word_edge(data)[offsets]
+        apart[::_WORDS_PER_TEXT] = True
+        texts = packed(data, offsets[apart]).view(pa.string()).to_pylist()
+        calls = map(partial(tokenizer.encode_batch_fast, add_special_tokens=False), batched(texts, _TEXTS_PER_CALL))
+        ids = np.array([id_ for encodings in calls for encoding in encodings for id_ in encoding.ids], ID_TYPE)
+        return packed(ids, np.searchsorted(offsets_of(token_bytes[ids]), offsets)).to_numpy(zero_copy_only=False)
 
     return WordCache(encode_words)
