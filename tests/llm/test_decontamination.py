@@ -24,10 +24,10 @@ def test_search_returns_every_pair_above_the_threshold(threshold):
     random = np.random.default_rng(1)
     weights = random.random((50, 60)) * (random.random((50, 60)) < np.linspace(0.9, 0.02, 60))
     terms = pa.array([list(map(str, np.flatnonzero(row))) for row in weights])
-    index = InvertedIndex(terms, pa.array([row[row > 0] for row in weights]))
+    index = InvertedIndex(terms, pa.array([row[row > 0] for row in weights]), threshold)
     holds = random.random((80, len(index.vocabulary))) < 0.3
     scores = holds @ weights[:, list(map(int, index.vocabulary.to_pylist()))].T
-    found = {(passage, item): score for passage, item, score in index.search(*np.nonzero(holds), threshold)}
+    found = {(passage, item): score for passage, item, score in index.search(*np.nonzero(holds))}
     assert found and found == pytest.approx({pair: scores[pair] for pair in zip(*np.nonzero(scores >= threshold))})
 
 

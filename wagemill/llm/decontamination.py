@@ -110,50 +110,49 @@ def _index_parts(items: DataFrame, part_bytes: int, workspace: Workspace) -> Ite
 class _Segment:
     """Items of similar length, with their index and the stride at which a passage holds any of them whole."""
 
-    def __init__(self, items: pa.Table, stride: int):
+    def __init__(self, items: pa.Table, stride: int, limits: Thresholds):
         terms, weights, words = (items[name].combine_chunks() for name in ("terms", "weights", "words"))
-        self._index, self._stride = InvertedIndex(terms, weights), stride
+        self._index = InvertedIndex(terms, weights, limits.bm25_share - 1e-9)
+        self._stride, self._limits = stride, limits
         self._item_ids, self._asked = items["item_id"].to_pylist(), items["asked"].to_numpy()
         self._words = pc.index_in(words.flatten(), self._index.vocabulary).to_numpy()
         self._offsets = offsets_of(words.value_lengths().to_numpy())
 
-    def _covered(self, item: int, passage: list[int], run_words: int) -> np.ndarray:
+    def _covered(self, item: int, passage: list[int]) -> np.ndarray:
         """Which of an item's words lie in a run that the passage has too."""
         words = self._words[self._offsets[item] : self._offsets[item + 1]].tolist()
-        width = min(run_words, len(words))
+        width = min(self._limits.run_words, len(words))
         present, covered = set(zip(*(passage[step:] for step in range(width)))), np.zeros(len(words), bool)
         for start, run in enumerate(zip(*(words[step:] for step in range(width)))):
             if run in present:
                 covered[start : start + width] = True
         return covered
 
-    def leaks(self, terms: Words, limits: Thresholds) -> Iterator[tuple]:
+    def leaks(self, terms: Words) -> Iterator[tuple]:
         """For each verified pair of passage and item: the text's number, and a leak's columns from `item_id` on."""
         numbers = term_numbers(terms, self._index.vocabulary)
         texts, starts, lengths = overlapping_passages(terms.offsets, self._stride)
         passages, held = np.repeat(np.arange(len(texts)), lengths), numbers[ranges(starts, lengths)]
-        for passage, item, score in self._index.search(passages[held >= 0], held[held >= 0], limits.bm25_share - 1e-9):
+        for passage, item, score in self._index.search(passages[held >= 0], held[held >= 0]):
             text, start = texts[passage], starts[passage]
-            covered = self._covered(item, numbers[start : start + lengths[passage]].tolist(), limits.run_words)
-            if covered.sum() >= max(limits.overlap * len(covered), min(limits.fewest_words, len(covered))):
+            covered = self._covered(item, numbers[start : start + lengths[passage]].tolist())
+            if covered.sum() >= max(self._limits.overlap * len(covered), min(self._limits.fewest_words, len(covered))):
                 parts = (part.mean() if len(part) else None for part in np.split(covered, [self._asked[item]]))
                 yield text, self._item_ids[item], start - terms.offsets[text], score, covered.mean(), *parts
 
 
-def _segments(items: pa.Table) -> list[_Segment]:
+def _segments(items: pa.Table, limits: Thresholds) -> list[_Segment]:
     """Sorted by length, the items of a block have similar weights, which keeps its bounds tight."""
     lengths = pc.list_value_length(items["words"]).to_numpy()
     order = np.argsort(lengths, kind="stable")
     strides = 2 ** np.ceil(np.log2(np.maximum(lengths[order], _SHORTEST_STRIDE))).astype(np.int64)
-    return [_Segment(items.take(order[a:b]), int(strides[a])) for a, b in pairwise(run_offsets(strides))]
+    return [_Segment(items.take(order[a:b]), int(strides[a]), limits) for a, b in pairwise(run_offsets(strides))]
 
 
-def _search(
-    segments: list[_Segment], limits: Thresholds, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _search(segments: list[_Segment], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in slices(batches):
         terms, keys = split_terms(rows["text"]), list(zip(rows["doc_id"].to_pylist(), rows["text_hash"].to_pylist()))
-        if found := [(*keys[text], *leak) for segment in segments for text, *leak in segment.leaks(terms, limits)]:
+        if found := [(*keys[text], *leak) for segment in segments for text, *leak in segment.leaks(terms)]:
             yield pa.record_batch(list(map(list, zip(*found))), _LEAKS)
 
 
@@ -173,7 +172,7 @@ def find_leaks(
     texts, schema = ids_and_texts(docs, f"{TEXT_HASH} AS text_hash"), from_arrow_schema(_LEAKS)
     with Workspace() as workspace:
         parts = _index_parts(workspace.stage(_items(benchmark)), part_bytes, workspace)
-        return union_all(stage(texts.mapInArrow(partial(_search, _segments(part), limits), schema)) for part in parts)
+        return union_all(stage(texts.mapInArrow(partial(_search, _segments(part, limits)), schema)) for part in parts)
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, limits: Thresholds = Thresholds()) -> DataFrame:

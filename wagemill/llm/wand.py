@@ -1,8 +1,10 @@
 """An inverted index of test items that answers many passages at once by block-max WAND (Ding and Suel, 2011).
 
 Posting lists are cut at the same item numbers, so a block is a few items (Dimopoulos et al., 2013). Adding up
-the block maxima of a passage's terms bounds the score of every item in a block. That step runs for all
-passages together and rules out nearly all blocks. WAND's cursors then walk the blocks that are left.
+the block maxima of a passage's terms bounds the score of every item in a block. An item's most frequent terms
+weigh too little to reach the threshold by themselves, so their long lists are never read through: the other
+terms propose blocks, and all lists are probed there. These two steps run for all passages together and rule out
+nearly all blocks. WAND's cursors then walk the blocks that are left.
 """
 
 import math
@@ -17,42 +19,58 @@ from wagemill.llm.arrays import offsets_of, owners, ranges, run_offsets
 
 BLOCK_ITEMS = 4
 
-# So many pairs of passage and block are bounded at a time.
-_BOUNDS_AT_ONCE = 1 << 16
+# An item's most frequent terms propose no block as long as they add up to at most this share of the threshold.
+_MINOR_SHARE = 0.6
+
+# Passages are taken in groups of about so many pairs of passage and block, and so many proposals.
+_BOUNDS_AT_ONCE = 1 << 18
+
+
+def _is_minor(items: np.ndarray, frequencies: np.ndarray, weights: np.ndarray, allowance: float) -> np.ndarray:
+    """For postings in item order, whether they are among their item's most frequent ones within the allowance."""
+    order = np.lexsort((-frequencies, items))
+    running, offsets = np.append(0, np.cumsum(weights[order])), run_offsets(items)
+    is_minor = np.empty(len(items), bool)
+    is_minor[order] = running[1:] - np.repeat(running[offsets[:-1]], np.diff(offsets)) < allowance - 1e-9
+    return is_minor
 
 
 class InvertedIndex:
     """The postings of items, numbered from 0, of which each has a list of `terms` and a list of their `weights`."""
 
-    def __init__(self, terms: pa.ListArray, weights: pa.ListArray):
+    def __init__(self, terms: pa.ListArray, weights: pa.ListArray, threshold: float):
         encoded = terms.flatten().dictionary_encode()
-        self.vocabulary: pa.Array = encoded.dictionary
-        numbers = encoded.indices.to_numpy().astype(np.int64)
-        order = np.argsort(numbers, kind="stable")
-        self._items = pc.list_parent_indices(terms).to_numpy()[order]
-        self._weights = weights.flatten().to_numpy()[order]
+        self.vocabulary, self._threshold = encoded.dictionary, threshold
+        numbers, items = encoded.indices.to_numpy().astype(np.int64), pc.list_parent_indices(terms).to_numpy()
+        values, order = weights.flatten().to_numpy(), np.argsort(numbers, kind="stable")
+        self._items, self._weights = items[order], values[order]
 
         # An entry is the part of one term's posting list that lies in one block.
         self._n_blocks = math.ceil(len(terms) / BLOCK_ITEMS)
-        self._entry_postings = run_offsets(numbers[order] * self._n_blocks + self._items // BLOCK_ITEMS)
+        keys = numbers[order] * self._n_blocks + self._items // BLOCK_ITEMS
+        self._entry_postings = run_offsets(keys)
         firsts = self._entry_postings[:-1]
-        self._entry_block = self._items[firsts] // BLOCK_ITEMS
-        self._entry_max = np.maximum.reduceat(self._weights, firsts)
-        self._term_entries = run_offsets(numbers[order][firsts])
+        self._entry_keys, self._entry_max = keys[firsts], np.maximum.reduceat(self._weights, firsts)
 
-    def _walk(self, entries: np.ndarray, threshold: float) -> Iterator[tuple[int, float]]:
+        is_minor = _is_minor(items, np.bincount(numbers)[numbers], values, _MINOR_SHARE * threshold)
+        major_max = np.maximum.reduceat(np.where(is_minor[order], 0, self._weights), firsts)
+        major_terms, self._major_block = np.divmod(self._entry_keys[major_max > 0], self._n_blocks)
+        self._major_max = major_max[major_max > 0]
+        self._major_offsets = np.searchsorted(major_terms, np.arange(len(self.vocabulary) + 1))
+
+    def _walk(self, entries: np.ndarray) -> Iterator[tuple[int, float]]:
         """WAND within one block: the items that reach the threshold, and their scores."""
         places, ends = self._entry_postings[entries], self._entry_postings[entries + 1]
         columns = (self._items[places], places, ends, self._entry_max[entries])
         cursors = sorted(zip(*(column.tolist() for column in columns)))
         while True:
             bounds = accumulate(cursor[3] for cursor in cursors)
-            pivot = next((cursor[0] for cursor, bound in zip(cursors, bounds) if bound >= threshold), None)
+            pivot = next((cursor[0] for cursor, bound in zip(cursors, bounds) if bound >= self._threshold), None)
             if pivot is None:
                 return
             if cursors[0][0] == pivot:
                 score = self._weights[[place for item, place, _, _ in cursors if item == pivot]].sum()
-                if score >= threshold:
+                if score >= self._threshold:
                     yield pivot, float(score)
                 pivot += 1
             moved = []
@@ -63,25 +81,33 @@ class InvertedIndex:
                     moved.append((item, place, end, bound))
             cursors = sorted(moved)
 
-    def search(self, passages: np.ndarray, terms: np.ndarray, threshold: float) -> Iterator[tuple[int, int, float]]:
-        """Every passage, item and score from `threshold` up, given which passage holds which term of the vocabulary.
+    def _proposed(self, passages: np.ndarray, terms: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The passages and blocks in which the major terms reach what the minor ones could not make up."""
+        entries = ranges(self._major_offsets[terms], counts)
+        cells = np.repeat((passages - passages[0]) * self._n_blocks, counts) + self._major_block[entries]
+        enough = np.bincount(cells, self._major_max[entries]) >= (1 - _MINOR_SHARE) * self._threshold
+        return np.divmod(np.flatnonzero(enough) + passages[0] * self._n_blocks, self._n_blocks)
+
+    def search(self, passages: np.ndarray, terms: np.ndarray) -> Iterator[tuple[int, int, float]]:
+        """Every passage, item and score from the threshold up, given which passage holds which term of the vocabulary.
 
         A term counts once in a passage. Nothing is cut off: the bounds only skip items that cannot reach the threshold.
         """
         pairs = np.sort(passages * len(self.vocabulary) + terms)
         passages, terms = np.divmod(pairs[run_offsets(pairs)[:-1]], len(self.vocabulary))
-        for start, end in pairwise(run_offsets(passages // max(1, _BOUNDS_AT_ONCE // self._n_blocks))):
-            firsts = self._term_entries[terms[start:end]]
-            counts = self._term_entries[terms[start:end] + 1] - firsts
-            entries = ranges(firsts, counts)
-            cells = np.repeat((passages[start:end] - passages[start]) * self._n_blocks, counts)
-            cells += self._entry_block[entries]
-            live = np.flatnonzero((np.bincount(cells, self._entry_max[entries]) >= threshold)[cells])
-            live = live[np.argsort(cells[live])]
-            for first, last in pairwise(run_offsets(cells[live])):
-                passage = int(passages[start] + cells[live[first]] // self._n_blocks)
-                for item, score in self._walk(entries[live[first:last]], threshold):
-                    yield passage, item, score
+        n_terms, counts = np.bincount(passages), np.diff(self._major_offsets)[terms]
+        offsets, costs = offsets_of(n_terms), np.bincount(passages, counts).astype(np.int64) + self._n_blocks
+        for start, end in pairwise(run_offsets((np.cumsum(costs) // _BOUNDS_AT_ONCE)[passages])):
+            askers, blocks = self._proposed(passages[start:end], terms[start:end], counts[start:end])
+            proposal = owners(offsets_of(n_terms[askers]))
+            keys = terms[ranges(offsets[askers], n_terms[askers])] * self._n_blocks + blocks[proposal]
+            entries = np.searchsorted(self._entry_keys, keys).clip(max=len(self._entry_keys) - 1)
+            present = self._entry_keys[entries] == keys
+            live = present & (np.bincount(proposal, self._entry_max[entries] * present) >= self._threshold)[proposal]
+            entries, proposal = entries[live], proposal[live]
+            for first, last in pairwise(run_offsets(proposal)):
+                for item, score in self._walk(entries[first:last]):
+                    yield int(askers[proposal[first]]), item, score
 
 
 def overlapping_passages(offsets: np.ndarray, stride: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
