@@ -1,5 +1,6 @@
 """Streams reach the batch answer over several runs, late rows, repeats and stops."""
 
+import os
 from random import Random
 
 import pytest
@@ -82,3 +83,30 @@ def test_archives_stream_from_a_landing_folder(spark, tmp_path, warehouse):
     for name in ("first.zip", "copy.zip"):
         (tmp_path / "wage_archives" / name).write_bytes(wage_archive(["OCC_CODE", "A_MEAN"], ["29-1141", " 5e4"]))
     assert bag(stream_wage_archives(spark, tmp_path, warehouse), "occ_code", "a_mean") == [("29-1141", 50_000)]
+
+
+def test_a_download_that_keeps_an_old_time_is_not_skipped(spark, tmp_path, warehouse):
+    (tmp_path / "wage_archives").mkdir()
+    recent, old = (tmp_path / "wage_archives" / name for name in ("recent.zip", "old.zip"))
+    recent.write_bytes(wage_archive(["OCC_CODE"], ["29-1141"]))
+    stream_wage_archives(spark, tmp_path, warehouse)
+    old.write_bytes(wage_archive(["OCC_CODE"], ["11-1011"]))
+    os.utime(old, (1e9, 1e9))
+    assert bag(stream_wage_archives(spark, tmp_path, warehouse), "occ_code") == [("11-1011",), ("29-1141",)]
+
+
+def test_empty_and_hidden_archives_are_streamed_once(spark, tmp_path, warehouse):
+    folder = tmp_path / "wage_archives"
+    folder.mkdir()
+    (folder / "empty.zip").touch()
+    (folder / "_hidden.zip").write_bytes(wage_archive(["OCC_CODE"], ["29-1141"]))
+    with stopped_before_writing("curated/wages"):
+        stream_wage_archives(spark, tmp_path, warehouse)
+    (folder / "_hidden.zip").rename(folder / "shown.zip")
+    (folder / ".later.zip").write_bytes(wage_archive(["OCC_CODE"], ["11-1011"]))
+
+    expected = [("11-1011",), ("29-1141",)]
+    assert bag(stream_wage_archives(spark, tmp_path, warehouse), "occ_code") == expected
+    assert bag(warehouse.table("raw", "wage_estimates").read(), "occ_code") == expected
+    ((name, reason),) = bag(warehouse.table("rejected", "wage_archives").read(), "file_name", "reason")
+    assert name.endswith("/empty.zip") and reason == "unreadable"

@@ -15,12 +15,13 @@ from collections.abc import Mapping, Sequence
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from wagemill.functions.quoting import quoted
 from wagemill.operators.cleaning import clean, select_columns
 from wagemill.operators.partitioning import ROW_GROUP_BYTES
 from wagemill.schemas import INPUT_SCHEMAS, MEASURES
-from wagemill.sources.landing import LANDED_FORMATS, read_landed, scan_landed
+from wagemill.sources.landing import LANDED_FORMATS, copy_passed_over, read_landed, scan_landed
 from wagemill.storage import files
 from wagemill.storage.scratch import new_folder
 from wagemill.storage.warehouse import Table, Warehouse
@@ -30,6 +31,9 @@ Source = str | PathLike | Warehouse | Mapping[str, DataFrame]
 # A micro-batch takes about this many row groups per core, which bounds the work lost to a restart.
 BATCH_ROW_GROUPS_PER_CORE = 4
 
+# Spark ignores a file that is a week older than the newest it has read, but downloads often keep their original time.
+_MAX_FILE_AGE = "36500d"
+
 
 def declared_columns(name: str) -> list[str]:
     """The columns that an input is declared to have."""
@@ -125,15 +129,27 @@ def input_relation(spark: SparkSession, source: Source, name: str, home: Warehou
     return f"parquet.{quoted(files.absolute(spark, path))}"
 
 
-def stream_input(spark: SparkSession, source: Source, name: str) -> DataFrame:
-    """An input as a stream of arriving files, with its declared schema and in batches of bounded size."""
+def _stream_reader(spark: SparkSession) -> DataStreamReader:
+    batch_bytes = spark.sparkContext.defaultParallelism * BATCH_ROW_GROUPS_PER_CORE * ROW_GROUP_BYTES
+    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge=_MAX_FILE_AGE)
+
+
+def stream_input(spark: SparkSession, source: Source, name: str, inbox: str | None = None) -> DataFrame:
+    """An input as a stream of arriving files of any age, with its declared schema and in batches of bounded size.
+
+    A landing folder needs an `inbox`: a path that lasts as long as the stream's checkpoint, through which its empty
+    and hidden files arrive.
+    """
     if isinstance(source, Mapping):
         return source[name]
-    batch_bytes = spark.sparkContext.defaultParallelism * BATCH_ROW_GROUPS_PER_CORE * ROW_GROUP_BYTES
-    reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes)
     if _parquet_path(spark, source, name):
         # Written as a pattern, the path may be a single file as well as a folder.
-        return reader.schema(INPUT_SCHEMAS[name]).parquet(f"{source}/{{{name}.parquet}}")
+        return _stream_reader(spark).schema(INPUT_SCHEMAS[name]).parquet(f"{source}/{{{name}.parquet}}")
     if folder := landing_folder(spark, source, name):
-        return scan_landed(reader, folder, LANDED_FORMATS[name]).toDF(*declared_columns(name))
+        if inbox is None:
+            raise ValueError(f"Streaming the landing folder {folder} needs an inbox.")
+        copy_passed_over(spark, folder, LANDED_FORMATS[name], inbox)
+        scanned = scan_landed(_stream_reader(spark), folder, LANDED_FORMATS[name])
+        copied = _stream_reader(spark).schema(scanned.schema).parquet(inbox)
+        return scanned.union(copied).toDF(*declared_columns(name))
     raise FileNotFoundError(f"There is no input {name} in {source}.")

@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from wagemill.storage.files import absolute, find
+from wagemill.storage.files import absolute, exists, find
 
 
 class LandedFormat(NamedTuple):
@@ -45,6 +45,8 @@ _LARGEST_CONTENT = 2**31 - 2**20
 
 _BYTE_ORDER_MARK_BYTES = 3
 
+_FILE_ID = "xxhash64(path, modificationTime) AS file_id"
+
 # Spark's readers take such names for bookkeeping or unfinished uploads, and never open them.
 _HIDDEN = re.compile(r"/\.|/_(?!(?:common_)?metadata)[^/=]*(?:/|$)")
 
@@ -56,7 +58,7 @@ def _search_options(landed: LandedFormat) -> dict:
 
 def _as_landed(found: DataFrame, landed: LandedFormat) -> DataFrame:
     return found.selectExpr(
-        "xxhash64(path, modificationTime) AS file_id",
+        _FILE_ID,
         "path AS file_name",
         "modificationTime AS landed_at",
         "make_valid_utf8(string(content)) AS content" if landed.is_text else "content",
@@ -98,6 +100,14 @@ def _whole_file(source: str | None) -> Iterator[tuple]:
         yield (stream.read(),)
 
 
+def _read_passed_over(spark: SparkSession, folder: str, landed: LandedFormat, known: DataFrame | None) -> DataFrame:
+    """The rows of `read_landed` that Spark's own reader does not give, unless their `file_id` is `known`."""
+    skipped = _passed_over(spark, folder, landed, range(1, _LARGEST_CONTENT + 1))
+    if known is not None:
+        skipped = skipped.selectExpr("*", _FILE_ID).join(known, "file_id", "left_anti")
+    return _as_landed(decode_files(skipped, "source", _whole_file, "content binary", records_per_batch=1), landed)
+
+
 def read_landed(spark: SparkSession, folder: str, landed: LandedFormat) -> DataFrame:
     """Every file below a folder as `file_id`, `file_name`, `landed_at` and `content`.
 
@@ -105,9 +115,19 @@ def read_landed(spark: SparkSession, folder: str, landed: LandedFormat) -> DataF
     for the files that Spark's reader skips. Those whose names start with a dot or an underscore are opened by
     the tasks. A file that is empty, over 2 GB or out of their reach has empty content, so the jobs reject it.
     """
-    skipped = _passed_over(spark, folder, landed, range(1, _LARGEST_CONTENT + 1))
-    opened = decode_files(skipped, "source", _whole_file, "content binary", records_per_batch=1)
-    return scan_landed(spark.read, folder, landed).unionByName(_as_landed(opened, landed))
+    return scan_landed(spark.read, folder, landed).unionByName(_read_passed_over(spark, folder, landed, None))
+
+
+def copy_passed_over(spark: SparkSession, folder: str, landed: LandedFormat, inbox: str) -> None:
+    """Add the files that `scan_landed` skips to the Parquet table `inbox`, each once, so that a stream can see them.
+
+    The table holds their bytes, so a replayed batch is the same even if a file has been renamed since.
+    """
+    schema = scan_landed(spark.readStream, folder, landed).schema
+    known = spark.read.schema(schema).parquet(inbox) if exists(spark, inbox) else None
+    new = _read_passed_over(spark, folder, landed, known)
+    if known is None or not new.isEmpty():
+        new.write.parquet(inbox, mode="append")
 
 
 def _join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,7 +164,7 @@ def read_landed_text(spark: SparkSession, folder: str, landed: LandedFormat) ->
         "make_valid_utf8(value) AS line",
     )
     skipped = _passed_over(spark, folder, landed, range(_BYTE_ORDER_MARK_BYTES + 1, 2**63))
-    skipped = skipped.selectExpr("xxhash64(path, modificationTime) AS file_id", "source")
+    skipped = skipped.selectExpr(_FILE_ID, "source")
     opened = decode_files(skipped, "source", _file_in_blocks, f"{place}, content string", records_per_batch=1)
     return lines.mapInArrow(_join_lines, f"file_id bigint, {place}, content string").unionByName(opened)
 

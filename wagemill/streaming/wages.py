@@ -39,10 +39,10 @@ def stream_wage_archives(spark: SparkSession, source: Source, warehouse: Warehou
     A warehouse is fed either by this job or by `load_raw_wages` and `curated_wages`. A download that
     repeats an earlier one byte for byte is loaded only once, however much later it comes:
     `audit.streamed_archives` holds the digest of every archive seen. Copies are found from the digests
-    alone, before any content is shuffled or opened.
+    alone, before any content is shuffled or opened. Empty and hidden files are loaded or rejected like any other.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    archives = stream_input(spark, source, "wage_archives")
+    archives = stream_input(spark, source, "wage_archives", inbox=f"{warehouse.root}/checkpoints/inbox/wage_archives")
     return drain(archives, warehouse.table("curated", "wages"), partial(_ingest_archives, warehouse))
 
 
