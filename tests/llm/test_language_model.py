@@ -2,12 +2,14 @@
 
 import math
 from collections import Counter
+from itertools import cycle
 
 import pytest
+from pyspark import SparkContext
 
 from tests.llm.support import documents, odd_rows, prose, words_of
 from tests.support.compare import as_dicts, assert_same_rows
-from wagemill.llm.language_model import score, score_held_out, train
+from wagemill.llm.language_model import read_model, score, score_held_out, train
 
 
 def count(texts, order):
@@ -51,3 +53,18 @@ def test_a_trained_model_scores_other_documents(spark):
     found = as_dicts(score(documents(spark, [(5, "a b z c")]), model))[0]
     assert (found["n_words"], found["n_unseen"], found["n_backoffs"]) == (4, 1, 2)
     assert 10 ** found["log10_score"] == pytest.approx(3 / 8 * 2 / 2 * (0.4 * 1 / 8) * (0.4 * 2 / 8))
+
+
+def test_a_stored_model_is_right_though_executors_came_and_went(spark, tmp_path, monkeypatch):
+    corpus, rows = ([(i, prose(first + i, 60, vocabulary=12)) for i in range(10)] for first in (0, 100))
+    cores = cycle((7, 2, 5))
+    monkeypatch.setattr(SparkContext, "defaultParallelism", property(lambda _: next(cores)))
+    train(documents(spark, corpus), path=str(tmp_path / "model"))
+    seen = count((text for _, text in corpus), 3)
+    expected = [scored(doc_id, text, seen.__getitem__, 3) for doc_id, text in rows]
+    assert_same_rows(score(documents(spark, rows), read_model(spark, str(tmp_path / "model"))), expected)
+
+
+def test_a_model_of_an_empty_corpus_has_seen_no_word(spark):
+    (found,) = as_dicts(score(documents(spark, [(1, "a b")]), train(documents(spark, []), order=1)))
+    assert (found["n_unseen"], found["log10_score"]) == (2, 0)

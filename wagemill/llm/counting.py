@@ -29,15 +29,14 @@ SHARD_KEYS = 1_000_000
 
 
 class Blocks(NamedTuple):
-    """A stored table with a `block` number and the compressed `documents` of each block, and its number of words."""
+    """A stored table with a `block` number and the compressed `documents` of each block, and its number of words.
+
+    The number of `shards` of its count tables is fixed once, as the number of cores changes when executors come or go.
+    """
 
     table: DataFrame
     n_words: int
-
-    @property
-    def shards(self) -> int:
-        """How many shards a count table of these documents needs."""
-        return max(math.ceil(self.n_words / SHARD_KEYS), self.table.sparkSession.sparkContext.defaultParallelism)
+    shards: int
 
 
 def store_blocks(docs: DataFrame, stage: Callable[[DataFrame], DataFrame], block_bytes: int = BLOCK_BYTES) -> Blocks:
@@ -54,7 +53,9 @@ def store_blocks(docs: DataFrame, stage: Callable[[DataFrame], DataFrame], block
 
     blocks = ids_and_texts(docs).mapInArrow(pack, "documents binary, n_words bigint")
     table = stage(blocks.withColumn("block", F.monotonically_increasing_id()))
-    return Blocks(table, table.agg(F.sum("n_words")).first()[0] or 0)
+    n_words = table.agg(F.sum("n_words")).first()[0] or 0
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    return Blocks(table, n_words, max(math.ceil(n_words / SHARD_KEYS), cores))
 
 
 def open_block(rows: pa.Table | pa.RecordBatch, row: int = 0) -> pa.RecordBatch:

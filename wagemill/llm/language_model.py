@@ -13,17 +13,20 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagemill.llm import counting
 from wagemill.llm.arrays import owners
 from wagemill.llm.words import Windows, split_words, windows, word_hashes, word_windows
 from wagemill.operators.joins import union_all
-from wagemill.storage.scratch import Workspace, stage
+from wagemill.storage.scratch import Workspace, new_folder, stage
 
 _SCORES = "doc_id bigint, n_words bigint, n_unseen bigint, n_backoffs bigint, log10_score double"
 
+# A shard is one row of many megabytes, and Parquet would buffer a hundred rows before it first looks at their size.
+_WIDE_ROWS = {"parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 1}
+
 
 class NgramModel(NamedTuple):
     """A count table for each length of n-gram from 1 up, their number of shards, and the words counted."""
@@ -37,12 +40,32 @@ def _ngrams(length: int) -> Callable[[pa.Array], np.ndarray]:
     return lambda texts: word_windows(pc.utf8_lower(texts), length).keys
 
 
-def train(corpus: DataFrame, order: int = 3, block_bytes: int = counting.BLOCK_BYTES) -> NgramModel:
-    """Count all n-grams of up to `order` words in a corpus, to score other documents by. Repeated rows all count."""
+def train(
+    corpus: DataFrame, order: int = 3, block_bytes: int = counting.BLOCK_BYTES, path: str | None = None
+) -> NgramModel:
+    """Count all n-grams of up to `order` words in a corpus, to score other documents by.
+
+    The model is written to the new folder `path`, from which `read_model` gives it to later applications, or else
+    to the scratch space. Its summary is written last, so a model without one is incomplete. Repeated rows all
+    count, a null text is empty, and an empty corpus gives a model that has seen no word.
+    """
+    spark = corpus.sparkSession
+    path = path or new_folder(spark, "model")
     with Workspace() as workspace:
         blocks = counting.store_blocks(corpus, workspace.stage, block_bytes)
-        tallies = (counting.tally(blocks, _ngrams(length), blocks.shards) for length in range(1, order + 1))
-        return NgramModel([stage(counting.count_table(rows)) for rows in tallies], blocks.shards, blocks.n_words)
+        for length in range(1, order + 1):
+            counts = counting.count_table(counting.tally(blocks, _ngrams(length), blocks.shards))
+            counts.write.options(**_WIDE_ROWS).parquet(f"{path}/counts_{length}")
+    summary = spark.sql(f"SELECT {order} AS max_length, {blocks.shards} AS shards, {blocks.n_words}L AS n_words")
+    summary.write.parquet(f"{path}/summary")
+    return read_model(spark, path)
+
+
+def read_model(spark: SparkSession, path: str) -> NgramModel:
+    """The model that `train` wrote to the path."""
+    order, shards, n_words = spark.read.parquet(f"{path}/summary").first()
+    tables = [spark.read.parquet(f"{path}/counts_{length}") for length in range(1, order + 1)]
+    return NgramModel(tables, shards, n_words)
 
 
 def _usable_counts(ngrams: Windows, joined: pa.Table, held_out: bool) -> np.ndarray:
