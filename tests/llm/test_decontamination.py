@@ -61,6 +61,17 @@ def test_question_and_answer_are_verified_apart(spark):
     assert figures == [(1, pytest.approx(share), 1, 0)]
 
 
+def test_the_leaked_parts_are_named_and_both_can_be_required(spark):
+    question, answer, unanswered = prose(801, 30), prose(802, 30), prose(803, 30)
+    items = spark.createDataFrame(
+        [(1, question, answer), (2, unanswered, None)], "item_id int, question string, answer string"
+    )
+    docs = documents(spark, list(enumerate([f"{question} {answer}", question, answer, unanswered, None])))
+    parts = [(0, "question,answer"), (1, "question"), (2, "answer"), (3, "question"), (4, None)]
+    assert bag(flag_contaminated(docs, items), "doc_id", "leaked") == parts
+    assert bag(drop_contaminated(docs, items, Thresholds(needs_both=True)), "doc_id") == [(1,), (2,), (4,)]
+
+
 def test_rows_that_share_an_id_are_dropped_by_their_own_text(spark, benchmark):
     docs = documents(spark, [(doc_id, text) for doc_id in (None, 1) for text in (ITEMS[1][1], "clean", None)])
     kept = drop_contaminated(docs, benchmark)

@@ -41,6 +41,7 @@ _QUESTION = literal(r"(?is)^(.*(?:\?|\banswer:))")
 _LEAKS = pa.schema(
     dict.fromkeys(("doc_id", "text_hash", "item_id", "start"), pa.int64())
     | dict.fromkeys(("bm25_share", "overlap", "question_overlap", "answer_overlap"), pa.float64())
+    | {"leaked": pa.string()}
 )
 
 
@@ -48,13 +49,15 @@ class Thresholds(NamedTuple):
     """When an item has leaked into a passage.
 
     It is retrieved with `bm25_share` of its own score. It is verified if `overlap` of its words, and at least
-    `fewest_words` or all that it has, lie in runs of `run_words` words that the passage has too.
+    `fewest_words` or all that it has, lie in runs of `run_words` words that the passage has too. Its question and
+    its answer are each verified by the same share of their own words. One of them is enough, unless `needs_both`.
     """
 
     bm25_share: float = 0.4
     overlap: float = 0.5
     run_words: int = 4
     fewest_words: int = 8
+    needs_both: bool = False
 
 
 def _split_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,6 +110,18 @@ def _index_parts(items: DataFrame, part_bytes: int, workspace: Workspace) -> Ite
         yield indexed.where(part(n_parts) == number).toArrow()
 
 
+def _verified(covered: np.ndarray, asked: int, limits: Thresholds) -> tuple | None:
+    """A leak's columns from `overlap` on, if enough of an item's words are covered."""
+    if covered.sum() < max(limits.overlap * len(covered), min(limits.fewest_words, len(covered))):
+        return None
+    parts = zip(("question", "answer"), np.split(covered, [asked]))
+    shares = {name: part.mean() for name, part in parts if len(part)}
+    leaked = [name for name, share in shares.items() if share >= limits.overlap]
+    if limits.needs_both and len(leaked) < len(shares):
+        return None
+    return covered.mean(), shares.get("question"), shares.get("answer"), ",".join(leaked)
+
+
 class _Segment:
     """Items of similar length, with their index and the stride at which a passage holds any of them whole."""
 
@@ -136,9 +151,8 @@ class _Segment:
         for passage, item, score in self._index.search(passages[held >= 0], held[held >= 0]):
             text, start = texts[passage], starts[passage]
             covered = self._covered(item, numbers[start : start + lengths[passage]].tolist())
-            if covered.sum() >= max(self._limits.overlap * len(covered), min(self._limits.fewest_words, len(covered))):
-                parts = (part.mean() if len(part) else None for part in np.split(covered, [self._asked[item]]))
-                yield text, self._item_ids[item], start - terms.offsets[text], score, covered.mean(), *parts
+            if figures := _verified(covered, self._asked[item], self._limits):
+                yield text, self._item_ids[item], start - terms.offsets[text], score, *figures
 
 
 def _segments(items: pa.Table, limits: Thresholds) -> list[_Segment]:
@@ -167,7 +181,8 @@ def find_leaks(
 
     Returns the `doc_id` and `text_hash` of the document, the `item_id`, the passage's `start` in words, the
     `bm25_share`, and the shares of the item, its question and its answer that were found: `overlap`,
-    `question_overlap` and `answer_overlap`. The share of an empty question or answer is null.
+    `question_overlap` and `answer_overlap`. The share of an empty question or answer is null, and that part is never
+    required. `leaked` names the verified parts: "question", "answer" or "question,answer".
     """
     texts, schema = ids_and_texts(docs, f"{TEXT_HASH} AS text_hash"), from_arrow_schema(_LEAKS)
     with Workspace() as workspace:
@@ -186,7 +201,7 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, limits: Thresholds
     leaks = find_leaks(docs, benchmark, limits).groupBy("doc_id", "text_hash")
     worst = leaks.agg(
         F.expr("size(collect_set(struct(item_id))) AS n_items"),
-        F.expr(f"min(struct(-overlap, item_id, start, {', '.join(figures)})) AS worst"),
+        F.expr(f"min(struct(-overlap, item_id, start, {', '.join(figures)}, leaked)) AS worst"),
     )
     rows = docs.selectExpr("bigint(doc_id) AS doc_id", f"{TEXT_HASH} AS text_hash")
     return lookup_join(rows, worst, ["doc_id", "text_hash"], "left").selectExpr(
@@ -195,6 +210,7 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, limits: Thresholds
         "bigint(coalesce(n_items, 0)) AS n_items",
         "worst.item_id",
         *(f"round(coalesce(worst.{name}, 0), 6) AS {name}" for name in figures),
+        "worst.leaked",
     )
 
 
