@@ -2,12 +2,15 @@
 
 import json
 import struct
+import subprocess
+import sys
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 from tokenizers import Tokenizer
 
 from tests.llm.support import documents, odd_rows, ordered
@@ -71,6 +74,14 @@ def test_round_trip_of_odd_rows(spark, library):
     assert bag(decode(tokens)) == ordered(rows)
 
 
+def test_built_tables_work_where_the_package_is_not_on_the_path(library, backtracking, tmp_path):
+    text = "Wages rose 3.5% in Zürich.<|endoftext|>"
+    task = cloudpickle.dumps((backtracking, text))
+    script = "import pickle, sys; encoder, text = pickle.load(sys.stdin.buffer); print(encoder.encode(text))"
+    worker = subprocess.run([sys.executable, "-IB", "-c", script], input=task, cwd=tmp_path, capture_output=True)
+    assert worker.stdout.decode().strip() == str(library.encode(text).ids), worker.stderr
+
+
 def test_other_kinds_of_tokenizer_are_refused(tmp_path):
     path = tmp_path / "tokenizer.json"
     path.write_text(json.dumps(json.loads(read_tokenizer()) | {"normalizer": {"type": "Lowercase"}}))

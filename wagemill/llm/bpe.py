@@ -4,6 +4,8 @@ A sequence of tokens is the one that merging would give exactly if every two nei
 encoded together, they come out as the same two tokens. So the encoder never merges. It takes the longest
 token that an Aho-Corasick automaton finds at the current place, tries shorter ones until one is compatible
 with its predecessor, and steps back if none is. It gives up each place at most once, so the time is linear.
+
+The automaton and the tables depend on the vocabulary alone. They are built once per job and travel with the tasks.
 """
 
 import json
@@ -147,13 +149,11 @@ def encode(docs: DataFrame, tokenizer: str | PathLike | None = None, round_trip:
     Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     definition = read_tokenizer(tokenizer)
+    encoder, decoder = BacktrackingEncoder(definition), OffsetDecoder(definition) if round_trip else None
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
+        cache = WordCache(encoder.encode_packed)
         for rows in slices(batches):
-            if encoder is None:
-                encoder, decoder = BacktrackingEncoder(definition), OffsetDecoder(definition)
-                cache = WordCache(encoder.encode_packed)
             ids, offsets = cache.encode(rows["text"])
             columns = {"doc_id": rows["doc_id"], "n_tokens": np.diff(offsets), "ids": packed(ids, offsets)}
             yield pa.record_batch(columns | ({"decoded": decoder.decode(ids, offsets)} if round_trip else {}))
@@ -164,10 +164,9 @@ def encode(docs: DataFrame, tokenizer: str | PathLike | None = None, round_trip:
 
 def decode(tokens: DataFrame, tokenizer: str | PathLike | None = None) -> DataFrame:
     """The `doc_id` and `text` of every row with `ids` as `encode` gives them. Null ids give an empty text."""
-    definition = read_tokenizer(tokenizer)
+    decoder = OffsetDecoder(read_tokenizer(tokenizer))
 
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decoder = OffsetDecoder(definition)
         for rows in slices(batches, "ids"):
             yield pa.record_batch({"doc_id": rows["doc_id"], "text": decoder.decode(*unpacked(rows["ids"], ID_TYPE))})
 
