@@ -11,6 +11,6 @@ from wagemill.sources.xlsx import first_tab
 
 def test_task_code_runs_where_the_package_is_not_on_the_path(tmp_path):
     task = cloudpickle.dumps((first_tab, workbook(["Title"])))
-    script = "import pickle, sys; function, argument = pickle.load(sys.stdin.buffer); print(function(argument))"
+    script = "import pickle, sys; function, argument = pickle.load(sys.stdin.buffer); print(*function(argument))"
     worker = subprocess.run([sys.executable, "-IB", "-c", script], input=task, cwd=tmp_path, capture_output=True)
-    assert worker.stdout.decode().strip() == "{1: ['Title']}", worker.stderr
+    assert worker.stdout.decode().strip() == "(1, ['Title'])", worker.stderr

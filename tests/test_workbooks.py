@@ -2,6 +2,7 @@
 
 import io
 import json
+import tracemalloc
 import zipfile
 from collections import defaultdict
 
@@ -13,7 +14,8 @@ from tests.support.documents import archive, wage_archive, workbook, workbook_fr
 from tests.support.tables import landed, read_table, write_tables
 from wagemill.plans.ingest import workbooks
 from wagemill.schemas import SKILL_COLUMNS, WAGE_COLUMNS
-from wagemill.sources.workbooks import ROWS_PER_CHUNK
+from wagemill.sources.workbooks import ROWS_PER_CHUNK, _sheet_chunks
+from wagemill.sources.xlsx import first_tab
 from wagemill.storage.csv import read_export
 from wagemill.storage.warehouse import EmptyTableError
 
@@ -142,3 +144,26 @@ def test_a_load_without_rows_is_refused_and_keeps_the_table(spark, tmp_path, war
         workbooks.load_raw_skills(spark, bad, warehouse)
     assert bag(warehouse.table("raw", "skill_ratings").read(), "title") == [("nurses",)]
     assert bag(warehouse.table("rejected", "skill_workbooks").read(), "reason") == [("unreadable",)]
+
+
+def test_a_long_sheet_is_not_held_as_python_objects():
+    content = workbook(*([f"{row}.{column}" for column in range(12)] for row in range(20 * ROWS_PER_CHUNK)))
+    tracemalloc.start()
+    try:
+        n_rows = sum(len(rows) for *_, rows in _sheet_chunks(content, zipped=False, with_rows=True))
+        chunked = tracemalloc.get_traced_memory()[1]
+        assert n_rows == len(list(first_tab(content))) - 1
+        assert 2 * chunked < tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_the_end_of_a_long_sheet_can_restate_a_row_or_spoil_the_file():
+    start = "".join(f"<row><c><v>{number}</v></c></row>" for number in range(1, 2 * ROWS_PER_CHUNK + 1))
+
+    def chunks(last_row: str) -> list[tuple]:
+        return list(_sheet_chunks(workbook_from_xml(start + last_row), zipped=False, with_rows=True))
+
+    restated = sorted(row for *_, rows in chunks('<row r="2"><c><v>0</v></c></row>') for row in rows)
+    assert restated == [(2, ["0"]), *((number, [str(number)]) for number in range(3, 2 * ROWS_PER_CHUNK + 1))]
+    assert chunks("<row><c>") == [("unreadable", [], 0, 0, [])]

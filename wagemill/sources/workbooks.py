@@ -6,11 +6,13 @@ header checks, the matching by name and the lower-casing are Spark expressions.
 
 import io
 import lzma
+import pickle
 import struct
 import zipfile
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
+from itertools import batched
 from xml.etree.ElementTree import ParseError
 
 from pyspark.sql import DataFrame
@@ -54,19 +56,43 @@ def archive_members(archives: DataFrame) -> DataFrame:
     return decode_files(archives, "content", _members, schema)
 
 
+class _HeldSheet:
+    """The rows of a sheet that was read to its end. Of rows with the same number, the last one counts.
+
+    A damaged file must give no rows, so none can leave before the last is read. They wait in compressed
+    chunks, because as Python objects they would take many times the size of the workbook.
+    """
+
+    def __init__(self, rows: Iterable[tuple[int, list]] = (), with_rows: bool = True):
+        self.header, self._packed, self._chunk_of = [], [], {}
+        for chunk_no, chunk in enumerate(map(dict, batched(rows, ROWS_PER_CHUNK))):
+            self.header = chunk.pop(1, self.header)
+            self._chunk_of |= dict.fromkeys(chunk, chunk_no)
+            if with_rows:
+                self._packed.append(zlib.compress(pickle.dumps(chunk), zlib.Z_BEST_SPEED))
+        self.data_rows = len(self._chunk_of)
+
+    def chunks(self) -> Iterator[list[tuple[int, list]]]:
+        """The rows below the header, in at least one chunk."""
+        if not self._packed:
+            yield []
+        for chunk_no, packed in enumerate(self._packed):
+            rows = pickle.loads(zlib.decompress(packed))
+            yield [(row_no, cells) for row_no, cells in rows.items() if self._chunk_of[row_no] == chunk_no]
+
+
 def _sheet_chunks(content: bytes, zipped: bool, with_rows: bool) -> Iterator[tuple]:
     try:
         if zipped:
             with zipfile.ZipFile(io.BytesIO(content)) as archive:
                 member = _chosen_member(archive)
                 content = archive.read(member) if member else None
-        fault, sheet = ("no_workbook", {}) if content is None else (None, first_tab(content))
+        fault, rows = ("no_workbook", ()) if content is None else (None, first_tab(content))
+        sheet = _HeldSheet(rows, with_rows)
     except _DAMAGED:
-        fault, sheet = "unreadable", {}
-    header = sheet.pop(1, [])
-    rows = list(sheet.items()) if with_rows else []
-    for chunk_no, start in enumerate(range(0, len(rows) or 1, ROWS_PER_CHUNK)):
-        yield fault, header, len(sheet), chunk_no, rows[start : start + ROWS_PER_CHUNK]
+        fault, sheet = "unreadable", _HeldSheet()
+    for chunk_no, chunk in enumerate(sheet.chunks()):
+        yield fault, sheet.header, sheet.data_rows, chunk_no, chunk
 
 
 def read_sheets(files: DataFrame, zipped: bool, with_rows: bool = True) -> DataFrame:

@@ -9,8 +9,8 @@ from xml.etree.ElementTree import Element, fromstring, iterparse
 MAX_COLUMNS = 16_384
 
 
-def first_tab(workbook: bytes) -> dict[int, list[str | None]]:
-    """The stored values, as text, of every row that holds any, by sheet row number."""
+def first_tab(workbook: bytes) -> Iterator[tuple[int, list[str | None]]]:
+    """Stream the sheet row number and the stored values, as text, of every row that holds any."""
     with zipfile.ZipFile(io.BytesIO(workbook)) as package:
         book = {kind: part for _, kind, part in _links(package, "")}["officeDocument"]
         tab = fromstring(package.read(book)).findall("{*}sheets/{*}sheet")[0]
@@ -22,14 +22,13 @@ def first_tab(workbook: bytes) -> dict[int, list[str | None]]:
             if kind == "sharedStrings"
             for item in _elements(package, part, "si")
         ]
-        rows, row_no = {}, 0
+        row_no = 0
         for row in _elements(package, {link: part for link, _, part in links}[tab_link], "row"):
             row_no = int(row.get("r", row_no + 1))
             if not 0 < row_no < 2**31:
                 raise ValueError(f"Row {row_no} is outside the sheet.")
             if values := _row_values(row, shared):
-                rows[row_no] = values
-        return rows
+                yield row_no, values
 
 
 def _links(package: zipfile.ZipFile, part: str) -> Iterator[tuple[str, str, str]]:
