@@ -1,6 +1,7 @@
 """Warehouse tables, CSV exports, database tables and scratch space."""
 
 from types import SimpleNamespace
+from urllib.parse import unquote
 
 import pyarrow as pa
 import pytest
@@ -70,6 +71,28 @@ def test_upserts_replace_whole_keys_and_survive_compaction(spark, warehouse, row
     assert ("b", -1) in bag(table.read(with_removed=True))
 
 
+def test_appends_are_compacted_once_they_have_doubled_the_table(spark, warehouse, rows, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "APPENDS_PER_SIZE_CHECK", 2)
+    warehouse.table("curated", "t", partition_by=["k"]).replace(rows(("a", 1)))
+    table = warehouse.table("curated", "t")
+    table.append(rows(("b", 2)), "one")
+    assert len(table.folder.current()) == 2
+
+    assert bag(table.append(rows((None, 3)), "two").select("k", "v")) == [(None, 3)]
+    table.append(rows(("b", 2)), "one")
+    assert len(table.folder.current()) == 1
+    assert bag(spark.table(table.catalog_name).select("k", "v")) == [(None, 3), ("a", 1), ("b", 2)]
+    assert all("/k=" in unquote(path) for path in table.read().inputFiles())
+
+
+def test_small_appends_do_not_rewrite_a_large_table(spark, warehouse, rows, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "APPENDS_PER_SIZE_CHECK", 1)
+    table = warehouse.table("curated", "t")
+    table.replace(spark.range(10_000).selectExpr("md5(string(id)) AS k", "id AS v"))
+    table.append(rows(("a", 1)))
+    assert len(table.folder.current()) == 2
+
+
 def test_csv_export_returns_every_cell_undamaged(spark, tmp_path):
     cells = pa.table({"first": AWKWARD, "middle": AWKWARD[::-1], "last": AWKWARD})
     export_csv(spark.createDataFrame(cells), str(tmp_path))

@@ -24,6 +24,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def total_size(spark: SparkSession, folder: str) -> int:
+    """The bytes in all files below a folder."""
+    system, location = _open(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
 def input_sizes(rows: DataFrame, at_most: int) -> list[int]:
     """The lengths of the files that the rows are read from, or none if there are more than `at_most`."""
     paths = rows._jdf.inputFiles()

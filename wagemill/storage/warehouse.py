@@ -6,7 +6,8 @@ complete folders, so a stop at any point leaves the old table or the new one and
 
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +23,9 @@ WRITE_MODES = ("replace", "append", "fail")
 # A keyed table is rewritten as one folder once it is spread over more than this many.
 MAX_UPSERT_FOLDERS = 32
 
+# After every so many appends, a table is rewritten as one folder if they have doubled its size.
+APPENDS_PER_SIZE_CHECK = 32
+
 
 class EmptyTableError(ValueError):
     """A load or report was given no rows, which points to a fault upstream."""
@@ -152,11 +156,17 @@ class Table:
         return self._store(rows, REPLACE)
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
-        """Add rows and return them as stored. A label that the table already holds adds nothing."""
+        """Add rows and return them as stored. A label that the table already holds adds nothing.
+
+        A table without a key is compacted when it has doubled, so all rewrites together cost about twice its size.
+        """
         if label is not None and label in self.labels():
             self.register()
             return rows.limit(0)
-        return self._store(rows, INCREMENT, label or "run")
+        stored = self._store(rows, INCREMENT, label or "run")
+        if not self.key and self._has_doubled():
+            self.compact()
+        return stored
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Let these rows replace all stored rows of their keys, and leave the other keys unchanged."""
@@ -168,8 +178,9 @@ class Table:
         return stored
 
     def compact(self) -> None:
-        """Rewrite the table as one folder, without changing its rows or forgetting its labels."""
-        self._store(self.read(with_removed=True), COMPACTION)
+        """Rewrite the table as one folder, keeping its rows, its labels and the columns that it is split by."""
+        laid_out = replace(self, partition_by=self.partition_by or self._stored_partitioning())
+        laid_out._store(self.read(with_removed=True), COMPACTION)
 
     def register(self) -> None:
         """Point the catalog name at the published folders."""
@@ -198,6 +209,19 @@ class Table:
         self.register()
         return stored
 
+    def _has_doubled(self) -> bool:
+        base, *appended = (f"{self.folder.path}/{version.name}" for version in self.folder.current())
+        if not appended or len(appended) % APPENDS_PER_SIZE_CHECK:
+            return False
+        return sum(files.total_size(self.spark, path) for path in appended) >= files.total_size(self.spark, base)
+
+    def _stored_partitioning(self) -> list[str]:
+        path, columns = f"{self.folder.path}/{self.folder.current()[0].name}", []
+        while subfolder := next((name for name in files.names(self.spark, path) if "=" in name), None):
+            path = f"{path}/{subfolder}"
+            columns.append(unquote(subfolder.partition("=")[0]))
+        return columns
+
     def _in_stored_layout(self, rows: DataFrame) -> DataFrame:
         stored = self.spark.read.parquet(f"{self.folder.path}/{self.folder.current()[-1].name}")
         if dict(rows.dtypes) != dict(stored.dtypes):
