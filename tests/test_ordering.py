@@ -12,6 +12,7 @@ from wagemill.crosscheck import crosscheck_queries
 from wagemill.jobs import JOBS
 from wagemill.operators import ordering
 from wagemill.operators.correlation import pearson, rank_correlation
+from wagemill.operators.joins import lookup_join
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -81,6 +82,46 @@ def test_ranks_give_the_same_correlation_joined_or_broadcast(spark, measures, co
     assert_correlations(rank_correlation(rows, ranks), measures.rank())
 
 
+def ranks_of(rows):
+    counts = rows.unpivot([], None, "column_name", "value").dropna().selectExpr("*", "1 AS n")
+    return ordering.mean_ranks(ordering.placed_values(counts, ["column_name"]), ["column_name"])
+
+
+def test_a_block_looks_up_each_of_its_values_only_once(spark, configure, monkeypatch):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 100})
+    looked_up = []
+
+    def counting_join(rows, *others):
+        looked_up.append(rows.count())
+        return lookup_join(rows, *others)
+
+    monkeypatch.setattr("wagemill.operators.correlation.lookup_join", counting_join)
+    rows = spark.range(5000, numPartitions=1).selectExpr("id % 4 AS a", "id % 6 AS b")
+    expected = rows.toPandas().corr("spearman").a.b
+    assert bag(rank_correlation(rows, ranks_of(rows))) == [("a", "b", 5000, pytest.approx(expected))]
+    assert looked_up == [2 * (4 + 6)]
+
+
+def test_correlations_of_long_blocks_with_many_different_values(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 2700})
+    rows = spark.range(70_000, numPartitions=1).selectExpr(
+        "double(id) AS rising",
+        "if(id % 7 = 0, NULL, id + hash(id) / 1e5) AS noisy",
+        "array(-0.0D, 0.0D, double(id DIV 9000))[id % 3] AS tied",
+        "if(id < 69000, NULL, double(-id)) AS late",
+        "double(NULL) AS nothing",
+    )
+    frame = rows.toPandas().astype(float)
+    assert_correlations(pearson(rows), frame)
+    assert_correlations(rank_correlation(rows, ranks_of(rows)), frame.rank())
+
+
+@pytest.mark.parametrize("row_count", [0, 3])
+def test_columns_without_values_have_no_rank_correlation(spark, row_count):
+    rows = spark.range(row_count).selectExpr("double(NULL) AS a", "double(NULL) AS b")
+    assert bag(rank_correlation(rows, ranks_of(rows))) == [("a", "b", 0, None)]
+
+
 @pytest.mark.parametrize(
     "name",
     ["wage_revision_history", "check_wage_outliers", "profile_quantiles", "merge_wage_revisions", "top_codes_by_state"],

@@ -5,6 +5,7 @@ import pytest
 
 from tests.support.compare import bag
 from wagemill.operators import column_profiles, row_profiles
+from wagemill.plans.profiling import profiles
 from wagemill.storage import files
 from wagemill.storage.scratch import scratch_root
 
@@ -71,3 +72,27 @@ def test_the_sample_stores_nothing_of_a_hot_key(spark):
     rows = spark.range(1000, 4000).selectExpr("if(id % 3 = 0, NULL, string(id)) AS x", "string(id) AS y")
     assert bag(row_profiles.first_and_last(rows, ["x"], 1)) == [("first", 1, "1000", "1000"), ("last", 1, None, "3999")]
     assert files.names(spark, scratch) == earlier
+
+
+@pytest.mark.parametrize("leading", [[], ["x"], ["x", "y"]])
+def test_the_sample_weighs_every_spelling_of_the_outermost_keys(spark, leading):
+    cells = [("a", 3), ("A", 2), ("A", 1), ("b", 0), (None, 4), ("N/A", None), ("", 6), ("NaN", 5)]
+    sample = row_profiles.first_and_last(spark.createDataFrame(cells, "x string, y int"), leading, 2)
+    assert bag(sample) == [("first", 1, "a", 1), ("first", 2, "a", 2), ("last", 1, None, 6), ("last", 2, None, None)]
+
+
+def test_the_profile_parses_the_measures_once_and_keeps_no_copy(spark, small, warehouse, monkeypatch):
+    inputs = []
+
+    def watched(operator):
+        def run(rows, *others):
+            inputs.append(frozenset(rows.inputFiles()))
+            return operator(rows, *others)
+
+        return run
+
+    for module, name in [(profiles, "pearson"), (profiles, "rank_correlation"), (row_profiles, "missing_patterns")]:
+        monkeypatch.setattr(module, name, watched(getattr(module, name)))
+    assert profiles.profile_raw_layer(spark, small, warehouse).count() == 44
+    assert [inputs.count(parsed) for parsed in set(inputs)] == [3, 3]
+    assert not any(files.exists(spark, path) for parsed in inputs for path in parsed)

@@ -4,11 +4,13 @@ Hundreds of `corr` aggregates in one query outgrow Spark's code generation. Inst
 blocks of rows to centred sums per pair with numpy, and Spark merges those.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from itertools import combinations, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,8 +20,12 @@ from wagemill.operators.joins import lookup_join, union_all
 from wagemill.storage.scratch import stage
 
 _BATCHES_PER_BLOCK = 25
+_ROWS_PER_SLICE = 1 << 16
+_CELLS_PER_PIECE = 1024
 _SIDE_SUMS = ("min", "max", "unit", "mean", "squares")
 _SUMS = ("n", "products", *(f"{name}_{side}" for side in "ab" for name in _SIDE_SUMS))
+_SUMS_SCHEMA = ", ".join(f"{name} double" for name in ("pair", *_SUMS))
+_CODED_SCHEMA = "block bigint, position int, start int, numbers array<{}>, codes binary"
 
 
 def _centred(values: np.ndarray) -> tuple[np.ndarray, tuple[float, ...]]:
@@ -37,31 +43,33 @@ def _pair_sums(a: np.ndarray, b: np.ndarray) -> tuple[float, ...]:
     return len(a), off_a @ off_b, *sums_a, *sums_b
 
 
-def pearson(rows: DataFrame) -> DataFrame:
-    """`pair_count` and `correlation` for each pair of the rows' columns, which are all doubles.
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    while taken := list(islice(batches, _BATCHES_PER_BLOCK)):
+        yield pa.Table.from_batches(taken)
 
-    The correlation is null where either column is constant on the shared rows.
-    """
-    pairs = list(combinations(sorted(rows.columns), 2))
 
-    def reduce_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while taken := list(islice(batches, _BATCHES_PER_BLOCK)):
-            block = pa.Table.from_batches(taken)
-            values = {name: block[name].to_numpy() for name in block.column_names}
-            known = {name: ~np.isnan(column) for name, column in values.items()}
-            sums = [
-                (pair, *_pair_sums(values[a][both], values[b][both]))
-                for pair, (a, b) in enumerate(pairs)
-                if (both := known[a] & known[b]).any()
-            ]
-            if sums:
-                yield pa.record_batch(list(np.array(sums).T), names=["pair", *_SUMS])
+def _block_sums(values: Mapping[str, np.ndarray]) -> pa.Table:
+    """The sums of each pair of a block's columns, in slices that fit the processor's cache. NaN is no value."""
+    sums = []
+    for start in range(0, max(map(len, values.values())), _ROWS_PER_SLICE):
+        columns = [values[name][start : start + _ROWS_PER_SLICE] for name in sorted(values)]
+        known = [~np.isnan(column) for column in columns]
+        sums += [
+            (pair, *_pair_sums(columns[a].take(both), columns[b].take(both)))
+            for pair, (a, b) in enumerate(combinations(range(len(columns)), 2))
+            if len(both := np.flatnonzero(known[a] & known[b]))
+        ]
+    return pa.table(list(np.reshape(sums, (-1, 1 + len(_SUMS))).T), names=["pair", *_SUMS])
+
+
+def _merged(blocks: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The correlations of the columns, from the `_block_sums` of all blocks."""
+    pairs = list(combinations(sorted(columns), 2))
 
     def for_both(*expressions: str) -> list[str]:
         return [expression.format(side, "OVER (PARTITION BY pair)") for expression in expressions for side in "ab"]
 
-    blocks = rows.mapInArrow(reduce_partition, ", ".join(f"{name} double" for name in ("pair", *_SUMS)))
-    every_pair = rows.sparkSession.range(len(pairs), numPartitions=1).selectExpr("int(id) AS pair")
+    every_pair = blocks.sparkSession.range(len(pairs), numPartitions=1).selectExpr("int(id) AS pair")
     shifted = (
         union_all([blocks.withColumn("pair", F.expr("int(pair)")), every_pair])
         .selectExpr("*", *for_both("unit_{0} / max(unit_{0}) {1} AS scale_{0}"))
@@ -81,20 +89,68 @@ def pearson(rows: DataFrame) -> DataFrame:
     )
 
 
-def rank_correlation(rows: DataFrame, ranks: DataFrame) -> DataFrame:
+def pearson(rows: DataFrame) -> DataFrame:
+    """`pair_count` and `correlation` for each pair of the rows' columns, which are all doubles.
+
+    The correlation is null where either column is constant on the shared rows.
+    """
+
+    def reduce_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _blocks(batches):
+            yield from _block_sums({name: block[name].to_numpy() for name in block.column_names}).to_batches()
+
+    return _merged(rows.mapInArrow(reduce_partition, _SUMS_SCHEMA), rows.columns)
+
+
+def _coded_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each column of each block as its different `numbers`, and as `codes` that say which of them each row has.
+
+    Both lists are cut into pieces that begin at `start`, because Spark reads thousands of rows at a time.
+    """
+    for block_no, block in enumerate(_blocks(batches), TaskContext.get().partitionId() << 32):
+        for position, column in enumerate(block.columns):
+            coded = column.combine_chunks().dictionary_encode(null_encoding="encode")
+            numbers, codes = coded.dictionary, coded.indices.to_numpy()
+            starts = range(0, len(codes), _CELLS_PER_PIECE)
+            pieces = {
+                "block": pa.array([block_no] * len(starts), pa.int64()),
+                "position": pa.array([position] * len(starts), pa.int32()),
+                "start": pa.array(starts, pa.int32()),
+                "numbers": pa.ListArray.from_arrays(np.minimum([*starts, len(codes)], len(numbers)), numbers),
+                "codes": pa.array([codes[start : start + _CELLS_PER_PIECE].tobytes() for start in starts], pa.binary()),
+            }
+            yield pa.record_batch(pieces)
+
+
+def rank_correlation(rows: DataFrame, ranks: DataFrame, store: Callable[[DataFrame], DataFrame] = stage) -> DataFrame:
     """Like `pearson`, on the ranks that `ranks` gives for each `column_name` and `value`.
 
-    The cells are joined to their ranks, which Spark broadcasts if they are few, and are put back together by a
-    row number. Sorting each partition first makes that number the same when a task is run again.
+    The rows are cut into blocks of bounded size, and only the different values of a block are joined to their
+    ranks. The cells stay packed, and meet those ranks in the task that sums up their block. `store` stages the
+    blocks, so that they are the same when a task is run again.
     """
-    columns = list(map(quoted, rows.columns))
-    numbered = rows.sortWithinPartitions(*columns).withColumn("_row", F.monotonically_increasing_id())
-    cells = numbered.selectExpr("_row", f"posexplode(array({', '.join(columns)})) AS (position, value)")
-    position = f"int(array_position(array({literals(rows.columns)}), column_name)) - 1 AS position"
+    columns, kind = rows.columns, dict(ranks.dtypes)["value"]
+
+    def reduce_block(pieces: pa.Table, found: pa.Table) -> pa.Table:
+        def ranked(position: int) -> np.ndarray:
+            own, known = (part.filter(pc.equal(part["position"], position)) for part in (pieces, found))
+            codes = np.frombuffer(b"".join(own.sort_by("start")["codes"].to_pylist()), np.int32)
+            rank_by_code = np.full(len(codes), np.nan)
+            rank_by_code[known["code"].to_numpy()] = known["rank"].to_numpy()
+            return rank_by_code[codes]
+
+        return _block_sums({name: ranked(position) for position, name in enumerate(columns)})
+
+    typed = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name in map(quoted, columns)))
+    blocks = store(typed.mapInArrow(_coded_blocks, _CODED_SCHEMA.format(kind)))
+    values = blocks.selectExpr("block", "position", "start", "posexplode(numbers) AS (place, value)")
+    position = f"int(array_position(array({literals(columns)}), column_name)) - 1 AS position"
     ranks = ranks.selectExpr(position, "value", "rank")
-    ranked = lookup_join(cells.where("value IS NOT NULL"), ranks, ["position", "value"], "left")
-    gathered = (F.expr(f"max(if(position = {i}, rank, NULL)) AS {name}") for i, name in enumerate(columns))
-    return pearson(ranked.groupBy("_row").agg(*gathered).drop("_row"))
+    joined = lookup_join(values.where("value IS NOT NULL"), ranks, ["position", "value"], "left")
+    found = joined.selectExpr("block", "position", "start + place AS code", "rank")
+    # Both sides come from one table, and Spark tells their columns apart only once they are named anew.
+    pieces, found = (side.toDF(*side.columns).groupBy("block") for side in (blocks.drop("numbers"), found))
+    return _merged(pieces.cogroup(found).applyInArrow(reduce_block, _SUMS_SCHEMA), columns)
 
 
 def cramers_v(rows: DataFrame) -> DataFrame:

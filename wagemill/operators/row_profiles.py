@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wagemill.functions.cells import compiled_apart, present
 from wagemill.functions.quoting import literal, quoted
 from wagemill.operators.cleaning import mask_missing
 from wagemill.operators.column_profiles import Tables
@@ -19,11 +20,11 @@ def _distinct_rows(rows: DataFrame) -> DataFrame:
 
     One key of joined text hashes faster and shuffles far fewer bytes than a key per column.
     """
-    texts = mask_missing(rows.selectExpr(*(f"string({name}) AS {name}" for name in map(quoted, rows.columns))))
-    cells = list(map(quoted, rows.columns))
-    packed = f"array_join(array({', '.join(cells)}), '{_SEPARATOR}', '') AS packed"
-    gaps = " + ".join(f"int({cell} IS NULL)" for cell in cells)
-    return texts.selectExpr(packed, f"{gaps} AS gaps").groupBy("packed", "gaps").agg(F.expr("count(*) AS copies"))
+    texts = (present(f"lower(string({quoted(name)}))") for name in rows.columns)
+    cells = ", ".join(compiled_apart(f"coalesce({text}, '')") for text in texts)
+    packed = rows.selectExpr(f"concat_ws('{_SEPARATOR}', {cells}) AS packed")
+    gaps = f"{len(rows.columns)} - size(array_remove(split(packed, '{_SEPARATOR}'), '')) AS gaps"
+    return packed.groupBy("packed").agg(F.expr("count(*) AS copies")).selectExpr("packed", gaps, "copies")
 
 
 def overview(tables: Tables) -> DataFrame:
@@ -71,16 +72,33 @@ def duplicate_keys(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame
     return counted.where("row_count > 1")
 
 
+def _matching(rows: DataFrame, few: DataFrame) -> DataFrame:
+    """The rows that would equal one of a few masked rows in its columns, found without masking their other cells."""
+    cells = (present(f"lower({quoted(name)})") if kind == "string" else quoted(name) for name, kind in few.dtypes)
+    wanted = [f"_wanted_{i}" for i in range(len(few.columns))]
+    same = [F.expr(f"{cell} <=> {name}") for cell, name in zip(cells, wanted)]
+    return rows.join(F.broadcast(few.toDF(*wanted)), same, "left_semi")
+
+
 def first_and_last(rows: DataFrame, leading: Sequence[str], count: int = 10) -> DataFrame:
     """The `first` and `last` rows in the order of the leading columns and then all others, nulls last.
 
     Each task keeps only `count` rows per end as it scans, so nothing large is sorted, shuffled or stored.
+    The ends are first found in the leading columns alone, and only rows that match there are compared in full.
     """
-    masked = mask_missing(rows)
     order = [quoted(name) for name in (*leading, *(name for name in rows.columns if name not in leading))]
     ascending, descending = list(map(F.asc_nulls_last, order)), list(map(F.desc_nulls_first, order))
+    keys = order[: len(leading)]
+
+    def end(direction: list[Column]) -> DataFrame:
+        candidates = rows
+        if keys:
+            outermost = mask_missing(rows.select(*keys)).orderBy(*direction[: len(keys)]).limit(count)
+            candidates = _matching(rows, outermost)
+        return mask_missing(candidates).orderBy(*direction).limit(count)
+
     ends = union_all(
-        masked.orderBy(*direction).limit(count).selectExpr(f"'{section}' AS section", "*")
+        end(direction).selectExpr(f"'{section}' AS section", "*")
         for section, direction in (("first", ascending), ("last", descending))
     )
     numbered = ends.withColumn("row_no", F.row_number().over(Window.partitionBy("section").orderBy(*ascending)))

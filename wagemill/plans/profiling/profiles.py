@@ -19,7 +19,7 @@ from wagemill.plans.conditions import equals_if_given
 from wagemill.schemas import MEASURES, SKILL_COLUMNS, WAGE_COLUMNS, WAGE_MEASURES
 from wagemill.session import concurrently
 from wagemill.sources.inputs import Source, declared_columns, read_input
-from wagemill.storage.scratch import Workspace
+from wagemill.storage.scratch import Workspace, stage
 from wagemill.storage.warehouse import Warehouse
 
 PROFILE_TITLES = {"wage_estimates": "Raw wage estimates", "skill_ratings": "Raw skill ratings"}
@@ -117,15 +117,20 @@ def profile_correlations(spark: SparkSession, source: Source) -> DataFrame:
     return per_table(pearson, measure_tables(spark, source))
 
 
-def _rank_correlations(tables: Tables, placed: DataFrame) -> DataFrame:
+def _rank_correlations(tables: Tables, placed: DataFrame, workspace: Workspace) -> DataFrame:
     ranks = mean_ranks(placed, COLUMN)
-    pairs = {name: rank_correlation(rows, ranks.where(ranks.table_name == name)) for name, rows in tables.items()}
+    pairs = {
+        name: rank_correlation(rows, ranks.where(ranks.table_name == name), workspace.stage)
+        for name, rows in tables.items()
+    }
     return _by_table(pairs).withColumnRenamed("correlation", "rank_correlation")
 
 
 def profile_rank_correlations(spark: SparkSession, source: Source) -> DataFrame:
     """Measure the correlation of ranks, which outliers distort less. Each measure is ranked once, over its table."""
-    return _rank_correlations(measure_tables(spark, source), placed_numbers(measure_counts(spark, source)))
+    placed = placed_numbers(measure_counts(spark, source))
+    with Workspace() as workspace:
+        return stage(_rank_correlations(measure_tables(spark, source), placed, workspace))
 
 
 def _as_documents(parts: Tables, *kept: str) -> DataFrame:
@@ -155,10 +160,10 @@ def profile_raw_layer(spark: SparkSession, source: Source, warehouse: Warehouse
     """Store a titled profile of each raw table as a health check, and return the summary per column.
 
     One write replaces `profile.sections`, in which each section is a column, and `read_profile` takes it apart
-    again. Most sections share one count of the cells. The others need whole rows and scan the raw tables
-    themselves, so no copy of those is made.
+    again. Most sections share one count of the cells, and those on pairs and patterns of measures share one
+    parsing of the numbers. The sample and the duplicates need whole rows and scan the raw tables themselves.
     """
-    tables, measures = raw_tables(spark, source), measure_tables(spark, source)
+    tables = raw_tables(spark, source)
     workspace = Workspace()
 
     def of_rows() -> DataFrame:
@@ -167,6 +172,11 @@ def profile_raw_layer(spark: SparkSession, source: Source, warehouse: Warehouse
         sections = _side_by_side(
             sample=_as_documents(samples, "section", "row_no"),
             duplicate_rows=_as_documents(copies, "copies"),
+        )
+        return workspace.stage(sections)
+
+    def of_measures(measures: Tables) -> DataFrame:
+        sections = _side_by_side(
             correlations=per_table(pearson, measures),
             missing_patterns=per_table(row_profiles.missing_patterns, measures),
         )
@@ -184,22 +194,32 @@ def profile_raw_layer(spark: SparkSession, source: Source, warehouse: Warehouse
         )
         return workspace.stage(sections)
 
-    def of_order(numbers: DataFrame) -> DataFrame:
+    def of_order(measures: Tables, numbers: DataFrame) -> DataFrame:
         placed, columns = placed_numbers(numbers), column_profiles.column_list(measures)
         sections = concurrently(
             spark,
-            lambda: workspace.stage(_side_by_side(rank_correlations=_rank_correlations(measures, placed))),
+            lambda: workspace.stage(_side_by_side(rank_correlations=_rank_correlations(measures, placed, workspace))),
             lambda: workspace.stage(_side_by_side(quantiles=column_profiles.quantile_summary(placed, columns))),
         )
         return union_all(sections)
 
-    def of_cells() -> DataFrame:
-        counts = workspace.stage(cell_counts(tables))
+    def of_cells() -> list[DataFrame]:
+        counts, measures = concurrently(
+            spark,
+            lambda: workspace.stage(cell_counts(tables)),
+            lambda: {name: workspace.stage(rows) for name, rows in measure_tables(spark, source).items()},
+        )
         numbers = number_counts(_counts_of(counts, MEASURES))
-        return union_all(concurrently(spark, lambda: of_counts(counts, numbers), lambda: of_order(numbers)))
+        return concurrently(
+            spark,
+            lambda: of_counts(counts, numbers),
+            lambda: of_order(measures, numbers),
+            lambda: of_measures(measures),
+        )
 
     with workspace:
-        parts = union_all(concurrently(spark, of_cells, of_rows))
+        (counted, ordered, measured), whole_rows = concurrently(spark, of_cells, of_rows)
+        parts = union_all([counted, ordered, whole_rows, measured])
         overview = row_profiles.overview_from_parts(_section(parts, "columns"), _section(parts, "duplicate_rows"))
         profile = titled(union_all([parts, _side_by_side(overview=overview)]))
         stored = (warehouse or Warehouse.scratch(spark)).table("profile", "sections").replace(profile)
