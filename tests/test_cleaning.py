@@ -1,6 +1,7 @@
 """Cell rules, codes, headers and the cleaning operators. The corrupted texts are made up for the tests."""
 
 from datetime import date
+from itertools import product
 
 import pyarrow as pa
 import pytest
@@ -55,6 +56,17 @@ def test_cells_are_cleaned_as_in_plain_python(spark, values):
     assert evaluate(spark, cells.number, values) == list(map(plain.number, values))
 
 
+def test_plain_numbers_need_no_regular_expression(spark, monkeypatch):
+    monkeypatch.setattr(cells, "matches", lambda text, _: f"boolean(raise_error({text}))")
+    assert evaluate(spark, cells.number, ["0", "007", "0.82", "32.98", "68610"]) == [0, 7, 0.82, 32.98, 68610]
+
+
+def test_digits_at_both_ends_do_not_make_a_number(spark):
+    middle = ["", *"09.eE+-xXpdf ,_:/\x00\xa0٢"]
+    values = list(map("".join, product("019", middle, middle, middle, ["", "3"])))
+    assert evaluate(spark, cells.number, values) == list(map(plain.number, values))
+
+
 @few_examples
 @given(texts)
 def test_headers_get_the_same_name_in_cells_and_in_schemas(spark, headers):

@@ -11,7 +11,7 @@ from tests.support.compare import assert_same_rows, bag, duckdb_rows
 from wagemill.crosscheck import crosscheck_queries
 from wagemill.jobs import JOBS
 from wagemill.operators import ordering
-from wagemill.operators.correlation import pearson, rank_correlation
+from wagemill.operators.correlation import _block_sums, _pair_sums, pearson, rank_correlation
 from wagemill.operators.joins import lookup_join
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
@@ -73,6 +73,29 @@ def test_correlation_of_numbers_whose_squares_overflow(spark):
     assert found == pytest.approx(np.corrcoef([1, 0, 0, 0], [3, 1, 1, 0])[0, 1])
 
 
+def test_only_pairs_that_would_lose_digits_are_summed_one_by_one(monkeypatch):
+    alone = []
+
+    def counting_sums(a, b):
+        alone.append(set(a))
+        return _pair_sums(a, b)
+
+    monkeypatch.setattr("wagemill.operators.correlation._pair_sums", counting_sums)
+    random = np.random.default_rng(0)
+    values = {name: np.where(random.random(500) < 0.2, np.nan, random.normal(1e6, 1, 500)) for name in "bcde"}
+    assert _block_sums({"a": np.full(500, 0.1), **values}).num_rows == 10
+    assert alone == [{0.1}] * 4
+
+
+@pytest.mark.parametrize("outliers", [[9.0], [1e9], [1e200], [1e200, -1e200]])
+def test_values_outside_the_shared_rows_do_not_move_a_correlation(spark, outliers):
+    shared = [(1.0, 0.1, 3.0), (2.0, 0.1, 1.0), (4.0, 0.1, 0.0), (7.0, 0.1, 2.0)]
+    cells = [*((value, value, None) for value in outliers), *shared]
+    found = pearson(spark.createDataFrame(cells, "a double, b double, c double").coalesce(1)).where("column_b = 'c'")
+    expected = np.corrcoef([1, 2, 4, 7], [3, 1, 0, 2])[0, 1]
+    assert bag(found) == [("a", "c", 4, pytest.approx(expected, abs=1e-12)), ("b", "c", 4, None)]
+
+
 @pytest.mark.parametrize("max_broadcast", [-1, "10m"])
 def test_ranks_give_the_same_correlation_joined_or_broadcast(spark, measures, configure, max_broadcast):
     configure({"spark.sql.autoBroadcastJoinThreshold": max_broadcast})

@@ -20,7 +20,6 @@ PUBLISHED_MARKS = ("*", "**", "#", "~")
 # The texts that count as a set release flag.
 TRUE_FLAGS = ("TRUE", "true", "t", "1")
 
-_PLAIN_NUMBER = r"\A[0-9]++\.?[0-9]*+\z"
 _ANY_NUMBER = (
     rf"\A{WHITESPACE_CLASS}*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?{WHITESPACE_CLASS}*+\z"
 )
@@ -69,10 +68,13 @@ def finite(value: str) -> str:
 def number(text: str) -> str:
     """The finite number that the text spells in decimal or exponent form, else null.
 
-    A bare cast would also accept `9d`, `0x1p3` and `nan`. Plain digits take a cheap first branch.
+    A bare cast would also accept `9d`, `0x1p3` and `nan`. It can be trusted where the text has a digit at both
+    ends and no letter after a leading zero, which spares most cells the far slower regular expression.
     """
+    starts_plainly = f"({text} >= '1' AND {text} < ':' OR {text} >= '0' AND {text} < '0:')"
+    is_plain = f"{starts_plainly} AND contains('0123456789', substr({text}, -1))"
     padded = f"if({matches(text, _ANY_NUMBER)}, {stripped(text)}, NULL)"
-    return finite(f"double(if({matches(text, _PLAIN_NUMBER)}, {text}, {padded}))")
+    return finite(f"try_cast(if({is_plain}, {text}, {padded}) AS double)")
 
 
 def flag(text: str) -> str:

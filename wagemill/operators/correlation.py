@@ -48,17 +48,41 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(taken)
 
 
+def _slice_sums(columns: np.ndarray) -> np.ndarray:
+    """The number and the `_pair_sums` of each pair of columns that share rows, from matrix products.
+
+    Each column is centred once, and its sums are then moved to the mean of the rows that a pair shares. Where that
+    would cancel digits, as when those rows are constant or lie far from the others, the pair is summed by itself.
+    """
+    known = ~np.isnan(columns)
+    offsets, sides = np.zeros(columns.shape), np.zeros((len(columns), len(_SIDE_SUMS)))
+    for i in np.flatnonzero(known.any(axis=1)):
+        offsets[i][known[i]], sides[i] = _centred(columns[i][known[i]])
+    weights = known.astype(float)
+    counts, totals, squares = weights @ weights.T, offsets @ weights.T, np.square(offsets) @ weights.T
+    shifts = totals / np.maximum(counts, 1)
+    products, spreads = offsets @ offsets.T - totals * shifts.T, squares - totals * shifts
+    is_precise = spreads > np.maximum(squares / 2, np.finfo(float).eps)
+
+    def side(own: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, ...]:
+        lowest, highest, unit, mean, _ = sides[own].T
+        return lowest, highest, unit, mean + shifts[own, other], spreads[own, other]
+
+    a, b = np.triu_indices(len(columns), 1)
+    sums = np.column_stack([np.arange(len(a)), counts[a, b], products[a, b], *side(a, b), *side(b, a)])
+    has_rows = counts[a, b] > 0
+    for pair in np.flatnonzero(has_rows & ~(is_precise[a, b] & is_precise[b, a])):
+        both = np.flatnonzero(known[a[pair]] & known[b[pair]])
+        sums[pair, 1:] = _pair_sums(columns[a[pair]].take(both), columns[b[pair]].take(both))
+    return sums[has_rows]
+
+
 def _block_sums(values: Mapping[str, np.ndarray]) -> pa.Table:
-    """The sums of each pair of a block's columns, in slices that fit the processor's cache. NaN is no value."""
+    """The sums of each pair of a block's columns, in slices of bounded size. NaN is no value."""
     sums = []
     for start in range(0, max(map(len, values.values())), _ROWS_PER_SLICE):
         columns = [values[name][start : start + _ROWS_PER_SLICE] for name in sorted(values)]
-        known = [~np.isnan(column) for column in columns]
-        sums += [
-            (pair, *_pair_sums(columns[a].take(both), columns[b].take(both)))
-            for pair, (a, b) in enumerate(combinations(range(len(columns)), 2))
-            if len(both := np.flatnonzero(known[a] & known[b]))
-        ]
+        sums.extend(_slice_sums(np.array(columns, float)))
     return pa.table(list(np.reshape(sums, (-1, 1 + len(_SUMS))).T), names=["pair", *_SUMS])
 
 
