@@ -81,6 +81,36 @@ def test_the_sample_weighs_every_spelling_of_the_outermost_keys(spark, leading):
     assert bag(sample) == [("first", 1, "a", 1), ("first", 2, "a", 2), ("last", 1, None, 6), ("last", 2, None, None)]
 
 
+def end_keys_of(rows, count):
+    tables = {"t": rows}
+    return row_profiles.end_keys(tables, column_profiles.cell_counts(tables), {"t": ["x"]}, count).get("t")
+
+
+@pytest.mark.parametrize(
+    ("count", "expected"), [(1, {" \\'\n", None}), (4, {" \\'\n", "a", None}), (7, {" \\'\n", "a", "b", "é", None})]
+)
+def test_counted_end_keys_give_the_same_sample(spark, count, expected):
+    # Made up to put copies, awkward text and every spelling of missing at the ends.
+    ends = [" \\'\n", "a", "A", "a", "b", "B", "b", "É", None, None, "", "N/A", "NaN", "null"]
+    middle = spark.range(1000).selectExpr("concat('m', id) AS x", "id AS y")
+    rows = middle.union(spark.createDataFrame(pa.table({"x": ends, "y": [i % 2 or None for i in range(len(ends))]})))
+    keys = end_keys_of(rows, count)
+    assert {key for (key,) in bag(keys)} == expected
+    sample = row_profiles.first_and_last(rows, ["x", "y"], count, keys)
+    assert bag(sample) == bag(row_profiles.first_and_last(rows, [], count))
+
+
+def test_an_empty_table_has_no_end_keys_and_no_sample(spark):
+    rows = spark.range(0).selectExpr("string(id) AS x")
+    keys = end_keys_of(rows, 2)
+    assert bag(keys) == bag(row_profiles.first_and_last(rows, ["x"], 2, keys)) == []
+
+
+@pytest.mark.parametrize("key", ["if(id % 5 = 0, NULL, string(id))", "if(id % 5 = 0, '0', string(id))", "id"])
+def test_hot_or_numeric_end_keys_are_left_to_the_sample(spark, key):
+    assert end_keys_of(spark.range(1000).selectExpr(f"{key} AS x"), 2) is None
+
+
 def test_the_profile_parses_the_measures_once_and_keeps_no_copy(spark, small, warehouse, monkeypatch):
     inputs = []
 

@@ -7,7 +7,7 @@ text instead of once per cell, and the number of scans does not depend on the nu
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagemill.functions.cells import finite, matches, number, present, stripped
@@ -142,6 +142,21 @@ def top_values(counts: DataFrame, limit: int = 10) -> DataFrame:
     )
 
 
+def outermost_cells(counts: DataFrame, count: int) -> DataFrame:
+    """Each `text` among the `count` lowest and highest cells of each column, with its `share` of the table's rows.
+
+    Missing cells sort highest, and each spelling of them is listed as null. A text at both ends is listed twice.
+    """
+    sides = counts.where("n > 0").selectExpr("*", f"{present('cell')} AS text", "explode(array(true, false)) AS is_low")
+    end, inward = [*COLUMN, "is_low"], [F.asc_nulls_last("low_text"), F.desc_nulls_first("text"), F.desc("n")]
+    top = top_per_group(sides.selectExpr("*", "if(is_low, text, NULL) AS low_text"), end, inward, count, "place")
+    so_far = Window.partitionBy(*end).orderBy(*inward).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    reached = top.withColumn("so_far", F.sum("n").over(so_far)).where(f"so_far - n < {count} OR text IS NULL")
+    return reached.join(F.broadcast(_per_column(counts, "sum(n) AS row_count")), COLUMN).selectExpr(
+        *COLUMN, "text", "n / row_count AS share"
+    )
+
+
 def text_summary(counts: DataFrame) -> DataFrame:
     """Lengths of each column's non-missing cells, and their totals of character classes and words."""
 

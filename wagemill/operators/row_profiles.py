@@ -1,19 +1,22 @@
 """Statistics of whole rows: sizes, copies, samples and patterns of missing values."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagemill.functions.cells import compiled_apart, present
-from wagemill.functions.quoting import literal, quoted
+from wagemill.functions.quoting import literal, literals, quoted
 from wagemill.operators.cleaning import mask_missing
-from wagemill.operators.column_profiles import Tables
+from wagemill.operators.column_profiles import Tables, outermost_cells
 from wagemill.operators.joins import union_all
 
 # No lower-cased text holds a capital letter, so one can separate cells without any escaping.
 _SEPARATOR = "X"
 
+# Masking and moving a row costs many times more than scanning it, so it pays only for a small part of a table.
+_MAX_END_SHARE = 0.05
+
 
 def _distinct_rows(rows: DataFrame) -> DataFrame:
     """Each different row as one `packed` text, with its `gaps` (missing cells) and number of `copies`.
@@ -80,11 +83,32 @@ def _matching(rows: DataFrame, few: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(few.toDF(*wanted)), same, "left_semi")
 
 
-def first_and_last(rows: DataFrame, leading: Sequence[str], count: int = 10) -> DataFrame:
+def end_keys(tables: Tables, counts: DataFrame, leading: Mapping[str, Sequence[str]], count: int) -> Tables:
+    """The values of the first leading column in each table's `first_and_last` rows, read off the `cell_counts`.
+
+    A table is left out if many of its rows have those values, or if the column is not text and so sorts otherwise.
+    At most `count` values per table and end are collected.
+    """
+    columns = {name: leading[name][0] for name in tables}
+    by_table = f"map({literals(text for pair in columns.items() for text in pair)})[table_name]"
+    cells = outermost_cells(counts.where(f"column_name = {by_table}"), count).collect()
+    keys = {}
+    for name, column in columns.items():
+        own = [cell for cell in cells if cell.table_name == name]
+        if (column, "string") in tables[name].dtypes and sum(cell.share for cell in own) <= _MAX_END_SHARE:
+            texts = F.lit([cell.text for cell in own]).cast("array<string>")
+            keys[name] = counts.sparkSession.range(1, numPartitions=1).select(F.explode(texts).alias(column))
+    return keys
+
+
+def first_and_last(
+    rows: DataFrame, leading: Sequence[str], count: int = 10, known_keys: DataFrame | None = None
+) -> DataFrame:
     """The `first` and `last` rows in the order of the leading columns and then all others, nulls last.
 
     Each task keeps only `count` rows per end as it scans, so nothing large is sorted, shuffled or stored.
     The ends are first found in the leading columns alone, and only rows that match there are compared in full.
+    That takes two scans per end. With the table's `end_keys` as `known_keys`, one scan serves both ends.
     """
     order = [quoted(name) for name in (*leading, *(name for name in rows.columns if name not in leading))]
     ascending, descending = list(map(F.asc_nulls_last, order)), list(map(F.desc_nulls_first, order))
@@ -92,7 +116,10 @@ def first_and_last(rows: DataFrame, leading: Sequence[str], count: int = 10) ->
 
     def end(direction: list[Column]) -> DataFrame:
         candidates = rows
-        if keys:
+        if known_keys is not None:
+            # The shuffle is the same for both ends, so Spark runs it and its scan only once.
+            candidates = _matching(rows, known_keys).hint("rebalance", *map(F.col, order))
+        elif keys:
             outermost = mask_missing(rows.select(*keys)).orderBy(*direction[: len(keys)]).limit(count)
             candidates = _matching(rows, outermost)
         return mask_missing(candidates).orderBy(*direction).limit(count)

@@ -29,6 +29,7 @@ TEXT_COLUMNS = tuple(name for name in ALL_COLUMNS if name not in MEASURES)
 
 _PROSE_COLUMNS = ("area_title", "occ_title", "footnote", "title", "element_name")
 _SAMPLE_ORDER = {"wage_estimates": ("occ_code", "prim_state"), "skill_ratings": ("onet_soc_code", "element_id")}
+_SAMPLE_ROWS = 10
 
 
 def raw_tables(spark: SparkSession, source: Source, columns: Collection[str] = ALL_COLUMNS) -> Tables:
@@ -65,9 +66,15 @@ def profile_overview(spark: SparkSession, source: Source) -> DataFrame:
     return row_profiles.overview(raw_tables(spark, source))
 
 
-def profile_sample(spark: SparkSession, source: Source, table: str = "wage_estimates", count: int = 10) -> DataFrame:
+def profile_sample(
+    spark: SparkSession,
+    source: Source,
+    table: str = "wage_estimates",
+    count: int = _SAMPLE_ROWS,
+    known_keys: DataFrame | None = None,
+) -> DataFrame:
     """Show the first and last rows of a raw table, in an order that does not depend on how it is stored."""
-    return row_profiles.first_and_last(read_input(spark, source, table), _SAMPLE_ORDER[table], count)
+    return row_profiles.first_and_last(read_input(spark, source, table), _SAMPLE_ORDER[table], count, known_keys)
 
 
 def profile_top_values(spark: SparkSession, source: Source) -> DataFrame:
@@ -161,13 +168,15 @@ def profile_raw_layer(spark: SparkSession, source: Source, warehouse: Warehouse
 
     One write replaces `profile.sections`, in which each section is a column, and `read_profile` takes it apart
     again. Most sections share one count of the cells, and those on pairs and patterns of measures share one
-    parsing of the numbers. The sample and the duplicates need whole rows and scan the raw tables themselves.
+    parsing of the numbers. The sample and the duplicates need whole rows and scan the raw tables themselves,
+    the sample for the codes that the counts show to lie at the ends.
     """
     tables = raw_tables(spark, source)
     workspace = Workspace()
 
-    def of_rows() -> DataFrame:
-        samples = {name: profile_sample(spark, source, name) for name in tables}
+    def of_rows(counts: DataFrame) -> DataFrame:
+        keys = row_profiles.end_keys(tables, counts, _SAMPLE_ORDER, _SAMPLE_ROWS)
+        samples = {name: profile_sample(spark, source, name, known_keys=keys.get(name)) for name in tables}
         copies = {name: row_profiles.duplicate_rows(rows) for name, rows in tables.items()}
         sections = _side_by_side(
             sample=_as_documents(samples, "section", "row_no"),
@@ -203,23 +212,21 @@ def profile_raw_layer(spark: SparkSession, source: Source, warehouse: Warehouse
         )
         return union_all(sections)
 
-    def of_cells() -> list[DataFrame]:
+    with workspace:
         counts, measures = concurrently(
             spark,
             lambda: workspace.stage(cell_counts(tables)),
             lambda: {name: workspace.stage(rows) for name, rows in measure_tables(spark, source).items()},
         )
         numbers = number_counts(_counts_of(counts, MEASURES))
-        return concurrently(
+        staged = concurrently(
             spark,
             lambda: of_counts(counts, numbers),
             lambda: of_order(measures, numbers),
+            lambda: of_rows(counts),
             lambda: of_measures(measures),
         )
-
-    with workspace:
-        (counted, ordered, measured), whole_rows = concurrently(spark, of_cells, of_rows)
-        parts = union_all([counted, ordered, whole_rows, measured])
+        parts = union_all(staged)
         overview = row_profiles.overview_from_parts(_section(parts, "columns"), _section(parts, "duplicate_rows"))
         profile = titled(union_all([parts, _side_by_side(overview=overview)]))
         stored = (warehouse or Warehouse.scratch(spark)).table("profile", "sections").replace(profile)
