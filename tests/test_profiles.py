@@ -3,7 +3,8 @@
 import pyarrow as pa
 import pytest
 
-from tests.support.compare import bag
+from tests.support.compare import assert_same_rows, bag
+from tests.support.tables import write_tables
 from wagemill.operators import column_profiles, row_profiles
 from wagemill.plans.profiling import profiles
 from wagemill.storage import files
@@ -126,3 +127,12 @@ def test_the_profile_parses_the_measures_once_and_keeps_no_copy(spark, small, wa
     assert profiles.profile_raw_layer(spark, small, warehouse).count() == 44
     assert [inputs.count(parsed) for parsed in set(inputs)] == [3, 3]
     assert not any(files.exists(spark, path) for parsed in inputs for path in parsed)
+
+
+def test_stored_numeric_sections_keep_copies_and_measures_without_numbers(spark, tmp_path, warehouse):
+    wages = [{"a_mean": text, "h_mean": "*"} for text in ("1", "1", "1.0", " 1e0", "-3", "0", "-0", "#", "", None)]
+    source = write_tables(tmp_path / "in", wage_estimates=wages, skill_ratings=[])
+    profiles.profile_raw_layer(spark, source, warehouse)
+    stored = profiles.read_profile(warehouse)
+    assert_same_rows(stored["numeric"].drop("profile_title"), profiles.profile_numeric(spark, source))
+    assert_same_rows(stored["histogram"].drop("profile_title"), profiles.profile_histogram(spark, source))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wagemill.functions.cells import finite, matches, number, present, stripped
 from wagemill.functions.quoting import literal, literals, quoted
-from wagemill.operators.joins import union_all
+from wagemill.operators.joins import lookup_join, union_all
 from wagemill.operators.ordering import exact_quantiles, placed_values, quantiles_of, top_per_group
 from wagemill.storage.scratch import stage
 
@@ -250,7 +250,9 @@ def histogram(numbers: DataFrame, bins: int = 50) -> DataFrame:
     values = numbers.where("value IS NOT NULL")
     ranges = _per_column(values, "min(value) AS lo", "max(value) AS hi")
     bin_no = f"int(if(lo = hi, 0, least(floor(({bins} * (value - lo)) / (hi - lo)), {bins - 1}))) + 1"
-    filled = values.join(F.broadcast(ranges), COLUMN).selectExpr(*ranges.columns, f"{bin_no} AS bin_no", "n")
+    # A plain join would add a filter for null keys to this use of the ranges, and Spark would compute them twice.
+    ranged = lookup_join(values, F.broadcast(ranges), COLUMN, "left")
+    filled = ranged.selectExpr(*ranges.columns, f"{bin_no} AS bin_no", "n")
     empty = ranges.selectExpr("*", f"explode(sequence(1, if(lo = hi, 1, {bins}))) AS bin_no", "0L AS n")
     counted = filled.unionByName(empty).groupBy(*ranges.columns, "bin_no").agg(F.expr("sum(n) AS value_count"))
     return counted.selectExpr(

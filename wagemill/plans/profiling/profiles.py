@@ -203,10 +203,14 @@ def profile_raw_layer(spark: SparkSession, source: Source, warehouse: Warehouse
         )
         return workspace.stage(sections)
 
-    def of_order(measures: Tables, numbers: DataFrame) -> DataFrame:
-        placed, columns = placed_numbers(numbers), column_profiles.column_list(measures)
+    def of_cells(counts: DataFrame, measures: Tables) -> DataFrame:
+        placed = placed_numbers(number_counts(_counts_of(counts, MEASURES)))
+        columns = column_profiles.column_list(measures)
+        # The placed numbers are parsed already. A row with `n` 0 keeps a measure that has none in the summary.
+        numbers = union_all([placed.select(*COLUMN, "value", "n"), columns.selectExpr("*", "0L AS n").coalesce(1)])
         sections = concurrently(
             spark,
+            lambda: of_counts(counts, numbers),
             lambda: workspace.stage(_side_by_side(rank_correlations=_rank_correlations(measures, placed, workspace))),
             lambda: workspace.stage(_side_by_side(quantiles=column_profiles.quantile_summary(placed, columns))),
         )
@@ -218,11 +222,9 @@ def profile_raw_layer(spark: SparkSession, source: Source, warehouse: Warehouse
             lambda: workspace.stage(cell_counts(tables)),
             lambda: {name: workspace.stage(rows) for name, rows in measure_tables(spark, source).items()},
         )
-        numbers = number_counts(_counts_of(counts, MEASURES))
         staged = concurrently(
             spark,
-            lambda: of_counts(counts, numbers),
-            lambda: of_order(measures, numbers),
+            lambda: of_cells(counts, measures),
             lambda: of_rows(counts),
             lambda: of_measures(measures),
         )
