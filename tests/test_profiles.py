@@ -60,6 +60,17 @@ def test_rows_that_differ_only_in_where_a_cell_ends_are_not_copies(spark):
     assert bag(row_profiles.duplicate_rows(rows)) == [("ax", "b", 2), ("c", None, 2)]
 
 
+def test_the_overview_counts_copies_whatever_their_case_or_spelling_of_missing(spark):
+    long = "é" * 5000
+    different = [("a", "Xb"), (None, "c"), ("c ", None), (long, "1"), (long, "2")]
+    copies = [("aX", "b"), ("AX", "B"), ("c", None), ("C", "NaN"), (None, None), ("", "null"), (None, None)]
+    rows = spark.createDataFrame(different + copies)
+    assert bag(row_profiles.overview({"odd": rows, "empty": rows.limit(0)})) == [
+        ("empty", 0, 2, 0, None, 0, 0),
+        ("odd", 12, 2, 10, 10 / 24, 8, 4),
+    ]
+
+
 def test_a_short_table_fills_both_ends_of_the_sample(spark):
     rows = spark.createDataFrame([("b", None), ("N/A", "1"), ("B", "2")], ["x", "y"])
     ordered = [(1, "b", "2"), (2, "b", None), (3, None, "1")]

profile_overview: shuffle a digest of each row instead of its text

Symptom: Counting distinct rows shuffled almost four times the size of the input files.
Evidence: 225 MB written and 225 MB read for 0.06 GB of input; nearly every row is distinct, so its whole text crossed the shuffle only to be counted.
Fix: Count a row's missing cells before the shuffle and group by the full SHA-256 digest of all its cells; still one scan per table and no broadcast.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 492 -> 476 s, shuffle 2.55 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 28 -> 23 s, peak JVM execution memory of a task 403 -> 201 MB; at 6 GB of input CPU 2091 -> 1722 s, shuffle 15.29 -> 6.71 GB, spill 1.69 -> 0.00 GB, read 3.61 -> 3.61 GB, longest task 37 -> 31 s, peak JVM execution memory of a task 1007 -> 671 MB; with hot keys, at 1 GB of input CPU 462 -> 471 s, shuffle 2.55 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 19 -> 24 s, peak JVM execution memory of a task 403 -> 201 MB.

@@ -18,23 +18,26 @@ _SEPARATOR = "X"
 _MAX_END_SHARE = 0.05
 
 
-def _distinct_rows(rows: DataFrame) -> DataFrame:
-    """Each different row as one `packed` text, with its `gaps` (missing cells) and number of `copies`.
+def _distinct_rows(rows: DataFrame, keys: Sequence[str] = ("packed",)) -> DataFrame:
+    """The `keys` of each different row, worked out from its cells as one `packed` text, and its number of `copies`.
 
     One key of joined text hashes faster and shuffles far fewer bytes than a key per column.
     """
     texts = (present(f"lower(string({quoted(name)}))") for name in rows.columns)
     cells = ", ".join(compiled_apart(f"coalesce({text}, '')") for text in texts)
-    packed = rows.selectExpr(f"concat_ws('{_SEPARATOR}', {cells}) AS packed")
-    gaps = f"{len(rows.columns)} - size(array_remove(split(packed, '{_SEPARATOR}'), '')) AS gaps"
-    return packed.groupBy("packed").agg(F.expr("count(*) AS copies")).selectExpr("packed", gaps, "copies")
+    keyed = rows.selectExpr(f"concat_ws('{_SEPARATOR}', {cells}) AS packed").selectExpr(*keys)
+    return keyed.groupBy(*keyed.columns).agg(F.expr("count(*) AS copies"))
 
 
 def overview(tables: Tables) -> DataFrame:
-    """Rows, columns, missing cells and surplus copies of rows in each table."""
+    """Rows, columns, missing cells and surplus copies of rows in each table.
+
+    Only counts are returned, so a row is shuffled as the SHA-256 digest of all its cells, however wide it is.
+    """
 
     def one_table(name: str, rows: DataFrame) -> DataFrame:
-        return _distinct_rows(rows).selectExpr(
+        gaps = f"{len(rows.columns)} - size(array_remove(split(packed, '{_SEPARATOR}'), '')) AS gaps"
+        return _distinct_rows(rows, [gaps, "unhex(sha2(packed, 256)) AS digest"]).selectExpr(
             f"{literal(name)} AS table_name",
             "coalesce(sum(copies), 0) AS row_count",
             f"{len(rows.columns)} AS column_count",
