@@ -8,8 +8,10 @@ import pytest
 
 from tests.support.compare import assert_same_rows, bag
 from tests.support.odd_tables import PADDING, TEXTS
+from tests.support.tables import write_tables
+from wagemill.plans.curation.exports import csv_roundtrip
 from wagemill.storage import warehouse as warehouse_module
-from wagemill.storage.csv import export_csv, read_csv, read_export
+from wagemill.storage.csv import current_export, export_csv, read_csv, read_export
 from wagemill.storage.database import URL_SETTING, Database
 from wagemill.storage.scratch import scratch_root, stage
 from wagemill.storage.warehouse import EmptyTableError, TableExistsError, Warehouse
@@ -108,6 +110,42 @@ def test_csv_export_replaces_the_earlier_one_unless_empty(spark, tmp_path, rows)
     assert [file.read_text() for file in (tmp_path / path).glob("*.csv")] == ['k,v\n"say ""b""",2\n']
 
 
+def test_csv_export_computes_its_rows_once(spark, tmp_path):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    export_csv(spark.range(100, numPartitions=4).mapInArrow(counted, "id bigint").repartition(2), str(tmp_path))
+    assert computed.value == read_export(spark, str(tmp_path)).count() == 100
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        "SELECT * FROM range({})",
+        "SELECT * FROM range(9) LIMIT {}",
+        "SELECT * FROM range(0, 9, 1, 3) WHERE id > 8 - {}",
+        "SELECT id, count(*) AS n FROM range(9) WHERE id < {} GROUP BY id ORDER BY n",
+    ],
+)
+def test_csv_export_tells_no_rows_from_one_whatever_the_plan(spark, tmp_path, query):
+    with pytest.warns(UserWarning, match="no rows"):
+        assert export_csv(spark.sql(query.format(0)), str(tmp_path)) is None
+    with pytest.raises(FileNotFoundError):
+        current_export(spark, str(tmp_path))
+    assert export_csv(spark.sql(query.format(1)), str(tmp_path)) == current_export(spark, str(tmp_path))
+
+
+def test_csv_roundtrip_keeps_copies_and_rows_of_nulls_and_skips_an_empty_table(spark, tmp_path):
+    odd = write_tables(tmp_path / "odd", wage_estimates=[{}, {}, {"area": " 07"}, {"area": " 07"}, {"area": "N/A"}])
+    assert bag(csv_roundtrip(spark, odd), "area") == 3 * [(None,)] + 2 * [(" 07",)]
+    with pytest.warns(UserWarning, match="no rows"):
+        assert bag(csv_roundtrip(spark, write_tables(tmp_path / "empty", wage_estimates=[]))) == []
+
+
 def test_csv_scan_infers_types_and_knows_the_spellings_of_null(spark, tmp_path):
     (tmp_path / "a.csv").write_text("k\tv\nNone\t1\n#N/A\t2\nnone\t3\n")
     scanned = read_csv(spark, str(tmp_path), sep="\t", inferSchema=True, multiLine=False)

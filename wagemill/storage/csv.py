@@ -2,7 +2,8 @@
 
 import warnings
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from wagemill.functions.cells import CSV_NULLS
 from wagemill.functions.quoting import literals
@@ -18,19 +19,33 @@ _DIALECT = {
 }
 
 
-def write_export(rows: DataFrame, folder: str) -> str:
-    """Write the rows, with a header, as the folder's current export in place of an earlier one; return its path."""
+class EmptyExportError(ValueError):
+    """An export turned out to have no rows, and was not published."""
+
+
+def write_export(rows: DataFrame, folder: str, refuse_empty: bool = False) -> str:
+    """Write the rows, with a header, as the folder's current export in place of an earlier one; return its path.
+
+    With `refuse_empty`, a write of no rows is an error and stays unpublished. The rows are counted as they are
+    written, because asking beforehand would compute them twice.
+    """
+    written = Observation()
+    if refuse_empty:
+        rows = rows.observe(written, F.expr("count(*) AS row_count"))
     with VersionedFolder(rows.sparkSession, folder).publishing(REPLACE) as path:
         rows.write.csv(path, lineSep="\n", emptyValue="", **_DIALECT)
+        if refuse_empty and not written.get["row_count"]:
+            raise EmptyExportError(f"Refusing to publish no rows in {folder}.")
     return path
 
 
 def export_csv(rows: DataFrame, folder: str) -> str | None:
     """Like `write_export`, but an empty table is skipped with a warning and leaves the earlier export in place."""
-    if rows.isEmpty():
+    try:
+        return write_export(rows, folder, refuse_empty=True)
+    except EmptyExportError:
         warnings.warn(f"There are no rows to export to {folder}; skipped.", stacklevel=2)
         return None
-    return write_export(rows, folder)
 
 
 def current_export(spark: SparkSession, folder: str) -> str:
